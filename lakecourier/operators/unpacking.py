@@ -1,0 +1,377 @@
+"""Read tars: check them, index their members, and get files and rows back out.
+
+An archive is given by one column, `source`: either its location or, if the column is binary, its
+bytes. Finding the members takes one task per archive and reads only headers. Their data is then
+read by range, wherever Spark deals the members out, so a huge archive occupies many tasks.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import io
+from collections.abc import Iterator, Sequence
+from contextlib import closing
+from functools import partial
+from typing import BinaryIO
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructType
+
+from lakecourier.functions import hive, paths
+from lakecourier.operators import skew
+from lakecourier.runtime import scratch, tasks
+from lakecourier.sources import file_tree, storage, tar
+
+Source = str | bytes | None
+
+_RANGE = ("member_source", "read_offset", "length")
+
+
+def verify_archives(archives: DataFrame, source: str) -> DataFrame:
+    """Add each archive's `status` and `archive_bytes`, and if sound `n_members`, `payload_bytes`.
+
+    The status is 'ok', or the first fault: 'missing', 'bad_header' or 'truncated'.
+    """
+    return tasks.extend_rows(
+        _spread_unless_inline(archives, source),
+        _verify,
+        [source],
+        "status string, archive_bytes bigint, n_members bigint, payload_bytes bigint",
+        drops=[source] if _is_inline(archives, source) else [],
+    )
+
+
+def with_payload_digest(archives: DataFrame, source: str) -> DataFrame:
+    """Add `n_members`, `payload_bytes` and `payload_sha256`, read from each sound archive.
+
+    The hash covers the members' bytes in order of name, so it does not depend on header times or
+    on how the archive was laid out. Hashing is sequential, and takes one task per archive.
+    """
+    return tasks.extend_rows(
+        _spread_unless_inline(archives, source),
+        _digest_payload,
+        [source],
+        "n_members bigint, payload_bytes bigint, payload_sha256 string",
+    )
+
+
+def list_members(archives: DataFrame, source: str) -> DataFrame:
+    """One row per member: `member_no` from 1, `member_name`, `data_offset` and `length`.
+
+    Every archive also gives one row with a null `member_no`, so that empty ones stay in sight.
+    An archive whose `status` is not 'ok' gives only that row. `member_source` and `read_offset`
+    say where the other functions of this module find a member's bytes.
+    """
+    inline = _is_inline(archives, source)
+    return tasks.explode_rows(
+        _spread_unless_inline(archives, source),
+        _members,
+        [source],
+        "status string, member_no int, member_name string, data_offset bigint, length bigint,"
+        f" member_source {'binary' if inline else 'string'}, read_offset bigint",
+        drops=[source] if inline else [],
+    )
+
+
+def with_member_digests(members: DataFrame) -> DataFrame:
+    """Add the `sha256` of each member of `list_members`."""
+    if _is_inline(members, "member_source"):
+        digested = members.withColumn("sha256", F.sha2("member_source", 256))
+    else:
+        dealt = tasks.spread(members, "member_source", "member_no")
+        digested = tasks.extend_rows(dealt, _digest, _RANGE, "sha256 string")
+    return digested.drop("member_source", "read_offset")
+
+
+def index_members(archives: DataFrame, source: str, location: str | None = None) -> DataFrame:
+    """Write a table of every member of the sound archives, with its offset, length and hash."""
+    members = list_members(archives, source).where("member_no IS NOT NULL").drop("status")
+    return scratch.save(with_member_digests(members), location)
+
+
+def last_of_each_name(members: DataFrame, archive: str) -> DataFrame:
+    """Of members with one name in one `archive` keep the last, as unpacking by hand would."""
+    same_name = Window.partitionBy(archive, "member_name").orderBy(F.desc("member_no"))
+    dealt = tasks.spread(members, archive, "member_name")
+    return dealt.withColumn("_nth", F.row_number().over(same_name)).where("_nth = 1").drop("_nth")
+
+
+def extract_archives(archives: DataFrame, source: str, archive: str, destination: str) -> DataFrame:
+    """Unpack each sound archive into a folder of its own, named by a hash of column `archive`.
+
+    Gives one row per member name, whose `outcome` is 'extracted' (with the `location`, `length`
+    and `sha256` of the written file), 'refused' if the name would lead out of the folder, or
+    'failed' with an `error`. A damaged archive gives one row, 'unsound', and no file.
+    """
+    destination = scratch.qualify(archives.sparkSession, destination)
+    members = list_members(archives, source).where("member_no IS NOT NULL OR status <> 'ok'")
+    members = last_of_each_name(members, archive).withColumn(
+        "folder", F.concat(F.lit(f"{destination}/"), F.sha2(archive, 256))
+    )
+    written = tasks.extend_rows(
+        members,
+        _extract,
+        ["folder", "member_name", *_RANGE],
+        "outcome string, location string, length bigint, sha256 string, error string",
+        drops=["member_source", "read_offset", "data_offset", "member_no"],
+    )
+    return scratch.save(written)
+
+
+def read_member_rows(
+    members: DataFrame, schema: StructType, keeps: Sequence[str], tolerant: bool = False
+) -> DataFrame:
+    """The rows of Parquet members, as `schema`, after the members' columns `keeps`.
+
+    An unreadable member fails the job. If `tolerant` it gives no rows instead, and every member
+    gives one extra row in which `is_readable` is not null.
+    """
+    kept = [members.schema[name] for name in keeps]
+    data = [type(field)(field.name, field.dataType) for field in schema]
+    flag = StructType.fromDDL("is_readable boolean").fields if tolerant else []
+    read = partial(_read_rows, to_arrow_schema(StructType(data)), list(keeps), tolerant)
+    return tasks.map_batches(members.select(*keeps, *_RANGE), read, StructType(kept + data + flag))
+
+
+def read_archives(
+    archives: DataFrame,
+    schema: StructType,
+    by: Sequence[str],
+    source: str = "archive_path",
+    keeps: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of a table partitioned `by` some columns, read from the tars of its partitions.
+
+    The first partition column is restored from the archive's `partition_name` and deeper ones
+    from the folders in the member's name. `keeps` may name columns of `archives` and
+    `member_name`. A damaged archive fails the job.
+    """
+    labels = list(dict.fromkeys(["partition_name", "member_name", *keeps]))
+    described = [label for label in labels if label not in ("member_name", source)]
+    members = list_members(archives.select(source, *described), source).where(
+        f"""if(status = 'ok', endswith(member_name, '.parquet'),
+               raise_error(concat('cannot read an archive of ', partition_name, ': ', status)))"""
+    )
+    stored = StructType([field for field in schema if field.name not in by])
+    members = tasks.spread(members, "partition_name", "member_name", "data_offset")
+    rows = read_member_rows(members, stored, labels)
+    folders = ["partition_name", *(f"split(member_name, '/')[{n}]" for n in range(len(by) - 1))]
+    restored = {
+        column: hive.column_value(folder).cast(schema[column].dataType)
+        for column, folder in zip(by, folders)
+    }
+    return rows.withColumns(restored).select(*keeps, *schema.names)
+
+
+def restore_newest(
+    archives: DataFrame, source: str, column: str, schema: StructType, location: str
+) -> tuple[DataFrame, DataFrame]:
+    """Rebuild rows from the newest sound archive in each folder `<column>=<value>`.
+
+    `archives` needs `path` and `created_at`. The rows go to the Parquet table
+    `<location>/record=row` with their archive's `path` and the text column `column`. Returns them,
+    and a report per archive: `status`, `is_chosen`, and for the chosen `n_members` and
+    `n_unreadable`, which count Parquet members.
+    """
+    candidates = archives.select("path", "created_at", source).withColumn("folder", paths.parent())
+    candidates = candidates.where(paths.last_segment("folder").startswith(f"{column}="))
+    verdicts = scratch.save(verify_archives(candidates, source).select("path", "created_at", "folder", "status"))
+    newest = verdicts.where("status = 'ok'").groupBy("folder")
+    chosen = newest.agg(F.expr("max(struct(created_at, path)).path AS path")).select("path")
+    members = list_members(candidates.join(chosen, "path", "left_semi"), source)
+    members = members.where("member_no IS NULL OR endswith(member_name, '.parquet')")
+    value = hive.column_value("substring_index(folder, '/', -1)")
+    members = last_of_each_name(members, "path").withColumn(column, value)
+    records = read_member_rows(members, schema, ["path", column, "member_name"], tolerant=True)
+    records = records.withColumn("record", F.expr("if(is_readable IS NULL, 'row', 'member')"))
+    records.write.partitionBy("record").parquet(location)
+    read = archives.sparkSession.read.schema(records.schema).parquet(location)
+    counts = read.where("record = 'member'").groupBy("path", column).agg(
+        F.expr("count(member_name) AS n_members"),
+        F.expr("count_if(member_name IS NOT NULL AND NOT is_readable) AS n_unreadable"),
+    )
+    report = verdicts.select("path", "status").join(counts, "path", "left")
+    rows = read.where("record = 'row'").select("path", column, *schema.names)
+    return rows, report.withColumn("is_chosen", F.expr("n_members IS NOT NULL"))
+
+
+def diff_archives(archives: DataFrame, source: str) -> DataFrame:
+    """Compare each sound archive with the one made before it in the same folder.
+
+    `archives` needs `path` and `created_at`. Members are matched by name and compared by hash.
+    """
+    members = list_members(archives.select("path", "created_at", source), source)
+    members = scratch.save(with_member_digests(members.where("status = 'ok'")))
+    sound = members.where("member_no IS NULL").select("path", "created_at")
+    series = skew.with_rank(
+        sound.withColumn("folder", paths.parent()), ["folder"], ["created_at", "path"]
+    )
+    # Each archive is the new side of the pair at its own rank, and the old side of the next.
+    sides = series.selectExpr(
+        "path",
+        "folder",
+        "group_size",
+        "stack(2, rank, true, rank + 1, false) AS (pair, is_new)",
+    ).where("pair BETWEEN 2 AND group_size")
+    names = skew.lookup(members, sides, ["path"]).groupBy("folder", "pair", "member_name")
+    versions = names.agg(
+        F.expr("max(path) FILTER (WHERE is_new) AS path"),
+        F.expr("max(path) FILTER (WHERE NOT is_new) AS previous_path"),
+        F.expr("max_by(sha256, member_no) FILTER (WHERE is_new) AS new"),
+        F.expr("max_by(sha256, member_no) FILTER (WHERE NOT is_new) AS old"),
+    )
+    pairs = versions.groupBy("folder", "pair").agg(
+        F.expr("max(path) AS path"),
+        F.expr("max(previous_path) AS previous_path"),
+        F.expr("count_if(new IS NOT NULL AND old IS NULL) AS n_added"),
+        F.expr("count_if(new IS NULL AND old IS NOT NULL) AS n_removed"),
+        F.expr("count_if(new <> old) AS n_changed"),
+        F.expr("count_if(new = old) AS n_same"),
+    )
+    redundant = F.expr("n_added + n_removed + n_changed = 0")
+    return pairs.drop("folder", "pair").withColumn("is_redundant", redundant)
+
+
+def audit_sample(archives: DataFrame, source: str, one_in: int = 10) -> DataFrame:
+    """Check a repeatable sample of each bucket's archives: those whose `path` hashes lowest."""
+    drawn = archives.select("path", "bucket_name", F.sha2("path", 256).alias("lot"))
+    drawn = skew.with_rank(drawn, ["bucket_name"], ["lot"])
+    drawn = drawn.where(f"(rank - 1) * {one_in} < group_size")
+    sample = archives.select("path", source).join(drawn, "path")
+    return verify_archives(sample, source).selectExpr(
+        "path", "bucket_name", "group_size AS n_in_bucket", "status = 'ok' AS is_sound", "archive_bytes"
+    )
+
+
+def _is_inline(rows: DataFrame, source: str) -> bool:
+    return isinstance(rows.schema[source].dataType, BinaryType)
+
+
+def _spread_unless_inline(archives: DataFrame, source: str) -> DataFrame:
+    """Bytes stay where the scan put them; only locations are worth shuffling."""
+    return archives if _is_inline(archives, source) else tasks.spread(archives, source)
+
+
+def _open(source: str | bytes) -> BinaryIO:
+    return io.BytesIO(source) if isinstance(source, bytes) else storage.open_file(source)
+
+
+def _verify(source: Source) -> tuple:
+    try:
+        archive = _open(source) if source is not None else None
+    except (FileNotFoundError, IsADirectoryError):
+        archive = None
+    if archive is None:
+        return "missing", None, None, None
+    with archive:
+        archive_bytes = archive.seek(0, io.SEEK_END)
+        n_members = payload_bytes = 0
+        try:
+            for member in tar.members(archive):
+                n_members += 1
+                payload_bytes += member.length
+        except tar.DamagedArchive as damage:
+            return damage.status, archive_bytes, None, None
+    return "ok", archive_bytes, n_members, payload_bytes
+
+
+def _members(source: Source) -> Iterator[tuple]:
+    """Walks the headers twice, so that damage is known first and no list of members is held."""
+    status = _verify(source)[0]
+    yield status, None, None, None, None, None, None
+    if status != "ok":
+        return
+    with _open(source) as archive:
+        for number, (name, offset, length) in enumerate(tar.members(archive), 1):
+            inline = isinstance(source, bytes)
+            where = (source[offset : offset + length], 0) if inline else (source, offset)
+            yield status, number, name, offset, length, *where
+
+
+def _pieces(source: str | bytes, offset: int, length: int) -> Iterator[bytes]:
+    with _open(source) as archive:
+        yield from storage.read_range(archive, offset, length)
+
+
+def _digest(source: Source, offset: int, length: int) -> tuple:
+    if source is None:
+        return (None,)
+    hasher = hashlib.sha256()
+    for piece in _pieces(source, offset, length):
+        hasher.update(piece)
+    return (hasher.hexdigest(),)
+
+
+def _digest_payload(source: str | bytes) -> tuple:
+    hasher = hashlib.sha256()
+    with _open(source) as archive:
+        members = sorted(tar.members(archive))
+        for _, offset, length in members:
+            for piece in storage.read_range(archive, offset, length):
+                hasher.update(piece)
+    return len(members), sum(member.length for member in members), hasher.hexdigest()
+
+
+def _extract(folder: str, name: str | None, source: Source, offset: int, length: int) -> tuple:
+    if name is None:
+        return "unsound", None, None, None, None
+    if name.startswith("/") or ".." in name.split("/"):
+        return "refused", None, None, None, None
+    location = f"{folder}/{name}"
+    try:
+        with storage.write_atomically(location) as out:
+            for piece in _pieces(source, offset, length):
+                out.write(piece)
+        return "extracted", location, *file_tree.digest(location), None
+    except OSError as error:
+        return "failed", None, None, None, f"{location}: {error}"
+
+
+def _read_rows(
+    schema: pa.Schema, keeps: list[str], tolerant: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ranges = zip(*(batch.column(name).to_pylist() for name in _RANGE))
+        for position, member_range in enumerate(ranges):
+            labels = [batch.column(name)[position] for name in keeps]
+            parts = _read_tolerantly if tolerant else _read_parquet
+            for part in parts(schema, *member_range):
+                columns = [pa.repeat(label, part.num_rows) for label in labels] + part.columns
+                yield pa.RecordBatch.from_arrays(columns, keeps + part.schema.names)
+
+
+def _read_parquet(
+    schema: pa.Schema, source: str | bytes, offset: int, length: int
+) -> Iterator[pa.RecordBatch]:
+    """Only the footer and the wanted columns are read. Columns that the file lacks are null."""
+    with _open(source) as archive, closing(storage.Slice(archive, offset, length)) as member:
+        whole = pa.BufferReader(member.read()) if length <= storage.COPY_BYTES else member
+        parquet = pq.ParquetFile(whole, coerce_int96_timestamp_unit="us")
+        present = [name for name in schema.names if name in parquet.schema_arrow.names]
+        for part in parquet.iter_batches(tasks.BATCH_ROWS, columns=present, use_threads=False):
+            columns = [
+                part.column(field.name).cast(field.type)
+                if field.name in present
+                else pa.nulls(part.num_rows, field.type)
+                for field in schema
+            ]
+            yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
+def _read_tolerantly(
+    schema: pa.Schema, source: Source, offset: int, length: int
+) -> Iterator[pa.RecordBatch]:
+    """A member is read to its end before any of its rows is given out."""
+    try:
+        parts = list(_read_parquet(schema, source, offset, length)) if source is not None else []
+        is_readable = True
+    except (pa.ArrowException, OSError):
+        parts, is_readable = [], False
+    for part in parts:
+        yield part.append_column("is_readable", pa.nulls(part.num_rows, pa.bool_()))
+    marker = pa.RecordBatch.from_arrays([pa.nulls(1, field.type) for field in schema], schema=schema)
+    yield marker.append_column("is_readable", pa.array([is_readable]))
