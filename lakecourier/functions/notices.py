@@ -12,9 +12,10 @@ from lakecourier.functions import urls
 _PARSED = """from_json(
     concat('[', body, ']'), 'array<struct<url: variant>>',
     map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-_URL = """if(
-    size(_parsed) = 1 AND schema_of_variant(_parsed[0].url) = 'STRING' AND body RLIKE r'\\}\\s*\\z',
-    string(_parsed[0].url), NULL)"""
+_URL = r"""if(
+    size(_parsed) = 1 AND schema_of_variant(get(_parsed, 0).url) = 'STRING'
+        AND endswith(trim(TRAILING ' \t\r\n' FROM body), '}'),
+    string(get(_parsed, 0).url), NULL)"""
 
 
 def with_named_object(notices: DataFrame) -> DataFrame:
@@ -24,15 +25,10 @@ def with_named_object(notices: DataFrame) -> DataFrame:
     null unless it is a path-style object URL.
     """
     linked = notices.withColumn("_parsed", F.expr(_PARSED)).withColumn("url", F.expr(_URL))
-    named = {"bucket_name": urls.bucket_name("url"), "object_key": urls.object_key("url")}
-    return linked.drop("_parsed").withColumns(named)
+    return urls.with_object(linked.drop("_parsed"), "url")
 
 
 def with_sender(notices: DataFrame) -> DataFrame:
     """Add the `producer_id` and `signature` in each `request_url`, null where absent."""
-    return notices.withColumns(
-        {
-            "producer_id": urls.parameter("request_url", "producer-id"),
-            "signature": urls.parameter("request_url", "signature"),
-        }
-    )
+    names = {"producer_id": "producer-id", "signature": "signature"}
+    return urls.with_parameters(notices, "request_url", **names)

@@ -5,7 +5,7 @@ Paths are compared exactly and never as patterns, since names may hold `%`, `_`
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ARCHIVE_SUFFIX = ".tar"
@@ -34,12 +34,15 @@ def depth(path: str = "path") -> Column:
     return F.expr(f"length({path}) - length(replace({path}, '/')) + 1")
 
 
-def with_ancestors(path: str = "path") -> Column:
-    """`a/b/c` gives the array `a`, `a/b`, `a/b/c`."""
-    return F.transform(
-        F.sequence(F.lit(1), depth(path)),
-        lambda count: F.call_function("substring_index", F.expr(path), F.lit("/"), count),
-    )
+def explode_lineage(rows: DataFrame, name: str, from_root: bool = False) -> DataFrame:
+    """Repeat each row for its `path` and each folder above: `a/b` gives `a` and `a/b` in `name`.
+
+    With `from_root` the root counts too, as the empty path.
+    """
+    last = F.when(F.col("path") == "", 0).otherwise(depth())
+    rows = rows if from_root else rows.where("path <> ''")
+    levels = rows.withColumn("_level", F.explode(F.sequence(F.lit(0 if from_root else 1), last)))
+    return levels.withColumn(name, F.expr("substring_index(path, '/', _level)")).drop("_level")
 
 
 def is_top_level(path: str = "path") -> Column:

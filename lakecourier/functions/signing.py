@@ -53,7 +53,9 @@ def resource_path() -> Column:
     )
 
 
-def signature(method: str, resource: str, signed_at: str, lifetime: str, extra: str = "''") -> Column:
+def signature(
+    method: str, resource: str, signed_at: str, lifetime: str, extra: str = "''"
+) -> Column:
     """The signature of one request. All arguments are SQL expressions.
 
     `signed_at` reads `yyyyMMddTHHmmssZ`, `lifetime` is in seconds, and `extra` holds further

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A path-style object URL. The groups are its bucket and its still encoded key.
-_OBJECT_URL = r"^https?://[^/?]+/([^/?]+)/([^?]+)"
+# A path-style object URL. The group is its bucket, a slash and its still encoded key.
+_OBJECT_URL = r"^https?://[^/?]+/([^/?]+/[^?]+)"
 
 
 def encode(text: str, keep_slashes: bool = False) -> Column:
@@ -17,23 +17,27 @@ def encode(text: str, keep_slashes: bool = False) -> Column:
 
 def decode(text: str) -> Column:
     """Decode as UTF-8. Unlike in a form, `+` stays, and so does a `%` that starts no escape."""
-    return F.expr(
-        f"url_decode(regexp_replace(replace({text}, '+', '%2B'), '%(?![0-9A-Fa-f]{{2}})', '%25'))"
-    )
-
-
-def parameter(url: str, name: str) -> Column:
-    """The first value of a query parameter, decoded; null if there is no such parameter."""
-    query = f"regexp_extract({url}, '^[^?#]*[?]([^#]*)')"
-    pair = f"regexp_substr(concat('&', {query}), '&{name}(=[^&]*|(?![^&]))')"
-    return decode(f"substr({pair}, {len(name) + 3})")
-
-
-def bucket_name(url: str) -> Column:
-    """The bucket of a path-style object URL; null for any other text."""
-    return F.expr(f"nullif(regexp_extract({url}, '{_OBJECT_URL}', 1), '')")
-
-
-def object_key(url: str) -> Column:
-    """The decoded key of a path-style object URL; null for any other text."""
-    return decode(f"nullif(regexp_extract({url}, '{_OBJECT_URL}', 2), '')")
+    guarded = f"regexp_replace(replace({text}, '+', '%2B'), '%(?![0-9A-Fa-f]{{2}})', '%25')"
+    return F.expr(f"if(contains({text}, '%'), url_decode({guarded}), {text})")
+
+
+def with_parameters(rows: DataFrame, url: str, **parameters: str) -> DataFrame:
+    """Add a column for each query parameter: its first value, decoded, or null if it is absent."""
+    link = f"substring_index({url}, '#', 1)"
+    query = f"if(contains({link}, '?'), concat('&', substr({link}, instr({link}, '?') + 1)), '')"
+    values = {}
+    for column, name in parameters.items():
+        start = f"nullif(instr(_query, '&{name}='), 0) + {len(name) + 2}"
+        values[column] = F.expr(f"substring_index(substr(_query, {start}), '&', 1)")
+    raw = rows.withColumn("_query", F.expr(query)).withColumns(values).drop("_query")
+    return raw.withColumns({column: decode(column) for column in parameters})
+
+
+def with_object(rows: DataFrame, url: str) -> DataFrame:
+    """Add the `bucket_name` and decoded `object_key` of a path-style URL; null for other text."""
+    path = rows.withColumn("_path", F.expr(f"regexp_extract({url}, '{_OBJECT_URL}')"))
+    parts = {
+        "bucket_name": F.expr("if(_path = '', NULL, substring_index(_path, '/', 1))"),
+        "object_key": F.expr("if(_path = '', NULL, substr(_path, instr(_path, '/') + 1))"),
+    }
+    return path.withColumns(parts).drop("_path").withColumn("object_key", decode("object_key"))

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from lakecourier.operators import announcing, objects, uploading
+from lakecourier.operators import announcing, objects, skew, uploading
 from lakecourier.runtime import scratch
 from lakecourier.sources.http import HttpTransport, Transport
 
@@ -24,8 +24,8 @@ def register_uploads(
 
     Returns the receipts of `announcing.announce`.
     """
-    links = objects.presign_objects(uploaded, buckets, signed_at, lifetime_s).drop("put_url")
-    return announcing.announce(links.where("get_url IS NOT NULL"), producers, api, on_error)
+    links = objects.presign(uploaded, buckets, objects.GET_ONLY, signed_at, lifetime_s)
+    return announcing.announce(links, producers, api, on_error)
 
 
 def deliver_and_announce(
@@ -56,4 +56,4 @@ def deliver_and_announce(
     ).drop("get_url", "expires_at")
     stored = uploads.where("error IS NULL")
     announced = register_uploads(stored, buckets, producers, api, lifetime_s=lifetime_s)
-    return announced.unionByName(uploads.where("error IS NOT NULL"), allowMissingColumns=True)
+    return skew.stack(announced, uploads.where("error IS NOT NULL"))

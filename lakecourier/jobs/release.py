@@ -8,80 +8,23 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecourier.functions import times
-from lakecourier.operators import (
-    announcing,
-    archiving,
-    cleanup,
-    objects,
-    partitions,
-    publishing,
-    skew,
-    staging,
-    uploading,
-)
+from lakecourier.jobs.consumer import Consumer
+from lakecourier.operators import archiving, cleanup, objects, partitions, publishing, skew, staging
 from lakecourier.operators.archiving import Placement
 from lakecourier.runtime import scratch, tasks
 from lakecourier.sources import listing, storage
-from lakecourier.sources.dry_run import BucketRules, DryRunApi, DryRunStore
-from lakecourier.sources.http import HttpTransport, Transport
-
-DRY_RUN_BUCKET = "spark-bucket"
-
-_LOAD_FOLDER = "load_day"
-
-
-@dataclass(frozen=True)
-class Consumer:
-    """Where a release's archives go, and who is told about them."""
-
-    bucket: objects.Bucket
-    producer: announcing.Producer
-    api: announcing.Api
-    transport: Transport = field(default_factory=HttpTransport)
-
-    @classmethod
-    def dry_run(cls, folder: str, rules: Mapping[str, BucketRules] | None = None) -> Consumer:
-        """A consumer whose store and API only keep what they are sent, in a shared folder."""
-        made_up = "dry-run"
-        return cls(
-            objects.Bucket(DRY_RUN_BUCKET, "https://store.invalid", made_up, made_up),
-            announcing.Producer(made_up, made_up, made_up, made_up),
-            announcing.Api(
-                "https://auth.invalid/token", "https://api.invalid/upload", DryRunApi(f"{folder}/api")
-            ),
-            DryRunStore(f"{folder}/store", rules),
-        )
-
-    def upload(
-        self, archives: DataFrame, run_at: datetime | None, on_error: scratch.OnError
-    ) -> DataFrame:
-        """Upload a manifest that has `object_key`s. An archive that failed counts as missing."""
-        sources = archives.withColumns(
-            {
-                "bucket_name": F.lit(self.bucket.name),
-                "source": F.expr("if(error IS NULL, archive_path, NULL)"),
-            }
-        )
-        buckets = self.bucket.as_table(archives.sparkSession)
-        return uploading.deliver(sources, buckets, self.transport, signed_at=run_at, on_error=on_error)
-
-    def announce(
-        self, uploads: DataFrame, run_at: datetime | None, on_error: scratch.OnError
-    ) -> DataFrame:
-        """Announce stored objects. Unless `run_at` fixes the time, their links are signed anew."""
-        if run_at is None:
-            buckets = self.bucket.as_table(uploads.sparkSession)
-            uploads = objects.presign_objects(uploads, buckets).drop("put_url")
-        return announcing.announce(uploads, self.producer, self.api, on_error)
+
+# The staging folder of each load, by its day as `yyyyMMdd`.
+Loads = dict[str, str]
+
+_LOAD_COLUMN = "load_day"
 
 
 def release_folders(
@@ -99,40 +42,44 @@ def release_folders(
     one row per `table` with `n_partitions`, `n_delivered`, `n_notices`, `n_not_cleaned`, its first
     `error`, and `status`: 'released', 'held', 'no_partition', or 'failed' if a move did.
     """
-    archive_area, target_area = (scratch.qualify(spark, area) for area in (archive_area, target_area))
-    target_root = F.concat(F.lit(f"{target_area}/"), "table")
-    entries = listing.walk(listing.tables_in(spark, staging_area).withColumn("target_root", target_root))
+    archive_area = scratch.qualify(spark, archive_area)
+    target_root = F.concat(F.lit(f"{scratch.qualify(spark, target_area)}/"), "table")
+    tables = listing.tables_in(spark, staging_area).withColumn("target_root", target_root)
+    entries = listing.walk(tables)
+    folders = partitions.in_partitions(entries).where("is_dir").select("root")
 
     placement = Placement.in_area(archive_area, times.archive_name(run_at))
-    archives = archiving.archive_listed(entries, placement, True, "record", max_volume_bytes)
+    archives = archiving.archive_listed(
+        entries, placement, hive_only=True, max_volume_bytes=max_volume_bytes, on_error="record"
+    )
     keyed = objects.assign_object_keys(archives, F.col("archive_path"), archive_area)
-    uploads = consumer.upload(keyed, run_at, "record")
-    notices = consumer.announce(_of_tables(uploads, _without_error(uploads)), run_at, "record")
+    uploads = consumer.upload(keyed, "record")
+    notices = consumer.announce(_without_failed(uploads, uploads), "record")
 
-    announced = _of_tables(entries, _without_error(notices))
-    moves = publishing.append_listed(announced, "record")
-    rest = _of_tables(entries.where(~publishing.is_published()), _without_error(moves))
-    removals = cleanup.prune_listed(rest, keep_nested_archives=True, on_error="record")
+    cleared = _without_failed(entries, uploads, notices)
+    moves = publishing.append_listed(cleared.where(publishing.is_published()), "record")
+    loose = _without_failed(entries.where(~publishing.is_published()), uploads, notices, moves)
+    loose = skew.lookup(loose, folders.distinct(), ["root"], "left_semi")
+    removals = cleanup.prune_listed(loose, keep_nested_archives=True, on_error="record")
 
-    facts = [
+    facts = skew.stack(
         entries.where("path = ''").select("root", "table"),
-        partitions.in_partitions(entries).where("is_dir").selectExpr("root", "1 AS n_partitions"),
+        folders.selectExpr("root", "1 AS n_partitions"),
         archives.selectExpr("root", "error AS pack_error"),
-        uploads.selectExpr("root", "int(error IS NULL) AS n_delivered", "error"),
-        notices.selectExpr("root", "int(error IS NULL) AS n_notices", "error"),
-        moves.selectExpr("root", "error IS NULL AS is_moved", "error"),
+        uploads.selectExpr("root", "int(error IS NULL) AS n_delivered", "error AS send_error"),
+        notices.selectExpr("root", "int(error IS NULL) AS n_notices", "error AS send_error"),
+        moves.selectExpr("root", "error AS move_error"),
         removals.selectExpr("root", "int(error IS NOT NULL) AS n_not_cleaned"),
-    ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts)
-    counts = ("n_partitions", "n_delivered", "n_notices", "n_not_cleaned")
+    )
     status = """CASE WHEN count(n_partitions) = 0 THEN 'no_partition'
-                     WHEN count(is_moved) = 0 THEN 'held'
-                     WHEN bool_and(is_moved) THEN 'released' ELSE 'failed' END"""
-    return stacked.groupBy("root").agg(
+                     WHEN count(send_error) > 0 THEN 'held'
+                     WHEN count(move_error) > 0 THEN 'failed' ELSE 'released' END"""
+    counts = ("n_partitions", "n_delivered", "n_notices", "n_not_cleaned")
+    return facts.groupBy("root").agg(
         F.max("table").alias("table"),
         F.expr(status).alias("status"),
         *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
-        F.expr("coalesce(min(pack_error), min(error)) AS error"),
+        F.expr("coalesce(min(pack_error), min(send_error), min(move_error)) AS error"),
     )
 
 
@@ -144,7 +91,6 @@ def release_loads(
     target_root: str,
     ledger: str,
     consumer: Consumer,
-    run_at: datetime | None = None,
 ) -> list[str]:
     """Release each load of `rows` that the `ledger` folder does not know yet, and name them.
 
@@ -154,76 +100,77 @@ def release_loads(
     published, so a run that stopped in between is finished without sending or appending twice.
     """
     spark = rows.sparkSession
-    staging_area, target_root, ledger = (
-        scratch.qualify(spark, location) for location in (staging_area, target_root, ledger)
-    )
+    target_root, ledger = scratch.qualify(spark, target_root), scratch.qualify(spark, ledger)
     delivered, published = _read_ledger(ledger, "delivered"), _read_ledger(ledger, "published")
     stopped = {day: root for day, root in delivered.items() if day not in published}
-    known = [datetime.strptime(day, "%Y%m%d").date() for day in delivered]
+
     load = F.col(load_column)
+    is_known = load.isin([datetime.strptime(day, "%Y%m%d").date() for day in delivered])
     day = F.coalesce(F.date_format(load, "yyyyMMdd"), F.raise_error(f"{load_column} is null"))
-    waiting = rows.where(load.isNull() | ~load.isin(known)).withColumn(_LOAD_FOLDER, day)
+    waiting = rows.where(load.isNull() | ~is_known).withColumn(_LOAD_COLUMN, day)
+    folder = f"{scratch.qualify(spark, staging_area)}/release-{uuid.uuid4().hex}"
 
     with scratch.scope(spark):
         if stopped:
-            _publish_loads(listing.walk(_load_roots(spark, stopped, target_root)), stopped, ledger)
-            for folder in {storage.parent_of(root) for root in stopped.values()}:
-                if storage.is_within(folder, scratch.run_folder(spark)):
-                    cleanup.drop_datasets(listing.roots_at(spark, folder))
-
-        folder = f"{staging_area}/release-{uuid.uuid4().hex[:12]}"
+            _finish_stopped(spark, stopped, target_root, ledger)
         try:
-            staging.write_partitioned(waiting, folder, [_LOAD_FOLDER, *by])
-            names = [entry.name for entry in storage.children(folder) if entry.is_dir]
-            fresh = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+            fresh = _stage_loads(waiting, folder, by)
             if fresh:
-                entries = listing.walk(_load_roots(spark, fresh, target_root))
-                _deliver_loads(entries, consumer, run_at)
+                entries = _list_loads(spark, fresh, target_root)
+                _deliver_loads(entries, consumer)
         except Exception:
-            storage.remove_tree(folder, staging_area)
+            storage.discard(folder)
             raise
+        # From here on a failure leaves the folder in place, for the next run to finish.
         if fresh:
             _write_ledger(ledger, "delivered", fresh)
-            _publish_loads(entries, fresh, ledger)
-        storage.remove_tree(folder, staging_area)
+            publishing.append_listed(entries)
+            _write_ledger(ledger, "published", fresh)
+        storage.discard(folder)
     return sorted([*stopped, *fresh])
 
 
-def _without_error(receipts: DataFrame) -> DataFrame:
-    """The roots that have receipts, and only good ones."""
-    failures = receipts.groupBy("root").agg(F.count("error").alias("n_failed"))
-    return failures.where("n_failed = 0").select("root")
+def _without_failed(rows: DataFrame, *receipts: DataFrame) -> DataFrame:
+    """The rows of the roots that have no error in any of the receipts."""
+    failures = skew.stack(*(r.where("error IS NOT NULL").select("root") for r in receipts))
+    return skew.lookup(rows, failures.distinct(), ["root"], "left_anti")
 
 
-def _of_tables(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return skew.lookup(rows, roots, ["root"], "left_semi")
+def _stage_loads(rows: DataFrame, folder: str, by: Sequence[str]) -> Loads:
+    staging.write_partitioned(rows, folder, [_LOAD_COLUMN, *by])
+    names = [entry.name for entry in storage.children(folder) if entry.is_dir]
+    return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 
 
-def _load_roots(spark: SparkSession, loads: dict[str, str], target_root: str) -> DataFrame:
+def _list_loads(spark: SparkSession, loads: Loads, target_root: str) -> DataFrame:
     rows = [(day, root, target_root) for day, root in loads.items()]
-    return tasks.rows_of(spark, "day string, root string, target_root string", rows)
+    return listing.walk(tasks.rows_of(spark, "day string, root string, target_root string", rows))
 
 
-def _deliver_loads(entries: DataFrame, consumer: Consumer, run_at: datetime | None) -> None:
+def _deliver_loads(entries: DataFrame, consumer: Consumer) -> None:
     placement = Placement.in_area(scratch.new_folder(entries.sparkSession, "archives"))
     archives = archiving.archive_listed(entries, placement, hive_only=True)
-    keyed = archives.withColumn("object_key", F.expr("concat(partition_name, '~', day, '000000.tar')"))
-    consumer.announce(consumer.upload(keyed, run_at, "raise"), run_at, "raise")
+    key = F.expr("concat(partition_name, '~', day, '000000.tar')")
+    consumer.announce(consumer.upload(archives.withColumn("object_key", key)))
 
 
-def _publish_loads(entries: DataFrame, loads: dict[str, str], ledger: str) -> None:
-    publishing.append_listed(entries)
+def _finish_stopped(spark: SparkSession, loads: Loads, target_root: str, ledger: str) -> None:
+    """Publish what is left of delivered loads. Another run's emptied folders are not removed."""
+    publishing.append_listed(_list_loads(spark, loads, target_root))
     _write_ledger(ledger, "published", loads)
+    folders = {storage.parent_of(root) for root in loads.values()}
+    if own := [folder for folder in folders if scratch.is_own(spark, folder)]:
+        cleanup.drop_datasets(listing.roots_at(spark, *own))
 
 
-def _write_ledger(ledger: str, state: str, loads: dict[str, str]) -> None:
+def _write_ledger(ledger: str, state: str, loads: Loads) -> None:
     for day, root in loads.items():
         with storage.write_atomically(f"{ledger}/{day}.{state}.json") as out:
             out.write(json.dumps({"day": day, "state": state, "root": root}).encode())
 
 
-def _read_ledger(ledger: str, state: str) -> dict[str, str]:
-    """The staging folder of each load in a state. There is at most one load per calendar day."""
+def _read_ledger(ledger: str, state: str) -> Loads:
+    """The loads that have reached a state: one per calendar day at most."""
     loads = {}
     for entry in storage.children(ledger):
         if entry.name.endswith(f".{state}.json"):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakecourier.functions import paths, times
-from lakecourier.operators import cleanup, packing, partitions, skew, unpacking
+from lakecourier.operators import cleanup, inspecting, packing, partitions, skew
 from lakecourier.operators.partitions import PARTITION_KEY
 from lakecourier.runtime import scratch, tasks
 from lakecourier.sources import listing, storage
@@ -67,44 +67,74 @@ class Placement:
 def archive_partitions(
     roots: DataFrame,
     placement: Placement,
+    *,
     hive_only: bool = False,
     on_error: scratch.OnError = "raise",
 ) -> DataFrame:
     """Pack every direct child folder, or with `hive_only` those with a `=`, into its own tar."""
-    return archive_listed(listing.walk(roots), placement, hive_only, on_error)
+    return archive_listed(listing.walk(roots), placement, hive_only=hive_only, on_error=on_error)
 
 
 def archive_listed(
     entries: DataFrame,
     placement: Placement,
+    *,
     hive_only: bool = False,
-    on_error: scratch.OnError = "raise",
     max_volume_bytes: int | None = None,
+    on_error: scratch.OnError = "raise",
 ) -> DataFrame:
-    """`archive_partitions`, or with a limit `archive_in_volumes`, for a listing already taken."""
-    if max_volume_bytes is not None:
-        return archive_in_volumes(entries, placement, max_volume_bytes, on_error)
-    return _pack(_members(partitions.in_partitions(entries, hive_only)), placement, on_error)
+    """`archive_partitions` for a listing that the caller has already taken.
+
+    With `max_volume_bytes` a partition gets several self-contained tars of at most that payload,
+    numbered by `volume_no`. Files are taken in order of name and never split, so only a single
+    oversized file can push a volume over the limit. A partition without files then gets no tar.
+    """
+    members = _members(partitions.in_partitions(entries, hive_only))
+    if max_volume_bytes is None:
+        return _pack(members, placement, on_error)
+    numbered = with_volume_numbers(members.where("member_name IS NOT NULL"), max_volume_bytes)
+    stem = F.lit(placement.name.removesuffix(paths.ARCHIVE_SUFFIX))
+    name = F.format_string(f"/%s-%05d{paths.ARCHIVE_SUFFIX}", stem, "volume_no")
+    archive_path = F.concat(placement.folder(entries.sparkSession), name)
+    volumes = scratch.save(numbered).withColumn("archive_path", archive_path)
+    return packing.pack_archives(volumes, on_error)
 
 
 def archive_latest(
-    roots: DataFrame, placement: Placement, on_error: scratch.OnError = "raise"
+    roots: DataFrame,
+    placement: Placement,
+    *,
+    hive_only: bool = False,
+    on_error: scratch.OnError = "raise",
 ) -> DataFrame:
     """Pack each root's newest child folder. No other folder is listed below its first level.
 
-    Every root gives a row, whose `status` is 'archived', 'missing_root' or 'no_partition'.
+    Every root gives a row, whose `status` is 'archived', 'missing_root' or 'no_partition'. With
+    `hive_only` a leftover such as `_temporary` cannot be the newest.
     """
-    chosen = listing.list_children(roots).groupBy(*roots.columns).agg(
-        partitions.newest_folder()["path"].alias("path"),
-        F.expr("bool_or(is_dir IS NOT NULL) AS exists"),
+    children = listing.list_children(roots).groupBy(*roots.columns)
+    chosen = children.agg(
+        partitions.newest_folder(hive_only)["path"].alias("path"),
+        F.expr("bool_or(is_dir IS NOT NULL) AS has_root"),
     )
     entries = listing.walk(chosen)
-    members = _members(partitions.in_partitions(entries.drop("exists"), hive_only=False))
+    members = _members(partitions.in_partitions(entries.drop("has_root"), hive_only=False))
     archived = _pack(members, placement, on_error).withColumn("status", F.lit("archived"))
-    skipped = entries.where("is_dir IS NULL").select(
-        *roots.columns, F.expr("if(exists, 'no_partition', 'missing_root') AS status")
-    )
-    return archived.unionByName(skipped, allowMissingColumns=True)
+    status = F.expr("if(has_root, 'no_partition', 'missing_root') AS status")
+    return skew.stack(archived, entries.where("is_dir IS NULL").select(*roots.columns, status))
+
+
+def archive_folder(spark: SparkSession, root: str, placement: Placement | None = None) -> str:
+    """Pack the newest partition of one table folder, and return the tar's location.
+
+    Raises `FileNotFoundError` if the folder is missing and `ValueError` if it has no subfolder.
+    """
+    result = archive_latest(listing.roots_at(spark, root), placement or Placement.inside()).first()
+    if result.status == "missing_root":
+        raise FileNotFoundError(f"{root} does not exist")
+    if result.status == "no_partition":
+        raise ValueError(f"{root} has no partition to archive")
+    return result.archive_path
 
 
 def archive_changed(roots: DataFrame, placement: Placement) -> DataFrame:
@@ -120,25 +150,6 @@ def archive_changed(roots: DataFrame, placement: Placement) -> DataFrame:
     return _pack(_members(changed), placement, "raise")
 
 
-def archive_in_volumes(
-    entries: DataFrame,
-    placement: Placement,
-    max_payload_bytes: int,
-    on_error: scratch.OnError = "raise",
-) -> DataFrame:
-    """Pack each listed partition into several self-contained tars, numbered by `volume_no`.
-
-    Files are taken in order of name and never split, so only a single oversized file can push
-    a volume over the limit. A partition without files gets no volume.
-    """
-    members = _members(partitions.in_partitions(entries).where("NOT is_dir"))
-    stem = placement.name.removesuffix(paths.ARCHIVE_SUFFIX)
-    name = F.format_string("/%s-%05d.tar", F.lit(stem), "volume_no")
-    archive_path = F.concat(placement.folder(entries.sparkSession), name)
-    numbered = scratch.save(with_volume_numbers(members, max_payload_bytes))
-    return packing.pack_archives(numbered.withColumn("archive_path", archive_path), on_error)
-
-
 def with_volume_numbers(
     members: DataFrame, max_payload_bytes: int, group_limit: int = skew.GROUP_LIMIT
 ) -> DataFrame:
@@ -176,7 +187,7 @@ def resume_archiving(roots: DataFrame, placement: Placement) -> DataFrame:
     members = _members(partitions.in_partitions(listing.walk(roots)))
     members = members.withColumn("archive_path", placement.archive_path(spark))
     wanted = members.where("member_name IS NULL").drop(*packing.MEMBER_COLUMNS)
-    found = scratch.save(unpacking.verify_archives(wanted, "archive_path"))
+    found = scratch.save(inspecting.verify_archives(wanted, "archive_path"))
     finished = found.where("status = 'ok'").drop("status")
 
     folders = found.select(paths.parent("archive_path").alias("root"))
@@ -185,7 +196,7 @@ def resume_archiving(roots: DataFrame, placement: Placement) -> DataFrame:
 
     missing = skew.lookup(members, finished.select("archive_path"), ["archive_path"], "left_anti")
     packed = packing.pack_archives(missing).withColumn("is_new", F.lit(True))
-    return packed.unionByName(finished.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+    return skew.stack(packed, finished.withColumn("is_new", F.lit(False)))
 
 
 def _is_partial_file() -> Column:

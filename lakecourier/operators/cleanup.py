@@ -89,7 +89,9 @@ def _delete_file(run_folder: str, location: str, is_dir: bool) -> tuple:
     return True, None
 
 
-def _delete_folder(run_folder: str, location: str | None, is_deleted: bool, error: str | None) -> tuple:
+def _delete_folder(
+    run_folder: str, location: str | None, is_deleted: bool, error: str | None
+) -> tuple:
     if location is None or is_deleted or error:
         return is_deleted, error
     try:

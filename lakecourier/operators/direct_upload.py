@@ -7,6 +7,7 @@ by many tasks at once. Receipts are those of `uploading`, with the route 'direct
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from functools import partial
 from xml.sax.saxutils import escape, unescape
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from lakecourier.functions import urls
 from lakecourier.operators import objects as keys
 from lakecourier.operators import uploading
+from lakecourier.operators.objects import OBJECT_KEY, Grant
 from lakecourier.operators.uploading import Receipt
 from lakecourier.runtime import scratch, tasks
 from lakecourier.sources import storage
@@ -24,8 +26,22 @@ from lakecourier.sources.http import Request, Transport
 PART_BYTES = 256 << 20
 # The most parts that S3 allows in one upload. Larger files get larger parts.
 MAX_PARTS = 10_000
-
-_UPLOAD_ID = "concat('&uploadId=', _upload_id)"
+# Losing one part would waste all the others, so each gets several tries.
+PART_ATTEMPTS = 3
+
+_UPLOAD_ID = "concat('&uploadId=', encoded_id)"
+_START = {
+    "find_url": Grant("HEAD", on_bucket=True),
+    "create_url": Grant("PUT", on_bucket=True),
+    "put_url": Grant("PUT"),
+    "begin_url": Grant("POST", "'&uploads='"),
+}
+_PART = {"url": Grant("PUT", f"concat('&partNumber=', part_no, {_UPLOAD_ID})")}
+_FINISH = {
+    "complete_url": Grant("POST", _UPLOAD_ID),
+    "head_url": Grant("HEAD"),
+    "abort_url": Grant("DELETE", _UPLOAD_ID),
+}
 
 
 def upload_objects(
@@ -36,18 +52,12 @@ def upload_objects(
     on_error: scratch.OnError = "raise",
 ) -> DataFrame:
     """Store each `source` under its `bucket_name` and `object_key`. One failure stops no other."""
-    requests = {
-        "find_url": ("HEAD", "_bucket", "''"),
-        "create_url": ("PUT", "_bucket", "''"),
-        "put_url": ("PUT", "_object", "''"),
-        "begin_url": ("POST", "_object", "'&uploads='"),
-    }
     started = tasks.extend_rows(
-        tasks.spread(_sign(keys.with_collisions(objects), buckets, requests), *keys.OBJECT_KEY),
+        tasks.spread(_sign(keys.with_collisions(objects), buckets, _START), *OBJECT_KEY, "source"),
         partial(_start, transport, set(), part_bytes),
-        ["source", "collides", *requests],
+        ["source", "collides", *_START],
         f"{uploading.RECEIPT}, upload_id string, source_bytes bigint",
-        drops=["collides", *requests],
+        drops=["collides", *_START],
         resource=transport,
     )
     started, counts = scratch.save_counting(
@@ -56,7 +66,9 @@ def upload_objects(
     receipts, n_failed = started.where("upload_id IS NULL"), counts["failed"]
     if counts["begun"]:
         begun = started.where("upload_id IS NOT NULL")
-        finished = _finish(begun, _send_parts(begun, buckets, transport, part_bytes), buckets, transport)
+        begun = begun.withColumn("encoded_id", urls.encode("upload_id"))
+        parts = scratch.save(_send_parts(begun, buckets, transport, part_bytes))
+        finished = _finish(begun.join(parts, list(OBJECT_KEY)), buckets, transport)
         finished, counts = scratch.save_counting(finished, failed="error IS NOT NULL")
         receipts, n_failed = receipts.unionByName(finished), n_failed + counts["failed"]
     receipts = receipts.drop("upload_id", "source_bytes")
@@ -64,26 +76,24 @@ def upload_objects(
     return receipts
 
 
-def _sign(rows: DataFrame, buckets: DataFrame, requests: dict) -> DataFrame:
+def _sign(rows: DataFrame, buckets: DataFrame, grants: Mapping[str, Grant]) -> DataFrame:
     """These URLs never leave the job, so they may live as long as the store allows."""
-    if "upload_id" in rows.columns:
-        rows = rows.withColumn("_upload_id", urls.encode("upload_id"))
-    signed = keys.presign(rows, buckets, requests, lifetime_s=keys.MAX_URL_LIFETIME_S)
-    return signed.drop("expires_at", "_upload_id")
-
-
-def _send_parts(begun: DataFrame, buckets: DataFrame, transport: Transport, part_bytes: int) -> DataFrame:
-    parts = begun.selectExpr(
-        *keys.OBJECT_KEY,
-        "source",
-        "source_bytes",
-        "upload_id",
-        f"greatest({part_bytes}, source_bytes DIV {MAX_PARTS} + 1) AS step",
-    ).selectExpr("*", "posexplode(sequence(0, source_bytes - 1, step)) AS (n, offset)")
-    parts = parts.selectExpr("*", "n + 1 AS part_no", "least(step, source_bytes - offset) AS length")
-    request = ("PUT", "_object", f"concat('&partNumber=', part_no, {_UPLOAD_ID})")
+    signed = keys.presign(rows, buckets, grants, None, keys.MAX_URL_LIFETIME_S, keep_unknown=True)
+    return signed.drop("expires_at", "encoded_id")
+
+
+def _send_parts(
+    begun: DataFrame, buckets: DataFrame, transport: Transport, part_bytes: int
+) -> DataFrame:
+    """Send all parts, and give each upload the list of their answers, `MAX_PARTS` at most."""
+    step = f"greatest({part_bytes}, source_bytes DIV {MAX_PARTS} + 1) AS step"
+    parts = (
+        begun.selectExpr(*OBJECT_KEY, "source", "source_bytes", "encoded_id", step)
+        .selectExpr("*", "posexplode(sequence(0, source_bytes - 1, step)) AS (n, offset)")
+        .selectExpr("*", "n + 1 AS part_no", "least(step, source_bytes - offset) AS length")
+    )
     sent = tasks.extend_rows(
-        tasks.spread(_sign(parts, buckets, {"url": request}), "upload_id", "part_no"),
+        tasks.spread(_sign(parts, buckets, _PART), *OBJECT_KEY, "part_no"),
         partial(_send_part, transport),
         ["source", "offset", "length", "url"],
         "status int, etag string",
@@ -91,21 +101,16 @@ def _send_parts(begun: DataFrame, buckets: DataFrame, transport: Transport, part
         resource=transport,
     )
     in_order = F.expr("sort_array(collect_list(struct(part_no, status, etag))) AS parts")
-    return scratch.save(sent.groupBy(*keys.OBJECT_KEY).agg(in_order))
+    return sent.groupBy(*OBJECT_KEY).agg(in_order)
 
 
-def _finish(begun: DataFrame, parts: DataFrame, buckets: DataFrame, transport: Transport) -> DataFrame:
-    requests = {
-        "complete_url": ("POST", "_object", _UPLOAD_ID),
-        "abort_url": ("DELETE", "_object", _UPLOAD_ID),
-    }
-    uploads = _sign(begun.join(parts, list(keys.OBJECT_KEY)), buckets, requests)
+def _finish(uploads: DataFrame, buckets: DataFrame, transport: Transport) -> DataFrame:
     return tasks.extend_rows(
-        tasks.spread(uploads, *keys.OBJECT_KEY),
+        tasks.spread(_sign(uploads, buckets, _FINISH), *OBJECT_KEY),
         partial(_complete, transport),
-        ["source", "source_bytes", "parts", *requests],
+        ["source", "source_bytes", "parts", *_FINISH],
         uploading.RECEIPT,
-        drops=["parts", *requests],
+        drops=["parts", *_FINISH],
         resource=transport,
     )
 
@@ -144,44 +149,57 @@ def _start(
 
 
 def _send_part(transport: Transport, source: str, offset: int, length: int, url: str) -> tuple:
-    """A part gets three tries, since losing one would waste all the others."""
-    status = None
-    for _ in range(3):
+    status, headers = None, {"Content-Length": str(length)}
+    for _ in range(PART_ATTEMPTS):
         try:
             with storage.open_file(source) as data:
                 body = storage.Slice(data, offset, length)
-                response = transport.send(Request("PUT", url, {"Content-Length": str(length)}, body))
+                response = transport.send(Request("PUT", url, headers, body))
         except OSError:
             continue
         status = response.status
         if status < 500:
-            return status, response.etag if response.ok else None
+            return status, response.headers.get("etag") if response.ok else None
     return status, None
 
 
 def _complete(
-    transport: Transport, source: str, length: int, parts: list[dict], complete_url: str, abort_url: str
+    transport: Transport,
+    source: str,
+    length: int,
+    parts: list[dict],
+    complete_url: str,
+    head_url: str,
+    abort_url: str,
 ) -> Receipt:
+    """Join the parts, or if one is missing give the upload up so that the store frees the rest."""
+    stored = Receipt("stored", 1, 200, "multipart", 200, length)
     try:
         if failed := [part for part in parts if part["etag"] is None]:
             status = failed[0]["status"]
         else:
-            listed = "".join(
-                f"<Part><PartNumber>{part['part_no']}</PartNumber><ETag>{escape(part['etag'])}</ETag></Part>"
-                for part in parts
-            )
-            body = f"<CompleteMultipartUpload>{listed}</CompleteMultipartUpload>".encode()
-            response = transport.send(Request("POST", complete_url, body=body))
+            response = transport.send(Request("POST", complete_url, body=_part_list(parts)))
             status = response.status
             # A store may answer 200 at once and report a failure in the body.
             if response.ok and b"<Error>" not in response.body:
-                return Receipt("stored", 1, status, "multipart", status, length)
+                return stored
+            # The upload is unknown if an earlier attempt of this task has completed it.
+            if status == 404:
+                held = transport.send(Request("HEAD", head_url))
+                if held.ok and held.headers.get("content-length") == str(length):
+                    return stored
         transport.send(Request("DELETE", abort_url))
     except OSError as error:
         return Receipt("broken", 1, route="multipart", error=f"{source}: {error}")
     return _failure(source, status)
 
 
+def _part_list(parts: list[dict]) -> bytes:
+    entry = "<Part><PartNumber>{}</PartNumber><ETag>{}</ETag></Part>"
+    entries = "".join(entry.format(part["part_no"], escape(part["etag"])) for part in parts)
+    return f"<CompleteMultipartUpload>{entries}</CompleteMultipartUpload>".encode()
+
+
 def _failure(source: str, status: int | None) -> Receipt:
     why = f"the store answered {status}" if status else "a part could not be sent"
     outcome = "rejected" if status else "broken"

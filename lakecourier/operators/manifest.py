@@ -26,11 +26,16 @@ def apply_changes(listing: DataFrame, changes: DataFrame) -> DataFrame:
     deletes = stamped.where("change_type = 'delete'").groupBy(*_ENTRY)
     deletes = deletes.agg(F.max("stamp").alias("deleted")).withColumnRenamed("path", "above")
 
-    def under_a_delete(entries: DataFrame) -> DataFrame:
-        lineage = entries.withColumn("above", F.explode(paths.with_ancestors()))
-        return skew.lookup(lineage, deletes, ["root", "above"])
-
-    overtaken = under_a_delete(writes).where("deleted > stamp").select(*_ENTRY)
-    outdated = under_a_delete(listing.select(*_ENTRY)).select(*_ENTRY).union(writes.select(*_ENTRY))
-    untouched = listing.distinct().join(outdated, _ENTRY, "left_anti")
-    return untouched.unionByName(writes.join(overtaken, _ENTRY, "left_anti").drop("stamp"))
+    def under_a_delete(entries: DataFrame, how: str) -> DataFrame:
+        return skew.lookup(paths.explode_lineage(entries, "above"), deletes, ["root", "above"], how)
+
+    overtaken = under_a_delete(writes, "inner").where("deleted > stamp").select(*_ENTRY)
+    written = writes.join(overtaken, _ENTRY, "left_anti").drop("stamp")
+
+    deleted = under_a_delete(listing.select(*_ENTRY), "left_semi").select(*_ENTRY)
+    outdated = deleted.union(stamped.where("change_type = 'write'").select(*_ENTRY))
+    # One shuffle of the listing both drops its repeated rows and meets the outdated entries.
+    entries = skew.stack(listing, outdated.withColumn("is_outdated", F.lit(True))).groupBy(*_ENTRY)
+    values = (F.max(name).alias(name) for name in ("is_dir", "length", "modified_at"))
+    untouched = entries.agg(*values, F.count("is_outdated").alias("n")).where("n = 0").drop("n")
+    return untouched.unionByName(written)

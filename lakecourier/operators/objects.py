@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import astuple, dataclass, field
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,18 @@ URL_LIFETIME_S = 3600
 MAX_URL_LIFETIME_S = 7 * 24 * 3600
 
 
+class Grant(NamedTuple):
+    """A request to sign. `query` is an SQL expression for further parameters, each led by `&`."""
+
+    method: str
+    query: str = "''"
+    on_bucket: bool = False
+
+
+GET_ONLY = {"get_url": Grant("GET")}
+PUT_AND_GET = {"put_url": Grant("PUT"), **GET_ONLY}
+
+
 @dataclass(frozen=True)
 class Bucket:
     """One bucket of an S3-compatible store, and the credentials for it."""
@@ -92,34 +105,39 @@ def presign_objects(
     signed_at: datetime | None = None,
     lifetime_s: int = URL_LIFETIME_S,
 ) -> DataFrame:
-    """Add `put_url`, `get_url` and their shared `expires_at`. An unknown bucket gives null URLs."""
-    requests = {"put_url": ("PUT", "_object", "''"), "get_url": ("GET", "_object", "''")}
-    return presign(objects, buckets, requests, signed_at, lifetime_s)
+    """Add `put_url`, `get_url` and their shared `expires_at` to the objects of known buckets."""
+    return presign(objects, buckets, PUT_AND_GET, signed_at, lifetime_s)
 
 
 def presign(
     objects: DataFrame,
     buckets: DataFrame,
-    requests: Mapping[str, tuple[str, str, str]],
+    grants: Mapping[str, Grant],
     signed_at: datetime | None = None,
     lifetime_s: int = URL_LIFETIME_S,
+    keep_unknown: bool = False,
 ) -> DataFrame:
-    """Add one URL column per request, and `expires_at`.
+    """Add a URL column for each of the `grants`, and `expires_at`.
 
-    A request is its method, its resource (`_object` or `_bucket`) and an SQL expression for
-    further query parameters.
+    Objects of unknown buckets are left out, or with `keep_unknown` get null URLs.
     """
     if not 0 < lifetime_s <= MAX_URL_LIFETIME_S:
         raise ValueError(f"a URL's lifetime must be from 1 to {MAX_URL_LIFETIME_S} seconds")
     signed_at = times.as_utc(signed_at).replace(microsecond=0)
     stamp = signed_at.strftime(times.SIGNING_TIME_FORMAT)
     signers = signing.with_signing_keys(buckets, F.lit(stamp[:8]))
-    signable = skew.lookup(
-        objects, signers.select("bucket_name", *signing.SIGNER_COLUMNS), ["bucket_name"], "left"
-    ).withColumns({"_object": signing.resource_path(), "_bucket": F.expr("'/' || bucket_name")})
-    urls = {
-        name: signing.presigned_url(f"'{method}'", resource, f"'{stamp}'", str(lifetime_s), extra)
-        for name, (method, resource, extra) in requests.items()
+    signers = signers.select("bucket_name", *signing.SIGNER_COLUMNS)
+    signable = skew.lookup(objects, signers, ["bucket_name"], "left" if keep_unknown else "inner")
+    columns = {
+        name: signing.presigned_url(
+            f"'{grant.method}'",
+            "'/' || bucket_name" if grant.on_bucket else "_resource",
+            f"'{stamp}'",
+            str(lifetime_s),
+            grant.query,
+        )
+        for name, grant in grants.items()
     }
-    signed = signable.withColumns(urls | {"expires_at": F.lit(signed_at + timedelta(0, lifetime_s))})
-    return signed.drop("_object", "_bucket", *signing.SIGNER_COLUMNS)
+    columns["expires_at"] = F.lit(signed_at + timedelta(seconds=lifetime_s))
+    signed = signable.withColumn("_resource", signing.resource_path()).withColumns(columns)
+    return signed.drop("_resource", *signing.SIGNER_COLUMNS)

@@ -27,15 +27,15 @@ MEMBER_COLUMNS = ("member_name", "source", "length", "modified_at")
 _TOTALS = "n_members bigint, payload_bytes bigint, archive_bytes bigint, error string"
 
 
-def entry_bytes(name: str = "member_name", length: str = "length") -> Column:
-    """The room that a member takes in a tar: header, padded data and any long-name record."""
+def entry_bytes() -> Column:
+    """The room that `member_name` of `length` takes in a tar, with any long-name record."""
 
-    def blocks(n_bytes: str) -> str:
+    def with_header(n_bytes: str) -> str:
         return f"{tar.BLOCK} * (1 + ({n_bytes} + {tar.BLOCK - 1}) DIV {tar.BLOCK})"
 
-    name_bytes = f"octet_length({name})"
-    long_name = f"if({name_bytes} >= {tar.LONG_NAME_BYTES}, {blocks(f'{name_bytes} + 1')}, 0)"
-    return F.expr(f"if({name} IS NULL, 0, {blocks(length)} + {long_name})")
+    name_bytes = "octet_length(member_name)"
+    record = f"if({name_bytes} >= {tar.LONG_NAME_BYTES}, {with_header(f'{name_bytes} + 1')}, 0)"
+    return F.expr(f"if(member_name IS NULL, 0, {with_header('length')} + {record})")
 
 
 def pack_archives(
@@ -50,15 +50,15 @@ def pack_archives(
 
     A tar gets its name only when it is whole, and the same files always give the same bytes.
     """
-    labels = [column for column in members.columns if column not in MEMBER_COLUMNS]
+    others = (name for name in members.columns if name not in ("archive_path", *MEMBER_COLUMNS))
+    labels = ["archive_path", *others]
     large = _large_archives(members, labels, segment_bytes)
     if large is None:
         manifest = _pack_whole(members, labels)
     else:
         small = skew.lookup(members, large, ["archive_path"], "left_anti")
-        manifest = _pack_whole(small, labels).unionByName(
-            _pack_in_segments(skew.lookup(members, large, ["archive_path"]), labels)
-        )
+        segmented = _pack_in_segments(skew.lookup(members, large, ["archive_path"]), labels)
+        manifest = _pack_whole(small, labels).unionByName(segmented)
     return scratch.save_receipts(manifest, "packing", on_error)
 
 
@@ -74,21 +74,18 @@ def _large_archives(members: DataFrame, labels: list[str], segment_bytes: int) -
         (F.min(label) != F.max(label)).alias("is_shared"),
     )
     unusual = archives.where("is_shared OR n_segments > 1 AND startswith(archive_path, 'file:')")
-    if unusual.isEmpty():
-        return None
-    unusual = scratch.save(unusual)
-    if shared := unusual.where("is_shared").first():
-        raise ValueError(f"several partitions would be written to {shared.archive_path}")
-    return unusual.drop("is_shared")
+    worst = unusual.orderBy(F.desc("is_shared")).first()
+    if worst and worst.is_shared:
+        raise ValueError(f"several partitions would be written to {worst.archive_path}")
+    return scratch.save(unusual.drop("is_shared")) if worst else None
 
 
 def _pack_whole(members: DataFrame, labels: list[str]) -> DataFrame:
     """One task per archive. Its members arrive as a sorted stream and are never held together."""
-    labels = ["archive_path", *(label for label in labels if label != "archive_path")]
     rows = tasks.spread(members.select(*labels, *MEMBER_COLUMNS), "archive_path")
     ordered = rows.sortWithinPartitions("archive_path", "member_name")
     schema = StructType(rows.schema.fields[: len(labels)] + StructType.fromDDL(_TOTALS).fields)
-    return tasks.map_rows(ordered, partial(_write_archives, n_labels=len(labels)), schema)
+    return tasks.map_rows(ordered, partial(_write_archives, len(labels)), schema)
 
 
 def _pack_in_segments(members: DataFrame, labels: list[str]) -> DataFrame:
@@ -97,49 +94,50 @@ def _pack_in_segments(members: DataFrame, labels: list[str]) -> DataFrame:
     Names and lengths fix a tar's layout in advance. So members are hashed into segments, a
     running sum gives each segment its offset, and tasks fill a file of the final size in place.
     """
-    token = uuid.uuid4().hex
-    key = ["archive_path", "segment"]
+    token = uuid.uuid4()
     members = members.withColumn("segment", F.expr("pmod(xxhash64(member_name), n_segments)"))
     sizes = members.groupBy(*labels, "segment").agg(
         F.count("member_name").alias("n_members"),
         F.expr("sum(if(member_name IS NULL, 0, length)) AS payload_bytes"),
-        F.sum(entry_bytes()).alias("segment_bytes"),
-    )
-    so_far = Window.partitionBy("archive_path").orderBy("segment")
-    segments = scratch.save(
-        sizes.withColumn("offset", F.sum("segment_bytes").over(so_far) - F.col("segment_bytes"))
-    )
-    archives = segments.groupBy(*labels).agg(
-        F.sum("n_members").alias("n_members"),
-        F.sum("payload_bytes").alias("payload_bytes"),
-        (F.sum("segment_bytes") + len(tar.END_OF_ARCHIVE)).alias("archive_bytes"),
+        F.sum(entry_bytes()).alias("size"),
     )
-    archives = scratch.save(
-        tasks.extend_rows(
-            tasks.spread(archives, "archive_path"),
-            partial(_allocate, token),
-            ["archive_path", "archive_bytes"],
-            "error string",
-        )
+    archive = Window.partitionBy("archive_path")
+    layout = sizes.withColumns(
+        {
+            "offset": F.sum("size").over(archive.orderBy("segment")) - F.col("size"),
+            "archive_bytes": F.sum("size").over(archive) + len(tar.END_OF_ARCHIVE),
+        }
     )
+    reads = ["archive_path", "offset", "archive_bytes"]
+    segments = tasks.extend_rows(layout, partial(_allocate, token), reads, "error string")
+    segments = scratch.save(segments)
+
+    key = ["archive_path", "segment"]
     placed = skew.lookup(members, segments.select(*key, "offset"), key)
-    rows = tasks.spread(placed.select("archive_path", "offset", *MEMBER_COLUMNS), *key[:1], "offset")
+    # Neighbouring segments go to different tasks, which hashing them would leave to chance.
+    dealt = placed.repartitionById(
+        tasks.task_count(members.sparkSession), F.expr("int(hash(archive_path) % 65536 + segment)")
+    )
+    ordered = dealt.sortWithinPartitions("archive_path", "offset", "member_name")
     failures = tasks.map_rows(
-        rows.sortWithinPartitions("archive_path", "offset", "member_name"),
+        ordered.select("archive_path", "offset", *MEMBER_COLUMNS),
         partial(_write_segments, token),
         StructType.fromDDL("archive_path string, write_error string"),
     )
-    failures = scratch.save(failures.groupBy("archive_path").agg(F.expr("min(write_error) AS why")))
-    return tasks.extend_rows(
-        tasks.spread(archives.join(failures, "archive_path", "left"), "archive_path"),
-        partial(_commit, token),
-        ["archive_path", "archive_bytes", "error", "why"],
-        "error string",
-        drops=["why"],
+    failures = scratch.save(failures).groupBy("archive_path").agg(F.min("write_error").alias("why"))
+
+    archives = segments.join(failures, "archive_path", "left").groupBy(*labels)
+    archives = archives.agg(
+        F.sum("n_members").alias("n_members"),
+        F.sum("payload_bytes").alias("payload_bytes"),
+        F.max("archive_bytes").alias("archive_bytes"),
+        F.expr("min(coalesce(error, why)) AS error"),
     )
+    reads = ["archive_path", "archive_bytes", "error"]
+    return tasks.extend_rows(archives, partial(_commit, token), reads, "error string")
 
 
-def _write_archives(rows: Iterator[tuple], n_labels: int) -> Iterator[tuple]:
+def _write_archives(n_labels: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     for archive_path, group in groupby(rows, itemgetter(0)):
         first = next(group)
         try:
@@ -169,22 +167,23 @@ def _write_members(out: BinaryIO, members: Iterable[tuple]) -> tuple[int, int]:
     return n_members, payload_bytes
 
 
-def _partial_of(archive_path: str, token: str) -> str:
-    return storage.partial_beside(archive_path, uuid.uuid5(uuid.UUID(token), archive_path).hex)
+def _partial_of(archive_path: str, token: uuid.UUID) -> str:
+    return storage.partial_beside(archive_path, uuid.uuid5(token, archive_path).hex)
 
 
-def _allocate(token: str, archive_path: str, archive_bytes: int) -> tuple:
-    """Make a file of zeros, which already ends as a tar must. Doing it twice loses nothing."""
+def _allocate(token: uuid.UUID, archive_path: str, offset: int, archive_bytes: int) -> tuple:
+    """An archive's first segment makes a file of zeros, which already ends as a tar must."""
     try:
-        storage.make_folder(storage.parent_of(archive_path))
-        with open(storage.mounted_path(_partial_of(archive_path, token)), "ab") as out:
-            out.truncate(archive_bytes)
+        if offset == 0:
+            storage.make_folder(storage.parent_of(archive_path))
+            with open(storage.mounted_path(_partial_of(archive_path, token)), "ab") as out:
+                out.truncate(archive_bytes)
     except OSError as error:
         return (f"{archive_path}: {error}",)
     return (None,)
 
 
-def _write_segments(token: str, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _write_segments(token: uuid.UUID, rows: Iterator[tuple]) -> Iterator[tuple]:
     """A retried task writes the same bytes to the same place. Only failures give a row."""
     for (archive_path, offset), group in groupby(rows, itemgetter(0, 1)):
         try:
@@ -197,15 +196,15 @@ def _write_segments(token: str, rows: Iterator[tuple]) -> Iterator[tuple]:
             yield archive_path, f"{archive_path}: {error}"
 
 
-def _commit(token: str, archive_path: str, archive_bytes: int, *errors: str | None) -> tuple:
+def _commit(token: uuid.UUID, archive_path: str, archive_bytes: int, error: str | None) -> tuple:
     partial_file = _partial_of(archive_path, token)
     try:
-        if error := next(filter(None, errors), None):
-            storage.remove_file(partial_file, storage.parent_of(partial_file))
-            return (error,)
-        if storage.stat(partial_file):
+        if error:
+            storage.discard(partial_file)
+        elif storage.stat(partial_file):
             storage.move(partial_file, archive_path)
-        final = storage.stat(archive_path)
-        return (None if final and final.length == archive_bytes else f"{archive_path} was lost",)
+        elif storage.file_length(archive_path) != archive_bytes:
+            raise FileNotFoundError("the partial file has vanished")
     except OSError as failure:
-        return (f"{archive_path}: {failure}",)
+        return (error or f"{archive_path}: {failure}",)
+    return (error,)

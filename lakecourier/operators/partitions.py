@@ -34,9 +34,7 @@ def is_data_file() -> Column:
 
 def is_own_archive() -> Column:
     """Whether a row of `in_partitions` is a tar lying directly in its partition."""
-    return F.expr(
-        f"NOT is_dir AND endswith(path, '{paths.ARCHIVE_SUFFIX}') AND NOT contains(member_name, '/')"
-    )
+    return paths.is_archive("member_name") & F.expr("NOT contains(member_name, '/')")
 
 
 def per_partition(entries: DataFrame, **aggregates: Column) -> DataFrame:
@@ -62,16 +60,15 @@ def last_archived(entries: DataFrame) -> DataFrame:
     return archives.groupBy(*PARTITION_KEY).agg(F.expr("max(modified_at) AS last_archived_at"))
 
 
-def newest_folder() -> Column:
+def newest_folder(hive_only: bool = False) -> Column:
     """Aggregate a root's listing to the `modified_at` and `path` of its newest child folder.
 
     The folder's own time decides, whatever its name or its files' times. The greatest name wins
     a tie, so that the choice never depends on the order of listing.
     """
-    return F.expr(
-        "max(struct(modified_at, path))"
-        " FILTER (WHERE is_dir AND path <> '' AND NOT contains(path, '/'))"
-    )
+    is_named = "contains(path, '=')" if hive_only else "path <> ''"
+    is_child = f"is_dir AND {is_named} AND NOT contains(path, '/')"
+    return F.expr(f"max(struct(modified_at, path)) FILTER (WHERE {is_child})")
 
 
 def latest_partition(listing: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The functions on many tables take a DataFrame of `root`, the staging folder, and `target_root`.
 Only direct child folders with a `=` in their name are published. Tars stay in staging, with the
-folders that hold them. A file is always in exactly one of the two places, so a run that stopped
-anywhere is finished by running it again. One publisher per target at a time is assumed.
+folders that hold them. A file is always in exactly one place, so a run that stopped anywhere is
+finished by running it again. There must be only one publisher per target at a time.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from lakecourier.operators import cleanup, skew, staging, swapping
 from lakecourier.runtime import scratch, tasks
 from lakecourier.sources import listing, storage
 
+Mode = Literal["append", "overwrite", "replace"]
+
 # Partitions that will replace old content are gathered here, inside their staging folder. A
 # restart finds them there, and the next staging run clears them away with the rest.
 GATHERED = "_publishing"
@@ -31,6 +33,11 @@ GATHERED = "_publishing"
 _RECEIPT = ("root", "target_root", "path", "is_dir", "destination", "error")
 
 
+def is_published() -> Column:
+    """Whether an entry belongs to a partition, and not to staging's loose files and folders."""
+    return paths.first_segment().contains("=") & F.expr("is_dir OR contains(path, '/')")
+
+
 def append_partitions(pairs: DataFrame, on_error: scratch.OnError = "raise") -> DataFrame:
     """Add the staged partitions to their targets, which are created if absent.
 
@@ -43,9 +50,7 @@ def append_partitions(pairs: DataFrame, on_error: scratch.OnError = "raise") ->
 def append_listed(entries: DataFrame, on_error: scratch.OnError = "raise") -> DataFrame:
     """`append_partitions` for a `walk` of the pairs that the caller has already taken."""
     entries = entries.where(F.expr("path = ''") | is_published())
-    receipts, n_failed = _move(entries.withColumn("into", F.col("target_root")))
-    scratch.check_failures(receipts, n_failed, "publishing", on_error)
-    return receipts
+    return _move(entries.withColumn("into", F.col("target_root")), on_error)
 
 
 def overwrite_tables(pairs: DataFrame, on_error: scratch.OnError = "raise") -> DataFrame:
@@ -55,11 +60,10 @@ def overwrite_tables(pairs: DataFrame, on_error: scratch.OnError = "raise") -> D
     if nothing was staged. A target that is not replaced is left as it was.
     """
     entries = listing.walk(pairs)
-    moves = _gather(entries, on_error)
-    is_staged = F.expr(rf"is_dir AND path RLIKE r'^({GATHERED}/)?[^/]*=[^/]*\z'")
-    facts = entries.select("root", "target_root", is_staged.alias("is_staged")).unionByName(
-        moves.where("error IS NOT NULL").select("root", "target_root", "error"),
-        allowMissingColumns=True,
+    is_staged = rf"is_dir AND path RLIKE r'^({GATHERED}/)?[^/]*=[^/]*\z' AS is_staged"
+    facts = skew.stack(
+        entries.selectExpr("root", "target_root", is_staged),
+        _gather(entries, on_error).select("root", "target_root", "error"),
     )
     tables = facts.groupBy("root", "target_root").agg(
         F.expr("bool_or(is_staged) AS is_staged"), F.expr("min(error) AS move_error")
@@ -91,8 +95,8 @@ def replace_partitions(pairs: DataFrame) -> DataFrame:
         "target_root", "partition_name AS path", "concat(root, '/', partition_name) AS incoming"
     )
     receipts = swapping.swap_folders(scratch.save(swaps))
-    tidy = partial(_remove_if_ours, scratch.run_folder(pairs.sparkSession))
-    tasks.run(tasks.extend_rows(gathered, tidy, ["root"], "ok boolean"))
+    tidy = partial(_remove_if_own, scratch.run_folder(pairs.sparkSession))
+    tasks.run(tasks.extend_rows(gathered, tidy, ["root"], "is_removed boolean"))
     return receipts.drop("incoming")
 
 
@@ -100,9 +104,13 @@ def publish_table(
     spark: SparkSession,
     staging_root: str,
     target_root: str,
-    mode: Literal["append", "overwrite", "replace"] = "append",
+    mode: Mode = "append",
+    allow_empty: bool = False,
 ) -> DataFrame:
-    """Publish one table by moving. Overwriting from missing or empty staging is refused."""
+    """Publish one table by moving its staged partitions, and return the receipts.
+
+    Overwriting with nothing staged would empty the table, and is refused unless `allow_empty`.
+    """
     source, target = scratch.qualify(spark, staging_root), scratch.qualify(spark, target_root)
     if f"{source}/".startswith(f"{target}/") or target.startswith(f"{source}/"):
         raise ValueError(f"staging folder {source} and target {target} overlap")
@@ -115,7 +123,12 @@ def publish_table(
     }[mode]
     receipts = publish(tasks.rows_of(spark, "root string, target_root string", [(source, target)]))
     if mode == "overwrite" and receipts.first().status == "refused":
-        raise ValueError(f"nothing is staged in {source}, so {target} is left as it is")
+        if not allow_empty:
+            raise ValueError(f"nothing is staged in {source}, so {target} is left as it is")
+        with scratch.work_folder(target) as empty:
+            storage.make_folder(empty)
+            kept_at = F.lit(swapping.swap_table(spark, empty, target)).cast("string")
+        return receipts.withColumns({"status": F.lit("replaced"), "kept_at": kept_at})
     return receipts
 
 
@@ -125,140 +138,123 @@ def publish_by_writing(
     target_root: str,
     schema: StructType,
     by: Sequence[str],
-    mode: Literal["append", "overwrite", "replace"] = "append",
+    mode: Mode = "append",
 ) -> DataFrame:
-    """Publish a Parquet table to another file system, by writing its rows next to the target first.
+    """Publish a Parquet table across file systems, by first writing its rows next to the target.
 
     The staged files stay where they are, so appending them twice gives every row twice.
     """
-    target = scratch.qualify(spark, target_root)
+    source, target = scratch.qualify(spark, staging_root), scratch.qualify(spark, target_root)
+    if storage.stat(source) is None:
+        raise FileNotFoundError(f"staging folder {source} does not exist")
     with scratch.work_folder(target) as copy:
-        staging.write_partitioned(staging.read_table(spark, staging_root, schema), copy, by)
+        staging.write_partitioned(staging.read_table(spark, source, schema), copy, by)
         return publish_table(spark, copy, target, mode)
 
 
-def is_published() -> Column:
-    """Whether an entry belongs to a partition, and not to staging's loose files and folders."""
-    return F.expr("contains(substring_index(path, '/', 1), '=') AND (is_dir OR contains(path, '/'))")
-
-
 def _gather(entries: DataFrame, on_error: scratch.OnError) -> DataFrame:
     into = F.expr(f"concat(root, '/{GATHERED}')")
-    receipts, n_failed = _move(entries.where(is_published()).withColumn("into", into))
-    scratch.check_failures(receipts, n_failed, "publishing", on_error)
-    return receipts
+    return _move(entries.where(is_published()).withColumn("into", into), on_error)
 
 
-def _move(entries: DataFrame) -> tuple[DataFrame, int]:
-    """Move listed partitions into the folders `into`. Returns receipts and how many failed.
+def _move(entries: DataFrame, on_error: scratch.OnError) -> DataFrame:
+    """Move listed partitions into the folders `into`, and return the receipts.
 
     A partition is renamed in one step where that gives the right result. The others move file by
-    file, spread over all tasks.
+    file, spread over all tasks. Moves that compete for one name meet in one task, in a fixed
+    order, and so cannot overwrite each other.
     """
     run_folder = scratch.run_folder(entries.sparkSession)
     entries = entries.withColumn("partition_name", paths.first_segment())
-    folders = entries.groupBy("into", "partition_name", F.expr("if(path = '', root, '') AS own")).agg(
-        F.expr("min(root) AS root"),
-        F.expr("min(target_root) AS target_root"),
-        (~F.bool_or(~F.col("is_dir") & paths.is_archive()) & (F.min("root") == F.max("root"))).alias(
-            "is_whole"
-        ),
-    )
+    key = ["root", "target_root", "into", "partition_name"]
+    is_tar = ~F.col("is_dir") & paths.is_archive()
+    folders = entries.groupBy(*key).agg(F.bool_or(is_tar).alias("has_tar"))
     folders = tasks.extend_rows(
-        tasks.spread(folders.drop("own"), "into", "partition_name"),
+        tasks.spread(folders, "into", "partition_name").sortWithinPartitions("root"),
         partial(_move_folder, run_folder),
-        ["root", "target_root", "into", "partition_name", "is_whole"],
+        [*key, "has_tar"],
         "path string, is_dir boolean, destination string, error string",
     )
-    unmoved = "destination IS NULL AND error IS NULL"
-    folders, counts = scratch.save_counting(folders, left=unmoved, failed="error IS NOT NULL")
-    receipts = folders.where(f"NOT ({unmoved})").select(*_RECEIPT)
-    if not counts["left"]:
-        return receipts, counts["failed"]
-
-    key = ["into", "partition_name"]
-    rest = skew.lookup(entries, folders.where(unmoved).select(*key), key, "left_semi")
-    rest = rest.where(F.col("is_dir") | ~paths.is_archive())
-    # Files that compete for one name meet in one task, and so cannot overwrite each other.
-    moved = tasks.extend_rows(
-        tasks.spread(rest, "into", "path"),
-        partial(_move_entry, run_folder, uuid.uuid4().hex),
-        ["root", "target_root", "into", "path", "is_dir", "length"],
-        "destination string, is_ours boolean, error string",
-    )
-    moved = moved.withColumn("is_deleted", F.lit(False))
-    swept = cleanup.remove_empty_folders(moved, F.col("is_ours")).select(*_RECEIPT)
-    swept, swept_counts = scratch.save_counting(swept, failed="error IS NOT NULL")
-    return receipts.unionByName(swept), counts["failed"] + swept_counts["failed"]
-
-
-def _check_move(run_folder: str, root: str, target_root: str) -> bool:
-    """Say whether a staging folder is this run's own, whose emptied folders may be removed."""
-    is_ours = storage.is_within(root, run_folder)
-    if not is_ours and storage.is_within(target_root, run_folder):
-        raise storage.NotOwned("files from elsewhere are not moved into scratch space")
-    return is_ours
+    to_merge = "destination IS NULL AND error IS NULL"
+    folders, counts = scratch.save_counting(folders, to_merge=to_merge, failed="error IS NOT NULL")
+    receipts, n_failed = folders.where(f"NOT ({to_merge})").select(*_RECEIPT), counts["failed"]
+
+    if counts["to_merge"]:
+        rest = skew.lookup(entries.where(~is_tar), folders.where(to_merge), key, "left_semi")
+        moved = tasks.extend_rows(
+            tasks.spread(rest, "into", "path").sortWithinPartitions("path", "root"),
+            partial(_move_entry, run_folder, uuid.uuid4().hex),
+            ["root", "into", "path", "is_dir", "length"],
+            "destination string, is_own boolean, error string",
+        )
+        swept = cleanup.remove_empty_folders(
+            moved.withColumn("is_deleted", F.lit(False)), F.col("is_own")
+        )
+        merged, counts = scratch.save_counting(swept.select(*_RECEIPT), failed="error IS NOT NULL")
+        receipts, n_failed = receipts.union(merged), n_failed + counts["failed"]
+    scratch.check_failures(receipts, n_failed, "publishing", on_error)
+    return receipts
 
 
 def _move_folder(
-    run_folder: str, root: str, target_root: str, into: str, name: str, is_whole: bool
+    run_folder: str, root: str, target_root: str, into: str, name: str, has_tar: bool
 ) -> tuple:
-    """A null destination without an error means that the folder has to be merged."""
+    """A null destination without an error means that the partition has to be merged.
+
+    The empty name stands for the staging folder itself, for which only the target is made.
+    """
     source, destination = f"{root}/{name}", f"{into}/{name}"
     try:
-        _check_move(run_folder, root, target_root)
+        if storage.is_within(target_root, run_folder) and not storage.is_within(root, run_folder):
+            raise storage.NotOwned("files of others are not moved into the run folder")
         if not name and not storage.stat(root):
             raise FileNotFoundError("the staging folder is missing")
         storage.make_folder(into)
         if not name:
             return name, True, into, None
-        if not is_whole or not storage.renames_folders(root):
-            return name, True, None, None
-        if not storage.stat(destination):
-            storage.move(source, destination)
-        return name, True, None if storage.stat(source) else destination, None
+        if not has_tar and storage.renames_folders(root) and not storage.stat(destination):
+            with suppress(FileNotFoundError):
+                storage.move(source, destination)
+        is_moved = storage.stat(destination) and not storage.stat(source)
+        return name, True, destination if is_moved else None, None
     except OSError as error:
         return name, True, None, f"{source}: {error}"
 
 
 def _move_entry(
-    run_folder: str,
-    token: str,
-    root: str,
-    target_root: str,
-    into: str,
-    path: str,
-    is_dir: bool,
-    length: int,
+    run_folder: str, token: str, root: str, into: str, path: str, is_dir: bool, length: int
 ) -> tuple:
-    """Returns the destination, whether an emptied folder may be removed, and any error."""
+    """Returns the destination, whether an emptied folder is this run's to remove, and any error."""
     source, destination = f"{root}/{path}", f"{into}/{path}"
     try:
         if is_dir:
             storage.make_folder(destination)
-            return destination, _check_move(run_folder, root, target_root), None
+            return destination, storage.is_within(source, run_folder), None
         spare = _spare_name(destination, token + source)
-        if storage.stat(source):
-            storage.make_folder(storage.parent_of(destination))
-            with suppress(FileNotFoundError):
-                storage.move(source, spare if storage.stat(destination) else destination)
-        # An earlier attempt of this task may have moved the file already.
-        for arrived in (spare, destination):
-            if (entry := storage.stat(arrived)) and entry.length == length:
-                return arrived, False, None
-        raise FileNotFoundError("the file has vanished")
+        free = spare if storage.stat(destination) else destination
+        storage.make_folder(storage.parent_of(destination))
+        try:
+            storage.move(source, free)
+            return free, False, None
+        except OSError:
+            # An earlier attempt of this task may have moved the file already.
+            for arrived in () if storage.stat(source) else (spare, destination):
+                if storage.file_length(arrived) == length:
+                    return arrived, False, None
+            raise
     except OSError as error:
         return None, False, f"{source}: {error}"
 
 
 def _spare_name(destination: str, seed: str) -> str:
-    """A free name that keeps the start and the extension, by which readers choose their files."""
+    """Another name with the same start and extension, by which readers choose their files."""
     name = storage.name_of(destination)
-    stem, dot, extension = name[1:].rpartition(".") if "." in name[1:] else (name[1:], "", "")
+    stem, _, extension = name.rpartition(".")
+    stem, extension = (stem, f".{extension}") if stem and len(extension) <= 16 else (name, "")
     tag = hashlib.sha256(seed.encode()).hexdigest()[:16]
-    start = (name[0] + stem).encode()[:160].decode(errors="ignore")
-    return f"{storage.parent_of(destination)}/{start}-{tag}{dot}{extension[:16]}"
+    start = stem.encode()[:160].decode(errors="ignore")
+    return f"{storage.parent_of(destination)}/{start}-{tag}{extension}"
 
 
-def _remove_if_ours(run_folder: str, folder: str) -> tuple:
+def _remove_if_own(run_folder: str, folder: str) -> tuple:
     return (storage.is_within(folder, run_folder) and storage.remove_if_empty(folder, run_folder),)

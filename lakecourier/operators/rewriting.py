@@ -11,9 +11,11 @@ from pyspark.sql.types import StructType
 from lakecourier.functions import hive, paths
 from lakecourier.operators import skew, staging, swapping
 from lakecourier.runtime import scratch
-from lakecourier.sources import listing
+from lakecourier.sources import listing, storage
 
 ROWS_PER_FILE = 1_000_000
+# The most partitions that are picked out by a filter; more are picked out by a join.
+MAX_FILTER_VALUES = 10_000
 
 
 def current_rows(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -68,6 +70,8 @@ def compact(
     values, `path`, `n_rows`, `files_before` and `files_after`.
     """
     target = scratch.qualify(spark, target)
+    if storage.stat(target) is None:
+        raise FileNotFoundError(f"table {target} does not exist")
     rows = staging.read_table(spark, target, schema).select(
         "*", F.expr("_metadata.file_path AS _file"), F.expr("_metadata.row_index AS _index")
     )
@@ -104,9 +108,8 @@ def _stored_values(by: Sequence[str], schema: StructType) -> list[Column]:
 
 def _in_partitions(rows: DataFrame, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
     """The rows of some partitions. A short list becomes a filter, so no other folder is read."""
-    limit = 10_000
-    values = wanted.select(hive.folder_of(by)).take(limit + 1)
-    if len(values) <= limit:
+    values = wanted.select(hive.folder_of(by)).take(MAX_FILTER_VALUES + 1)
+    if len(values) <= MAX_FILTER_VALUES:
         return rows.where(hive.folder_of(by).isin([value[0] for value in values]))
     return skew.lookup(rows, wanted, by, "left_semi")
 

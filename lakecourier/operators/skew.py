@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.withColumn("_key", packed).join(right, "_key", how).drop("_key")
 
 
+def stack(*tables: DataFrame) -> DataFrame:
+    """Tables on top of each other, with nulls for the columns that one lacks.
+
+    Grouping the stack does the work of an outer join and its aggregation in one shuffle, and a
+    hot key is reduced before that shuffle.
+    """
+    return reduce(lambda above, rows: above.unionByName(rows, allowMissingColumns=True), tables)
+
+
 def with_rank(
     rows: DataFrame,
     keys: Sequence[str],
@@ -67,8 +77,8 @@ def with_running_totals(
     )
     # Only a block's first and last group reach into other blocks: two rows per block at most.
     corrections = F.broadcast(corrections.where("_n_blocks > 1").drop("_n_blocks"))
-    summed = lookup(_sum_within(blocks, block_keys, order, amounts), corrections, block_keys, "left")
-    return summed.selectExpr(
+    summed = _sum_within(blocks, block_keys, order, amounts)
+    return lookup(summed, corrections, block_keys, "left").selectExpr(
         *(f"`{column}`" for column in rows.columns),
         *(f"{name} + coalesce(_before_{name}, 0) AS {name}" for name in amounts),
         *(f"coalesce(_all_{name}, {name}_in_group) AS {name}_in_group" for name in amounts),

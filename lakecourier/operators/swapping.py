@@ -8,6 +8,7 @@ replaced. Old content that this run made is then deleted. Any other is kept as a
 from __future__ import annotations
 
 import hashlib
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from lakecourier.sources import listing, storage
 
 REPLACED_FOLDER = f"{storage.HIDDEN_PREFIX}replaced"
 
+_log = logging.getLogger(__name__)
+
 
 def swap_folders(swaps: DataFrame, on_error: scratch.OnError = "raise") -> DataFrame:
     """Make `incoming` the folder `path` of the table `target_root`, or the table if it is empty.
@@ -45,6 +48,8 @@ def swap_table(spark: SparkSession, incoming: str, target: str) -> str | None:
     discarded = scratch.new_folder(spark, "old")
     kept_at = _swap(scratch.run_folder(spark), discarded, target, "", incoming)
     _drop_if_present(spark, discarded)
+    if kept_at:
+        _log.warning("replaced %s; its old content is kept at %s", target, kept_at)
     return kept_at
 
 
@@ -53,36 +58,41 @@ def _drop_if_present(spark: SparkSession, folder: str) -> None:
         cleanup.drop_datasets(listing.roots_at(spark, folder))
 
 
-def _swap_row(run_folder: str, discarded: str, root: str, path: str | None, incoming: str | None):
+def _swap_row(
+    run_folder: str, discarded: str, root: str, path: str | None, incoming: str | None
+) -> tuple:
     try:
         return None if path is None else _swap(run_folder, discarded, root, path, incoming), None
     except OSError as error:
         return None, f"{root}/{path}: {error}"
 
 
-def _swap(run_folder: str, discarded: str, root: str, path: str, incoming: str | None) -> str | None:
+def _swap(
+    run_folder: str, discarded: str, root: str, path: str, incoming: str | None
+) -> str | None:
     """Safe to repeat: storage shows how far an earlier attempt came."""
-    target = f"{root}/{path}" if path else root
-    is_ours = storage.is_within(target, run_folder)
-    if is_ours:
+    target, parent = f"{root}/{path}" if path else root, storage.parent_of(root)
+    is_own = storage.is_within(target, run_folder)
+    if is_own:
         aside = f"{discarded}/{hashlib.sha256(target.encode()).hexdigest()}"
     else:
-        shelf = f"{storage.parent_of(root)}/{REPLACED_FOLDER}/{storage.name_of(discarded)}"
-        aside = shelf + target.removeprefix(storage.parent_of(root))
-
-    if incoming and not storage.stat(incoming):
-        if not storage.stat(target):
-            raise FileNotFoundError(f"{incoming} is missing")
-    else:
-        if storage.stat(target):
-            storage.make_folder(storage.parent_of(aside))
-            storage.move(target, aside)
-        if incoming:
-            try:
-                storage.make_folder(storage.parent_of(target))
-                storage.move(incoming, target)
-            except OSError:
-                if storage.stat(aside):
-                    storage.move(aside, target)
-                raise
-    return aside if not is_ours and storage.stat(aside) else None
+        shelf = f"{parent}/{REPLACED_FOLDER}/{storage.name_of(discarded)}"
+        aside = shelf + target.removeprefix(parent)
+
+    if incoming is None or storage.stat(incoming):
+        _move_if_present(target, aside)
+        try:
+            if incoming:
+                _move_if_present(incoming, target)
+        except OSError:
+            _move_if_present(aside, target)
+            raise
+    elif not storage.stat(target):
+        raise FileNotFoundError(f"{incoming} is missing")
+    return aside if not is_own and storage.stat(aside) else None
+
+
+def _move_if_present(source: str, destination: str) -> None:
+    if storage.stat(source):
+        storage.make_folder(storage.parent_of(destination))
+        storage.move(source, destination)

@@ -92,7 +92,9 @@ def deliver(
     columns, waves, n_failed = waiting.columns, [], 0
     while True:
         start_by = None if signed_at else time.time() + lifetime_s / 2
-        grants = keys.presign_objects(waiting, buckets, signed_at, lifetime_s)
+        grants = keys.presign(
+            waiting, buckets, keys.PUT_AND_GET, signed_at, lifetime_s, keep_unknown=True
+        )
         receipts, counts = scratch.save_counting(
             _put_all(grants, transport, routes, start_by),
             late="outcome = 'expired'",
@@ -115,10 +117,11 @@ def check_source(source: str | None, is_signed: bool, collides: bool) -> Receipt
         return Receipt("no_bucket", error=f"{source}: its bucket is unknown")
     if collides:
         return Receipt("collision", error=f"{source}: another file has the same object key")
-    entry = storage.stat(source) if source else None
-    if entry is None or entry.is_dir:
-        return Receipt("missing_source", error=f"{source}: no such file")
-    return entry.length
+    try:
+        length = storage.file_length(source) if source else None
+    except OSError as error:
+        return Receipt("broken", error=f"{source}: {error}")
+    return Receipt("missing_source", error=f"{source}: no such file") if length is None else length
 
 
 def put_file(

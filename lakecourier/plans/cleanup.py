@@ -1,4 +1,4 @@
-"""What may be deleted from a lake, for its owners to review and carry out."""
+"""What may be deleted from a lake, for its owners to check and carry out."""
 
 from __future__ import annotations
 
@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from lakecourier.functions import paths, times
 from lakecourier.operators import cleanup, objects, partitions, skew
 from lakecourier.operators.partitions import PARTITION_KEY
+from lakecourier.runtime import scratch
 
 ARCHIVE_RETENTION = timedelta(days=30)
 
 
 def prunable_entries(listing: DataFrame, keep_nested_archives: bool = False) -> DataFrame:
     """Exactly the entries that pruning the listed roots takes away."""
-    entries = listing.where("path <> ''").distinct()
+    entries = listing.where("path <> ''")
     prunable = cleanup.is_prunable(keep_nested_archives)
-    in_use = _folders_above(entries.where(~prunable & ~F.col("is_dir")))
-    return entries.where(prunable).join(in_use, ["root", "path"], "left_anti")
+    in_use = _lineage_of_parents(entries.where(~prunable & ~F.col("is_dir"))).distinct()
+    return entries.where(prunable).join(in_use, ["root", "path"], "left_anti").distinct()
 
 
 def safe_to_prune(listing: DataFrame, datasets: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -30,16 +31,14 @@ def safe_to_prune(listing: DataFrame, datasets: DataFrame, inventory: DataFrame)
     """
     entries = partitions.in_partitions(partitions.of_datasets(listing, datasets, "staging_root"))
     contents = partitions.per_partition(
-        entries.drop("path").distinct().withColumn("path", F.col("member_name")),
+        entries.distinct(),
         total_bytes=F.expr("sum(if(is_dir, 0, length))"),
         changed_at=F.max(F.when(partitions.is_data_file(), F.col("modified_at"))),
     )
-    tars = partitions.in_partitions(objects.staged_archives(listing, datasets).withColumn("is_dir", F.lit(False)))
-    stored = tars.where(partitions.is_own_archive()).join(
-        inventory.selectExpr(*objects.OBJECT_KEY, "size_bytes AS length"),
-        [*objects.OBJECT_KEY, "length"],
-        "left_semi",
-    )
+    tars = objects.staged_archives(listing, datasets).withColumn("is_dir", F.lit(False))
+    own_tars = partitions.in_partitions(tars).where(partitions.is_own_archive())
+    held = inventory.selectExpr(*objects.OBJECT_KEY, "size_bytes AS length")
+    stored = own_tars.join(held, held.columns, "left_semi")
     newest = stored.groupBy(*PARTITION_KEY).agg(
         F.expr("max(struct(modified_at, path, object_key)) AS proof")
     )
@@ -59,7 +58,8 @@ def expired_archives(
     tars = listing.where(~F.col("is_dir") & paths.is_archive())
     tars = tars.select("root", "path", "length", "modified_at").distinct()
     newest_first = [F.desc("modified_at"), F.desc("path")]
-    ranked = skew.with_rank(tars.withColumn("folder", paths.parent()), ["root", "folder"], newest_first)
+    series = tars.withColumn("folder", paths.parent())
+    ranked = skew.with_rank(series, ["root", "folder"], newest_first)
     is_old = F.col("modified_at") < F.lit(times.as_utc(run_at) - retention)
     return ranked.select(
         "root",
@@ -76,12 +76,11 @@ def empty_folder_sweep(listing: DataFrame) -> DataFrame:
     A folder goes one pass after the last folder below it, so its pass is the length of the longest
     chain of empty folders that starts at it. That needs no loop, however deep the chains are.
     """
-    in_use = _folders_above(listing.where("NOT is_dir"))
-    folders = listing.where("is_dir").select("root", "path")
-    empty = folders.join(in_use, ["root", "path"], "left_anti").distinct()
-    chains = empty.select(
-        "root", F.col("path").alias("deepest"), F.explode(paths.with_ancestors()).alias("path")
-    )
+    in_use = _lineage_of_parents(listing.where("NOT is_dir")).withColumn("is_used", F.lit(True))
+    folders = skew.stack(listing.where("is_dir").select("root", "path"), in_use)
+    usage = folders.groupBy("root", "path").agg(F.count("is_used").alias("n_uses"))
+    empty = scratch.save(usage.where("n_uses = 0").drop("n_uses"))
+    chains = paths.explode_lineage(empty.withColumn("deepest", F.col("path")), "path")
     upwards = Window.partitionBy("root", "deepest").orderBy(F.desc(F.length("path")))
     steps = skew.lookup(chains, empty, ["root", "path"], "left_semi").withColumn(
         "step", F.row_number().over(upwards)
@@ -89,7 +88,7 @@ def empty_folder_sweep(listing: DataFrame) -> DataFrame:
     return steps.groupBy("root", "path").agg(F.max("step").alias("round_no"))
 
 
-def _folders_above(files: DataFrame) -> DataFrame:
-    """Every folder that has one of the files below it. Files of one folder are reduced first."""
+def _lineage_of_parents(files: DataFrame) -> DataFrame:
+    """Every folder that has one of the files below it, once for each parent folder below it."""
     parents = files.select("root", paths.parent().alias("path")).distinct()
-    return parents.select("root", F.explode(paths.with_ancestors()).alias("path")).distinct()
+    return paths.explode_lineage(parents, "path")

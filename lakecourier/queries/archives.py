@@ -6,34 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakecourier.operators import unpacking
+from lakecourier.operators import inspecting, restoring
+from lakecourier.reports import archives
 from lakecourier.runtime import scratch
 from lakecourier.sources.catalog import load
 
 
 def verify_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each tar is whole, and what it holds."""
-    tars = load(spark, data_dir, "stored_tars").selectExpr("path", "content", "sha2(content, 256) AS sha256")
-    verdicts = unpacking.verify_archives(tars, "content")
-    return verdicts.select("path", "status", "archive_bytes", "sha256", "n_members", "payload_bytes")
+    tars = load(spark, data_dir, "stored_tars")
+    hashed = tars.select("path", "content", F.sha2("content", 256).alias("sha256"))
+    return inspecting.verify_archives(hashed, "content").select(
+        "path", "status", "archive_bytes", "sha256", "n_members", "payload_bytes"
+    )
 
 
 def index_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of every member with its byte offset, for fetching one file by a ranged read."""
     tars = load(spark, data_dir, "stored_tars").select("path", "content")
-    return unpacking.index_members(tars, "content", scratch.new_folder(spark, "index"))
+    return inspecting.index_members(tars, "content", scratch.new_folder(spark, "index"))
 
 
 def extract_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every sound tar into a folder of its own."""
     tars = load(spark, data_dir, "stored_tars").select("path", "content")
-    files = unpacking.extract_archives(tars, "content", "path", scratch.new_folder(spark, "files"))
+    files = restoring.extract_archives(tars, "content", "path", scratch.new_folder(spark, "files"))
     return files.select("path", "member_name", "outcome", "length", "sha256")
 
 
 def restore_archived_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore people from each partition's newest sound tar, and sum up what each tar gave."""
-    rows, report = unpacking.restore_newest(
+    rows, report = restoring.restore_newest(
         load(spark, data_dir, "stored_tars"),
         "content",
         "name",
@@ -52,9 +55,9 @@ def restore_archived_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed from each tar to the next of its folder."""
-    return unpacking.diff_archives(load(spark, data_dir, "stored_tars"), "content")
+    return archives.diff_archives(load(spark, data_dir, "stored_tars"), "content")
 
 
 def sample_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a repeatable tenth of each bucket's tars."""
-    return unpacking.audit_sample(load(spark, data_dir, "stored_tars"), "content")
+    return archives.audit_sample(load(spark, data_dir, "stored_tars"), "content")

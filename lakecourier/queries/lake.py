@@ -9,7 +9,7 @@ from lakecourier.plans import archiving, cleanup, publishing
 from lakecourier.queries import RUN_AT
 from lakecourier.reports import estimates, layout
 from lakecourier.runtime import scratch
-from lakecourier.sources.catalog import load
+from lakecourier.sources.catalog import load, load_all
 
 # Views that several of the statements below begin with.
 LAKE_VIEWS_SQL = """
@@ -30,8 +30,8 @@ archives AS (
 """
 
 
-def _listing_and_datasets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "lake_entries"), load(spark, data_dir, "datasets")
+def _listing_and_datasets(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return load_all(spark, data_dir, "lake_entries", "datasets")
 
 
 def latest_partition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +97,8 @@ FROM halves
 
 def refresh_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing after the logged changes, written as a new table."""
-    listing, changes = load(spark, data_dir, "lake_entries"), load(spark, data_dir, "lake_changes")
-    return scratch.save(manifest.apply_changes(listing, changes), scratch.new_folder(spark, "listing"))
+    refreshed = manifest.apply_changes(*load_all(spark, data_dir, "lake_entries", "lake_changes"))
+    return scratch.save(refreshed, scratch.new_folder(spark, "listing"))
 
 
 REFRESHED_MANIFEST_SQL = """

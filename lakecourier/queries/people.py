@@ -6,21 +6,32 @@ from the tars or from the stored objects.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecourier.functions import notices, times
 from lakecourier.jobs import archive, release
-from lakecourier.operators import skew, staging, unpacking
+from lakecourier.jobs.consumer import Consumer
+from lakecourier.operators import restoring, skew, staging
 from lakecourier.operators.archiving import Placement
 from lakecourier.queries import RUN_AT
 from lakecourier.reports import estimates
 from lakecourier.runtime import scratch
 from lakecourier.sources.catalog import load
 
-BY_NAME = ["name"]
+BY_NAME = ("name",)
+VOLUME_BYTES = 256 << 10
 PARTITION_CANDIDATES = (
-    "id", "name", "age", "country", "load_date", "load_date/country", "load_date/name", "name/age"
+    ("id",),
+    ("name",),
+    ("age",),
+    ("country",),
+    ("load_date",),
+    ("load_date", "country"),
+    ("load_date", "name"),
+    ("name", "age"),
 )
 
 # `people` as a partitioned table gives it back, with each row's folder by name and by country.
@@ -53,11 +64,8 @@ def totals() -> list[Column]:
 def stage_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage and archive by name, then recover every row and column from the tars alone."""
     people = load(spark, data_dir, "people")
-    placement = Placement.inside(times.archive_name(RUN_AT))
-    archives = archive.stage_and_archive(
-        people, scratch.new_folder(spark, "staging"), BY_NAME, "all", placement
-    )
-    return unpacking.read_archives(archives, people.schema, BY_NAME).selectExpr(
+    archives = _stage_and_archive(people, BY_NAME)
+    return restoring.read_archives(archives, people.schema, BY_NAME).selectExpr(
         "id",
         "name",
         "age",
@@ -83,10 +91,9 @@ FROM stored
 def archive_two_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage by load date and country, and archive each load date with its countries inside."""
     people, by = load(spark, data_dir, "people"), ["load_date", "country"]
-    placement = Placement.inside(times.archive_name(RUN_AT))
-    archives = archive.stage_and_archive(people, scratch.new_folder(spark, "staging"), by, "all", placement)
+    archives = _stage_and_archive(people, by)
     wanted = people.select(*by, "id", "age", "name").schema
-    rows = unpacking.read_archives(archives, wanted, by, keeps=["partition_name", "member_name"])
+    rows = restoring.read_archives(archives, wanted, by, keeps=["partition_name", "member_name"])
     folder = F.expr("substring_index(member_name, '/', 1) AS member_folder")
     names = F.expr("count(DISTINCT name) AS n_names")
     return rows.groupBy("partition_name", folder, *by).agg(*totals(), names)
@@ -103,30 +110,30 @@ FROM filed JOIN named USING (id, load_date) GROUP BY ALL
 def archive_and_deliver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every name's archive, and report each link with what the stored object holds."""
     people = load(spark, data_dir, "people")
-    consumer = release.Consumer.dry_run(scratch.new_folder(spark, "consumer"))
-    links = archive.archive_and_deliver(
-        people, scratch.new_folder(spark, "staging"), BY_NAME, consumer.bucket, consumer.transport, run_at=RUN_AT
-    )
-    rows = _delivered_rows(links, consumer, people.select("name", "id", "age"))
+    links = _deliver(people)
+    rows = _stored_rows(links, people.select("name", "id", "age"))
     held = rows.groupBy("object_key", "name").agg(*totals())
     return held.join(links.select("object_key", "expires_at", "get_url"), "object_key")
 
 
+def deliver_in_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver each load in tars of bounded payload, and sum up what its stored objects hold."""
+    people, by = load(spark, data_dir, "people"), ["load_date", "name"]
+    links = _deliver(people, by, max_volume_bytes=VOLUME_BYTES)
+    rows = _stored_rows(links, people.select(*by, "id", "age"), by)
+    return rows.groupBy(*by).agg(*totals())
+
+
+DELIVERED_LOADS_SQL = f"""{PEOPLE_VIEWS_SQL}
+SELECT load_date, name, {TOTALS_SQL} FROM stored GROUP BY ALL
+"""
+
+
 def deliver_latest_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the archive of the most recently updated name, and read the stored object's rows."""
     people = load(spark, data_dir, "people")
-    consumer = release.Consumer.dry_run(scratch.new_folder(spark, "consumer"))
-    links = archive.archive_and_deliver(
-        people,
-        scratch.new_folder(spark, "staging"),
-        BY_NAME,
-        consumer.bucket,
-        consumer.transport,
-        "latest",
-        run_at=RUN_AT,
-        time_column="updated_at",
-    )
-    return _delivered_rows(links, consumer, people.select("id", "name", "age", "load_date"))
+    links = _deliver(people, select="latest", time_column="updated_at")
+    return _stored_rows(links, people.select("id", "name", "age", "load_date"))
 
 
 LATEST_DELIVERY_SQL = f"""{PEOPLE_VIEWS_SQL}
@@ -140,23 +147,22 @@ def release_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release every load twice over, and compare the store, the target and the notices."""
     people = load(spark, data_dir, "people")
     area = scratch.new_folder(spark, "release")
-    consumer = release.Consumer.dry_run(f"{area}/consumer")
+    consumer = Consumer.dry_run(f"{area}/consumer", signed_at=RUN_AT)
     folders = (f"{area}/staging", f"{area}/target", f"{area}/ledger")
     for _ in range(2):
-        release.release_loads(people, "load_date", BY_NAME, *folders, consumer, RUN_AT)
+        release.release_loads(people, "load_date", BY_NAME, *folders, consumer)
 
-    stored = consumer.transport.objects(spark).withColumn(
-        "partition_name", F.expr("regexp_replace(object_key, '~[^~]*$', '')")
-    )
+    folder = F.expr("regexp_replace(object_key, '~[^~]*$', '')")
+    stored = consumer.transport.objects(spark).withColumn("partition_name", folder)
     load_key = ["load_date", "name"]
-    rows = _delivered_rows(stored, consumer, people.select(*load_key))
+    rows = _stored_rows(stored, people.select(*load_key))
     delivered = rows.groupBy("object_key", *load_key).agg(F.count("*").alias("delivered_rows"))
     target = staging.read_table(spark, f"{area}/target", people.schema)
     published = target.groupBy(*load_key).agg(F.count("*").alias("published_rows"))
     received = notices.with_named_object(consumer.api.transport.notices(spark))
     announced = received.groupBy("object_key").agg(F.count("*").alias("n_notices"))
-    compared = skew.lookup(delivered, published, load_key, "left").join(announced, "object_key", "left")
-    return compared.fillna(0, ["published_rows", "n_notices"])
+    compared = skew.lookup(delivered, published, load_key, "left")
+    return compared.join(announced, "object_key", "left").fillna(0, ["published_rows", "n_notices"])
 
 
 RELEASED_LOADS_SQL = f"""{PEOPLE_VIEWS_SQL}
@@ -168,8 +174,7 @@ FROM filed GROUP BY ALL
 
 def approx_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many folders each candidate partitioning would make."""
-    candidates = [candidate.split("/") for candidate in PARTITION_CANDIDATES]
-    return estimates.partition_counts(load(spark, data_dir, "people"), candidates)
+    return estimates.partition_counts(load(spark, data_dir, "people"), PARTITION_CANDIDATES)
 
 
 def approx_heavy_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +182,22 @@ def approx_heavy_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.heavy_partitions(load(spark, data_dir, "people"), "name")
 
 
-def _delivered_rows(objects: DataFrame, consumer: release.Consumer, like: DataFrame) -> DataFrame:
+def _stage_and_archive(people: DataFrame, by: Sequence[str]) -> DataFrame:
+    folder = scratch.new_folder(people.sparkSession, "staging")
+    placement = Placement.inside(times.archive_name(RUN_AT))
+    return archive.stage_and_archive(people, folder, by, "all", placement)
+
+
+def _deliver(people: DataFrame, by: Sequence[str] = BY_NAME, **options: object) -> DataFrame:
+    """The links of a delivery, with the `location` at which the dry-run store keeps each object."""
+    area = scratch.new_folder(people.sparkSession, "delivery")
+    consumer = Consumer.dry_run(f"{area}/consumer")
+    links = archive.archive_and_deliver(
+        people, f"{area}/staging", by, consumer.bucket, consumer.transport, run_at=RUN_AT, **options
+    )
+    return links.withColumn("location", consumer.transport.location())
+
+
+def _stored_rows(stored: DataFrame, like: DataFrame, by: Sequence[str] = BY_NAME) -> DataFrame:
     """Each stored object's rows after its `object_key`, with the columns of `like`."""
-    stored = objects.withColumn("stored_at", consumer.transport.location())
-    return unpacking.read_archives(stored, like.schema, BY_NAME, "stored_at", ["object_key"])
+    return restoring.read_archives(stored, like.schema, by, "location", ["object_key"])

@@ -12,7 +12,7 @@ from lakecourier.queries import RUN_AT
 from lakecourier.queries.lake import LAKE_VIEWS_SQL
 from lakecourier.reports import deliveries, forecasts, requests
 from lakecourier.runtime import scratch
-from lakecourier.sources.catalog import load
+from lakecourier.sources.catalog import load, load_all
 
 # The models learn from the requests before this time and predict the rest.
 TRAIN_BEFORE = datetime(2024, 2, 15, tzinfo=UTC)
@@ -37,8 +37,7 @@ accepted AS (SELECT * FROM notices WHERE http_status BETWEEN 200 AND 299 AND obj
 def presign_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """A PUT and a GET URL for every stored object of a known bucket."""
     stored = load(spark, data_dir, "bucket_objects").select(*OBJECT_KEY)
-    signed = objects.presign_objects(stored, load(spark, data_dir, "store_buckets"), RUN_AT)
-    return signed.where("put_url IS NOT NULL")
+    return objects.presign_objects(stored, load(spark, data_dir, "store_buckets"), RUN_AT)
 
 
 def object_keys_to_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ FROM (SELECT *, replace(object_key, '~', '/') AS restored_path,
 
 def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged archives against the store's inventory."""
-    tables = (load(spark, data_dir, name) for name in ("lake_entries", "datasets", "bucket_objects"))
+    tables = load_all(spark, data_dir, "lake_entries", "datasets", "bucket_objects")
     return deliveries.reconcile_deliveries(*tables)
 
 
@@ -118,13 +117,13 @@ FROM faults GROUP BY bucket_name, spell HAVING count(*) >= 3
 
 def verify_presigned_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every logged use of a presigned URL."""
-    log, buckets = load(spark, data_dir, "store_requests"), load(spark, data_dir, "store_buckets")
+    log, buckets = load_all(spark, data_dir, "store_requests", "store_buckets")
     return requests.verify_presigned(log, buckets)
 
 
 def parse_upload_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every notice; the valid are written as a table and the rest quarantined."""
-    notices, producers = load(spark, data_dir, "upload_notices"), load(spark, data_dir, "producers")
+    notices, producers = load_all(spark, data_dir, "upload_notices", "producers")
     judged = deliveries.sort_notices(notices, producers, scratch.new_folder(spark, "notices"))
     return judged.select("notice_id", "producer_id", *OBJECT_KEY, "verdict")
 
@@ -144,7 +143,7 @@ FROM sent LEFT JOIN producers USING (producer_id)
 
 def reconcile_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted notices against the store's inventory."""
-    notices, inventory = load(spark, data_dir, "upload_notices"), load(spark, data_dir, "bucket_objects")
+    notices, inventory = load_all(spark, data_dir, "upload_notices", "bucket_objects")
     return deliveries.reconcile_notices(notices, inventory)
 
 
@@ -161,13 +160,13 @@ GROUP BY bucket_name, object_key
 def renew_expired_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh links for the announced objects that nobody fetched in time."""
     names = ("upload_notices", "bucket_objects", "store_requests", "store_buckets")
-    return deliveries.renew_expired_links(*(load(spark, data_dir, name) for name in names), RUN_AT)
+    return deliveries.renew_expired_links(*load_all(spark, data_dir, *names), RUN_AT)
 
 
 def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each staged archive took to be uploaded, announced and downloaded."""
     names = ("lake_entries", "datasets", "store_requests", "upload_notices")
-    return deliveries.delivery_latency(*(load(spark, data_dir, name) for name in names))
+    return deliveries.delivery_latency(*load_all(spark, data_dir, *names))
 
 
 DELIVERY_LATENCY_SQL = f"""{LAKE_VIEWS_SQL}, {LOG_VIEWS_SQL},
@@ -204,11 +203,13 @@ FROM sizes GROUP BY bucket_name, n_objects
 
 def predict_upload_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected duration of each recent upload, learnt from the earlier ones."""
-    predicted = forecasts.predict_upload_duration(load(spark, data_dir, "store_requests"), TRAIN_BEFORE)
+    log = load(spark, data_dir, "store_requests")
+    predicted = forecasts.predict_upload_duration(log, TRAIN_BEFORE)
     return predicted.select("request_id", "duration_ms", "predicted_ms")
 
 
 def predict_stream_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each recent streamed upload fails, learnt from the earlier ones."""
-    predicted = forecasts.predict_stream_failure(load(spark, data_dir, "store_requests"), TRAIN_BEFORE)
+    log = load(spark, data_dir, "store_requests")
+    predicted = forecasts.predict_stream_failure(log, TRAIN_BEFORE)
     return predicted.select("request_id", "failed", "p_fail")

@@ -7,9 +7,8 @@ and an object with a great many log rows is reduced before it.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lakecourier.functions import notices as parse
@@ -33,7 +32,8 @@ def judge_notices(notices: DataFrame, producers: DataFrame) -> DataFrame:
     """
     once = notices.select("notice_id", "sent_at", "request_url", "body").distinct()
     known = producers.selectExpr("producer_id", "signature AS expected")
-    read = skew.lookup(parse.with_sender(parse.with_named_object(once)), known, ["producer_id"], "left")
+    parsed = parse.with_sender(parse.with_named_object(once))
+    read = skew.lookup(parsed, known, ["producer_id"], "left")
     verdict = """CASE WHEN url IS NULL THEN 'bad_body' WHEN object_key IS NULL THEN 'bad_url'
                       WHEN expected IS NULL THEN 'unknown_producer'
                       WHEN signature = expected THEN 'valid' ELSE 'bad_signature' END AS verdict"""
@@ -62,8 +62,8 @@ def reconcile_deliveries(listing: DataFrame, datasets: DataFrame, inventory: Dat
     The `status` is 'collision', 'orphan', 'missing', 'size_mismatch' or 'ok'.
     """
     archives = objects.staged_archives(listing, datasets).where("bucket_name IS NOT NULL")
-    both = _by_object(archives.select(*OBJECT_KEY, "length"), inventory.select(*OBJECT_KEY, "size_bytes"))
-    compared = both.agg(
+    stored = inventory.select(*OBJECT_KEY, "size_bytes")
+    compared = _by_object(archives.select(*OBJECT_KEY, "length"), stored).agg(
         F.expr("count(length) AS n_archives"),
         F.expr("if(count(length) = 1, max(length), NULL) AS archive_bytes"),
         F.expr("max(size_bytes) AS stored_bytes"),
@@ -132,10 +132,9 @@ def renew_expired_links(
     )
     ran_out = F.col("last_sent_at") < F.lit(run_at - timedelta(seconds=lifetime_s))
     expired = history.where(F.col("is_waiting") & ran_out).drop("is_waiting")
-    renewed = objects.presign_objects(expired, buckets, run_at, lifetime_s)
-    return renewed.where("get_url IS NOT NULL").select(*expired.columns, "expires_at", "get_url")
+    renewed = objects.presign(expired, buckets, objects.GET_ONLY, run_at, lifetime_s)
+    return renewed.select(*expired.columns, "expires_at", "get_url")
 
 
-def _by_object(*sources: DataFrame):
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources)
-    return stacked.groupBy(*OBJECT_KEY)
+def _by_object(*sources: DataFrame) -> GroupedData:
+    return skew.stack(*sources).groupBy(*OBJECT_KEY)

@@ -27,13 +27,19 @@ def bucket_growth(inventory: DataFrame, first_day: date, n_days: int, days_ahead
     """
     start = (first_day - date(1970, 1, 1)).days
     day = f"least(greatest(floor(unix_seconds(last_modified) / 86400) - {start}, 0), {n_days})"
-    steps = inventory.selectExpr("bucket_name", "cast(size_bytes AS decimal(20)) AS size", f"int({day}) AS day")
-    spread_of_days = n_days * (n_days**2 - 1) / 12
+    steps = inventory.selectExpr(
+        "bucket_name",
+        "cast(size_bytes AS decimal(20)) AS size",
+        f"int({day}) AS days_before",
+        f"{n_days} - int({day}) AS days_held",
+    )
+    divisor = n_days * (n_days**2 - 1) / 6
+    slope = f"double(sum(size * days_before * days_held)) / {divisor}D"
     fitted = steps.groupBy("bucket_name").agg(
         F.count("*").alias("n_objects"),
-        F.expr(f"bigint(sum(if(day < {n_days}, size, 0))) AS current_bytes"),
-        F.expr(f"double(sum(size * day * ({n_days} - day))) / {2 * spread_of_days}D AS bytes_per_day"),
-        F.expr(f"double(sum(size * ({n_days} - day))) / {n_days} AS mean_bytes"),
+        F.expr("bigint(sum(if(days_held > 0, size, 0))) AS current_bytes"),
+        F.expr(f"{slope} AS bytes_per_day"),
+        F.expr(f"double(sum(size * days_held)) / {n_days} AS mean_bytes"),
     )
     from_middle = (n_days - 1) / 2 + days_ahead
     forecast = F.col("mean_bytes") + F.col("bytes_per_day") * from_middle
@@ -81,7 +87,7 @@ def predict_stream_failure(requests: DataFrame, train_before: datetime) -> DataF
 def _predict_mean(
     rows: DataFrame, train_before: datetime, target: str, features: Sequence[str], default: float
 ) -> DataFrame:
-    """Add the expected `mean` of `target` to the rows from `train_before` on, knowing only the rest.
+    """Add the expected `mean` of `target` to rows from `train_before` on, learnt from the rest.
 
     Each further feature narrows the group of like rows, and a group's mean is drawn towards that
     of the wider one. So a rare value moves the estimate little, and an unseen one not at all.

@@ -23,11 +23,10 @@ def folder_sizes(listing: DataFrame) -> DataFrame:
         F.expr(f"count_if(length < {SMALL_FILE_BYTES}) AS n_small_files"),
         F.max("modified_at").alias("newest_file_at"),
     )
-    covering = F.array_union(paths.with_ancestors(), F.array(F.lit("")))
     folders = listing.where("is_dir").selectExpr(
         "root", "explode(array(path, '')) AS path", "true AS is_listed"
     )
-    shares = direct.withColumn("path", F.explode(covering)).unionByName(folders, allowMissingColumns=True)
+    shares = skew.stack(paths.explode_lineage(direct, "path", from_root=True), folders)
     sums = ("n_files", "total_bytes", "archive_bytes", "n_small_files")
     totals = shares.groupBy("root", "path").agg(
         *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in sums),
@@ -43,7 +42,7 @@ def layout_findings(listing: DataFrame, datasets: DataFrame) -> DataFrame:
     The findings are 'nested_partition' (`k=1/k=1`), 'archive_inside', 'stray_entry',
     'empty_partition' and 'mixed_keys' (a partition column other than the table's usual one).
     """
-    entries = partitions.of_datasets(listing, datasets, "target_root").select("root", "path", "is_dir")
+    entries = partitions.of_datasets(listing, datasets, "target_root")
     by_name = entries.selectExpr(
         "root",
         "path",
@@ -53,7 +52,7 @@ def layout_findings(listing: DataFrame, datasets: DataFrame) -> DataFrame:
             if(NOT contains(path, '/') AND NOT (is_dir AND contains(path, '='))
                AND left(path, 1) NOT IN ('_', '.'), 'stray_entry', NULL))) AS finding""",
     )
-    folders = partitions.per_partition(partitions.in_partitions(entries), is_empty=F.bool_and("is_dir"))
+    folders = _partitions(entries)
     folders = folders.withColumn("key", F.expr("substring_index(partition_name, '=', 1)"))
     key_counts = folders.groupBy("root", "key").count()
     usual = key_counts.groupBy("root").agg(F.expr("min(struct(-count, key)).key AS usual_key"))
@@ -68,9 +67,9 @@ def layout_findings(listing: DataFrame, datasets: DataFrame) -> DataFrame:
 
 
 def missing_days(listing: DataFrame, datasets: DataFrame, column: str = "date") -> DataFrame:
-    """The runs of days between a target's first and last day that have no partition with a file."""
-    targets = partitions.of_datasets(listing.where(F.col("path").startswith(f"{column}=")), datasets, "target_root")
-    folders = partitions.per_partition(partitions.in_partitions(targets), is_empty=F.bool_and("is_dir"))
+    """The runs of days, between a target's first and last, without a partition that has a file."""
+    dated = listing.where(F.col("path").startswith(f"{column}="))
+    folders = _partitions(partitions.of_datasets(dated, datasets, "target_root"))
     value = f"substr(partition_name, {len(column) + 2})"
     is_date = rf"{value} RLIKE r'^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\z'"
     days = folders.where(f"NOT is_empty AND {is_date}").selectExpr(
@@ -94,12 +93,19 @@ def missing_days(listing: DataFrame, datasets: DataFrame, column: str = "date")
 def size_outliers(
     listing: DataFrame, datasets: DataFrame, factor: int = 10, min_partitions: int = 5
 ) -> DataFrame:
-    """Published partitions more than `factor` times larger or smaller than their table's median."""
+    """Published partitions over `factor` times larger or smaller than their table's median."""
     sizes = partitions.partition_sizes(partitions.of_datasets(listing, datasets, "target_root"))
     sizes = scratch.save(sizes.drop("total_bytes"))
     ranked = skew.with_rank(sizes, ["root"], ["data_bytes", "partition_name"])
     medians = ranked.where(f"group_size >= {min_partitions} AND rank = (group_size + 1) DIV 2")
-    compared = skew.lookup(sizes, medians.selectExpr("root", "data_bytes AS median_bytes"), ["root"])
+    medians = medians.selectExpr("root", "data_bytes AS median_bytes")
+    compared = skew.lookup(sizes, medians, ["root"])
     verdict = f"""CASE WHEN data_bytes > {factor}BD * median_bytes THEN 'large'
                        WHEN {factor}BD * data_bytes < median_bytes THEN 'small' END"""
     return compared.withColumn("verdict", F.expr(verdict)).where("verdict IS NOT NULL")
+
+
+def _partitions(listing: DataFrame) -> DataFrame:
+    """Each partition, and whether it `is_empty` of files."""
+    entries = partitions.in_partitions(listing)
+    return partitions.per_partition(entries, is_empty=F.bool_and("is_dir"))

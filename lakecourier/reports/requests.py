@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakecourier.functions import signing, times, urls
 from lakecourier.operators import skew
 from lakecourier.operators.objects import OBJECT_KEY
+from lakecourier.runtime import scratch
 
 # A broken connection has no status, and is a failure.
 SUCCEEDED = "coalesce(http_status BETWEEN 200 AND 299, false)"
@@ -42,7 +43,9 @@ def upload_outcomes(requests: DataFrame) -> DataFrame:
     )
 
 
-def outages(requests: DataFrame, min_faults: int = 3, group_limit: int = skew.GROUP_LIMIT) -> DataFrame:
+def outages(
+    requests: DataFrame, min_faults: int = 3, group_limit: int = skew.GROUP_LIMIT
+) -> DataFrame:
     """The spells in which a bucket answered every upload with a 5xx status or not at all."""
     puts = uploads(requests, *OBJECT_KEY, "started_at", "http_status").withColumn(
         "is_fault", F.expr("coalesce(http_status BETWEEN 500 AND 599, true)")
@@ -76,28 +79,26 @@ def verify_presigned(requests: DataFrame, buckets: DataFrame) -> DataFrame:
     The `verdict` is the first of 'malformed', 'unknown_bucket', 'bad_signature', 'early' and
     'expired' that applies, or else 'valid'.
     """
-    used = requests.where("url IS NOT NULL").select(
-        "request_id",
-        *OBJECT_KEY,
-        "http_method",
-        "started_at",
-        urls.parameter("url", "X-Amz-Date").alias("stamp"),
-        urls.parameter("url", "X-Amz-Expires").alias("lifetime"),
-        urls.parameter("url", "X-Amz-Signature").alias("claimed"),
-    )
-    used = used.distinct().withColumn("signed_at", times.signing_time("stamp"))
-    expires_at = r"""if(lifetime RLIKE r'^[0-9]{1,6}\z' AND claimed RLIKE r'^[0-9a-f]{64}\z',
-                        timestamp_seconds(unix_seconds(signed_at) + int(lifetime)), NULL)"""
-    used = used.withColumns({"expires_at": F.expr(expires_at), "day": F.expr("left(stamp, 8)")})
+    used = urls.with_parameters(
+        requests.where("url IS NOT NULL"),
+        "url",
+        stamp="X-Amz-Date",
+        lifetime="X-Amz-Expires",
+        claimed="X-Amz-Signature",
+    ).withColumn("day", F.expr("left(stamp, 8)"))
 
     # A signing key is derived once per bucket and day, not once per request.
-    days = used.where("signed_at IS NOT NULL").select("bucket_name", "day").distinct()
+    days = scratch.save(used.select("bucket_name", "day").distinct())
     signers = signing.with_signing_keys(skew.lookup(days, buckets, ["bucket_name"]), F.col("day"))
     signers = signers.select("bucket_name", "day", *signing.SIGNER_COLUMNS)
-    checked = skew.lookup(used, signers, ["bucket_name", "day"], "left")
-    checked = checked.withColumn("resource", signing.resource_path()).withColumn(
-        "expected", signing.signature("http_method", "resource", "stamp", "lifetime")
+
+    signable = skew.lookup(used, signers, ["bucket_name", "day"], "left").withColumns(
+        {"signed_at": times.signing_time("stamp"), "resource": signing.resource_path()}
     )
+    expires_at = r"""if(lifetime RLIKE r'^[0-9]{1,6}\z' AND claimed RLIKE r'^[0-9a-f]{64}\z',
+                        timestamp_seconds(unix_seconds(signed_at) + int(lifetime)), NULL)"""
+    expected = signing.signature("http_method", "resource", "stamp", "lifetime")
+    checked = signable.withColumns({"expires_at": F.expr(expires_at), "expected": expected})
     return checked.selectExpr(
         "request_id",
         """CASE WHEN expires_at IS NULL THEN 'malformed' WHEN host IS NULL THEN 'unknown_bucket'
@@ -105,4 +106,4 @@ def verify_presigned(requests: DataFrame, buckets: DataFrame) -> DataFrame:
                 WHEN started_at < signed_at THEN 'early' WHEN started_at > expires_at THEN 'expired'
                 ELSE 'valid' END AS verdict""",
         "expires_at",
-    )
+    ).distinct()

@@ -68,6 +68,11 @@ def _single_machine_folder(master: str) -> str:
     return storage.normalize(folder)
 
 
+def is_own(spark: SparkSession, location: str) -> bool:
+    """Whether a location lies in the run folder."""
+    return storage.is_within(location, run_folder(spark))
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A location inside the run folder that nothing uses yet. It is not created."""
     return f"{_current_scope.get() or run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
@@ -82,7 +87,7 @@ def scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _current_scope.reset(token)
-        storage.remove_tree(folder, run_folder(spark))
+        storage.discard(folder)
 
 
 @contextmanager
@@ -91,12 +96,11 @@ def work_folder(beside: str) -> Iterator[str]:
 
     The block makes the folder by writing to it. What it leaves there is deleted.
     """
-    parent = storage.parent_of(beside)
-    folder = f"{parent}/{storage.HIDDEN_PREFIX}work-{uuid.uuid4().hex[:12]}"
+    folder = f"{storage.parent_of(beside)}/{storage.HIDDEN_PREFIX}work-{uuid.uuid4().hex}"
     try:
         yield folder
     finally:
-        storage.remove_tree(folder, parent)
+        storage.discard(folder)
 
 
 def save(rows: DataFrame, location: str | None = None) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Run small Python I/O functions over the rows of a DataFrame, in Arrow batches."""
+"""Run small Python I/O functions over the rows of a DataFrame, in Arrow batches.
+
+Timestamps reach those functions as microseconds since 1970, and may come back the same way.
+"""
 
 from __future__ import annotations
 
@@ -8,14 +11,18 @@ from contextlib import AbstractContextManager, nullcontext
 from itertools import islice
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema as arrow_schema
 from pyspark.sql.types import StructType
 
 from lakecourier.runtime import scratch
 from lakecourier.sources import storage
 
+Batches = Iterator[pa.RecordBatch]
+
+# A task hands its results to Spark whenever it has this many rows or bytes.
 BATCH_ROWS = 4096
 BATCH_BYTES = 32 << 20
 
@@ -40,7 +47,7 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
 def rows_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A few rows of settings as a DataFrame. Unlike literals, they never show in a plan."""
     struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.table(_to_batch(list(rows), to_arrow_schema(struct))), struct)
+    return spark.createDataFrame(pa.table(_to_batch(list(rows), arrow_schema(struct))), struct)
 
 
 def run(rows: DataFrame) -> None:
@@ -48,28 +55,18 @@ def run(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def map_batches(
-    rows: DataFrame,
-    work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: StructType,
-) -> DataFrame:
-    """`mapInArrow`, after making sure that executors can import this package."""
-    _ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
-
-
 def map_rows(
     rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: StructType
 ) -> DataFrame:
     """Give `work` each task's rows as a stream of tuples, in order, and collect what it yields."""
-    arrow_schema = to_arrow_schema(schema)
+    result_schema = arrow_schema(schema)
 
-    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def over_batches(batches: Batches) -> Batches:
         results = iter(work(row for batch in batches for row in _to_tuples(batch)))
         while chunk := list(islice(results, BATCH_ROWS)):
-            yield _to_batch(chunk, arrow_schema)
+            yield _to_batch(chunk, result_schema)
 
-    return map_batches(rows, over_batches, schema)
+    return _map_in_arrow(rows, over_batches, schema)
 
 
 def explode_rows(
@@ -87,34 +84,21 @@ def explode_rows(
     along, which saves joining the results back. `resource` is held open for the whole task.
     """
     added = StructType.fromDDL(adds)
-    carried = [field for field in rows.schema if field.name not in {*drops, *added.names}]
-    carried_names = [field.name for field in carried]
-    added_schema = to_arrow_schema(added)
+    carried = StructType([f for f in rows.schema if f.name not in {*drops, *added.names}])
+    added_schema, carried_names = arrow_schema(added), carried.names
     has_bytes = pa.binary() in added_schema.types
 
-    def emit(batch: pa.RecordBatch, positions: list[int], results: list[tuple]) -> pa.RecordBatch:
-        indices = pa.array(positions, pa.int32())
-        columns = [batch.column(name).take(indices) for name in carried_names]
-        columns += _to_batch(results, added_schema).columns
-        return pa.RecordBatch.from_arrays(columns, carried_names + added_schema.names)
+    def size(result: tuple) -> tuple[int, int]:
+        return 1, sum(len(value) for value in result if type(value) is bytes) if has_bytes else 0
 
-    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def over_batches(batches: Batches) -> Batches:
         with resource or nullcontext():
             for batch in batches:
-                positions, results, n_bytes = [], [], 0
-                for position, values in enumerate(_to_tuples(batch.select(list(reads)))):
-                    for result in work(*values):
-                        positions.append(position)
-                        results.append(result)
-                        if has_bytes:
-                            n_bytes += sum(len(v) for v in result if isinstance(v, bytes))
-                        if len(results) >= BATCH_ROWS or n_bytes >= BATCH_BYTES:
-                            yield emit(batch, positions, results)
-                            positions, results, n_bytes = [], [], 0
-                if results:
-                    yield emit(batch, positions, results)
-
-    return map_batches(rows, over_batches, StructType(carried + added.fields))
+                for positions, results in _gather(batch, work, reads, size):
+                    left = batch.select(carried_names)
+                    yield _side_by_side(left, positions, _to_batch(results, added_schema))
+
+    return _map_in_arrow(rows, over_batches, StructType(carried.fields + added.fields))
 
 
 def extend_rows(
@@ -132,8 +116,55 @@ def extend_rows(
     )
 
 
+def explode_batches(
+    rows: DataFrame,
+    work: Callable[..., Iterable[pa.RecordBatch]],
+    reads: Sequence[str],
+    added: StructType,
+) -> DataFrame:
+    """`explode_rows` for work that yields whole Arrow batches. The columns `reads` are dropped."""
+    carried = StructType([field for field in rows.schema if field.name not in reads])
+    carried_names = carried.names
+
+    def over_batches(batches: Batches) -> Batches:
+        for batch in batches:
+            for positions, parts in _gather(batch, work, reads, lambda p: (len(p), p.nbytes)):
+                repeated = np.repeat(positions, [len(part) for part in parts])
+                yield _side_by_side(batch.select(carried_names), repeated, pa.concat_batches(parts))
+
+    return _map_in_arrow(rows, over_batches, StructType(carried.fields + added.fields))
+
+
+def _gather(
+    batch: pa.RecordBatch,
+    work: Callable[..., Iterable],
+    reads: Sequence[str],
+    size: Callable[..., tuple[int, int]],
+) -> Iterator[tuple[list[int], list]]:
+    """What `work` yields for a batch, in chunks of bounded size, with each row's position."""
+    positions, results, n_rows, n_bytes = [], [], 0, 0
+    for position, values in enumerate(_to_tuples(batch.select(list(reads)))):
+        for result in work(*values):
+            positions.append(position)
+            results.append(result)
+            more_rows, more_bytes = size(result)
+            n_rows, n_bytes = n_rows + more_rows, n_bytes + more_bytes
+            if n_rows >= BATCH_ROWS or n_bytes >= BATCH_BYTES:
+                yield positions, results
+                positions, results, n_rows, n_bytes = [], [], 0, 0
+    if results:
+        yield positions, results
+
+
+def _side_by_side(
+    left: pa.RecordBatch, positions: Sequence[int], right: pa.RecordBatch
+) -> pa.RecordBatch:
+    indices = pa.array(positions, pa.int64())
+    columns = [column.take(indices) for column in left.columns] + right.columns
+    return pa.RecordBatch.from_arrays(columns, left.schema.names + right.schema.names)
+
+
 def _to_tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """Timestamps reach Python as microseconds since 1970, and may come back the same way."""
     columns = (
         column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
         for column in batch.columns
@@ -147,7 +178,15 @@ def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema.names)
 
 
+def _map_in_arrow(
+    rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType
+) -> DataFrame:
+    _ship_package(rows.sparkSession)
+    return rows.mapInArrow(work, schema)
+
+
 def _ship_package(spark: SparkSession) -> None:
+    """Let executors import this package without having it installed, once per application."""
     package = Path(__file__).resolve().parents[1]
     application = spark.sparkContext.applicationId
     if application in _shipped_to or not package.is_dir():

@@ -20,7 +20,8 @@ SCHEMAS = {
     # The lake's tables, its listing, and the storage changes since that listing.
     "datasets": """staging_root string, target_root string, bucket_name string,
         producer_id string, publish_mode string""",
-    "lake_entries": "root string, path string, is_dir boolean, length bigint, modified_at timestamp",
+    "lake_entries": """root string, path string, is_dir boolean, length bigint,
+        modified_at timestamp""",
     "lake_changes": """change_id bigint, root string, path string, change_type string,
         is_dir boolean, length bigint, changed_at timestamp, logged_at timestamp""",
     # The object store: its buckets, its inventory and its request log.
@@ -43,3 +44,7 @@ SCHEMAS = {
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read `<data_dir>/<table>.parquet`, a file or a folder of files."""
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+
+
+def load_all(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    return [load(spark, data_dir, table) for table in tables]

@@ -1,13 +1,14 @@
-"""Transports for rehearsing a delivery: they keep in a shared folder what would have been sent."""
+"""Transports for rehearsing a delivery: what would be sent is kept in a shared folder."""
 
 from __future__ import annotations
 
 import hashlib
 import json
-import shutil
+import re
 import uuid
-from collections.abc import Mapping
-from typing import NamedTuple, Self
+from collections.abc import Iterator, Mapping
+from functools import partial
+from typing import BinaryIO, NamedTuple, Self
 from urllib.parse import parse_qsl, unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,32 +109,18 @@ class DryRunStore(_Recorder):
             return Response(403)
         if "uploads" in query:
             return Response(200, f"<UploadId>{uuid.uuid4().hex}</UploadId>".encode())
-        if "partNumber" in query:
-            with storage.write_atomically(self._part(query["uploadId"], query["partNumber"])) as out:
-                shutil.copyfileobj(request.body, out)
-            return Response(200, etag=f'"{query["partNumber"]}"')
         if request.method == "PUT" and "Content-Length" not in request.headers:
             if not rules.accepts_streams:
                 return Response(411)
-        return self._store(request, f"{bucket}/{key}", query.get("uploadId"), rules.max_object_bytes)
-
-    def _store(self, request: Request, name: str, upload_id: str | None, limit: int | None) -> Response:
-        location = f"{self.folder}/objects/{hashlib.sha256(name.encode()).hexdigest()}"
-        try:
-            with storage.write_atomically(location) as out:
-                if upload_id is None:
-                    shutil.copyfileobj(request.body, out)
-                for number in range(request.body.count(b"<Part>") if upload_id else 0):
-                    with storage.open_file(self._part(upload_id, number + 1)) as part:
-                        shutil.copyfileobj(part, out)
-                if limit is not None and out.tell() > limit:
-                    raise OverflowError
-        except OverflowError:
-            return Response(413)
-        return Response(200)
 
-    def _part(self, upload_id: str, number: int | str) -> str:
-        return f"{self.folder}/parts/{upload_id}-{number}"
+        parts = f"{self.folder}/parts/{query.get('uploadId')}"
+        if "partNumber" in query:
+            _keep(f"{parts}/{query['partNumber']}", _pieces(request.body), None)
+            return Response(200, headers={"etag": f'"{query["partNumber"]}"'})
+        pieces = _joined(parts, request.body) if "uploadId" in query else _pieces(request.body)
+        name = hashlib.sha256(f"{bucket}/{key}".encode()).hexdigest()
+        fits = _keep(f"{self.folder}/objects/{name}", pieces, rules.max_object_bytes)
+        return Response(200 if fits else 413)
 
 
 class DryRunApi(_Recorder):
@@ -159,3 +146,26 @@ class DryRunApi(_Recorder):
     def notices(self, spark: SparkSession) -> DataFrame:
         """The notices that arrived: `request_url` and `body`."""
         return self._read_log(spark, "request_url string, body string")
+
+
+def _pieces(body: BinaryIO) -> Iterator[bytes]:
+    return iter(partial(body.read, storage.COPY_BYTES), b"")
+
+
+def _joined(parts: str, part_list: bytes) -> Iterator[bytes]:
+    for number in re.findall(r"<PartNumber>(\d+)<", part_list.decode()):
+        with storage.open_file(f"{parts}/{number}") as part:
+            yield from _pieces(part)
+
+
+def _keep(location: str, pieces: Iterator[bytes], limit: int | None) -> bool:
+    """Write a file unless it turns out longer than the limit."""
+    try:
+        with storage.write_atomically(location) as out:
+            for piece in pieces:
+                out.write(piece)
+                if limit is not None and out.tell() > limit:
+                    raise OverflowError
+    except OverflowError:
+        return False
+    return True

@@ -43,7 +43,7 @@ def set_times(entries: DataFrame) -> None:
 def with_file_digest(rows: DataFrame, location: str) -> DataFrame:
     """Add `file_bytes` and `sha256` of the file in column `location`; null if there is none."""
     return tasks.extend_rows(
-        tasks.spread(rows, *rows.columns[:1], location),
+        tasks.spread(rows, location),
         digest,
         [location],
         "file_bytes bigint, sha256 string",
@@ -52,7 +52,7 @@ def with_file_digest(rows: DataFrame, location: str) -> DataFrame:
 
 def digest(location: str | None) -> tuple[int | None, str | None]:
     """The size and SHA-256 of one file."""
-    if location is None or storage.stat(location) is None:
+    if location is None or storage.file_length(location) is None:
         return None, None
     hasher, size = hashlib.sha256(), 0
     with storage.open_file(location) as source:

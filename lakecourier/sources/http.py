@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import http.client
+import time
 from collections.abc import Mapping
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple, Protocol, Self
 from urllib.parse import urlsplit
 
 from lakecourier.sources import storage
 
+# Servers close idle connections after a few seconds, so an older one is not worth trying.
+MAX_IDLE_S = 2.0
+
 
 class Request(NamedTuple):
     """A file body without a Content-Length header is sent in chunks."""
@@ -20,9 +25,11 @@ class Request(NamedTuple):
 
 
 class Response(NamedTuple):
+    """Header names are in lower case."""
+
     status: int
     body: bytes = b""
-    etag: str | None = None
+    headers: Mapping[str, str] = {}
 
     @property
     def ok(self) -> bool:
@@ -48,34 +55,48 @@ class HttpTransport:
 
     def __init__(self, timeout: float = 120.0):
         self.timeout = timeout
-        self._connections: dict[tuple[str, str], http.client.HTTPConnection] = {}
+        self._idle: dict[tuple[str, str], tuple[http.client.HTTPConnection, float]] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        while self._connections:
-            self._connections.popitem()[1].close()
+        while self._idle:
+            _, (connection, _) = self._idle.popitem()
+            connection.close()
 
     def send(self, request: Request) -> Response:
         url = urlsplit(request.url)
         # The path goes out exactly as it was signed, even if it holds `..` or `//`.
         target = (url.path or "/") + (f"?{url.query}" if url.query else "")
-        connection = self._connections.pop((url.scheme, url.netloc), None)
-        connection = connection or self.connect(url.scheme, url.netloc)
+        connection = self._take_connection(url.scheme, url.netloc)
         try:
-            headers = {"Host": url.netloc, **request.headers}
-            connection.request(request.method, target, request.body, headers)
+            # A server that refuses an upload may hang up early, and has still said why.
+            with suppress(BrokenPipeError, ConnectionResetError):
+                headers = {"Host": url.netloc, **request.headers}
+                connection.request(request.method, target, request.body, headers)
             reply = connection.getresponse()
-            response = Response(reply.status, reply.read(), reply.getheader("ETag"))
+            headers = {name.lower(): value for name, value in reply.getheaders()}
+            response = Response(reply.status, reply.read(), headers)
         except (OSError, http.client.HTTPException, ValueError) as error:
             connection.close()
             # The original message may quote the URL or a header, and both hold secrets.
             raise ConnectionError(f"{type(error).__name__} talking to {url.hostname}") from None
-        self._connections[url.scheme, url.netloc] = connection
+        if response.ok:
+            self._idle[url.scheme, url.netloc] = connection, time.monotonic()
+        else:
+            connection.close()
         return response
 
     def connect(self, scheme: str, host: str) -> http.client.HTTPConnection:
         """Override this to go through a proxy or to trust other certificates."""
         kind = http.client.HTTPSConnection if scheme == "https" else http.client.HTTPConnection
         return kind(host, timeout=self.timeout, blocksize=storage.COPY_BYTES)
+
+    def _take_connection(self, scheme: str, host: str) -> http.client.HTTPConnection:
+        if (scheme, host) in self._idle:
+            connection, idle_since = self._idle.pop((scheme, host))
+            if time.monotonic() - idle_since <= MAX_IDLE_S:
+                return connection
+            connection.close()
+        return self.connect(scheme, host)

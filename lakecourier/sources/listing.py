@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from lakecourier.runtime import scratch, tasks
 from lakecourier.sources import storage
 
-ENTRY_COLUMNS = ("path", "is_dir", "length", "modified_at")
-
 # How many entries a task lists below one folder before it hands the rest back to the cluster.
 WALK_BUDGET = 20_000
 # Opening a folder takes about as long as reading this many entries.
@@ -46,11 +44,11 @@ def list_children(roots: DataFrame) -> DataFrame:
 
     A missing root has a null `is_dir`. Storage is read anew by every action on the result.
     """
-    return tasks.explode_rows(tasks.spread(roots, "root"), _top_level, ["root"], _ENTRY_SCHEMA)
+    return tasks.explode_rows(_spread(roots), _top_level, ["root"], _ENTRY_SCHEMA)
 
 
 def list_partitions(roots: DataFrame) -> DataFrame:
-    """Each root's direct child folders. Those with `is_hive` (a `=` in the name) can be published."""
+    """Each root's direct child folders. Those with a `=`, marked `is_hive`, can be published."""
     folders = list_children(roots).where("is_dir AND path <> ''")
     partitions = folders.withColumn("is_hive", F.expr("contains(path, '=')"))
     return partitions.withColumnRenamed("path", "partition_name").drop("is_dir", "length")
@@ -69,12 +67,13 @@ def walk(folders: DataFrame, budget: int = WALK_BUDGET) -> DataFrame:
     is spent; the subfolders that it has not opened are dealt out again, so that a few passes
     spread even one huge table over the whole cluster.
     """
+    folders = _spread(folders)
     if "path" not in folders.columns:
         folders = folders.withColumn("path", F.lit(""))
     passes: list[DataFrame] = []
     while True:
         found = tasks.explode_rows(
-            tasks.spread(folders, "root", "path"),
+            folders,
             partial(_subtree, budget=budget, with_start=not passes),
             ["root", "path"],
             _ENTRY_SCHEMA + ", is_unopened boolean",
@@ -83,7 +82,13 @@ def walk(folders: DataFrame, budget: int = WALK_BUDGET) -> DataFrame:
         passes.append(found.drop("is_unopened"))
         if not counts["unopened"]:
             return reduce(DataFrame.unionByName, passes)
-        folders = found.where("is_unopened")
+        folders = _spread(found.where("is_unopened"))
+
+
+def _spread(folders: DataFrame) -> DataFrame:
+    """A handful of folders that were given by name get a task each without a shuffle."""
+    keys = [key for key in ("root", "path") if key in folders.columns]
+    return folders if folders.isLocal() else tasks.spread(folders, *keys)
 
 
 def _top_level(root: str) -> Iterator[tuple]:

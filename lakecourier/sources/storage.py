@@ -122,8 +122,14 @@ def stat(location: str) -> Entry | None:
     return _mounted_entry(name_of(path), stat_modes.S_ISDIR(status.st_mode), status)
 
 
+def file_length(location: str) -> int | None:
+    """A file's length, or None if there is no such file."""
+    entry = stat(location)
+    return entry.length if entry and not entry.is_dir else None
+
+
 def children(location: str) -> Iterator[Entry]:
-    """A folder's direct entries, without checksum sidecars. Links are not followed into folders."""
+    """A folder's direct entries, without checksum sidecars. A link to a folder is no folder."""
     if (path := mounted_path(location)) is None:
         filesystem, path = _remote(location)
         selector = arrow_fs.FileSelector(path, allow_not_found=True)
@@ -191,7 +197,7 @@ def write_atomically(location: str) -> Iterator[BinaryIO]:
         move(partial, location)
     except BaseException:
         with suppress(OSError):
-            _unlink(partial)
+            discard(partial)
         raise
 
 
@@ -224,20 +230,20 @@ def set_modified(location: str, modified_us: int) -> None:
     os.utime(path, ns=(modified_us * 1000, modified_us * 1000))
 
 
-def remove_file(location: str, run_folder: str) -> None:
-    """Delete a file of this run. One that is already gone is no error."""
-    _require_owned(location, run_folder)
+def remove_file(location: str, own_folder: str) -> None:
+    """Delete a file, if it lies in a folder of this run. One that is already gone is no error."""
+    _require_within(location, own_folder)
     with suppress(FileNotFoundError):
         _unlink(location)
 
 
-def remove_if_empty(location: str, run_folder: str) -> bool:
-    """Delete a folder of this run if it holds nothing, and say whether it is gone."""
-    _require_owned(location, run_folder)
+def remove_if_empty(location: str, own_folder: str) -> bool:
+    """Delete an empty folder, if it lies in a folder of this run, and say whether it is gone."""
+    _require_within(location, own_folder)
     if (path := mounted_path(location)) is None:
         if next(children(location), None):
             return False
-        remove_tree(location, run_folder)
+        discard(location)
         return True
     try:
         os.rmdir(path)
@@ -249,19 +255,21 @@ def remove_if_empty(location: str, run_folder: str) -> bool:
     return True
 
 
-def remove_tree(location: str, run_folder: str) -> None:
-    """Delete a small folder of this run with all that it holds."""
-    _require_owned(location, run_folder)
-    with suppress(FileNotFoundError):
-        if (path := mounted_path(location)) is not None:
-            shutil.rmtree(path)
-        else:
-            filesystem, path = _remote(location)
-            filesystem.delete_dir(path)
+def discard(location: str) -> None:
+    """Delete a temporary file or folder that the caller has made itself, under a fresh name."""
+    if (entry := stat(location)) is None:
+        return
+    if not entry.is_dir:
+        _unlink(location)
+    elif (path := mounted_path(location)) is not None:
+        shutil.rmtree(path)
+    else:
+        filesystem, path = _remote(location)
+        filesystem.delete_dir(path)
 
 
-def _require_owned(location: str, run_folder: str) -> None:
-    if not is_within(location, run_folder):
+def _require_within(location: str, own_folder: str) -> None:
+    if not is_within(location, own_folder):
         raise NotOwned(f"{location} was not made by this run and is left in place")
 
 

@@ -7,6 +7,7 @@ for one that has ended.
 from __future__ import annotations
 
 import io
+import re
 import tarfile
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
@@ -65,6 +66,8 @@ def members(archive: BinaryIO) -> Iterator[Member]:
             raise DamagedArchive("truncated")
         if kind == tarfile.GNUTYPE_LONGNAME:
             long_name = _text(archive.read(length))
+        elif kind == tarfile.XHDTYPE:
+            long_name = _extended_name(archive.read(length))
         elif kind != tarfile.GNUTYPE_LONGLINK:
             name, long_name = long_name or _short_name(block), None
             if kind in _FILE_TYPES and not (kind == tarfile.AREGTYPE and name.endswith("/")):
@@ -108,5 +111,11 @@ def _short_name(block: bytes) -> str:
     return f"{prefix}/{_text(block[:100])}" if prefix else _text(block[:100])
 
 
+def _extended_name(records: bytes) -> str | None:
+    """The name in a POSIX extended header, where other tools put long and non-ASCII names."""
+    found = re.search(rb"(?:^|\n)[0-9]+ path=([^\n]*)\n", records)
+    return _text(found[1]) if found else None
+
+
 def _text(field: bytes) -> str:
     return field.partition(b"\0")[0].decode(errors="replace")

@@ -25,24 +25,24 @@ class LatestPartitions:
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         top_level = changes.where("NOT contains(path, '/') AND change_type IN ('write', 'delete')")
-        last = "max(struct(changed_at, change_id, change_type = 'write' AND is_dir AS is_dir)) AS last"
-        entries = top_level.groupBy("root", "path").agg(F.expr(last))
-        entries = entries.selectExpr("root", "path", "last.is_dir", "last.changed_at AS modified_at")
+        change = "struct(changed_at, change_id, change_type = 'write' AND is_dir AS is_dir)"
+        last = top_level.groupBy("root", "path").agg(F.expr(f"max({change}) AS last"))
+        entries = last.selectExpr("root", "path", "last.is_dir", "last.changed_at AS modified_at")
         return for_each_batch(entries, self.location, self._merge, "update")
 
     def result(self) -> DataFrame:
         return self.newest.read().where("n_partitions > 0")
 
     def _merge(self, changed: DataFrame, batch_id: int) -> None:
-        roots = self.entries.write(batch_id, changed).select("root").distinct()
+        roots = self.entries.write(changed, batch_id).select("root").distinct()
         entries = self.entries.read(lambda rows: skew.lookup(rows, roots, ["root"], "left_semi"))
         newest = entries.groupBy("root").agg(
             partitions.newest_folder().alias("newest"), F.expr("count_if(is_dir) AS n_partitions")
         )
-        self.newest.write(
-            batch_id,
-            newest.selectExpr("root", "newest.path AS partition_name", "newest.modified_at", "n_partitions"),
+        newest = newest.selectExpr(
+            "root", "newest.path AS partition_name", "newest.modified_at", "n_partitions"
         )
+        self.newest.write(newest, batch_id)
 
 
 class QuietPartitions:
@@ -65,23 +65,29 @@ class QuietPartitions:
             "changed_at",
             "coalesce(length, 0) AS length",
         )
-        slots = writes.dropDuplicates(["change_id"]).groupBy(*self.slots.key).agg(
+        once = writes.dropDuplicates(["change_id"])
+        slots = once.groupBy(*self.slots.key).agg(
             F.min("changed_at").alias("first_write_at"),
             F.max("changed_at").alias("last_write_at"),
             F.count("*").alias("n_writes"),
             F.sum("length").alias("written_bytes"),
         )
-        return for_each_batch(slots, self.location, lambda rows, n: self.slots.write(n, rows), "update")
+        return for_each_batch(slots, self.location, self.slots.write, "update")
 
     def result(self) -> DataFrame:
         in_order = Window.partitionBy(*PARTITION_KEY).orderBy("slot")
-        quiet_at = F.expr(f"timestamp_micros(unix_micros(last_write_at) + {self.gap_s * 1_000_000}L)")
+        quiet_at = F.timestamp_micros(F.unix_micros("last_write_at") + self.gap_s * 1_000_000)
         starts_burst = F.col("first_write_at") > F.lag("quiet_at").over(in_order)
-        slots = self.slots.read().withColumn("quiet_at", quiet_at).withColumn("starts", starts_burst)
-        bursts = slots.withColumn("burst", F.count_if("starts").over(in_order))
-        return bursts.groupBy(*PARTITION_KEY, "burst").agg(
+        slots = (
+            self.slots.read()
+            .withColumn("quiet_at", quiet_at)
+            .withColumn("starts_burst", starts_burst)
+            .withColumn("burst", F.count_if("starts_burst").over(in_order))
+        )
+        bursts = slots.groupBy(*PARTITION_KEY, "burst").agg(
             F.min("first_write_at").alias("first_write_at"),
             F.max("quiet_at").alias("quiet_at"),
             F.sum("n_writes").alias("n_writes"),
             F.sum("written_bytes").alias("written_bytes"),
-        ).drop("burst")
+        )
+        return bursts.drop("burst")

@@ -62,7 +62,7 @@ class ArchiveDelivery:
             "reason string",
             drops=["has_bucket"],
         )
-        sendable = self.arrivals.write(batch_id, judged).where("reason IS NULL").drop("reason")
+        sendable = self.arrivals.write(judged, batch_id).where("reason IS NULL").drop("reason")
         newest = rewriting.current_rows(sendable, OBJECT_KEY, _VERSION)
         if not self.ledger.is_empty():
             keys = sendable.select(*OBJECT_KEY)
@@ -72,10 +72,10 @@ class ArchiveDelivery:
             newest = newest.join(held, list(OBJECT_KEY), "left").where(is_newer).drop("held")
         uploads = uploading.deliver(newest, self.buckets, self.transport)
         notices = announcing.announce(uploads, self.producers, self.api)
-        self.ledger.write(batch_id, notices.select(*OBJECT_KEY, *_VERSION, "bytes_sent"))
+        self.ledger.write(notices.select(*OBJECT_KEY, *_VERSION, "bytes_sent"), batch_id)
 
 
 def _reason_not_to_send(source: str | None, has_bucket: bool | None) -> tuple:
     if not has_bucket:
         return ("no_bucket",)
-    return (None if source and storage.stat(source) else "missing_source",)
+    return ("missing_source" if source is None or storage.file_length(source) is None else None,)

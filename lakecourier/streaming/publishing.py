@@ -38,8 +38,9 @@ def append_writer(
             publishing.publish_table(spark, staged, target_root)
             with storage.write_atomically(mark):
                 pass
-        if is_fresh or storage.is_within(staged, scratch.run_folder(spark)):
-            storage.remove_tree(staged, staging_area)
+        # Only emptied folders are left. Those that an earlier run made are not removed.
+        if is_fresh or scratch.is_own(spark, staged):
+            storage.discard(staged)
 
     return for_each_batch(rows, location, publish)
 

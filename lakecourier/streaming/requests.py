@@ -17,6 +17,8 @@ from lakecourier.reports import deliveries
 from lakecourier.reports.requests import SUCCEEDED
 from lakecourier.streaming.tables import BatchTable, for_each_batch
 
+_SLOT = (*OBJECT_KEY, "slot")
+
 
 class UploadHealth:
     """Upload volume, failures and use of the fallback, per bucket and UTC hour."""
@@ -34,7 +36,8 @@ class UploadHealth:
             "http_status",
             "size_bytes",
         )
-        hours = puts.dropDuplicates(["request_id"]).groupBy(*self.hours.key).agg(
+        once = puts.dropDuplicates(["request_id"])
+        hours = once.groupBy(*self.hours.key).agg(
             F.count("*").alias("n_puts"),
             F.expr(f"count_if({SUCCEEDED}) AS n_ok"),
             F.expr("count_if(http_status IS NULL) AS n_broken"),
@@ -42,7 +45,7 @@ class UploadHealth:
             F.expr("count_if(route = 'spool') AS n_spooled"),
             F.expr(f"sum(if({SUCCEEDED}, coalesce(size_bytes, 0), 0)) AS ok_bytes"),
         )
-        return for_each_batch(hours, self.location, lambda rows, n: self.hours.write(n, rows), "update")
+        return for_each_batch(hours, self.location, self.hours.write, "update")
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -76,7 +79,7 @@ class DeliveryLedger:
             "last.http_method AS last_method",
             "last.http_status AS last_status",
         )
-        return for_each_batch(changed, self.location, lambda rows, n: self.ledger.write(n, rows), "update")
+        return for_each_batch(changed, self.location, self.ledger.write, "update")
 
     def result(self) -> DataFrame:
         return self.ledger.read()
@@ -92,45 +95,38 @@ class NoticeMatcher:
 
     def __init__(self, spark: SparkSession, location: str, lifetime_s: int = URL_LIFETIME_S):
         self.location, self.lifetime_us = location, lifetime_s * 1_000_000
-        self.events = BatchTable(spark, f"{location}/events")
+        self.events = BatchTable(spark, f"{location}/events", [*_SLOT, "is_upload", "id"])
         self.matches = BatchTable(spark, f"{location}/matches", ["request_id"])
 
     def writer(self, requests: DataFrame, notices: DataFrame) -> DataStreamWriter:
-        def slot(time: str) -> str:
-            return f"floor(unix_micros({time}) / {self.lifetime_us}BD)"
-
         uploads = requests.where(f"http_method = 'PUT' AND {SUCCEEDED}").selectExpr(
-            *OBJECT_KEY, "true AS is_upload", "request_id AS id", "started_at AS at", slot("started_at")
+            *OBJECT_KEY, "true AS is_upload", "request_id AS id", "started_at AS at"
         )
-        # A notice can match uploads of its own slot and of the one before.
-        sent = deliveries.accepted_notices(notices).where("object_key IS NOT NULL")
-        sent = sent.selectExpr(
-            *OBJECT_KEY,
-            "false",
-            "notice_id",
-            "sent_at",
-            f"explode(array({slot('sent_at')}, {slot('sent_at')} - 1))",
+        sent = deliveries.accepted_notices(notices).selectExpr(
+            *OBJECT_KEY, "false AS is_upload", "notice_id AS id", "sent_at AS at"
         )
-        events = uploads.union(sent).toDF(*OBJECT_KEY, "is_upload", "id", "at", "slot")
-        events = events.withColumn("slot", F.col("slot").cast("bigint"))
+        own_slot = f"bigint(floor(unix_micros(at) / {self.lifetime_us}BD))"
+        # A notice can match uploads of its own slot and of the one before. One that names no
+        # object gets no slot.
+        slots = f"""CASE WHEN is_upload THEN array({own_slot})
+                         WHEN object_key IS NOT NULL THEN array({own_slot}, {own_slot} - 1) END"""
+        events = uploads.union(sent).withColumn("slot", F.explode(F.expr(slots)))
         return for_each_batch(events, self.location, self._merge)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        slot_key = [*OBJECT_KEY, "slot"]
-        touched = self.events.write(batch_id, batch).select(*slot_key).distinct()
-        events = skew.lookup(self.events.read(), touched, slot_key, "left_semi").distinct()
-        # Going back in time, a notice comes into reach when it is sent and leaves a lifetime later.
-        marks = events.selectExpr(
-            "*",
-            f"""inline(if(is_upload,
-                    array(named_struct('time', unix_micros(at), 'step', 0)),
-                    array(named_struct('time', unix_micros(at), 'step', 1),
-                          named_struct('time', unix_micros(at) - {self.lifetime_us}, 'step', -1))))""",
+        touched = self.events.write(batch, batch_id).select(*_SLOT).distinct()
+        # The range reaches the scan, which then skips the files of other times.
+        in_range = F.col("slot").between(*touched.agg(F.min("slot"), F.max("slot")).first())
+        events = self.events.read(
+            lambda rows: skew.lookup(rows.where(in_range), touched, _SLOT, "left_semi")
         )
-        so_far = Window.partitionBy(*slot_key).orderBy(F.desc("time"), F.desc("step"))
+        # Going back in time, a notice comes into reach when it is sent and leaves a lifetime later.
+        marks = events.selectExpr("*", "explode(if(is_upload, array(0), array(1, -1))) AS step")
+        time = F.expr(f"unix_micros(at) - if(step = -1, {self.lifetime_us}, 0)")
+        so_far = Window.partitionBy(*_SLOT).orderBy(time.desc(), F.desc("step"))
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         counted = marks.withColumns(
             {
@@ -145,4 +141,4 @@ class NoticeMatcher:
             "if(n_notices > 0, nearest.id, NULL) AS notice_id",
             "if(n_notices > 0, nearest.at, NULL) AS sent_at",
         )
-        self.matches.write(batch_id, matched)
+        self.matches.write(matched, batch_id)

@@ -31,7 +31,7 @@ class BatchTable:
     def has(self, batch_id: int) -> bool:
         return storage.stat(self._folder("batch", batch_id)) is not None
 
-    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's rows unless they are there already, and return them as stored."""
         stamped = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         self._schema = stamped.schema
@@ -83,7 +83,10 @@ class BatchTable:
 
 
 def for_each_batch(
-    stream: DataFrame, location: str, handle: Callable[[DataFrame, int], object], mode: str = "append"
+    stream: DataFrame,
+    location: str,
+    handle: Callable[[DataFrame, int], object],
+    mode: str = "append",
 ) -> DataStreamWriter:
     """A writer that keeps its progress in `<location>/progress`; choose a trigger and start it."""
 
