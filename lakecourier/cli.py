@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     with scratch.scope(spark):
         result = args.command(spark, args)
         if args.output:
-            result = scratch.save(result, scratch.qualify(spark, args.output))
+            result = scratch.save(result, args.output)
         else:
             result.drop(*_LINKS).show(args.show, truncate=False)
         has_errors = "error" in result.columns and not result.where("error IS NOT NULL").isEmpty()
@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def stage_and_archive(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stage a Parquet table by some columns and pack its partitions into tars."""
     return archive.stage_and_archive(
-        spark.read.parquet(args.input),
+        _read(spark, args.input),
         args.staging,
         args.by,
         args.select,
@@ -70,7 +70,7 @@ def stage_and_archive(spark: SparkSession, args: Arguments) -> DataFrame:
 def archive_and_deliver(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stage and archive a Parquet table, upload the tars, and give their download links."""
     return archive.archive_and_deliver(
-        spark.read.parquet(args.input),
+        _read(spark, args.input),
         args.staging,
         args.by,
         _bucket(args),
@@ -94,14 +94,14 @@ def publish(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def register_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
     """Tell the consumer's API the download link of each uploaded object."""
-    tables = (spark.read.parquet(path) for path in (args.objects, args.buckets, args.producers))
+    tables = (_read(spark, path) for path in (args.objects, args.buckets, args.producers))
     return deliver.register_uploads(*tables, _api(spark, args))
 
 
 def deliver_and_announce(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stream finished archives to their buckets and announce them."""
-    tables = (spark.read.parquet(path) for path in (args.objects, args.buckets, args.producers))
-    inventory = spark.read.parquet(args.inventory) if args.inventory else None
+    tables = (_read(spark, path) for path in (args.objects, args.buckets, args.producers))
+    inventory = _read(spark, args.inventory) if args.inventory else None
     return deliver.deliver_and_announce(
         *tables, _api(spark, args), _store(spark, args), inventory=inventory
     )
@@ -116,14 +116,18 @@ def release_folders(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def release_loads(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stage, deliver, announce and append each load of a table that is not released yet."""
-    rows, folders = spark.read.parquet(args.input), (args.staging, args.target, args.ledger)
+    rows, folders = _read(spark, args.input), (args.staging, args.target, args.ledger)
     days = release.release_loads(rows, args.load_column, args.by, *folders, _consumer(spark, args))
     return tasks.rows_of(spark, "released_load string", [(day,) for day in days])
 
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query over a folder of Parquet tables."""
-    return QUERIES[args.name](spark, args.data_dir)
+    return QUERIES[args.name](spark, scratch.qualify(spark, args.data_dir))
+
+
+def _read(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.parquet(scratch.qualify(spark, location))
 
 
 def _secret(variable: str) -> str:

@@ -109,8 +109,9 @@ def archive_latest(
 ) -> DataFrame:
     """Pack each root's newest child folder. No other folder is listed below its first level.
 
-    Every root gives a row, whose `status` is 'archived', 'missing_root' or 'no_partition'. With
-    `hive_only` a leftover such as `_temporary` cannot be the newest.
+    Every root gives a row, whose `status` is 'archived', 'failed', or, with an `error` but never
+    raised, 'missing_root' or 'no_partition'. With `hive_only` a leftover such as `_temporary`
+    cannot be the newest.
     """
     children = listing.list_children(roots).groupBy(*roots.columns)
     chosen = children.agg(
@@ -119,9 +120,14 @@ def archive_latest(
     )
     entries = listing.walk(chosen)
     members = _members(partitions.in_partitions(entries.drop("has_root"), hive_only=False))
-    archived = _pack(members, placement, on_error).withColumn("status", F.lit("archived"))
-    status = F.expr("if(has_root, 'no_partition', 'missing_root') AS status")
-    return skew.stack(archived, entries.where("is_dir IS NULL").select(*roots.columns, status))
+    packed = _pack(members, placement, on_error)
+    skipped = entries.where("is_dir IS NULL").selectExpr(
+        *(f"`{name}`" for name in roots.columns),
+        "if(has_root, 'no_partition', 'missing_root') AS status",
+        "root || if(has_root, ' has no partition to archive', ' does not exist') AS error",
+    )
+    status = F.expr("if(error IS NULL, 'archived', 'failed')")
+    return skew.stack(packed.withColumn("status", status), skipped)
 
 
 def archive_folder(spark: SparkSession, root: str, placement: Placement | None = None) -> str:
@@ -130,10 +136,8 @@ def archive_folder(spark: SparkSession, root: str, placement: Placement | None =
     Raises `FileNotFoundError` if the folder is missing and `ValueError` if it has no subfolder.
     """
     result = archive_latest(listing.roots_at(spark, root), placement or Placement.inside()).first()
-    if result.status == "missing_root":
-        raise FileNotFoundError(f"{root} does not exist")
-    if result.status == "no_partition":
-        raise ValueError(f"{root} has no partition to archive")
+    if result.error:
+        raise (FileNotFoundError if result.status == "missing_root" else ValueError)(result.error)
     return result.archive_path
 
 

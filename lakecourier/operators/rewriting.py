@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,7 +35,7 @@ def upsert(
     spark = changes.sparkSession
     target = scratch.qualify(spark, target)
     stored = staging.read_table(spark, target, changes.schema)
-    incoming = current_rows(changes, key, version)
+    incoming = current_rows(staging.with_stored_values(changes, by), key, version)
     held = stored.select(*key, F.struct(*version).alias("_held"), F.struct(*by).alias("_from"))
     # One row per change and stored version of its key. It is read three times, so it is saved.
     contest = scratch.save(
@@ -46,8 +46,7 @@ def upsert(
     beaten = contest.where("_wins AND _held IS NOT NULL")
     winners = skew.lookup(contest, contest.where("NOT _wins").select(*key), key, "left_anti")
     winners = winners.select(*changes.columns).dropDuplicates(list(key))
-    touched = winners.select(*_stored_values(by, changes.schema)).union(beaten.select("_from.*"))
-    touched = scratch.save(touched.distinct())
+    touched = scratch.save(winners.select(*by).union(beaten.select("_from.*")).distinct())
 
     losers = beaten.select(*key, "_held")
     kept = _in_partitions(stored, touched, by).withColumn("_held", F.struct(*version))
@@ -102,10 +101,6 @@ def compact(
     return report
 
 
-def _stored_values(by: Sequence[str], schema: StructType) -> list[Column]:
-    return [hive.stored_value(name).cast(schema[name].dataType).alias(name) for name in by]
-
-
 def _in_partitions(rows: DataFrame, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
     """The rows of some partitions. A short list becomes a filter, so no other folder is read."""
     values = wanted.select(hive.folder_of(by)).take(MAX_FILTER_VALUES + 1)

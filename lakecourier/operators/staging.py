@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from lakecourier.functions import hive, times
 from lakecourier.operators import swapping
@@ -42,11 +42,18 @@ def stage_partitioned(
     return location
 
 
-def write_partitioned(
-    rows: DataFrame, location: str, by: Sequence[str], mode: str = "errorifexists"
-) -> None:
-    """Write few, evenly sized files: rebalancing gathers small partitions and splits hot ones."""
-    rows.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(location)
+def write_partitioned(rows: DataFrame, location: str, by: Sequence[str]) -> None:
+    """Write a new table in evenly sized files: small partitions are gathered, hot ones split."""
+    with_stored_values(rows, by).hint("rebalance", *by).write.partitionBy(*by).parquet(location)
+
+
+def with_stored_values(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Make null all texts that share the default partition's folder, as reading them back does.
+
+    Spark's writer would otherwise open two files of one name there, and fail.
+    """
+    texts = [name for name in by if isinstance(rows.schema[name].dataType, StringType)]
+    return rows.withColumns({name: hive.stored_value(name) for name in texts})
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

@@ -106,7 +106,7 @@ def work_folder(beside: str) -> Iterator[str]:
 def save(rows: DataFrame, location: str | None = None) -> DataFrame:
     """Compute `rows` once into a new Parquet table, by default a scratch one, and read it."""
     spark = rows.sparkSession
-    location = location or new_folder(spark, "table")
+    location = qualify(spark, location) if location else new_folder(spark, "table")
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
