@@ -172,7 +172,8 @@ old AS (
     FROM contents JOIN datasets ON root = target_root GROUP BY ALL),
 modes AS (
     SELECT staging_root,
-           publish_mode = 'overwrite' AND staging_root IN (SELECT root FROM partitions) AS overwrites
+           publish_mode = 'overwrite'
+                AND staging_root IN (SELECT root FROM partitions) AS overwrites
     FROM datasets)
 SELECT staging_root, partition_name,
        CASE WHEN target_bytes IS NULL THEN 'add'
@@ -263,7 +264,8 @@ LAYOUT_FINDINGS_SQL = f"""{LAKE_VIEWS_SQL},
 targets AS (
     SELECT *, string_split(path, '/') AS names FROM entries
     WHERE root IN (SELECT target_root FROM datasets)),
-keyed AS (SELECT DISTINCT root, partition_name, split_part(partition_name, '=', 1) AS key FROM published),
+keyed AS (SELECT DISTINCT root, partition_name, split_part(partition_name, '=', 1) AS key
+    FROM published),
 usual AS (
     SELECT root, key FROM keyed GROUP BY root, key
     QUALIFY row_number() OVER (PARTITION BY root ORDER BY count(*) DESC, key) = 1)
@@ -288,7 +290,8 @@ days AS (
     SELECT DISTINCT root, try_cast(partition_name[6:] AS DATE) AS day FROM published
     WHERE path IS NOT NULL AND regexp_full_match(partition_name, 'date=\\d{{4}}-\\d\\d-\\d\\d')),
 steps AS (
-    SELECT *, lead(day) OVER (PARTITION BY root ORDER BY day) AS next FROM days WHERE day IS NOT NULL)
+    SELECT *, lead(day) OVER (PARTITION BY root ORDER BY day) AS next FROM days
+    WHERE day IS NOT NULL)
 SELECT root, day + 1 AS first_missing, next - 1 AS last_missing, (next - day - 1)::INT AS n_days
 FROM steps WHERE next - day > 1
 """

@@ -46,10 +46,12 @@ def object_keys_to_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESTORED_PATHS_SQL = """
-SELECT bucket_name, object_key, restored_path, len(fields)::INT AS n_fields, fields[-1] AS file_name,
+SELECT bucket_name, object_key, restored_path, len(fields)::INT AS n_fields,
+       fields[-1] AS file_name,
        list_filter(fields[:-2], lambda field: contains(field, '='))[1] AS partition_name,
        CASE WHEN regexp_full_match(fields[-1], '\\d{14}\\.tar')
-            THEN try_strptime(fields[-1][:14], '%Y%m%d%H%M%S') AT TIME ZONE 'UTC' END AS archived_at,
+            THEN try_strptime(fields[-1][:14], '%Y%m%d%H%M%S') AT TIME ZONE 'UTC' END
+                 AS archived_at,
        NOT (starts_with(restored_path, '/') OR list_contains(fields, '..')) AS is_safe
 FROM (SELECT *, replace(object_key, '~', '/') AS restored_path,
              string_split(restored_path, '/') AS fields FROM bucket_objects)
@@ -64,11 +66,14 @@ def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECONCILED_DELIVERIES_SQL = f"""{LAKE_VIEWS_SQL},
 keyed AS (
-    SELECT bucket_name, object_key, count(*) AS n, if(count(*) = 1, min(length), NULL) AS archive_bytes
+    SELECT bucket_name, object_key, count(*) AS n,
+           if(count(*) = 1, min(length), NULL) AS archive_bytes
     FROM archives WHERE bucket_name IS NOT NULL GROUP BY ALL)
-SELECT bucket_name, object_key, coalesce(n, 0) AS n_archives, archive_bytes, size_bytes AS stored_bytes,
+SELECT bucket_name, object_key, coalesce(n, 0) AS n_archives, archive_bytes,
+       size_bytes AS stored_bytes,
        CASE WHEN n > 1 THEN 'collision' WHEN n IS NULL THEN 'orphan'
-            WHEN size_bytes IS NULL THEN 'missing' WHEN size_bytes <> archive_bytes THEN 'size_mismatch'
+            WHEN size_bytes IS NULL THEN 'missing'
+                 WHEN size_bytes <> archive_bytes THEN 'size_mismatch'
             ELSE 'ok' END AS status
 FROM keyed FULL JOIN bucket_objects USING (bucket_name, object_key)
 """
@@ -87,7 +92,8 @@ objects AS (
     FROM requests WHERE http_method = 'PUT' GROUP BY ALL),
 judged AS (SELECT *, list_filter(tries, lambda t: t.ok) AS good FROM objects)
 SELECT bucket_name, object_key, len(tries) AS n_attempts, len(tries) - len(good) AS n_failed,
-       good[1]['at'] AS delivered_at, tries[-1].route AS last_route, tries[-1].status AS last_status,
+       good[1]['at'] AS delivered_at, tries[-1].route AS last_route,
+       tries[-1].status AS last_status,
        CASE WHEN len(good) = 0 THEN 'failed' WHEN good[1].route = 'spool' THEN 'fallback'
             WHEN tries[1].ok THEN 'first_try' ELSE 'retried' END AS outcome
 FROM judged
@@ -130,7 +136,8 @@ def parse_upload_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 JUDGED_NOTICES_SQL = f"""WITH {LOG_VIEWS_SQL},
 sent AS (
-    SELECT *, url_decode(regexp_extract_all(request_url, '[?&]producer-id=([^&]*)', 1)[1]) AS producer_id,
+    SELECT *, url_decode(regexp_extract_all(request_url, '[?&]producer-id=([^&]*)', 1)[1])
+               AS producer_id,
            url_decode(regexp_extract_all(request_url, '[?&]signature=([^&]*)', 1)[1]) AS claimed
     FROM notices)
 SELECT notice_id, producer_id, bucket_name, object_key,
@@ -171,7 +178,8 @@ def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DELIVERY_LATENCY_SQL = f"""{LAKE_VIEWS_SQL}, {LOG_VIEWS_SQL},
 events AS (
-    SELECT bucket_name, object_key, http_method AS kind, started_at AS happened FROM requests WHERE ok
+    SELECT bucket_name, object_key, http_method AS kind, started_at AS happened FROM requests
+    WHERE ok
     UNION ALL SELECT bucket_name, object_key, 'notice', sent_at FROM accepted),
 delays AS (
     SELECT root, path, object_key, kind,

@@ -56,7 +56,9 @@ def sort_notices(notices: DataFrame, producers: DataFrame, location: str) -> Dat
     return notices.sparkSession.read.schema(judged.schema).parquet(location)
 
 
-def reconcile_deliveries(listing: DataFrame, datasets: DataFrame, inventory: DataFrame) -> DataFrame:
+def reconcile_deliveries(
+    listing: DataFrame, datasets: DataFrame, inventory: DataFrame
+) -> DataFrame:
     """Compare staged archives with the store's inventory, object by object.
 
     The `status` is 'collision', 'orphan', 'missing', 'size_mismatch' or 'ok'.

@@ -141,7 +141,9 @@ class _Maker:
         """Few distinct days and steps of half an hour, so that ties and exact gaps are common."""
         day = self.pick([date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29)])
         start = datetime(day.year, day.month, day.day, 22, tzinfo=UTC)
-        return start + timedelta(minutes=30 * self.random.randrange(6), seconds=self.pick([0, 0, 1]))
+        return start + timedelta(
+            minutes=30 * self.random.randrange(6), seconds=self.pick([0, 0, 1])
+        )
 
     def people(self) -> list[tuple]:
         return [
@@ -193,7 +195,13 @@ class _Maker:
     def lake(self, roots: list[str]) -> list[tuple]:
         """Some folders have no row, and one staging root has none at all."""
         return [
-            (root, path, is_dir, 0 if is_dir else self.pick([0, 9, 512, 1 << 20, 7 << 30]), self.time())
+            (
+                root,
+                path,
+                is_dir,
+                0 if is_dir else self.pick([0, 9, 512, 1 << 20, 7 << 30]),
+                self.time(),
+            )
             for root in sorted(set(roots) - {"file:/s/e"})
             for path, is_dir in self.entries(16).items()
             if not is_dir or self.random.random() < 0.9
@@ -203,12 +211,25 @@ class _Maker:
         entries = self.random.sample(lake, 90) + [("file:/new", "k=1/a", False)]
         kinds = ["write", "write", "write", "delete", "rename"]
         return [
-            (n, *entry[:2], self.pick(kinds), entry[2], self.pick([None, 5]), self.time(), self.time())
+            (
+                n,
+                *entry[:2],
+                self.pick(kinds),
+                entry[2],
+                self.pick([None, 5]),
+                self.time(),
+                self.time(),
+            )
             for n, entry in enumerate(self.random.choices(entries, k=400))
         ]
 
     def tars(self) -> list[tuple]:
-        folders = ["a/name=x%252Fy", "a/name=__HIVE_DEFAULT_PARTITION__", "a~b/name=007", "a/b/name=007"]
+        folders = [
+            "a/name=x%252Fy",
+            "a/name=__HIVE_DEFAULT_PARTITION__",
+            "a~b/name=007",
+            "a/b/name=007",
+        ]
         return [
             (
                 f"{self.pick(['file:', 'file:', 'hdfs://nn:1'])}/{folder}/{n}.tar",
@@ -285,7 +306,9 @@ class _Maker:
             route = self.pick([None, "direct", "stream", "stream", "spool"])
             sizes = self.pick([None, 0, 80, 9000]), self.pick([None, 0, 1, 5 << 30])
             url, status = self.pick([url] * 10 + altered), self.pick(STATUSES)
-            rows.append((number, bucket, key, method, route, url, started_at, *sizes, status, self.time()))
+            rows.append(
+                (number, bucket, key, method, route, url, started_at, *sizes, status, self.time())
+            )
         return rows
 
     def notices(self, inventory: list[tuple]) -> list[tuple]:

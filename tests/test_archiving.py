@@ -85,7 +85,9 @@ def test_the_greatest_name_wins_a_tie_and_hidden_folders_can_be_passed_over(spar
         archiving.archive_latest(roots(spark, table), Placement.beside(), hive_only=flag).first()
         for flag in (False, True)
     ]
-    assert [(row.partition_name, row.n_members) for row in chosen] == [("_temporary", 1), ("p=2", 0)]
+    assert [
+        (row.partition_name, row.n_members) for row in chosen
+    ] == [("_temporary", 1), ("p=2", 0)]
 
 
 def test_bad_roots_get_different_errors_and_stop_no_other(spark, table, tmp_path):
@@ -179,7 +181,9 @@ def test_volume_numbers_carry_over_in_a_hot_partition(spark):
             rows.append(("t", partition, f"{n:05d}", length))
             expected[(*rows[-1], volume_no)] = 1
     schema = "root string, partition_name string, member_name string, length bigint"
-    numbered = archiving.with_volume_numbers(tasks.rows_of(spark, schema, rows), 100, group_limit=50)
+    numbered = archiving.with_volume_numbers(
+        tasks.rows_of(spark, schema, rows), 100, group_limit=50
+    )
     assert bag(numbered) == expected
 
 

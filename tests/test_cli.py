@@ -16,7 +16,12 @@ CONSUMER = f"{STORE} {API} --producer-id p --client-id c --dry-run sent"
 @pytest.fixture
 def command(spark, tmp_path, monkeypatch):
     """Runs a command line in `tmp_path`, with secrets that are made up for the test."""
-    for name in ("AWS_ACCESS_KEY_ID", "AWS_SECRET_ACCESS_KEY", "LAKECOURIER_CLIENT_SECRET", "LAKECOURIER_SIGNATURE"):
+    for name in (
+        "AWS_ACCESS_KEY_ID",
+        "AWS_SECRET_ACCESS_KEY",
+        "LAKECOURIER_CLIENT_SECRET",
+        "LAKECOURIER_SIGNATURE",
+    ):
         monkeypatch.setenv(name, "made-up")
     monkeypatch.setattr(cli, "build_session", lambda **_: spark)
     monkeypatch.chdir(tmp_path)
@@ -26,7 +31,8 @@ def command(spark, tmp_path, monkeypatch):
 
 
 def test_links_are_written_but_never_shown(command, capsys):
-    line = f"archive-and-deliver --input rows --staging s --by k --select all {STORE} --dry-run sent"
+    table = "--input rows --staging s --by k --select all"
+    line = f"archive-and-deliver {table} {STORE} --dry-run sent"
     assert command(line) == 0
     shown = capsys.readouterr().out
     assert "k=1~" in shown and "X-Amz" not in shown
@@ -58,7 +64,9 @@ def test_releases(command, tmp_path):
 
 def test_a_failed_row_sets_the_exit_status(spark, command, tmp_path):
     # The credentials are made up for the test.
-    Bucket("b", "https://store.invalid", "made-up", "made-up").as_table(spark).write.parquet(f"{tmp_path}/b")
+    Bucket(
+        "b", "https://store.invalid", "made-up", "made-up"
+    ).as_table(spark).write.parquet(f"{tmp_path}/b")
     Producer("p", "c", "made-up", "made-up").as_table(spark).write.parquet(f"{tmp_path}/p")
     columns = "'b' AS bucket_name", "'k' AS object_key", "'p' AS producer_id", "'/no' AS source"
     spark.range(1).selectExpr(*columns).write.parquet(f"{tmp_path}/o")

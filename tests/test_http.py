@@ -46,7 +46,9 @@ class Wired(HttpTransport):
 
 def test_a_request_goes_out_as_it_was_signed():
     with Wired() as transport:
-        response = transport.send(Request("PUT", URL, {"Content-Length": "5"}, io.BytesIO(b"hello")))
+        response = transport.send(
+            Request("PUT", URL, {"Content-Length": "5"}, io.BytesIO(b"hello"))
+        )
     head, _, body = transport.sockets[0].sent.partition(b"\r\n\r\n")
     assert head.startswith(b"PUT /b/a/../c%20d?X-Amz-Signature=made-up HTTP/1.1\r\n")
     assert b"Host: store.invalid:80" in head and b"chunked" not in head
@@ -61,7 +63,9 @@ def test_a_body_without_a_length_is_sent_in_chunks():
     assert body == b"5\r\nhello\r\n0\r\n\r\n"
 
 
-@pytest.mark.parametrize(("reply", "idle_s", "n_sockets"), [(OK, 60, 1), (OK, -1, 2), (REFUSED, 60, 2)])
+@pytest.mark.parametrize(
+    ("reply", "idle_s", "n_sockets"), [(OK, 60, 1), (OK, -1, 2), (REFUSED, 60, 2)]
+)
 def test_only_a_fresh_and_healthy_connection_is_reused(monkeypatch, reply, idle_s, n_sockets):
     monkeypatch.setattr(client, "MAX_IDLE_S", idle_s)
     transport = Wired(reply)

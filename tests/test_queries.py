@@ -153,7 +153,11 @@ def test_extract_archives(spark, data_dir):
             continue
         for name, data in dict(read_tar(tar["content"])).items():
             is_unsafe = name.startswith("/") or ".." in name.split("/")
-            outcome = ("refused", None, None) if is_unsafe else ("extracted", len(data), sha256(data))
+            outcome = ("refused", None, None) if is_unsafe else (
+                "extracted",
+                len(data),
+                sha256(data),
+            )
             expected[tar["path"], name, *outcome] += 1
     assert bag(archives.extract_archives(spark, data_dir)) == expected
 
@@ -165,7 +169,9 @@ def test_restore_archived_rows(spark, data_dir):
         column, _, value = folder.rpartition("/")[2].partition("=")
         if column != "name":
             continue
-        members = [d for name, d in dict(read_tar(tar["content"])).items() if name.endswith(".parquet")]
+        members = [
+            d for name, d in dict(read_tar(tar["content"])).items() if name.endswith(".parquet")
+        ]
         rows, n_unreadable = [], 0
         for data in members:
             try:
@@ -218,9 +224,16 @@ def succeeded(row):
 
 def test_presign_objects(spark, data_dir):
     buckets = buckets_of(data_dir)
-    keys = [(row["bucket_name"], row["object_key"]) for row in table_rows(data_dir, "bucket_objects")]
+    keys = [
+        (row["bucket_name"], row["object_key"]) for row in table_rows(data_dir, "bucket_objects")
+    ]
     assert bag(store.presign_objects(spark, data_dir)) == Counter(
-        (name, key, *(presigned_url(buckets[name], m, key, SIGNED_AT) for m in ("PUT", "GET")), EXPIRES_AT)
+        (
+            name,
+            key,
+            *(presigned_url(buckets[name], m, key, SIGNED_AT) for m in ("PUT", "GET")),
+            EXPIRES_AT,
+        )
         for name, key in keys
         if name in buckets
     )
@@ -282,7 +295,8 @@ def test_renew_expired_links(spark, data_dir):
 
 def test_file_size_quantiles_are_close_in_rank(spark, data_dir):
     statement = f"""{lake.LAKE_VIEWS_SQL}
-        SELECT root, list(length ORDER BY length) AS lengths FROM files WHERE NOT is_tar GROUP BY ALL"""
+        SELECT root, list(length ORDER BY length) AS lengths FROM files WHERE NOT is_tar
+        GROUP BY ALL"""
     sizes = {row["root"]: row["lengths"] for row in run_sql(data_dir, statement).to_pylist()}
     rows = lake.approx_file_size_quantiles(spark, data_dir).collect()
     assert {row.root for row in rows} == set(sizes)
@@ -310,7 +324,9 @@ def test_partition_counts_are_close(spark, data_dir):
 def test_heavy_partitions_are_all_found(spark, data_dir):
     counts = Counter(stored_value(row["name"]) for row in table_rows(data_dir, "people"))
     total = counts.total()
-    found = {row.name: row.est_rows for row in people.approx_heavy_partitions(spark, data_dir).collect()}
+    found = {
+        row.name: row.est_rows for row in people.approx_heavy_partitions(spark, data_dir).collect()
+    }
     assert {name for name, n in counts.items() if n >= 0.05 * total} <= set(found)
     for name, estimate in found.items():
         assert counts[name] >= 0.04 * total
@@ -329,7 +345,9 @@ def long_log(given_tables):
 
 def test_predicted_durations_beat_the_median_on_later_uploads(spark, long_log):
     usual = statistics.median(
-        row["duration_ms"] for row in earlier_puts(long_log) if succeeded(row) and row["duration_ms"]
+        row["duration_ms"]
+        for row in earlier_puts(long_log)
+        if succeeded(row) and row["duration_ms"]
     )
     rows = store.predict_upload_duration(spark, long_log).collect()
     error = statistics.median(abs(math.log(row.predicted_ms / row.duration_ms)) for row in rows)
@@ -337,7 +355,9 @@ def test_predicted_durations_beat_the_median_on_later_uploads(spark, long_log):
 
 
 def test_predicted_failures_beat_the_base_rate_on_later_uploads(spark, long_log):
-    rate = statistics.mean(not succeeded(r) for r in earlier_puts(long_log) if r["route"] == "stream")
+    rate = statistics.mean(
+        not succeeded(r) for r in earlier_puts(long_log) if r["route"] == "stream"
+    )
     rows = store.predict_stream_failure(spark, long_log).collect()
     error = statistics.mean((row.p_fail - row.failed) ** 2 for row in rows)
     assert error <= 0.7 * statistics.mean((rate - row.failed) ** 2 for row in rows)

@@ -23,7 +23,9 @@ def test_applying_a_change_log_twice_changes_nothing(spark, odd):
 def test_only_invalid_notices_are_quarantined_with_their_text(spark, odd, tmp_path):
     notices, producers = load_all(spark, odd, "upload_notices", "producers")
     deliveries.sort_notices(notices, producers, f"{tmp_path}/out")
-    valid, quarantine = (spark.read.parquet(f"{tmp_path}/out/area={a}") for a in ("valid", "quarantine"))
+    valid, quarantine = (
+        spark.read.parquet(f"{tmp_path}/out/area={a}") for a in ("valid", "quarantine")
+    )
     assert set(bag(valid, "verdict", "body")) == {("valid", None)}
     assert len(bag(quarantine, "verdict")) == 4
     raw = ("notice_id", "request_url", "body")
@@ -37,11 +39,17 @@ def test_only_invalid_notices_are_quarantined_with_their_text(spark, odd, tmp_pa
         (forecasts.predict_stream_failure, "http_status", "p_fail"),
     ],
 )
-def test_predictions_need_no_later_outcome_and_no_history(spark, given_tables, predict, outcome, prediction):
+def test_predictions_need_no_later_outcome_and_no_history(
+    spark, given_tables, predict, outcome, prediction
+):
     requests = load(spark, given_tables, "store_requests")
     is_later = F.col("started_at") >= F.lit(TRAIN_BEFORE)
-    altered = requests.withColumn(outcome, F.when(is_later, F.col(outcome) * 2).otherwise(F.col(outcome)))
-    answers = [bag(predict(log, TRAIN_BEFORE), "request_id", prediction) for log in (requests, altered)]
+    altered = requests.withColumn(
+        outcome, F.when(is_later, F.col(outcome) * 2).otherwise(F.col(outcome))
+    )
+    answers = [
+        bag(predict(log, TRAIN_BEFORE), "request_id", prediction) for log in (requests, altered)
+    ]
     assert answers[0] == answers[1]
     untrained = predict(requests, datetime(2000, 1, 1, tzinfo=UTC))
     assert untrained.where(f"{prediction} > 0").count() == untrained.count() > 0

@@ -92,7 +92,12 @@ def test_extraction_stays_inside_each_archives_folder(spark, tmp_path):
     tars = {"ok": make_tar(members), "cut": make_tar(members)[:-512]}
     archives = on_storage(spark, tmp_path / "in", tars)
     report = restoring.extract_archives(archives, "archive_path", "path", f"{tmp_path}/out")
-    assert bag(report, "outcome") == {("extracted",): 2, ("refused",): 3, ("failed",): 1, ("unsound",): 1}
+    assert bag(report, "outcome") == {
+        ("extracted",): 2,
+        ("refused",): 3,
+        ("failed",): 1,
+        ("unsound",): 1,
+    }
     folder = f"out/{sha256(b'ok')}"
     written = {path: data for path, data in read_tree(tmp_path).items() if path[:3] != "in/"}
     assert written == {f"{folder}/s/a": b"new", f"{folder}/..b": b""}
@@ -106,7 +111,9 @@ def test_restored_rows_are_a_table_and_problems_are_reported(spark, tmp_path):
         "t/name=a%2Fb/3.tar": b"",
     }
     archives, schema = on_storage(spark, tmp_path, tars), StructType.fromDDL("id bigint, age int")
-    _, report = restoring.restore_newest(archives, "archive_path", "name", schema, f"{tmp_path}/out")
+    _, report = restoring.restore_newest(
+        archives, "archive_path", "name", schema, f"{tmp_path}/out"
+    )
     table = pq.read_table(local(f"{tmp_path}/out/record=row"))
     assert set(bag(table, "path", "name", "id", "age")) == {
         ("t/name=a%2Fb/2.tar", "a/b", 1, None),

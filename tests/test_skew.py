@@ -17,7 +17,9 @@ from tests.support import assert_matches_sql, bag
 @pytest.mark.parametrize("group_limit", [10, 10_000])
 def test_running_totals_are_the_same_with_and_without_splitting(spark, group_limit):
     pick = random.Random(1).choice
-    rows = [(pick(["hot"] * 5 + [None] * 2 + [str(n % 50)]), n, pick([0, 1, 7])) for n in range(900)]
+    rows = [
+        (pick(["hot"] * 5 + [None] * 2 + [str(n % 50)]), n, pick([0, 1, 7])) for n in range(900)
+    ]
     running, expected = defaultdict(int), []
     for key, position, amount in reversed(rows):
         running[key] += amount

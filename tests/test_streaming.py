@@ -60,7 +60,12 @@ def notice(number, minutes, key="k", status=200):
 def test_a_keyed_table_keeps_the_last_row_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
     table = tables.BatchTable(spark, str(tmp_path), ["k"])
-    for batch_id, rows in [(0, [(1, "a"), (2, "a")]), (1, [(1, "b")]), (2, [(None, "c")]), (1, [(1, "x")])]:
+    for batch_id, rows in [
+        (0, [(1, "a"), (2, "a")]),
+        (1, [(1, "b")]),
+        (2, [(None, "c")]),
+        (1, [(1, "x")]),
+    ]:
         table.write(tasks.rows_of(spark, "k int, v string", rows), batch_id)
     current = tables.BatchTable(spark, str(tmp_path), ["k"]).read()
     assert set(bag(current)) == {(1, "b"), (2, "a"), (None, "c")}
@@ -71,7 +76,13 @@ def test_upload_health_counts_late_rows_and_not_repeated_ones(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", SCHEMAS["store_requests"])
     job = requests.UploadHealth(spark, f"{tmp_path}/job")
     run(job.writer(inbox.add(request(1, 0), request(2, 60_000, 503), request(3, 1, method="GET"))))
-    run(job.writer(inbox.add(request(1, 0), request(4, 59, None), request(5, 2, 204, route="spool", size=None))))
+    run(
+        job.writer(
+            inbox.add(
+                request(1, 0), request(4, 59, None), request(5, 2, 204, route="spool", size=None)
+            )
+        )
+    )
     assert set(bag(job.result())) == {
         ("b", at(0), 3, 2, 1, 0, 1, 10),
         ("b", at(60_000), 1, 0, 0, 1, 0, 0),
@@ -82,7 +93,9 @@ def test_the_ledger_ignores_older_values_and_a_replayed_batch(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", SCHEMAS["store_requests"])
     job = requests.DeliveryLedger(spark, f"{tmp_path}/job")
     run(job.writer(inbox.add(request(5, 10, size=None), request(6, 10, None, "GET"))))
-    run(job.writer(inbox.add(request(1, 0), request(2, 1, method="GET"), request(5, 10, size=None))))
+    run(
+        job.writer(inbox.add(request(1, 0), request(2, 1, method="GET"), request(5, 10, size=None)))
+    )
     forget_last_commit(tmp_path / "job")
     run(job.writer(inbox.stream))
     run(job.writer(inbox.add(request(2, 1, method="GET"), request(3, 2, 500))))
@@ -93,9 +106,24 @@ def test_notices_match_from_the_upload_to_one_lifetime_later(spark, tmp_path):
     uploads = Inbox(spark, tmp_path / "uploads", SCHEMAS["store_requests"])
     notices = Inbox(spark, tmp_path / "notices", SCHEMAS["upload_notices"])
     job = requests.NoticeMatcher(spark, f"{tmp_path}/job")
-    run(job.writer(uploads.add(request(1, 50), request(2, 50, key="other")), notices.add(notice(9, 110))))
-    late = [notice(7, 50), notice(6, 50), notice(9, 110), notice(1, 49.99), notice(2, 110.01), notice(3, 60, status=500)]
-    run(job.writer(uploads.add(request(3, 110), request(4, 111), request(1, 50)), notices.add(*late)))
+    run(
+        job.writer(
+            uploads.add(request(1, 50), request(2, 50, key="other")), notices.add(notice(9, 110))
+        )
+    )
+    late = [
+        notice(7, 50),
+        notice(6, 50),
+        notice(9, 110),
+        notice(1, 49.99),
+        notice(2, 110.01),
+        notice(3, 60, status=500),
+    ]
+    run(
+        job.writer(
+            uploads.add(request(3, 110), request(4, 111), request(1, 50)), notices.add(*late)
+        )
+    )
     assert bag(job.result()) == Counter(
         [
             (1, "b", "k", 3, 6, at(50)),
@@ -109,7 +137,13 @@ def test_notices_match_from_the_upload_to_one_lifetime_later(spark, tmp_path):
 def test_deleting_the_newest_partition_brings_back_the_next(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", SCHEMAS["lake_changes"])
     job = changes.LatestPartitions(spark, f"{tmp_path}/job")
-    run(job.writer(inbox.add(change(1, "a", 1, is_dir=True), change(3, "b", 5, is_dir=True), change(4, "f", 9))))
+    run(
+        job.writer(
+            inbox.add(
+                change(1, "a", 1, is_dir=True), change(3, "b", 5, is_dir=True), change(4, "f", 9)
+            )
+        )
+    )
     assert list(bag(job.result())) == [("t", "b", at(5), 2)]
     run(job.writer(inbox.add(change(5, "b", 5, "delete"), change(2, "a", 0, "delete"))))
     assert list(bag(job.result())) == [("t", "a", at(1), 1)]
@@ -120,9 +154,21 @@ def test_deleting_the_newest_partition_brings_back_the_next(spark, tmp_path):
 def test_a_late_write_joins_two_bursts(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", SCHEMAS["lake_changes"])
     job = changes.QuietPartitions(spark, f"{tmp_path}/job")
-    run(job.writer(inbox.add(change(1, "k=1/a", 0), change(2, "k=1/a", 60), change(3, "k=1/b", 90.01))))
+    run(
+        job.writer(
+            inbox.add(change(1, "k=1/a", 0), change(2, "k=1/a", 60), change(3, "k=1/b", 90.01))
+        )
+    )
     assert job.result().count() == 3
-    run(job.writer(inbox.add(change(4, "k=1/c", 30, length=None), change(1, "k=1/a", 0), change(5, "k=1/x.tar", 80))))
+    run(
+        job.writer(
+            inbox.add(
+                change(4, "k=1/c", 30, length=None),
+                change(1, "k=1/a", 0),
+                change(5, "k=1/x.tar", 80),
+            )
+        )
+    )
     assert set(bag(job.result())) == {
         ("t", "k=1", at(0), at(90), 3, 2),
         ("t", "k=1", at(90.01), at(120.01), 1, 1),
@@ -133,7 +179,11 @@ def test_rows_are_appended_once_whatever_stops_the_stream(spark, tmp_path):
     inbox, target = Inbox(spark, tmp_path / "in", "id int, name string"), tmp_path / "target"
 
     def publish():
-        run(publishing.append_writer(inbox.stream, f"{tmp_path}/staging", str(target), ["name"], f"{tmp_path}/job"))
+        run(
+            publishing.append_writer(
+                inbox.stream, f"{tmp_path}/staging", str(target), ["name"], f"{tmp_path}/job"
+            )
+        )
 
     inbox.add((1, "a"), (1, "a"))
     publish()
@@ -157,18 +207,37 @@ def test_the_newest_archive_of_a_key_is_delivered_and_none_twice(spark, tmp_path
     schema = "path string, bucket_name string, created_at timestamp, source string"
     inbox, consumer = Inbox(spark, tmp_path / "in", schema), Consumer.dry_run(f"{tmp_path}/c")
     buckets = consumer.bucket.as_table(spark)
-    job = delivery.ArchiveDelivery(spark, f"{tmp_path}/job", buckets, consumer.producer, consumer.api, consumer.transport)
+    job = delivery.ArchiveDelivery(
+        spark, f"{tmp_path}/job", buckets, consumer.producer, consumer.api, consumer.transport
+    )
 
     def archive(path, minutes, source, bucket=DRY_RUN_BUCKET):
         return f"file:/{path}", bucket, at(minutes), f"{tmp_path}/{source}"
 
-    run(job.writer(inbox.add(archive("a/b", 2, "new"), archive("x/y", 1, "old"), archive("z", 1, "old", None))))
+    run(
+        job.writer(
+            inbox.add(
+                archive("a/b", 2, "new"), archive("x/y", 1, "old"), archive("z", 1, "old", None)
+            )
+        )
+    )
     forget_last_commit(tmp_path / "job")
     run(job.writer(inbox.stream))
-    run(job.writer(inbox.add(archive("a~b", 1, "old"), archive("x~y", 1, "new"), archive("x/y", 9, "gone"))))
+    run(
+        job.writer(
+            inbox.add(archive("a~b", 1, "old"), archive("x~y", 1, "new"), archive("x/y", 9, "gone"))
+        )
+    )
 
     stored = consumer.transport.objects(spark).collect()
-    assert {row.object_key: Path(local(row.location)).read_bytes() for row in stored} == {"a~b": b"new", "x~y": b"new"}
+    assert {
+        row.object_key: Path(local(row.location)).read_bytes() for row in stored
+    } == {"a~b": b"new", "x~y": b"new"}
     assert set(bag(job.result(), "path")) == {("file:/a/b",), ("file:/x~y",)}
-    assert set(bag(job.set_aside(), "path", "reason")) == {("file:/z", "no_bucket"), ("file:/x/y", "missing_source")}
-    assert consumer.transport.requests(spark).count() == consumer.api.transport.notices(spark).count() == 3
+    assert set(bag(job.set_aside(), "path", "reason")) == {
+        ("file:/z", "no_bucket"),
+        ("file:/x/y", "missing_source"),
+    }
+    assert consumer.transport.requests(
+        spark
+    ).count() == consumer.api.transport.notices(spark).count() == 3

@@ -52,7 +52,9 @@ def test_a_failed_write_leaves_staging_as_it_was(spark, tmp_path):
 def upsert(spark, target, *rows):
     changes = tasks.rows_of(spark, VERSIONED, rows)
     touched = rewriting.upsert(changes, str(target), ["name"], ["id"], ["version"])
-    return {row.path for row in touched.collect()}, bag(staging.read_table(spark, str(target), changes.schema))
+    return {row.path for row in touched.collect()}, bag(
+        staging.read_table(spark, str(target), changes.schema)
+    )
 
 
 def test_upsert_rewrites_only_what_changes(spark, own):
@@ -60,7 +62,9 @@ def test_upsert_rewrites_only_what_changes(spark, own):
     upsert(spark, target, (1, "a/b", 5), (2, "c", 5), (3, None, 5), (4, "d", 5), (5, "c", 5))
     untouched = folders_of(target)["name=d"]
     changes = [(1, "", 6), (1, "", 6), (2, "c", 7), (2, "x", 6), (4, "x", 4), (6, "e", 1)]
-    expected = Counter([(1, None, 6), (2, "c", 7), (3, None, 5), (4, "d", 5), (5, "c", 5), (6, "e", 1)])
+    expected = Counter(
+        [(1, None, 6), (2, "c", 7), (3, None, 5), (4, "d", 5), (5, "c", 5), (6, "e", 1)]
+    )
     null = "name=__HIVE_DEFAULT_PARTITION__"
     assert upsert(spark, target, *changes) == ({"name=a%2Fb", "name=c", "name=e", null}, expected)
     assert not (target / "name=a%2Fb").exists()

@@ -30,7 +30,9 @@ def status_of(content: bytes) -> str:
 @settings(database=None)
 @given(MEMBERS)
 def test_what_is_written_can_be_read_by_both_readers(members):
-    entries = (tar.header(name, len(data), 0) + data + tar.padding(len(data)) for name, data in members)
+    entries = (
+        tar.header(name, len(data), 0) + data + tar.padding(len(data)) for name, data in members
+    )
     content = b"".join(entries) + tar.END_OF_ARCHIVE
     assert read_tar(content) == members_of(content) == members
 
@@ -45,7 +47,9 @@ def test_a_cut_or_changed_archive_gets_the_right_status(members, data):
     assert status_of(changed) == tar_status(changed)
 
 
-@pytest.mark.parametrize("tar_format", [tarfile.GNU_FORMAT, tarfile.PAX_FORMAT, tarfile.USTAR_FORMAT])
+@pytest.mark.parametrize(
+    "tar_format", [tarfile.GNU_FORMAT, tarfile.PAX_FORMAT, tarfile.USTAR_FORMAT]
+)
 def test_long_names_of_other_writers_are_complete(tar_format):
     members = [("é" * 40 + "/" + "n" * 90, b"x"), ("short", b"")]
     assert members_of(make_tar(members, tar_format)) == members

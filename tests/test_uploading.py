@@ -33,7 +33,9 @@ def test_one_put_of_stated_length_goes_to_the_given_url(spark, tmp_path):
     sources = [f"{tmp_path}/payload.bin", f"file:{tmp_path}/payload.bin"]
     rows = [(source, "https://store.invalid/presigned") for source in sources]
     transport = ScriptedTransport(tmp_path / "log", {"presigned": [204]})
-    receipts = uploading.upload_presigned(tasks.rows_of(spark, "source string, put_url string", rows), transport)
+    receipts = uploading.upload_presigned(
+        tasks.rows_of(spark, "source string, put_url string", rows), transport
+    )
     assert bag(receipts, "outcome", "bytes_sent") == {("stored", 5): 2}
     headers = {"Content-Type": "application/octet-stream", "Content-Length": "5"}
     assert [(r["method"], r["headers"], r["body"]) for r in transport.requests()] == [
@@ -55,19 +57,30 @@ def test_a_rejected_upload_fails_the_job_and_gives_no_link(spark, tmp_path):
 
 def test_some_objects_are_never_sent(spark, tmp_path):
     file = f"{make_tree(tmp_path, {'f': b'1'})}/f"
-    rows = [("b", "twin", file), ("b", "twin", "/no"), ("b", "gone", "/no"), ("b", "dir", str(tmp_path))]
+    rows = [
+        ("b", "twin", file),
+        ("b", "twin", "/no"),
+        ("b", "gone", "/no"),
+        ("b", "dir", str(tmp_path)),
+    ]
     rows += [(None, "k", file), (None, "k", file), ("other", "k", file)]
     transport = ScriptedTransport(tmp_path / "log")
     receipts = uploading.deliver(
         tasks.rows_of(spark, OBJECTS, rows), BUCKET.as_table(spark), transport, on_error="record"
     )
-    assert bag(receipts, "outcome") == {("collision",): 2, ("missing_source",): 2, ("no_bucket",): 3}
+    assert bag(receipts, "outcome") == {
+        ("collision",): 2,
+        ("missing_source",): 2,
+        ("no_bucket",): 3,
+    }
     assert transport.requests() == []
 
 
 def test_any_failure_of_a_stream_is_tried_once_more_from_a_local_copy(spark, tmp_path):
     scripts = {"/refused": [500, 200], "/cut": ["drop", 200], "/down": [500, 503]}
-    objects = objects_of(spark, tmp_path / "in", dict.fromkeys(["fine", "refused", "cut", "down"], b"tar"))
+    objects = objects_of(
+        spark, tmp_path / "in", dict.fromkeys(["fine", "refused", "cut", "down"], b"tar")
+    )
     transport = ScriptedTransport(tmp_path / "log", scripts)
     receipts = uploading.deliver(
         objects, BUCKET.as_table(spark), transport, uploading.WITH_FALLBACK, on_error="record"
@@ -96,12 +109,16 @@ def test_a_lost_task_is_repeated_and_each_object_has_one_receipt(spark, tmp_path
 def test_resuming_sends_only_what_the_store_lacks(spark, tmp_path):
     objects = objects_of(spark, tmp_path / "in", {"whole": b"12", "short": b"12", "new": b""})
     schema = "bucket_name string, object_key string, size_bytes bigint"
-    inventory = tasks.rows_of(spark, schema, [("b", "whole", 2), ("b", "short", 1), ("c", "new", 0)])
+    inventory = tasks.rows_of(
+        spark, schema, [("b", "whole", 2), ("b", "short", 1), ("c", "new", 0)]
+    )
     store = DryRunStore(f"{tmp_path}/store")
     uploading.deliver(objects, BUCKET.as_table(spark), store, inventory=inventory)
     assert stored_in(spark, store) == {"short": b"12", "new": b""}
 
-    inventory = tasks.rows_of(spark, schema, [("b", "whole", 2), ("b", "short", 2), ("b", "new", 0)])
+    inventory = tasks.rows_of(
+        spark, schema, [("b", "whole", 2), ("b", "short", 2), ("b", "new", 0)]
+    )
     receipts = uploading.deliver(objects, BUCKET.as_table(spark), store, inventory=inventory)
     assert bag(receipts, "outcome") == {("skipped",): 3}
     assert store.requests(spark).count() == 2
@@ -112,7 +129,9 @@ def test_urls_are_signed_again_when_a_run_outlasts_them(spark, tmp_path):
     session.conf.set("spark.lakecourier.tasks", "1")
     objects = objects_of(session, tmp_path / "in", {"a": b"1", "b": b"2"})
     transport = ScriptedTransport(tmp_path / "log", delay_s=6)
-    receipts = uploading.deliver(objects, BUCKET.as_table(session), transport, lifetime_s=12).collect()
+    receipts = uploading.deliver(
+        objects, BUCKET.as_table(session), transport, lifetime_s=12
+    ).collect()
     assert [row.outcome for row in receipts] == ["stored"] * 2
     assert receipts[0].expires_at != receipts[1].expires_at
     assert len(transport.requests()) == 2
@@ -136,7 +155,11 @@ def test_a_large_file_goes_up_in_parts_from_many_tasks(spark, tmp_path):
         objects_of(spark, tmp_path / "in", files), BUCKET.as_table(spark), store, part_bytes=100
     )
     assert stored_in(spark, store) == files
-    assert set(bag(receipts, "route", "bytes_sent")) == {("multipart", 2001), ("multipart", 200), ("direct", 100)}
+    assert set(bag(receipts, "route", "bytes_sent")) == {
+        ("multipart", 2001),
+        ("multipart", 200),
+        ("direct", 100),
+    }
     parts = store.requests(spark).where("object_key = 'large' AND method = 'PUT'")
     assert (parts.count(), len(bag(parts.select("_metadata.file_name"))) > 1) == (21, True)
 
@@ -151,10 +174,16 @@ PART = Response(200, headers={"etag": '"a&b"'})
         ({"partNumber=2": [403]}, "rejected", "DELETE"),
         ({"partNumber=2": ["drop"]}, "broken", "DELETE"),
         ({"host&uploadId": [Response(200, b"<Error>")]}, "rejected", "DELETE"),
-        ({"host&uploadId": [404], "/f?": [Response(200, b"", {"content-length": "3"})]}, "stored", "HEAD"),
+        (
+            {"host&uploadId": [404], "/f?": [Response(200, b"", {"content-length": "3"})]},
+            "stored",
+            "HEAD",
+        ),
     ],
 )
-def test_an_upload_in_parts_is_completed_or_given_up(spark, tmp_path, scripts, outcome, last_method):
+def test_an_upload_in_parts_is_completed_or_given_up(
+    spark, tmp_path, scripts, outcome, last_method
+):
     begun = {"&uploads=": [Response(200, b"<UploadId>a/&amp;b</UploadId>")]}
     defaults = {"partNumber=1": [PART], "partNumber=2": [PART]}
     transport = ScriptedTransport(tmp_path / "log", begun | defaults | scripts)
