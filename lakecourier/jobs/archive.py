@@ -68,10 +68,10 @@ def archive_and_deliver(
 ) -> DataFrame:
     """`stage_and_archive`, then upload each tar by a presigned PUT.
 
-    Returns the manifest with each `object_key`, `get_url` and `expires_at`. If any upload fails
-    the job does, and gives no link. A key is the tar's path below the staging folder, or with
-    `full_path_keys` its whole location, flattened. `run_at` names the tars and dates the URLs;
-    leave it out to use the clock.
+    Returns the manifest with each `object_key`, `get_url` and `expires_at`. A key is the tar's
+    path below the staging folder, or with `full_path_keys` its whole location, flattened. Keys
+    that collide fail the job before any upload, and so does any failed upload before a link is
+    given. `run_at` names the tars and dates the URLs; leave it out to use the clock.
     """
     spark = rows.sparkSession
     archives = stage_and_archive(
@@ -85,11 +85,12 @@ def archive_and_deliver(
     )
     base = None if full_path_keys else scratch.qualify(spark, staging_root)
     keyed = objects.assign_object_keys(archives, F.col("archive_path"), base)
+    keyed = keyed.withColumn("bucket_name", F.lit(bucket.name))
     receipts = uploading.deliver(
-        keyed.withColumns({"bucket_name": F.lit(bucket.name), "source": F.col("archive_path")}),
+        objects.reject_collisions(keyed).withColumn("source", F.col("archive_path")),
         bucket.as_table(spark),
         transport or HttpTransport(),
         signed_at=run_at,
         lifetime_s=lifetime_s,
     )
-    return receipts.select(*keyed.columns, "bucket_name", "expires_at", "get_url")
+    return receipts.select(*keyed.columns, "expires_at", "get_url")

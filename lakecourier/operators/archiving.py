@@ -183,9 +183,10 @@ def with_volume_numbers(
 def resume_archiving(roots: DataFrame, placement: Placement) -> DataFrame:
     """Finish a stopped `archive_partitions` run of `column=value` folders, from storage alone.
 
-    A tar counts as finished if it has its final name and is sound; it is not rewritten. The
-    manifest covers all partitions, and `is_new` tells which were packed now. Half-written files
-    are deleted if this run made them, and are otherwise left under their hidden names.
+    `placement` must name the tars as that run did. A tar counts as finished if it has its final
+    name and is sound; it is not rewritten. The manifest covers all partitions, and `is_new` tells
+    which were packed now. Half-written files are deleted if they lie in the run folder, and are
+    otherwise left under their hidden names.
     """
     spark = roots.sparkSession
     members = _members(partitions.in_partitions(listing.walk(roots)))

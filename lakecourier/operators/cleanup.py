@@ -56,6 +56,23 @@ def delete_files(entries: DataFrame, on_error: scratch.OnError = "raise") -> Dat
     return scratch.save_receipts(_unlink(entries.where("NOT is_dir")), "deleting", on_error)
 
 
+def summarize(roots: DataFrame, receipts: DataFrame) -> DataFrame:
+    """For each root, the files that a cleanup deleted, next to what a new listing finds there."""
+    columns = ("root", "path", "is_dir", "length")
+    gone = receipts.where("is_deleted").select(*columns, F.lit(True).alias("is_gone"))
+    left = listing.walk(roots.select("root")).select(*columns, F.lit(False))
+    entries = gone.union(left).groupBy("root")
+    return entries.agg(
+        F.expr("count_if(is_gone AND NOT is_dir) AS n_deleted"),
+        F.expr("sum(if(is_gone, length, 0)) AS deleted_bytes"),
+        F.expr("count_if(NOT is_gone AND NOT is_dir) AS n_files_left"),
+        F.expr("sum(if(is_gone, 0, coalesce(length, 0))) AS bytes_left"),
+        F.expr("count_if(NOT is_gone AND is_dir AND path <> '') AS n_folders_left"),
+        F.expr("count_if(is_gone AND path = '') > 0 AS is_dropped"),
+        F.expr("count_if(NOT is_gone AND is_dir AND path = '') > 0 AS still_exists"),
+    )
+
+
 def remove_empty_folders(entries: DataFrame, which: Column | bool = True) -> DataFrame:
     """A further stage after one that took the files away: remove the folders, deepest first.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import io
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, Window
@@ -42,9 +42,9 @@ def verify_archives(archives: DataFrame, source: str) -> DataFrame:
 def with_payload_digest(archives: DataFrame, source: str) -> DataFrame:
     """Add `n_members`, `payload_bytes` and `payload_sha256`, read from each sound archive.
 
-    The hash covers the members' bytes in order of name, so it depends neither on header times nor
-    on the archive's layout. One hash is one sequential read; for huge archives prefer the hash
-    per member of `index_members`.
+    The hash covers the members' bytes in stored order, which for this library's tars is that of
+    their names, and leaves out header times. One hash is one sequential read; for huge archives
+    prefer the hash per member of `index_members`.
     """
     return tasks.extend_rows(
         _spread_locations(archives, source),
@@ -90,7 +90,8 @@ def index_members(archives: DataFrame, source: str, location: str | None = None)
 def last_of_each_name(members: DataFrame, archive: str) -> DataFrame:
     """Of members with one name in one `archive` keep the last, as unpacking by hand would."""
     same_name = Window.partitionBy(archive, "member_name").orderBy(F.desc("member_no"))
-    dealt = tasks.spread(members, archive, "member_name")
+    # The window reuses this shuffle, which also deals the members out for the I/O that follows.
+    dealt = members.repartition(tasks.task_count(members.sparkSession), archive, "member_name")
     return dealt.withColumn("_nth", F.row_number().over(same_name)).where("_nth = 1").drop("_nth")
 
 
@@ -138,19 +139,19 @@ def _members(source: Source) -> Iterator[tuple]:
 def _digest_member(source: Source, offset: int, length: int) -> tuple:
     if source is None:
         return (None,)
+    hasher = hashlib.sha256()
     with open_source(source) as archive:
-        return (_sha256(archive, [(offset, length)]),)
+        for piece in storage.read_range(archive, offset, length):
+            hasher.update(piece)
+    return (hasher.hexdigest(),)
 
 
 def _digest_payload(source: str | bytes) -> tuple:
+    hasher, n_members, payload_bytes = hashlib.sha256(), 0, 0
     with open_source(source) as archive:
-        ranges = [(offset, length) for _, offset, length in sorted(tar.members(archive))]
-        return len(ranges), sum(length for _, length in ranges), _sha256(archive, ranges)
-
-
-def _sha256(archive: BinaryIO, ranges: Iterable[tuple[int, int]]) -> str:
-    hasher = hashlib.sha256()
-    for offset, length in ranges:
-        for piece in storage.read_range(archive, offset, length):
-            hasher.update(piece)
-    return hasher.hexdigest()
+        for _, offset, length in tar.members(archive):
+            for piece in storage.read_range(archive, offset, length):
+                hasher.update(piece)
+            n_members += 1
+            payload_bytes += length
+    return n_members, payload_bytes, hasher.hexdigest()

@@ -63,9 +63,20 @@ def with_collisions(objects: DataFrame) -> DataFrame:
 
     Flattening makes `a~b/c` and `a/b/c` the same key, and one upload would overwrite the other.
     """
+    flagged = skew.lookup(objects, _shared_keys(objects), OBJECT_KEY, "left")
+    return flagged.fillna(False, ["collides"])
+
+
+def reject_collisions(objects: DataFrame) -> DataFrame:
+    """`with_collisions` for jobs that must not start at all if there is one."""
+    if shared := _shared_keys(objects).first():
+        raise ValueError(f"several files would be stored as {shared.object_key}")
+    return objects.withColumn("collides", F.lit(False))
+
+
+def _shared_keys(objects: DataFrame) -> DataFrame:
     keys = objects.where("bucket_name IS NOT NULL").groupBy(*OBJECT_KEY).count()
-    shared = keys.where("count > 1").select(*OBJECT_KEY, F.lit(True).alias("collides"))
-    return skew.lookup(objects, shared, OBJECT_KEY, "left").fillna(False, ["collides"])
+    return keys.where("count > 1").select(*OBJECT_KEY, F.lit(True).alias("collides"))
 
 
 def staged_archives(listing: DataFrame, datasets: DataFrame) -> DataFrame:

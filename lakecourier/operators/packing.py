@@ -10,7 +10,7 @@ from itertools import chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,7 +48,8 @@ def pack_archives(
     describe the archive and are kept. The manifest adds `n_members`, `payload_bytes`,
     `archive_bytes` and `error`.
 
-    A tar gets its name only when it is whole, and the same files always give the same bytes.
+    A tar gets its name only when it is whole. Its members are in order of name, and the same
+    files always give the same bytes, however many tasks write them.
     """
     others = (name for name in members.columns if name not in ("archive_path", *MEMBER_COLUMNS))
     labels = ["archive_path", *others]
@@ -56,28 +57,33 @@ def pack_archives(
     if large is None:
         manifest = _pack_whole(members, labels)
     else:
-        small = skew.lookup(members, large, ["archive_path"], "left_anti")
-        segmented = _pack_in_segments(skew.lookup(members, large, ["archive_path"]), labels)
-        manifest = _pack_whole(small, labels).unionByName(segmented)
+        of_small = skew.lookup(members, large, ["archive_path"], "left_anti")
+        of_large = skew.lookup(members, large, ["archive_path"], "left_semi")
+        segmented = _pack_in_segments(of_large, large, segment_bytes)
+        manifest = _pack_whole(of_small, labels).unionByName(segmented)
     return scratch.save_receipts(manifest, "packing", on_error)
 
 
 def _large_archives(members: DataFrame, labels: list[str], segment_bytes: int) -> DataFrame | None:
-    """The archives to write in parallel, with their `n_segments`; None if there are none.
+    """The manifest of the archives to write in parallel; None if there are none.
 
     Only a mounted file system lets several tasks write to one file. Elsewhere an archive is one
     stream, and large partitions should be cut into volumes.
     """
-    label = F.xxhash64(*labels)
-    archives = members.groupBy("archive_path").agg(
-        F.ceil(F.sum(entry_bytes() + FILE_COST_BYTES) / segment_bytes).alias("n_segments"),
-        (F.min(label) != F.max(label)).alias("is_shared"),
+    sizes = members.groupBy(*labels).agg(
+        F.count("member_name").alias("n_members"),
+        F.expr("sum(if(member_name IS NULL, 0, length)) AS payload_bytes"),
+        (F.sum(entry_bytes()) + len(tar.END_OF_ARCHIVE)).alias("archive_bytes"),
+    )
+    cost = f"archive_bytes + n_members * {FILE_COST_BYTES}"
+    is_large = f"{cost} > {segment_bytes} AND startswith(archive_path, 'file:')"
+    claims = sizes.groupBy("archive_path").agg(
+        F.count("*").alias("n_claims"), F.expr(f"bool_or({is_large}) AS is_large")
     )
-    unusual = archives.where("is_shared OR n_segments > 1 AND startswith(archive_path, 'file:')")
-    worst = unusual.orderBy(F.desc("is_shared")).first()
-    if worst and worst.is_shared:
+    worst = claims.where("n_claims > 1 OR is_large").orderBy(F.desc("n_claims")).first()
+    if worst and worst.n_claims > 1:
         raise ValueError(f"several partitions would be written to {worst.archive_path}")
-    return scratch.save(unusual.drop("is_shared")) if worst else None
+    return scratch.save(sizes.where(is_large)) if worst else None
 
 
 def _pack_whole(members: DataFrame, labels: list[str]) -> DataFrame:
@@ -88,53 +94,38 @@ def _pack_whole(members: DataFrame, labels: list[str]) -> DataFrame:
     return tasks.map_rows(ordered, partial(_write_archives, len(labels)), schema)
 
 
-def _pack_in_segments(members: DataFrame, labels: list[str]) -> DataFrame:
+def _pack_in_segments(members: DataFrame, archives: DataFrame, segment_bytes: int) -> DataFrame:
     """Many tasks per archive.
 
-    Names and lengths fix a tar's layout in advance. So members are hashed into segments, a
-    running sum gives each segment its offset, and tasks fill a file of the final size in place.
+    Names and lengths fix a tar's layout in advance. So a running sum gives each member its offset,
+    and tasks fill runs of members into a file that already has its final size.
     """
     token = uuid.uuid4()
-    members = members.withColumn("segment", F.expr("pmod(xxhash64(member_name), n_segments)"))
-    sizes = members.groupBy(*labels, "segment").agg(
-        F.count("member_name").alias("n_members"),
-        F.expr("sum(if(member_name IS NULL, 0, length)) AS payload_bytes"),
-        F.sum(entry_bytes()).alias("size"),
-    )
-    archive = Window.partitionBy("archive_path")
-    layout = sizes.withColumns(
-        {
-            "offset": F.sum("size").over(archive.orderBy("segment")) - F.col("size"),
-            "archive_bytes": F.sum("size").over(archive) + len(tar.END_OF_ARCHIVE),
-        }
+    sizes = ["archive_path", "archive_bytes"]
+    archives = scratch.save(
+        tasks.extend_rows(archives, partial(_allocate, token), sizes, "error string")
     )
-    reads = ["archive_path", "offset", "archive_bytes"]
-    segments = tasks.extend_rows(layout, partial(_allocate, token), reads, "error string")
-    segments = scratch.save(segments)
 
-    key = ["archive_path", "segment"]
-    placed = skew.lookup(members, segments.select(*key, "offset"), key)
-    # Neighbouring segments go to different tasks, which hashing them would leave to chance.
-    dealt = placed.repartitionById(
-        tasks.task_count(members.sparkSession), F.expr("int(hash(archive_path) % 65536 + segment)")
+    members = members.where("member_name IS NOT NULL").select("archive_path", *MEMBER_COLUMNS)
+    sums = {"end": entry_bytes(), "n": F.lit(1)}
+    placed = skew.with_running_totals(members, ["archive_path"], ["member_name"], sums)
+    placed = placed.withColumn("offset", F.col("end") - entry_bytes()).withColumn(
+        "segment", F.expr(f"(offset + (n - 1) * {FILE_COST_BYTES}) DIV {segment_bytes}")
     )
-    ordered = dealt.sortWithinPartitions("archive_path", "offset", "member_name")
+    # Neighbouring segments go to different tasks, which hashing them would leave to chance.
+    task = F.expr("int(hash(archive_path) % 65536 + segment)")
+    dealt = placed.repartitionById(tasks.task_count(members.sparkSession), task)
+    ordered = dealt.sortWithinPartitions("archive_path", "offset")
     failures = tasks.map_rows(
-        ordered.select("archive_path", "offset", *MEMBER_COLUMNS),
+        ordered.select("archive_path", "segment", "offset", *MEMBER_COLUMNS),
         partial(_write_segments, token),
-        StructType.fromDDL("archive_path string, write_error string"),
-    )
-    failures = scratch.save(failures).groupBy("archive_path").agg(F.min("write_error").alias("why"))
-
-    archives = segments.join(failures, "archive_path", "left").groupBy(*labels)
-    archives = archives.agg(
-        F.sum("n_members").alias("n_members"),
-        F.sum("payload_bytes").alias("payload_bytes"),
-        F.max("archive_bytes").alias("archive_bytes"),
-        F.expr("min(coalesce(error, why)) AS error"),
+        StructType.fromDDL("archive_path string, error string"),
     )
-    reads = ["archive_path", "archive_bytes", "error"]
-    return tasks.extend_rows(archives, partial(_commit, token), reads, "error string")
+
+    failures = scratch.save(failures).groupBy("archive_path").agg(F.min("error").alias("why"))
+    written = archives.join(failures, "archive_path", "left")
+    written = written.withColumn("error", F.coalesce("error", "why")).drop("why")
+    return tasks.extend_rows(written, partial(_commit, token), [*sizes, "error"], "error string")
 
 
 def _write_archives(n_labels: int, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -171,13 +162,12 @@ def _partial_of(archive_path: str, token: uuid.UUID) -> str:
     return storage.partial_beside(archive_path, uuid.uuid5(token, archive_path).hex)
 
 
-def _allocate(token: uuid.UUID, archive_path: str, offset: int, archive_bytes: int) -> tuple:
-    """An archive's first segment makes a file of zeros, which already ends as a tar must."""
+def _allocate(token: uuid.UUID, archive_path: str, archive_bytes: int) -> tuple:
+    """Make a file of zeros, which already ends as a tar must. Doing it twice loses nothing."""
     try:
-        if offset == 0:
-            storage.make_folder(storage.parent_of(archive_path))
-            with open(storage.mounted_path(_partial_of(archive_path, token)), "ab") as out:
-                out.truncate(archive_bytes)
+        storage.make_folder(storage.parent_of(archive_path))
+        with open(storage.mounted_path(_partial_of(archive_path, token)), "ab") as out:
+            out.truncate(archive_bytes)
     except OSError as error:
         return (f"{archive_path}: {error}",)
     return (None,)
@@ -185,11 +175,12 @@ def _allocate(token: uuid.UUID, archive_path: str, offset: int, archive_bytes: i
 
 def _write_segments(token: uuid.UUID, rows: Iterator[tuple]) -> Iterator[tuple]:
     """A retried task writes the same bytes to the same place. Only failures give a row."""
-    for (archive_path, offset), group in groupby(rows, itemgetter(0, 1)):
+    for (archive_path, _), group in groupby(rows, itemgetter(0, 1)):
+        first = next(group)
         try:
             with open(storage.mounted_path(_partial_of(archive_path, token)), "r+b") as out:
-                out.seek(offset)
-                _write_members(out, (row[2:] for row in group))
+                out.seek(first[2])
+                _write_members(out, (row[3:] for row in chain([first], group)))
                 out.flush()
                 os.fsync(out.fileno())
         except OSError as error:

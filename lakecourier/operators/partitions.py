@@ -15,6 +15,15 @@ from lakecourier.operators import skew
 PARTITION_KEY = ("root", "partition_name")
 
 
+def with_names(listing: DataFrame) -> DataFrame:
+    """Add each entry's own `entry_name` and its `partition_name`, null for a root's loose files."""
+    is_loose = F.expr("NOT is_dir AND NOT contains(path, '/')")
+    partition_name = F.when(~is_loose, paths.first_segment())
+    return listing.withColumns(
+        {"entry_name": paths.last_segment(), "partition_name": partition_name}
+    )
+
+
 def in_partitions(listing: DataFrame, hive_only: bool = True) -> DataFrame:
     """The partition folders and all files below them, with `partition_name` and `member_name`.
 

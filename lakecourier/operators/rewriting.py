@@ -1,9 +1,16 @@
-"""Change a published Parquet table by rewriting only the partitions that need it."""
+"""Change a published Parquet table by rewriting only the partitions that need it.
+
+Nothing else may write to the table meanwhile. A rewrite that would lose something is refused: the
+schema must have all of the table's columns, and the partitions must hold only Parquet files.
+Partitions are swapped one by one; if the whole application dies between the two renames of one,
+that partition has to be moved back by hand from where `swapping` put it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +24,9 @@ ROWS_PER_FILE = 1_000_000
 # The most partitions that are picked out by a filter; more are picked out by a join.
 MAX_FILTER_VALUES = 10_000
 
+_IS_VISIBLE_FILE = "NOT is_dir AND left(substring_index(path, '/', -1), 1) NOT IN ('_', '.')"
+_IS_PARQUET = "endswith(path, '.parquet')"
+
 
 def current_rows(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key the row with the greatest `version` columns, reduced before the shuffle."""
@@ -29,12 +39,12 @@ def upsert(
 ) -> DataFrame:
     """Merge rows into a table that holds one current row per key, also across partitions.
 
-    A change wins only with a greater version, so merging it again changes nothing, and running
-    a stopped merge again repairs it. Returns the rewritten partitions, named by `path`.
+    A change wins only with a greater version, so merging it again changes nothing, and finishes
+    a merge that stopped between partitions. Returns the rewritten partitions, named by `path`.
     """
     spark = changes.sparkSession
     target = scratch.qualify(spark, target)
-    stored = staging.read_table(spark, target, changes.schema)
+    stored = _read_all_columns(spark, target, changes.schema)
     incoming = current_rows(staging.with_stored_values(changes, by), key, version)
     held = stored.select(*key, F.struct(*version).alias("_held"), F.struct(*by).alias("_from"))
     # One row per change and stored version of its key. It is read three times, so it is saved.
@@ -71,13 +81,13 @@ def compact(
     target = scratch.qualify(spark, target)
     if storage.stat(target) is None:
         raise FileNotFoundError(f"table {target} does not exist")
-    rows = staging.read_table(spark, target, schema).select(
+    rows = _read_all_columns(spark, target, schema).select(
         "*", F.expr("_metadata.file_path AS _file"), F.expr("_metadata.row_index AS _index")
     )
     # The row counts of the old files give each row a position, without sorting any rows.
     files = scratch.save(rows.groupBy(*by, "_file").agg(F.count("*").alias("_n")))
     listed = listing.list_files(listing.roots_at(spark, target))
-    listed = listed.where(r"NOT is_dir AND path RLIKE r'(^|/)[^_./][^/]*\.parquet\z'")
+    listed = listed.where(f"{_IS_VISIBLE_FILE} AND {_IS_PARQUET}")
     before = listed.groupBy(paths.parent().alias("path")).agg(F.count("*").alias("files_before"))
     report = files.groupBy(*by).agg(F.sum("_n").alias("n_rows"))
     report = report.withColumn("path", hive.folder_of(by)).join(before, "path")
@@ -96,11 +106,23 @@ def compact(
     # A task gets whole files' worth of a partition and at most the one remainder.
     dealt = placed.repartition(*by, file_no).select(*schema.names)
     with scratch.work_folder(target) as rewritten:
-        dealt.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*by).parquet(rewritten)
+        writer = dealt.write.options(maxRecordsPerFile=rows_per_file, **staging.PARQUET_OPTIONS)
+        writer.partitionBy(*by).parquet(rewritten)
         _swap_in(rewritten, target, chosen.select("path"))
     return report
 
 
+def _read_all_columns(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """Read a table, after checking on one of its files that the schema leaves no column out."""
+    files = (location for location, entry in storage.descendants(target) if not entry.is_dir)
+    if sample := next((file for file in files if file.endswith(".parquet")), None):
+        with storage.open_file(sample) as source:
+            left_out = set(pq.read_schema(source).names) - set(schema.names)
+        if left_out:
+            raise ValueError(f"rewriting {target} would lose the columns {sorted(left_out)}")
+    return staging.read_table(spark, target, schema)
+
+
 def _in_partitions(rows: DataFrame, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
     """The rows of some partitions. A short list becomes a filter, so no other folder is read."""
     values = wanted.select(hive.folder_of(by)).take(MAX_FILTER_VALUES + 1)
@@ -111,6 +133,13 @@ def _in_partitions(rows: DataFrame, wanted: DataFrame, by: Sequence[str]) -> Dat
 
 def _swap_in(rewritten: str, target: str, touched: DataFrame) -> DataFrame:
     """Replace the touched partitions. One for which nothing was written is taken out."""
-    written = listing.list_files(listing.roots_at(touched.sparkSession, rewritten)).where("is_dir")
-    swaps = touched.join(written.select("path", paths.location().alias("incoming")), "path", "left")
-    return swapping.swap_folders(swaps.withColumn("target_root", F.lit(target))).drop("incoming")
+    sides = F.explode(F.array(F.lit(rewritten), F.lit(target))).alias("root")
+    entries = listing.walk(touched.select(sides, "path", F.col("path").alias("partition")))
+    if unread := entries.where(f"{_IS_VISIBLE_FILE} AND NOT {_IS_PARQUET}").first():
+        raise ValueError(f"rewriting {target} would lose {unread.path}, which is not Parquet")
+    swaps = entries.where((F.col("root") == rewritten) & F.expr("path = partition")).select(
+        F.lit(target).alias("target_root"),
+        "path",
+        F.when(F.col("is_dir"), paths.location()).alias("incoming"),
+    )
+    return swapping.swap_folders(swaps).drop("incoming")

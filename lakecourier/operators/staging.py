@@ -13,6 +13,9 @@ from lakecourier.operators import swapping
 from lakecourier.runtime import scratch
 from lakecourier.sources import file_tree, storage
 
+# A row group is the least that one task reads, so even a well compressed file gets several.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": "250000"}
+
 
 def stage_partitioned(
     rows: DataFrame, location: str, by: Sequence[str], time_column: str | None = None
@@ -44,7 +47,8 @@ def stage_partitioned(
 
 def write_partitioned(rows: DataFrame, location: str, by: Sequence[str]) -> None:
     """Write a new table in evenly sized files: small partitions are gathered, hot ones split."""
-    with_stored_values(rows, by).hint("rebalance", *by).write.partitionBy(*by).parquet(location)
+    balanced = with_stored_values(rows, by).hint("rebalance", *by)
+    balanced.write.options(**PARQUET_OPTIONS).partitionBy(*by).parquet(location)
 
 
 def with_stored_values(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from lakecourier.runtime import scratch, tasks
 from lakecourier.sources import listing, storage
 
 REPLACED_FOLDER = f"{storage.HIDDEN_PREFIX}replaced"
+FEW_ENTRIES = 2000
 
 _log = logging.getLogger(__name__)
 
@@ -38,7 +40,7 @@ def swap_folders(swaps: DataFrame, on_error: scratch.OnError = "raise") -> DataF
     )
     receipts, counts = scratch.save_counting(receipts, failed="error IS NOT NULL")
     if not counts["failed"]:
-        _drop_if_present(spark, discarded)
+        _discard(spark, discarded)
     scratch.check_failures(receipts, counts["failed"], "replacing", on_error)
     return receipts
 
@@ -47,15 +49,18 @@ def swap_table(spark: SparkSession, incoming: str, target: str) -> str | None:
     """Replace one whole table, and return where its old content is kept, if anywhere."""
     discarded = scratch.new_folder(spark, "old")
     kept_at = _swap(scratch.run_folder(spark), discarded, target, "", incoming)
-    _drop_if_present(spark, discarded)
+    _discard(spark, discarded)
     if kept_at:
         _log.warning("replaced %s; its old content is kept at %s", target, kept_at)
     return kept_at
 
 
-def _drop_if_present(spark: SparkSession, folder: str) -> None:
-    if storage.stat(folder):
-        cleanup.drop_datasets(listing.roots_at(spark, folder))
+def _discard(spark: SparkSession, discarded: str) -> None:
+    """Delete this run's own displaced content. Only a large amount is worth a Spark job."""
+    if next(islice(storage.descendants(discarded), FEW_ENTRIES, None), None):
+        cleanup.drop_datasets(listing.roots_at(spark, discarded))
+    else:
+        storage.discard(discarded)
 
 
 def _swap_row(
@@ -83,7 +88,8 @@ def _swap(
         _move_if_present(target, aside)
         try:
             if incoming:
-                _move_if_present(incoming, target)
+                storage.make_folder(storage.parent_of(target))
+                storage.move(incoming, target)
         except OSError:
             _move_if_present(aside, target)
             raise

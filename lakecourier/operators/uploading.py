@@ -85,7 +85,7 @@ def deliver(
     URLs are signed now, unless `signed_at` fixes the time. An upload that has not started half
     way through its URL's life is put off and signed again, so a run may outlast any lifetime.
     """
-    waiting = keys.with_collisions(objects)
+    waiting = objects if "collides" in objects.columns else keys.with_collisions(objects)
     if inventory is not None:
         held = inventory.selectExpr(*keys.OBJECT_KEY, "size_bytes AS held_bytes")
         waiting = skew.lookup(waiting, held, keys.OBJECT_KEY, "left")

@@ -36,6 +36,16 @@ def folder_sizes(listing: DataFrame) -> DataFrame:
     return totals.where("is_listed OR path = ''").drop("is_listed")
 
 
+def child_sizes(listing: DataFrame) -> DataFrame:
+    """Each direct child of a root, with the files at any depth below it. A file counts itself."""
+    entries = listing.where("path <> ''").select("root", "path", "is_dir", "length").distinct()
+    return entries.groupBy("root", paths.first_segment().alias("entry_name")).agg(
+        F.expr("bool_or(is_dir OR contains(path, '/')) AS is_dir"),
+        F.expr("count_if(NOT is_dir) AS n_files"),
+        F.expr("sum(if(is_dir, 0, length)) AS total_bytes"),
+    )
+
+
 def layout_findings(listing: DataFrame, datasets: DataFrame) -> DataFrame:
     """The damage that careless publishing leaves in target tables, one row per entry and finding.
 

@@ -14,6 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema as arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,18 +31,27 @@ _shipped_to: set[str] = set()
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks per I/O stage: `spark.lakecourier.tasks`, or else one per core of the cluster."""
-    configured = spark.conf.get("spark.lakecourier.tasks", None)
-    return int(configured or spark.sparkContext.defaultParallelism)
+    """Tasks per I/O stage: `spark.lakecourier.tasks`, or else one per core.
+
+    A cluster that grows on demand may have few cores at first, so it gets at least as many tasks
+    as a shuffle has partitions.
+    """
+    if configured := spark.conf.get("spark.lakecourier.tasks", None):
+        return int(configured)
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Deal rows out to I/O tasks by `keys`.
 
     The task count is explicit because a row that names a file is tiny next to the work it
-    stands for, and adaptive execution would merge all of them into one task.
+    stands for, and adaptive execution would merge all of them into one task. The keys are hashed
+    once more because Spark would drop a shuffle that only repeats the one before it.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
 
 
 def rows_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:

@@ -143,6 +143,18 @@ def children(location: str) -> Iterator[Entry]:
                     yield _mounted_entry(child.name, is_dir, child.stat())
 
 
+def descendants(location: str) -> Iterator[tuple[str, Entry]]:
+    """The entries below a folder with their locations, depth first, for a look at the first few.
+
+    To go through all of them use `listing`, which spreads the work.
+    """
+    for entry in children(location):
+        child = f"{location}/{entry.name}"
+        yield child, entry
+        if entry.is_dir:
+            yield from descendants(child)
+
+
 def open_file(location: str) -> BinaryIO:
     """Open a file for reading and seeking."""
     if (path := mounted_path(location)) is not None:

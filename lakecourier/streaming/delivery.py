@@ -11,7 +11,7 @@ from lakecourier.operators.objects import OBJECT_KEY
 from lakecourier.runtime import tasks
 from lakecourier.sources import storage
 from lakecourier.sources.http import HttpTransport, Transport
-from lakecourier.streaming.tables import BatchTable, for_each_batch
+from lakecourier.streaming.tables import BatchTable, for_each_batch, skip_batch
 
 _VERSION = ("created_at", "path")
 
@@ -53,6 +53,7 @@ class ArchiveDelivery:
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         if self.ledger.has(batch_id):
+            skip_batch(batch)
             return
         known = self.buckets.selectExpr("bucket_name", "true AS has_bucket")
         judged = tasks.extend_rows(

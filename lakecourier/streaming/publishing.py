@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakecourier.operators import publishing, staging
 from lakecourier.runtime import scratch
 from lakecourier.sources import storage
-from lakecourier.streaming.tables import for_each_batch
+from lakecourier.streaming.tables import for_each_batch, skip_batch
 
 
 def append_writer(
@@ -34,6 +34,8 @@ def append_writer(
             with scratch.work_folder(staged) as unfinished:
                 staging.write_partitioned(batch, unfinished, by)
                 storage.move(unfinished, staged)
+        else:
+            skip_batch(batch)
         if not storage.stat(mark):
             publishing.publish_table(spark, staged, target_root)
             with storage.write_atomically(mark):

@@ -36,8 +36,7 @@ class BatchTable:
         stamped = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         self._schema = stamped.schema
         if self.has(batch_id):
-            # Spark commits the state behind a batch only if all of its rows are consumed.
-            tasks.run(rows)
+            skip_batch(rows)
         else:
             self._commit(stamped, self._folder("batch", batch_id))
             if self.key and batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
@@ -82,6 +81,11 @@ class BatchTable:
             storage.move(unfinished, folder)
 
 
+def skip_batch(batch: DataFrame) -> None:
+    """Pass over a replayed batch. Spark commits the state behind it only if its rows are read."""
+    tasks.run(batch)
+
+
 def for_each_batch(
     stream: DataFrame,
     location: str,

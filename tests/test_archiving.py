@@ -112,19 +112,22 @@ def test_partitions_never_share_a_tar(spark, table, tmp_path):
         archiving.archive_partitions(roots(spark, table, twin), Placement.in_area(f"{tmp_path}/a"))
 
 
-def test_a_large_archive_is_written_in_segments(spark, tmp_path):
+def test_many_tasks_write_the_same_tar_as_one(spark, tmp_path):
     generator = random.Random(3)
     files = {f"{'é' * n}{n}": generator.randbytes(generator.randrange(2000)) for n in range(90)}
     members = members_table(spark, make_tree(tmp_path / "in", files), tmp_path / "out/big.tar")
     small = members.limit(1).withColumn("archive_path", F.lit(f"file:{tmp_path}/out/small.tar"))
+    by_one = packing.pack_archives(members).first()
+    whole = (tmp_path / "out/big.tar").rename(tmp_path / "whole.tar").read_bytes()
+
     manifest = packing.pack_archives(members.union(small), segment_bytes=100_000)
     tars = read_tree(tmp_path / "out")
     assert set(tars) == {"big.tar", "small.tar"}
-    stored = read_tar(tars["big.tar"])
-    assert stored != sorted(stored) == sorted(files.items())
-    payload = b"".join(data for _, data in sorted(stored))
+    assert tars["big.tar"] == whole
+    assert read_tar(whole) == sorted(files.items())
     big = manifest.where("n_members > 1")
-    assert big.first()[1:] == (90, len(payload), len(tars["big.tar"]), None)
+    assert big.first() == by_one
+    payload = b"".join(data for _, data in sorted(files.items()))
     assert inspecting.with_payload_digest(big, "archive_path").first()[-1] == sha256(payload)
 
 

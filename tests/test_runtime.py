@@ -59,5 +59,6 @@ def test_results_stay_with_their_rows_across_batches(spark):
 
 
 def test_a_small_table_of_paths_still_fills_every_task(spark):
-    dealt = tasks.spread(spark.range(100), "id").select(F.spark_partition_id())
+    grouped = spark.range(100).groupBy((F.col("id") % 50).alias("key")).count()
+    dealt = tasks.spread(grouped, "key").select(F.spark_partition_id())
     assert len(bag(dealt)) == tasks.task_count(spark)

@@ -6,9 +6,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakecourier.operators import rewriting, staging, swapping
 from lakecourier.runtime import tasks
+from lakecourier.sources import storage
 from tests.odd_tables import NAMES
 from tests.support import bag, make_tree, read_tree
 
@@ -31,16 +33,34 @@ def test_awkward_values_come_back_as_text(spark, tmp_path):
     assert pq.read_schema(next((tmp_path / "t/name=0042").glob("*.parquet"))).names == ["id"]
 
 
-def test_staging_replaces_the_whole_folder(spark, own, tmp_path):
+@pytest.mark.parametrize("few_entries", [0, swapping.FEW_ENTRIES])
+def test_staging_replaces_the_whole_folder(spark, own, tmp_path, monkeypatch, few_entries):
+    monkeypatch.setattr(swapping, "FEW_ENTRIES", few_entries)
     old = {"stray.txt": b"1", "stale=1/f": b"2"}
     for base in (own, tmp_path):
         make_tree(base / "t", old)
         staging.stage_partitioned(spark.range(1).selectExpr("id", "1 AS k"), f"{base}/t", ["k"])
         assert {path.name for path in (base / "t").glob("[!.]*")} == {"k=1", "_SUCCESS"}
     assert [path.name for path in own.iterdir()] == ["t"]
+    assert not list(own.parent.glob("old-*"))
     assert read_tree(next((tmp_path / swapping.REPLACED_FOLDER).glob("*/t"))) == old
 
 
+def test_the_old_table_is_put_back_if_the_new_cannot_take_its_place(spark, own, monkeypatch):
+    make_tree(own, {"t/old": b"old", "incoming/new": b"new"})
+    move = storage.move
+
+    def lose_the_incoming_folder(source, destination):
+        move(source, destination)
+        if source.endswith("/t"):
+            (own / "incoming").rename(own / "taken")
+
+    monkeypatch.setattr(storage, "move", lose_the_incoming_folder)
+    with pytest.raises(FileNotFoundError):
+        swapping.swap_table(spark, f"file:{own}/incoming", f"file:{own}/t")
+    assert read_tree(own / "t") == {"old": b"old"}
+
+
 def test_a_failed_write_leaves_staging_as_it_was(spark, tmp_path):
     make_tree(tmp_path, {"t/k=1/f": b"old"})
     rows = spark.range(1).selectExpr("string(raise_error('no luck')) AS v", "id AS k")
@@ -96,3 +116,14 @@ def test_compaction_gives_exactly_the_needed_files(spark, own, monkeypatch, max_
     compacted = staging.read_table(spark, f"{own}/t", rows.schema)
     assert bag(compacted) == bag(rows)
     assert max(bag(compacted.select(F.input_file_name())).values()) == 10
+
+
+def test_a_rewrite_that_would_lose_something_is_refused(spark, own):
+    upsert(spark, own / "t", (1, "a", 1))
+    make_tree(own, {"t/name=a/000000_0": b"rows in a file of another name"})
+    before = read_tree(own)
+    with pytest.raises(ValueError, match="name=a/000000_0"):
+        upsert(spark, own / "t", (1, "a", 2))
+    with pytest.raises(ValueError, match="version"):
+        rewriting.compact(spark, f"{own}/t", StructType.fromDDL("id int, name string"), ["name"])
+    assert read_tree(own) == before
