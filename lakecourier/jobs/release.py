@@ -1,7 +1,7 @@
 """Whole releases: archive, deliver, announce, publish and clean up, in that order.
 
 Archiving comes first because publishing moves the files away, and nothing is published that the
-consumer has not been given.
+consumer has not been given. Nothing may write to a staging folder while it is being released.
 """
 
 from __future__ import annotations

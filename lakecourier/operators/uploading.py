@@ -13,6 +13,7 @@ receipt with the columns of `RECEIPT`; its `outcome` is one of
 
 from __future__ import annotations
 
+import os
 import shutil
 import tempfile
 import time
@@ -186,10 +187,15 @@ def _put(transport: Transport, route: str, source: str, url: str, length: int) -
             return transport.send(Request("PUT", url, headers, data))
         if route == "spool":
             # The copy has no name, so no other upload can see it and it cannot be left behind.
-            with tempfile.TemporaryFile() as copy:
+            with tempfile.TemporaryFile(dir=_spill_folder()) as copy:
                 shutil.copyfileobj(data, copy, storage.COPY_BYTES)
                 headers["Content-Length"] = str(copy.tell())
                 copy.seek(0)
                 return transport.send(Request("PUT", url, headers, copy))
         headers["Content-Length"] = str(length)
         return transport.send(Request("PUT", url, headers, storage.Slice(data, 0, length)))
+
+
+def _spill_folder() -> str | None:
+    """The executor's disk for shuffle data, which has more room than the system's."""
+    return os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None

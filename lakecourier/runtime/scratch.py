@@ -80,14 +80,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
-    """Delete the scratch tables made inside the block when it ends, as long-lived jobs must."""
+    """Delete what `new_folder` handed out inside the block when it ends, as long-lived jobs must.
+
+    After a failure it is kept, so that the receipts can still be read.
+    """
     folder = new_folder(spark, "scope")
     token = _current_scope.set(folder)
     try:
         yield
     finally:
         _current_scope.reset(token)
-        storage.discard(folder)
+    storage.discard(folder)
 
 
 @contextmanager

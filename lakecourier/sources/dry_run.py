@@ -140,12 +140,14 @@ class DryRunApi(_Recorder):
             return reply
         if not request.headers.get("Authorization", "").startswith("Bearer "):
             return Response(401)
-        self._record(request_url=request.url, body=request.body.decode())
+        key = request.headers.get("Idempotency-Key") or uuid.uuid4().hex
+        self._record(key=key, request_url=request.url, body=request.body.decode())
         return Response(200, b'{"accepted": true}')
 
     def notices(self, spark: SparkSession) -> DataFrame:
-        """The notices that arrived: `request_url` and `body`."""
-        return self._read_log(spark, "request_url string, body string")
+        """The notices that arrived, once per idempotency key: `request_url` and `body`."""
+        log = self._read_log(spark, "key string, request_url string, body string")
+        return log.distinct().drop("key")
 
 
 def _pieces(body: BinaryIO) -> Iterator[bytes]:

@@ -36,6 +36,12 @@ def own(spark) -> Path:
     return folder
 
 
+@pytest.fixture(params=["steady", "tasks-lost"])
+def with_or_without_loss(request, monkeypatch) -> None:
+    if request.param == "tasks-lost":
+        support.lose_every_first_attempt(monkeypatch)
+
+
 @pytest.fixture(scope="session")
 def given_tables() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

@@ -200,3 +200,19 @@ class ScriptedTransport:
     def requests(self, text: str = "") -> list[dict]:
         records = (json.loads(file.read_text()) for file in self.folder.iterdir())
         return sorted((r for r in records if text in r["url"]), key=lambda record: record["at"])
+
+
+def lose_every_first_attempt(monkeypatch) -> None:
+    """Make each Python task die after all its side effects, so that Spark runs it a second time."""
+    map_in_arrow = tasks._map_in_arrow
+
+    def with_loss(rows, work, schema):
+        def doomed(batches):
+            if TaskContext.get().attemptNumber() == 0:
+                list(work(batches))
+                raise RuntimeError("the executor is lost")
+            yield from work(batches)
+
+        return map_in_arrow(rows, doomed, schema)
+
+    monkeypatch.setattr(tasks, "_map_in_arrow", with_loss)

@@ -112,7 +112,7 @@ def test_partitions_never_share_a_tar(spark, table, tmp_path):
         archiving.archive_partitions(roots(spark, table, twin), Placement.in_area(f"{tmp_path}/a"))
 
 
-def test_many_tasks_write_the_same_tar_as_one(spark, tmp_path):
+def test_many_tasks_write_the_same_tar_as_one(spark, tmp_path, with_or_without_loss):
     generator = random.Random(3)
     files = {f"{'é' * n}{n}": generator.randbytes(generator.randrange(2000)) for n in range(90)}
     members = members_table(spark, make_tree(tmp_path / "in", files), tmp_path / "out/big.tar")

@@ -25,7 +25,7 @@ def test_only_partition_folders_reach_a_new_target(spark, own, mode):
     assert set(read_tree(own / "staging")) == {"non_partition_file.txt", "m=1.txt", "plain/k=1/f"}
 
 
-def test_appending_merges_and_keeps_both_files_of_one_name(spark, own):
+def test_appending_merges_and_keeps_both_files_of_one_name(spark, own, with_or_without_loss):
     long_name = "é" * 125 + ".csv"
     make_tree(own / "target", {"k=1/a.csv": b"old", f"k=1/{long_name}": b"old", "k=0/f": b"0"})
     staged = {"k=1/a.csv": b"new", f"k=1/{long_name}": b"new", "k=1/s/b": b"b", "k=1/e": None}
@@ -39,7 +39,7 @@ def test_appending_merges_and_keeps_both_files_of_one_name(spark, own):
 
 
 @pytest.mark.parametrize("mode", ["append", "overwrite", "replace"])
-def test_tars_stay_in_staging(spark, own, mode):
+def test_tars_stay_in_staging(spark, own, mode, with_or_without_loss):
     tars = {"k=1/a.tar": b"t", "k=1/s/b.tar": b"t"}
     data = {"k=1/s/f": b"f", "k=1/d.tar/x": b"x", "k=1/a.TAR": b"y"}
     make_tree(own / "staging", tars | data)
@@ -47,7 +47,7 @@ def test_tars_stay_in_staging(spark, own, mode):
     assert (read_tree(own / "staging"), read_tree(own / "target")) == (tars, data)
 
 
-def test_staging_folders_that_share_a_target_lose_nothing(spark, own):
+def test_staging_folders_that_share_a_target_lose_nothing(spark, own, with_or_without_loss):
     folders = [make_tree(own / f"s{n}", {"k=1/part": bytes([n])}) for n in range(8)]
     publishing.append_partitions(pairs(spark, *((folder, own / "target") for folder in folders)))
     assert sorted(read_tree(own / "target").values()) == [bytes([n]) for n in range(8)]

@@ -38,11 +38,12 @@ def test_a_scope_deletes_only_its_own_tables(spark):
     assert not any(Path(file.removeprefix("file://")).exists() for file in inside)
 
 
-def test_failures_are_raised_with_all_receipts(spark):
+def test_failures_are_raised_with_all_receipts_even_from_a_scope(spark):
     receipts = spark.range(4).selectExpr("id", "if(id = 1, 'no luck', NULL) AS error")
     assert scratch.save_receipts(receipts, "trying", "record").count() == 4
     with pytest.raises(scratch.StepFailed, match="trying failed for 1 .* no luck") as caught:
-        scratch.save_receipts(receipts, "trying", "raise")
+        with scratch.scope(spark):
+            scratch.save_receipts(receipts, "trying", "raise")
     assert caught.value.receipts.count() == 4
 
 
