@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecourier.functions import hive, times
+from lakecourier.functions import hive
 from lakecourier.operators import archiving, objects, staging, uploading
 from lakecourier.operators.archiving import Placement
 from lakecourier.runtime import scratch
@@ -33,8 +33,11 @@ def stage_and_archive(
 
     Returns the manifest, with each archive's `partition_value`, which neither the tar nor its
     Parquet files hold. By default a tar lies inside its partition and is named for the time.
+    The newest partition is the one written last, unless `time_column` dates the partitions.
     Nothing is published or cleaned. An empty table is an error.
     """
+    if select not in get_args(Selection):
+        raise ValueError(f"select must be one of {get_args(Selection)}")
     if select == "latest" and max_volume_bytes is not None:
         raise ValueError("volumes can only be made when all partitions are archived")
     placement = placement or Placement.inside()
@@ -60,7 +63,8 @@ def archive_and_deliver(
     transport: Transport | None = None,
     select: Selection = "all",
     *,
-    run_at: datetime | None = None,
+    archive_name: str | None = None,
+    signed_at: datetime | None = None,
     lifetime_s: int = objects.URL_LIFETIME_S,
     full_path_keys: bool = False,
     time_column: str | None = None,
@@ -71,7 +75,7 @@ def archive_and_deliver(
     Returns the manifest with each `object_key`, `get_url` and `expires_at`. A key is the tar's
     path below the staging folder, or with `full_path_keys` its whole location, flattened. Keys
     that collide fail the job before any upload, and so does any failed upload before a link is
-    given. `run_at` names the tars and dates the URLs; leave it out to use the clock.
+    given. The clock names the tars and dates the URLs, unless `archive_name` or `signed_at` do.
     """
     spark = rows.sparkSession
     archives = stage_and_archive(
@@ -79,7 +83,7 @@ def archive_and_deliver(
         staging_root,
         by,
         select,
-        Placement.inside(times.archive_name(run_at)),
+        Placement.inside(archive_name),
         time_column=time_column,
         max_volume_bytes=max_volume_bytes,
     )
@@ -90,7 +94,7 @@ def archive_and_deliver(
         objects.reject_collisions(keyed).withColumn("source", F.col("archive_path")),
         bucket.as_table(spark),
         transport or HttpTransport(),
-        signed_at=run_at,
+        signed_at=signed_at,
         lifetime_s=lifetime_s,
     )
     return receipts.select(*keyed.columns, "expires_at", "get_url")

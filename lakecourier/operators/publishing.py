@@ -205,8 +205,9 @@ def _move_folder(
     """
     source, destination = f"{root}/{name}", f"{into}/{name}"
     try:
-        if storage.is_within(target_root, run_folder) and not storage.is_within(root, run_folder):
-            raise storage.NotOwned("files of others are not moved into the run folder")
+        storage.check_move(root, target_root, run_folder)
+        if into != target_root:
+            storage.require_folder_renames(target_root)
         if not name and not storage.stat(root):
             raise FileNotFoundError("the staging folder is missing")
         storage.make_folder(into)

@@ -22,12 +22,16 @@ def stage_partitioned(
     What the folder held is replaced only once the new table is complete; see `swapping`. With a
     `time_column` each partition's folder gets the time of its newest row, so that the data
     decides which partition is the newest, and not the order in which tasks happened to finish.
+    Only a mounted file system allows that.
     """
     spark = rows.sparkSession
     location = scratch.qualify(spark, location)
+    if time_column and storage.mounted_path(location) is None:
+        raise ValueError(f"folder times cannot be set at {location}")
     if storage.stat(location) is None:
         write_partitioned(rows, location, by)
     else:
+        storage.require_folder_renames(location)
         with scratch.work_folder(location) as incoming:
             write_partitioned(rows, incoming, by)
             swapping.swap_table(spark, incoming, location)

@@ -19,6 +19,7 @@ from lakecourier.runtime import scratch, tasks
 from lakecourier.sources import listing, storage
 
 REPLACED_FOLDER = f"{storage.HIDDEN_PREFIX}replaced"
+# Up to this many displaced files and folders are deleted on the spot.
 FEW_ENTRIES = 2000
 
 _log = logging.getLogger(__name__)
@@ -77,6 +78,9 @@ def _swap(
 ) -> str | None:
     """Safe to repeat: storage shows how far an earlier attempt came."""
     target, parent = f"{root}/{path}" if path else root, storage.parent_of(root)
+    storage.require_folder_renames(target)
+    if incoming:
+        storage.check_move(incoming, target, run_folder)
     is_own = storage.is_within(target, run_folder)
     if is_own:
         aside = f"{discarded}/{hashlib.sha256(target.encode()).hexdigest()}"

@@ -192,8 +192,9 @@ def _deliver(people: DataFrame, by: Sequence[str] = BY_NAME, **options: object)
     """The links of a delivery, with the `location` at which the dry-run store keeps each object."""
     area = scratch.new_folder(people.sparkSession, "delivery")
     consumer = Consumer.dry_run(f"{area}/consumer")
+    options |= {"archive_name": times.archive_name(RUN_AT), "signed_at": RUN_AT}
     links = archive.archive_and_deliver(
-        people, f"{area}/staging", by, consumer.bucket, consumer.transport, run_at=RUN_AT, **options
+        people, f"{area}/staging", by, consumer.bucket, consumer.transport, **options
     )
     return links.withColumn("location", consumer.transport.location())
 

@@ -8,6 +8,7 @@ made: whatever was on storage before, the library never deletes.
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import threading
@@ -39,11 +40,14 @@ class StepFailed(RuntimeError):
 
 def qualify(spark: SparkSession, location: str) -> str:
     """Spell out a location's file system, so that Spark and Python tasks mean the same place."""
-    if not storage.has_scheme(location):
-        default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
-        if not default.startswith("file:"):
-            return storage.normalize(f"{default.rstrip('/')}/{location.lstrip('/')}")
-    return storage.normalize(location)
+    if not location or location.startswith("file:") or re.match(r"\w+://[^/]", location):
+        return storage.normalize(location)
+    context = spark.sparkContext
+    hadoop = context._jsc.hadoopConfiguration()
+    if not storage.has_scheme(location) and hadoop.get("fs.defaultFS").startswith("file:"):
+        return storage.normalize(location)
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(hadoop).makeQualified(path).toString()
 
 
 def run_folder(spark: SparkSession) -> str:

@@ -99,6 +99,11 @@ def renames_folders(location: str) -> bool:
     return location.partition(":")[0] not in _OBJECT_STORES
 
 
+def require_folder_renames(location: str) -> None:
+    if not renames_folders(location):
+        raise OSError(f"{location} is in an object store, where no folder can be replaced")
+
+
 def is_within(location: str, folder: str) -> bool:
     """Whether a location really lies below a folder, whatever `..` or links lead to it."""
     path, base = mounted_path(location), mounted_path(folder)
@@ -109,6 +114,12 @@ def is_within(location: str, folder: str) -> bool:
     return inside and name not in ("", ".", "..")
 
 
+def check_move(source: str, destination: str, own_folder: str) -> None:
+    """Refuse to move what others made into this run's folder, where it could be deleted."""
+    if is_within(destination, own_folder) and not is_within(source, own_folder):
+        raise NotOwned(f"{source} was not made by this run and is not moved into the run folder")
+
+
 def stat(location: str) -> Entry | None:
     """A location's entry, or None if nothing is there."""
     if (path := mounted_path(location)) is None:

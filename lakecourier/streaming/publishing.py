@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakecourier.operators import publishing, staging
 from lakecourier.runtime import scratch
 from lakecourier.sources import storage
-from lakecourier.streaming.tables import for_each_batch, skip_batch
+from lakecourier.streaming.tables import for_each_batch, progress_folder, skip_batch
 
 
 def append_writer(
@@ -24,11 +24,13 @@ def append_writer(
     the batch is marked as published nothing happens.
     """
     spark = rows.sparkSession
-    staging_area, location = scratch.qualify(spark, staging_area), scratch.qualify(spark, location)
-    stream_id = _stream_id(location)
+    staging_area = scratch.qualify(spark, staging_area)
+    # Batch numbers mean something only with their progress, so the marks are kept inside it.
+    marks = f"{progress_folder(spark, location)}/published"
+    stream_id = _stream_id(marks)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        mark, staged = f"{location}/published/{batch_id}", f"{staging_area}/{stream_id}-{batch_id}"
+        mark, staged = f"{marks}/{batch_id}", f"{staging_area}/{stream_id}-{batch_id}"
         is_fresh = not storage.stat(mark) and not storage.stat(staged)
         if is_fresh:
             with scratch.work_folder(staged) as unfinished:
@@ -47,9 +49,9 @@ def append_writer(
     return for_each_batch(rows, location, publish)
 
 
-def _stream_id(location: str) -> str:
+def _stream_id(marks: str) -> str:
     """Tells this stream's staged batches from those that one with other progress left behind."""
-    file = f"{location}/stream-id"
+    file = f"{marks}/stream-id"
     if not storage.stat(file):
         with storage.write_atomically(file) as out:
             out.write(uuid.uuid4().hex.encode())

@@ -29,6 +29,9 @@ class BatchTable:
         self._schema = None
 
     def has(self, batch_id: int) -> bool:
+        """Whether a batch is written already, which only the last one that was started can be."""
+        if storage.stat(self._folder("batch", batch_id + 1)):
+            raise RuntimeError(f"{self.location} is ahead of its stream, whose progress was lost")
         return storage.stat(self._folder("batch", batch_id)) is not None
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -81,6 +84,10 @@ class BatchTable:
             storage.move(unfinished, folder)
 
 
+def progress_folder(spark: SparkSession, location: str) -> str:
+    return f"{scratch.qualify(spark, location)}/progress"
+
+
 def skip_batch(batch: DataFrame) -> None:
     """Pass over a replayed batch. Spark commits the state behind it only if its rows are read."""
     tasks.run(batch)
@@ -98,6 +105,6 @@ def for_each_batch(
         with scratch.scope(batch.sparkSession):
             handle(batch, batch_id)
 
-    progress = f"{scratch.qualify(stream.sparkSession, location)}/progress"
+    progress = progress_folder(stream.sparkSession, location)
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress)
     return writer.foreachBatch(handle_in_scope)

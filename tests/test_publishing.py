@@ -6,7 +6,7 @@ import pytest
 
 from lakecourier.operators import publishing, staging, swapping
 from lakecourier.runtime import scratch, tasks
-from lakecourier.sources import listing
+from lakecourier.sources import listing, storage
 from tests.support import bag, local, make_tree, pairs, read_tree
 
 STAGED = {"date=2025-10-25": None, "country=FR": None, "non_partition_file.txt": b""}
@@ -124,6 +124,8 @@ def test_files_of_others_are_not_moved_to_where_they_could_be_deleted(spark, own
     make_tree(tmp_path, {"k=1/f": b"1"})
     with pytest.raises(scratch.StepFailed, match="run folder"):
         publishing.publish_table(spark, str(tmp_path), f"{own}/target")
+    with pytest.raises(storage.NotOwned):
+        swapping.swap_table(spark, f"file:{tmp_path}", f"file:{own}/target")
     assert read_tree(tmp_path) == {"k=1/f": b"1"}
 
 

@@ -63,3 +63,18 @@ def test_a_small_table_of_paths_still_fills_every_task(spark):
     grouped = spark.range(100).groupBy((F.col("id") % 50).alias("key")).count()
     dealt = tasks.spread(grouped, "key").select(F.spark_partition_id())
     assert len(bag(dealt)) == tasks.task_count(spark)
+
+
+def test_locations_are_resolved_as_spark_resolves_them(spark):
+    assert scratch.qualify(spark, "/a b/c%2F/") == "file:/a b/c%2F"
+    assert scratch.qualify(spark, "s3a://bucket/a/") == "s3a://bucket/a"
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    default = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.defaultFS", "hdfs://localhost:8020")
+    try:
+        for location in ("/a b/c%2F/", "hdfs:///a b/c%2F"):
+            assert scratch.qualify(spark, location) == "hdfs://localhost:8020/a b/c%2F"
+        assert scratch.qualify(spark, "a").startswith("hdfs://localhost:8020/user/")
+        assert scratch.qualify(spark, "file:///a") == "file:/a"
+    finally:
+        hadoop.set("fs.defaultFS", default)

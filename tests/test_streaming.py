@@ -64,12 +64,14 @@ def test_a_keyed_table_keeps_the_last_row_across_snapshots(spark, tmp_path, monk
         (0, [(1, "a"), (2, "a")]),
         (1, [(1, "b")]),
         (2, [(None, "c")]),
-        (1, [(1, "x")]),
+        (2, [(1, "x")]),
     ]:
         table.write(tasks.rows_of(spark, "k int, v string", rows), batch_id)
     current = tables.BatchTable(spark, str(tmp_path), ["k"]).read()
     assert set(bag(current)) == {(1, "b"), (2, "a"), (None, "c")}
     assert not any("batch-000000000000" in file for file in current.inputFiles())
+    with pytest.raises(RuntimeError, match="progress was lost"):
+        table.write(current, 0)
 
 
 def test_upload_health_counts_late_rows_and_not_repeated_ones(spark, tmp_path):
