@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import os
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -41,9 +42,17 @@ _LINKS = ("get_url", "put_url", "api_reply")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if any row of its result reports an error."""
+    """Run one command. The exit status is 1 if a step failed or any row reports an error."""
     args = _parser().parse_args(argv)
     spark = build_session(local_cores=args.local_cores)
+    try:
+        return _run(spark, args)
+    except scratch.StepFailed as failure:
+        print(failure, file=sys.stderr)
+        return 1
+
+
+def _run(spark: SparkSession, args: Arguments) -> int:
     with scratch.scope(spark):
         result = args.command(spark, args)
         if args.output:
@@ -110,8 +119,8 @@ def deliver_and_announce(spark: SparkSession, args: Arguments) -> DataFrame:
 def release_folders(spark: SparkSession, args: Arguments) -> DataFrame:
     """Archive, deliver, announce and publish every table folder of a staging area."""
     areas = (args.staging, args.archive_area, args.target)
-    consumer = _consumer(spark, args)
-    return release.release_folders(spark, *areas, consumer, max_volume_bytes=args.max_volume_bytes)
+    options = {"overwrite": args.overwrite, "max_volume_bytes": args.max_volume_bytes}
+    return release.release_folders(spark, *areas, _consumer(spark, args), **options)
 
 
 def release_loads(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -216,7 +225,12 @@ def _parser() -> argparse.ArgumentParser:
     add(publish, _options("staging", "target", mode=modes))
     add(register_uploads, *uploads)
     add(deliver_and_announce, *uploads, _options(inventory={"help": "what the store holds"}))
-    add(release_folders, _options("staging", "archive-area", "target"), volumes, *consumer)
+    overwrite = {"action": "store_true", "help": "replace each table instead of appending"}
+    areas = _options("staging", "archive-area", "target", overwrite=overwrite)
+    add(release_folders, areas, volumes, *consumer)
     add(release_loads, table, _options("load-column", "target", "ledger"), *consumer)
-    add(query, _options("data-dir")).add_argument("name", choices=sorted(QUERIES), metavar="NAME")
+    by_name = add(query, _options("data-dir"))
+    by_name.add_argument("name", choices=sorted(QUERIES), metavar="NAME")
+    by_name.formatter_class = argparse.RawDescriptionHelpFormatter
+    by_name.epilog = "\n".join(f"{name}\n    {QUERIES[name].__doc__}" for name in sorted(QUERIES))
     return parser

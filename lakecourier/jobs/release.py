@@ -34,13 +34,17 @@ def release_folders(
     target_area: str,
     consumer: Consumer,
     run_at: datetime | None = None,
+    *,
+    overwrite: bool = False,
     max_volume_bytes: int | None = None,
 ) -> DataFrame:
     """Release every table folder of a staging area into the target area's folder of that name.
 
-    A table with a failed archive, upload or notice is left untouched, and stops no other. Returns
-    one row per `table` with `n_partitions`, `n_delivered`, `n_notices`, `n_not_cleaned`, its first
-    `error`, and `status`: 'released', 'held', 'no_partition', or 'failed' if a move did.
+    Partitions are appended, or with `overwrite` replace their whole table. A table with a failed
+    archive, upload or notice is left untouched, and stops no other. `run_at` names the tars.
+
+    Returns one row per `table` with `n_partitions`, `n_delivered`, `n_notices`, `n_not_cleaned`,
+    its first `error`, and `status`: 'released', 'held', 'no_partition', or 'failed' if a move did.
     """
     archive_area = scratch.qualify(spark, archive_area)
     target_root = F.concat(F.lit(f"{scratch.qualify(spark, target_area)}/"), "table")
@@ -57,7 +61,8 @@ def release_folders(
     notices = consumer.announce(_without_failed(uploads, uploads), "record")
 
     cleared = _without_failed(entries, uploads, notices)
-    moves = publishing.append_listed(cleared.where(publishing.is_published()), "record")
+    publish = publishing.overwrite_listed if overwrite else publishing.append_listed
+    moves = publish(cleared.where(publishing.is_published()), "record")
     loose = _without_failed(entries.where(~publishing.is_published()), uploads, notices, moves)
     loose = skew.lookup(loose, folders.distinct(), ["root"], "left_semi")
     removals = cleanup.prune_listed(loose, keep_nested_archives=True, on_error="record")

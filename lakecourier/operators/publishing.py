@@ -59,7 +59,11 @@ def overwrite_tables(pairs: DataFrame, on_error: scratch.OnError = "raise") -> D
     Returns one row per pair, whose `status` is 'replaced', 'failed' with an `error`, or 'refused'
     if nothing was staged. A target that is not replaced is left as it was.
     """
-    entries = listing.walk(pairs)
+    return overwrite_listed(listing.walk(pairs), on_error)
+
+
+def overwrite_listed(entries: DataFrame, on_error: scratch.OnError = "raise") -> DataFrame:
+    """`overwrite_tables` for a `walk` of the pairs that the caller has already taken."""
     is_staged = rf"is_dir AND path RLIKE r'^({GATHERED}/)?[^/]*=[^/]*\z' AS is_staged"
     facts = skew.stack(
         entries.selectExpr("root", "target_root", is_staged),

@@ -90,13 +90,13 @@ objects AS (
            list({{'ok': ok, 'at': started_at, 'route': route, 'status': http_status}}
                 ORDER BY started_at, request_id) AS tries
     FROM requests WHERE http_method = 'PUT' GROUP BY ALL),
-judged AS (SELECT *, list_filter(tries, lambda t: t.ok) AS good FROM objects)
+classified AS (SELECT *, list_filter(tries, lambda t: t.ok) AS good FROM objects)
 SELECT bucket_name, object_key, len(tries) AS n_attempts, len(tries) - len(good) AS n_failed,
        good[1]['at'] AS delivered_at, tries[-1].route AS last_route,
        tries[-1].status AS last_status,
        CASE WHEN len(good) = 0 THEN 'failed' WHEN good[1].route = 'spool' THEN 'fallback'
             WHEN tries[1].ok THEN 'first_try' ELSE 'retried' END AS outcome
-FROM judged
+FROM classified
 """
 
 
@@ -130,11 +130,11 @@ def verify_presigned_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_upload_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every notice; the valid are written as a table and the rest quarantined."""
     notices, producers = load_all(spark, data_dir, "upload_notices", "producers")
-    judged = deliveries.sort_notices(notices, producers, scratch.new_folder(spark, "notices"))
-    return judged.select("notice_id", "producer_id", *OBJECT_KEY, "verdict")
+    classified = deliveries.sort_notices(notices, producers, scratch.new_folder(spark, "notices"))
+    return classified.select("notice_id", "producer_id", *OBJECT_KEY, "verdict")
 
 
-JUDGED_NOTICES_SQL = f"""WITH {LOG_VIEWS_SQL},
+NOTICE_VERDICTS_SQL = f"""WITH {LOG_VIEWS_SQL},
 sent AS (
     SELECT *, url_decode(regexp_extract_all(request_url, '[?&]producer-id=([^&]*)', 1)[1])
                AS producer_id,

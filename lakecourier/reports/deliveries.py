@@ -24,7 +24,7 @@ def accepted_notices(notices: DataFrame) -> DataFrame:
     return accepted.select("notice_id", "sent_at", *OBJECT_KEY)
 
 
-def judge_notices(notices: DataFrame, producers: DataFrame) -> DataFrame:
+def classify_notices(notices: DataFrame, producers: DataFrame) -> DataFrame:
     """Each notice once, with its raw text, its sender, its object and a `verdict`.
 
     That is the first of 'bad_body', 'bad_url', 'unknown_producer' and 'bad_signature' that
@@ -41,19 +41,19 @@ def judge_notices(notices: DataFrame, producers: DataFrame) -> DataFrame:
 
 
 def sort_notices(notices: DataFrame, producers: DataFrame, location: str) -> DataFrame:
-    """Write `judge_notices` in one pass, split in `area=valid` and `area=quarantine`, and read it.
+    """Write `classify_notices` in one pass, as `area=valid` and `area=quarantine`, and read it.
 
     Only quarantined notices keep their raw text, since that of a valid one is a working link.
     """
-    judged = judge_notices(notices, producers).withColumns(
+    classified = classify_notices(notices, producers).withColumns(
         {
             "area": F.expr("if(verdict = 'valid', 'valid', 'quarantine')"),
             "request_url": F.expr("if(verdict = 'valid', NULL, request_url)"),
             "body": F.expr("if(verdict = 'valid', NULL, body)"),
         }
     )
-    judged.write.partitionBy("area").parquet(location)
-    return notices.sparkSession.read.schema(judged.schema).parquet(location)
+    classified.write.partitionBy("area").parquet(location)
+    return notices.sparkSession.read.schema(classified.schema).parquet(location)
 
 
 def reconcile_deliveries(

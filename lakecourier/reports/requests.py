@@ -74,7 +74,7 @@ def outages(
 
 
 def verify_presigned(requests: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Judge each use of a presigned URL by signing the logged request again.
+    """Check each use of a presigned URL by signing the logged request again.
 
     The `verdict` is the first of 'malformed', 'unknown_bucket', 'bad_signature', 'early' and
     'expired' that applies, or else 'valid'.

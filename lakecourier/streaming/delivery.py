@@ -56,14 +56,14 @@ class ArchiveDelivery:
             skip_batch(batch)
             return
         known = self.buckets.selectExpr("bucket_name", "true AS has_bucket")
-        judged = tasks.extend_rows(
+        screened = tasks.extend_rows(
             tasks.spread(skew.lookup(batch, known, ["bucket_name"], "left"), "path"),
             _reason_not_to_send,
             ["source", "has_bucket"],
             "reason string",
             drops=["has_bucket"],
         )
-        sendable = self.arrivals.write(judged, batch_id).where("reason IS NULL").drop("reason")
+        sendable = self.arrivals.write(screened, batch_id).where("reason IS NULL").drop("reason")
         newest = rewriting.current_rows(sendable, OBJECT_KEY, _VERSION)
         if not self.ledger.is_empty():
             keys = sendable.select(*OBJECT_KEY)

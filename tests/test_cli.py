@@ -53,6 +53,12 @@ def test_a_bad_folder_sets_the_exit_status(command):
     assert command("archive-folders missing --beside") == 1
 
 
+def test_a_failed_step_is_explained_in_one_line(command, tmp_path, capsys):
+    make_tree(tmp_path, {"s/k=1/f": b"", "t/k=1": b"a file in the way"})
+    assert command("publish --staging s --target t") == 1
+    assert "publishing failed" in capsys.readouterr().err
+
+
 def test_releases(command, tmp_path):
     make_tree(tmp_path, {"s/t/k=1/f": b"1"})
     assert command(f"release-folders --staging s --archive-area a --target out {CONSUMER}") == 0
@@ -80,6 +86,13 @@ def test_a_query_runs_by_name(command, odd, capsys):
     assert "n_partitions" in capsys.readouterr().out
 
 
+def test_every_query_is_described_in_the_help(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    described = capsys.readouterr().out
+    assert all(query.__doc__ in described for query in cli.QUERIES.values())
+
+
 def test_a_missing_secret_is_named(command, monkeypatch):
     monkeypatch.delenv("AWS_SECRET_ACCESS_KEY")
     with pytest.raises(SystemExit, match="AWS_SECRET_ACCESS_KEY"):

@@ -48,7 +48,7 @@ WITH_SQL = [
     (store.reconcile_deliveries, store.RECONCILED_DELIVERIES_SQL),
     (store.upload_outcomes, store.UPLOAD_OUTCOMES_SQL),
     (store.store_outages, store.OUTAGES_SQL),
-    (store.parse_upload_notices, store.JUDGED_NOTICES_SQL),
+    (store.parse_upload_notices, store.NOTICE_VERDICTS_SQL),
     (store.reconcile_notices, store.RECONCILED_NOTICES_SQL),
     (store.delivery_latency, store.DELIVERY_LATENCY_SQL),
     (store.forecast_bucket_growth, store.BUCKET_GROWTH_SQL),
@@ -239,7 +239,7 @@ def test_presign_objects(spark, data_dir):
     )
 
 
-def judge_request(request, buckets):
+def verdict_on(request, buckets):
     query = parse_qs(urlsplit(request["url"]).query, keep_blank_values=True)
     stamp, lifetime, signature = (
         query.get(f"X-Amz-{name}", [""])[0] for name in ("Date", "Expires", "Signature")
@@ -264,7 +264,7 @@ def judge_request(request, buckets):
 def test_verify_presigned_requests(spark, data_dir):
     buckets = buckets_of(data_dir)
     assert bag(store.verify_presigned_requests(spark, data_dir)) == Counter(
-        (request["request_id"], *judge_request(request, buckets))
+        (request["request_id"], *verdict_on(request, buckets))
         for request in requests_of(data_dir)
         if request["url"] is not None
     )

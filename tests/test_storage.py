@@ -1,10 +1,16 @@
 from __future__ import annotations
 
+import random
+import zipfile
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyarrow import fs as arrow_fs
 
+from lakecourier.operators import inspecting, packing, restoring, uploading
 from lakecourier.sources import storage
-from tests.support import make_tree, read_tree
+from tests.support import ScriptedTransport, make_tree, read_tree
 
 
 @pytest.fixture(params=["mounted", "remote"])
@@ -28,6 +34,28 @@ def test_names_are_never_decoded(base, tmp_path):
             list(storage.read_range(source, 3, 3))
 
 
+def test_task_code_packs_reads_and_sends_on_either_kind_of_storage(base, tmp_path):
+    rows = pa.table({"noise": [random.Random(n).randbytes(200) for n in range(9000)]})
+    pq.write_table(rows, tmp_path / "part")
+    length, archive = (tmp_path / "part").stat().st_size, f"{base}/k=1/a.tar"
+    members = iter([(archive, "part", f"{base}/part", length, 0)])
+    ((_, *totals, error),) = packing._write_archives(1, members)
+    assert (inspecting._verify(archive), error) == (("ok", totals[2], *totals[:2]), None)
+    assert pa.Table.from_batches(restoring._read_parquet(rows.schema, archive, 512, length)) == rows
+
+    transport = ScriptedTransport(tmp_path / "log", {"": [500, 500, 200]})
+    routes = (*uploading.WITH_FALLBACK, *uploading.PRESIGNED)
+    assert uploading.put_file(transport, routes, archive, "url", totals[2]).attempts == 3
+    sent = {request["body"].encode("latin-1") for request in transport.requests()}
+    assert sent == {(tmp_path / "k=1/a.tar").read_bytes()}
+
+
+def test_a_zip_can_be_written_without_seeking(base, tmp_path):
+    with storage.write_atomically(f"{base}/a.zip") as out, zipfile.ZipFile(out, "w") as bundle:
+        bundle.writestr("module.py", "x = 1")
+    assert zipfile.ZipFile(tmp_path / "a.zip").read("module.py") == b"x = 1"
+
+
 def test_missing_locations(base):
     assert storage.stat(f"{base}/no") is None
     assert storage.file_length(base) is None
