@@ -3,7 +3,8 @@
 The functions on many tables take a DataFrame of `root`, the staging folder, and `target_root`.
 Only direct child folders with a `=` in their name are published. Tars stay in staging, with the
 folders that hold them. A file is always in exactly one place, so a run that stopped anywhere is
-finished by running it again. There must be only one publisher per target at a time.
+finished by running it again. There must be only one publisher per target at a time. In an object
+store a move is a copy and a delete, and a stop between the two leaves that file twice.
 """
 
 from __future__ import annotations
@@ -116,7 +117,7 @@ def publish_table(
     Overwriting with nothing staged would empty the table, and is refused unless `allow_empty`.
     """
     source, target = scratch.qualify(spark, staging_root), scratch.qualify(spark, target_root)
-    if f"{source}/".startswith(f"{target}/") or target.startswith(f"{source}/"):
+    if _overlap(source, target):
         raise ValueError(f"staging folder {source} and target {target} overlap")
     if storage.stat(source) is None:
         raise FileNotFoundError(f"staging folder {source} does not exist")
@@ -156,6 +157,10 @@ def publish_by_writing(
         return publish_table(spark, copy, target, mode)
 
 
+def _overlap(one: str, other: str) -> bool:
+    return f"{one}/".startswith(f"{other}/") or other.startswith(f"{one}/")
+
+
 def _gather(entries: DataFrame, on_error: scratch.OnError) -> DataFrame:
     into = F.expr(f"concat(root, '/{GATHERED}')")
     return _move(entries.where(is_published()).withColumn("into", into), on_error)
@@ -209,6 +214,8 @@ def _move_folder(
     """
     source, destination = f"{root}/{name}", f"{into}/{name}"
     try:
+        if _overlap(root, target_root):
+            raise OSError(f"the staging folder and the target {target_root} overlap")
         storage.check_move(root, target_root, run_folder)
         if into != target_root:
             storage.require_folder_renames(target_root)

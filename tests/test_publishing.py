@@ -135,6 +135,14 @@ def test_overlapping_folders_are_refused(spark, tmp_path, target):
         publishing.publish_table(spark, str(tmp_path), f"{tmp_path}{target}", "overwrite")
 
 
+def test_a_table_is_not_published_onto_itself(spark, own):
+    make_tree(own, {"k=1/f": b"1"})
+    assert publishing.overwrite_tables(
+        pairs(spark, (own, own)), "record"
+    ).first().status == "failed"
+    assert read_tree(own) == {"k=1/f": b"1"}
+
+
 @pytest.mark.parametrize("by_writing", [False, True])
 @pytest.mark.parametrize(
     ("mode", "ids"), [("append", [1, 2, 3, 4]), ("overwrite", [3, 4]), ("replace", [1, 3, 4])]
