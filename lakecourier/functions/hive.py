@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -13,18 +14,6 @@ DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 ESCAPED_CHARACTERS = r"""[\x00-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
 
 
-def escape(text: Column) -> Column:
-    pieces = F.split(text, f"(?={ESCAPED_CHARACTERS})")
-    escaped = F.transform(
-        pieces,
-        lambda piece: F.when(
-            piece.rlike(f"^{ESCAPED_CHARACTERS}"),
-            F.concat(F.format_string("%%%02X", F.ascii(piece)), F.substr(piece, F.lit(2))),
-        ).otherwise(piece),
-    )
-    return F.array_join(escaped, "")
-
-
 def unescape(text: str) -> Column:
     """Turn each %XX into the character of that code, in one pass. Any other % stays."""
     return F.expr(f"""
@@ -48,17 +37,29 @@ def column_value(folder: str) -> Column:
 
 def stored_value(column: str) -> Column:
     """A column's value as its folder keeps it: text, and null for all of the default partition."""
-    return F.expr(f"nullif(nullif(string(`{column}`), ''), '{DEFAULT_PARTITION}')")
+    return F.expr(_stored(column))
 
 
 def folder_of(columns: Sequence[str]) -> Column:
     """The relative folder that holds a row of a table partitioned by `columns`."""
-    levels = [
-        F.concat(
-            escape(F.lit(column)),
-            F.lit("="),
-            F.coalesce(escape(stored_value(column)), F.lit(DEFAULT_PARTITION)),
-        )
-        for column in columns
-    ]
+    levels = []
+    for column in columns:
+        name = re.sub(ESCAPED_CHARACTERS, lambda found: f"%{ord(found[0]):02X}", column)
+        value = F.coalesce(_escape(_stored(column)), F.lit(DEFAULT_PARTITION))
+        levels.append(F.concat(F.lit(f"{name}="), value))
     return F.concat_ws("/", *levels)
+
+
+def _stored(column: str) -> str:
+    return f"nullif(nullif(string(`{column}`), ''), '{DEFAULT_PARTITION}')"
+
+
+def _escape(text: str) -> Column:
+    pattern = ESCAPED_CHARACTERS.replace("\\", "\\\\").replace("'", "\\'")
+    return F.expr(f"""
+        array_join(transform(
+            split({text}, '(?={pattern})'),
+            piece -> if(
+                piece RLIKE '^{pattern}',
+                concat(format_string('%%%02X', ascii(piece)), substr(piece, 2)),
+                piece)), '')""")

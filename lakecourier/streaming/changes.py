@@ -1,18 +1,20 @@
 """Follow storage's change log as a stream, to know when and what to archive.
 
-A change counts however late it comes. Each job's `writer` starts it, and `result` reads what it
-has written so far.
+By default a change counts however late it comes; see `once_each` for what a `horizon` changes.
+Each job's `writer` starts it, and `result` reads what it has written so far.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakecourier.operators import partitions, skew
 from lakecourier.operators.partitions import PARTITION_KEY
-from lakecourier.streaming.tables import BatchTable, for_each_batch
+from lakecourier.streaming.tables import BatchTable, for_each_batch, once_each
 
 
 class LatestPartitions:
@@ -56,7 +58,7 @@ class QuietPartitions:
         self.location, self.gap_s = location, gap_s
         self.slots = BatchTable(spark, f"{location}/slots", [*PARTITION_KEY, "slot"])
 
-    def writer(self, changes: DataFrame) -> DataStreamWriter:
+    def writer(self, changes: DataFrame, horizon: timedelta | None = None) -> DataStreamWriter:
         writes = changes.where("change_type = 'write'").where(partitions.is_data_file())
         writes = partitions.in_partitions(writes).selectExpr(
             "change_id",
@@ -64,8 +66,9 @@ class QuietPartitions:
             f"floor(unix_seconds(changed_at) / {self.gap_s}) AS slot",
             "changed_at",
             "coalesce(length, 0) AS length",
+            "logged_at",
         )
-        once = writes.dropDuplicates(["change_id"])
+        once = once_each(writes, "change_id", horizon)
         slots = once.groupBy(*self.slots.key).agg(
             F.min("changed_at").alias("first_write_at"),
             F.max("changed_at").alias("last_write_at"),

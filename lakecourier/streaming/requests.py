@@ -1,12 +1,14 @@
 """Follow the store's request log and the notice log as streams.
 
-No row is dropped for lateness and a repeated row counts once however late it comes, so there are
-no watermarks and state grows with the number of requests. Give long-lived jobs the RocksDB state
-store. Each job's `writer` starts it, and `result` reads what it has written so far.
+By default no row is dropped for lateness and a repeated row counts once however late it comes;
+see `once_each` for what a `horizon` changes. Each job's `writer` starts it, and `result` reads
+what it has written so far.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,7 +17,7 @@ from lakecourier.operators import skew
 from lakecourier.operators.objects import OBJECT_KEY, URL_LIFETIME_S
 from lakecourier.reports import deliveries
 from lakecourier.reports.requests import SUCCEEDED
-from lakecourier.streaming.tables import BatchTable, for_each_batch
+from lakecourier.streaming.tables import BatchTable, for_each_batch, once_each
 
 _SLOT = (*OBJECT_KEY, "slot")
 
@@ -27,7 +29,7 @@ class UploadHealth:
         self.location = location
         self.hours = BatchTable(spark, f"{location}/hours", ["bucket_name", "hour_start"])
 
-    def writer(self, requests: DataFrame) -> DataStreamWriter:
+    def writer(self, requests: DataFrame, horizon: timedelta | None = None) -> DataStreamWriter:
         puts = requests.where("http_method = 'PUT'").selectExpr(
             "request_id",
             "bucket_name",
@@ -35,8 +37,9 @@ class UploadHealth:
             "route",
             "http_status",
             "size_bytes",
+            "logged_at",
         )
-        once = puts.dropDuplicates(["request_id"])
+        once = once_each(puts, "request_id", horizon)
         hours = once.groupBy(*self.hours.key).agg(
             F.count("*").alias("n_puts"),
             F.expr(f"count_if({SUCCEEDED}) AS n_ok"),
@@ -58,10 +61,8 @@ class DeliveryLedger:
         self.location = location
         self.ledger = BatchTable(spark, f"{location}/ledger", OBJECT_KEY)
 
-    def writer(self, requests: DataFrame) -> DataStreamWriter:
-        once = requests.select(
-            "request_id", *OBJECT_KEY, "http_method", "started_at", "size_bytes", "http_status"
-        ).dropDuplicates(["request_id"])
+    def writer(self, requests: DataFrame, horizon: timedelta | None = None) -> DataStreamWriter:
+        once = once_each(requests.drop("route", "url", "duration_ms"), "request_id", horizon)
         is_store = f"http_method = 'PUT' AND {SUCCEEDED}"
         objects = once.groupBy(*OBJECT_KEY).agg(
             F.count("*").alias("n_requests"),

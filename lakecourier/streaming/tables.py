@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,19 @@ class BatchTable:
             storage.move(unfinished, folder)
 
 
+def once_each(log: DataFrame, row_id: str, horizon: timedelta | None) -> DataFrame:
+    """Drop a log's repeated rows.
+
+    Without a `horizon` that is exact however late a row comes, and every id is kept in state for
+    ever. With one the state is bounded, but a row whose `logged_at` lies further than that behind
+    the newest is dropped.
+    """
+    if horizon is None:
+        return log.dropDuplicates([row_id])
+    recent = log.withWatermark("logged_at", f"{int(horizon.total_seconds())} seconds")
+    return recent.dropDuplicatesWithinWatermark([row_id])
+
+
 def progress_folder(spark: SparkSession, location: str) -> str:
     return f"{scratch.qualify(spark, location)}/progress"
 

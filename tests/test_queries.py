@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import json
 import math
+import os
 import re
 import statistics
 from collections import Counter, defaultdict
@@ -339,8 +340,8 @@ def earlier_puts(data_dir):
 
 
 @pytest.fixture
-def long_log(given_tables):
-    return given_tables.removesuffix("sf0.01") + "sf0.1"
+def long_log():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
 def test_predicted_durations_beat_the_median_on_later_uploads(spark, long_log):

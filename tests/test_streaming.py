@@ -91,6 +91,18 @@ def test_upload_health_counts_late_rows_and_not_repeated_ones(spark, tmp_path):
     }
 
 
+def test_a_horizon_bounds_the_ids_that_are_remembered(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", SCHEMAS["store_requests"])
+    job = requests.UploadHealth(spark, f"{tmp_path}/job")
+    for day in range(3):
+        rows = [(*request(10 * day + n, 0)[:-1], START + timedelta(days=day)) for n in range(5)]
+        writer = job.writer(inbox.add(*rows, *rows), horizon=timedelta(hours=1))
+        stream = writer.trigger(availableNow=True).start()
+        stream.awaitTermination()
+    held = {state.operatorName: state.numRowsTotal for state in stream.lastProgress.stateOperators}
+    assert (job.result().first().n_puts, held["dedupeWithinWatermark"]) == (15, 5)
+
+
 def test_the_ledger_ignores_older_values_and_a_replayed_batch(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", SCHEMAS["store_requests"])
     job = requests.DeliveryLedger(spark, f"{tmp_path}/job")
