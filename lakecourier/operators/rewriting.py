@@ -2,8 +2,8 @@
 
 Nothing else may write to the table meanwhile. A rewrite that would lose something is refused: the
 schema must have all of the table's columns, and the partitions must hold only Parquet files.
-Partitions are swapped one by one; if the whole application dies between the two renames of one,
-that partition has to be moved back by hand from where `swapping` put it.
+Partitions are swapped one by one, so a run that stops may leave some old, some new, and some
+missing between their two renames. The next rewrite of the table first puts the missing ones in.
 """
 
 from __future__ import annotations
@@ -17,12 +17,14 @@ from pyspark.sql.types import StructType
 
 from lakecourier.functions import hive, paths
 from lakecourier.operators import skew, staging, swapping
-from lakecourier.runtime import scratch
+from lakecourier.runtime import scratch, tasks
 from lakecourier.sources import listing, storage
 
 ROWS_PER_FILE = 1_000_000
 # The most partitions that are picked out by a filter; more are picked out by a join.
 MAX_FILTER_VALUES = 10_000
+# Rewritten partitions wait here, inside their table, until they are swapped in.
+REWRITTEN = "_rewritten"
 
 _IS_VISIBLE_FILE = "NOT is_dir AND left(substring_index(path, '/', -1), 1) NOT IN ('_', '.')"
 _IS_PARQUET = "endswith(path, '.parquet')"
@@ -44,6 +46,7 @@ def upsert(
     """
     spark = changes.sparkSession
     target = scratch.qualify(spark, target)
+    _recover(spark, target, by)
     stored = _read_all_columns(spark, target, changes.schema)
     incoming = current_rows(staging.with_stored_values(changes, by), key, version)
     held = stored.select(*key, F.struct(*version).alias("_held"), F.struct(*by).alias("_from"))
@@ -81,6 +84,7 @@ def compact(
     target = scratch.qualify(spark, target)
     if storage.stat(target) is None:
         raise FileNotFoundError(f"table {target} does not exist")
+    _recover(spark, target, by)
     rows = _read_all_columns(spark, target, schema).select(
         "*", F.expr("_metadata.file_path AS _file"), F.expr("_metadata.row_index AS _index")
     )
@@ -136,9 +140,31 @@ def _swap_in(rewritten: str, target: str, touched: DataFrame) -> DataFrame:
     entries = listing.walk(touched.select(sides, "path", F.col("path").alias("partition")))
     if unread := entries.where(f"{_IS_VISIBLE_FILE} AND NOT {_IS_PARQUET}").first():
         raise ValueError(f"rewriting {target} would lose {unread.path}, which is not Parquet")
-    swaps = entries.where((F.col("root") == rewritten) & F.expr("path = partition")).select(
-        F.lit(target).alias("target_root"),
-        "path",
-        F.when(F.col("is_dir"), paths.location()).alias("incoming"),
-    )
+
+    waiting = f"{target}/{REWRITTEN}"
+    storage.make_folder(target)
+    storage.move(rewritten, waiting)
+    folders = entries.where((F.col("root") == rewritten) & F.expr("path = partition"))
+    receipts = _swap_from(waiting, target, folders)
+    storage.discard(waiting)
+    return receipts
+
+
+def _swap_from(waiting: str, target: str, folders: DataFrame) -> DataFrame:
+    incoming = F.when(F.col("is_dir"), F.concat(F.lit(f"{waiting}/"), "path")).alias("incoming")
+    swaps = folders.select(F.lit(target).alias("target_root"), "path", incoming)
     return swapping.swap_folders(swaps).drop("incoming")
+
+
+def _recover(spark: SparkSession, target: str, by: Sequence[str]) -> None:
+    """After a stopped rewrite, fill the gaps from its waiting partitions and take out the rest."""
+    waiting = f"{target}/{REWRITTEN}"
+    if storage.stat(waiting) is None:
+        return
+    folders = listing.list_files(listing.roots_at(spark, waiting, target))
+    folders = folders.where(F.col("is_dir") & (paths.depth() == len(by)))
+    is_waiting = F.col("root") == waiting
+    missing = folders.where(is_waiting).join(folders.where(~is_waiting), "path", "left_anti")
+    _swap_from(waiting, target, missing)
+    columns = "target_root string, path string, incoming string"
+    swapping.swap_folders(tasks.rows_of(spark, columns, [(target, REWRITTEN, None)]))

@@ -99,6 +99,24 @@ def test_upsert_repairs_a_merge_that_stopped_between_two_partitions(spark, own):
     assert upsert(spark, own / "t", (1, "new", 2)) == ({"name=old"}, {(1, "new", 2): 1})
 
 
+@pytest.mark.parametrize("place", ["own", "tmp_path"])
+def test_a_merge_that_died_between_two_renames_loses_no_row(spark, request, monkeypatch, place):
+    base = request.getfixturevalue(place)
+    upsert(spark, base / "t", (1, "a", 1), (2, "a", 1), (3, "b", 1), (4, "b", 1))
+    changes = [(1, "a", 2), (3, "c", 2)]
+
+    def die_after_the_first_rename(swaps):
+        (base / "t/name=a").rename(base / "aside")
+        raise SystemExit
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(swapping, "swap_folders", die_after_the_first_rename)
+        upsert(spark, base / "t", *changes)
+    _, rows = upsert(spark, base / "t", *changes)
+    assert rows == Counter([*changes, (2, "a", 1), (4, "b", 1)])
+    assert not (base / "t" / rewriting.REWRITTEN).exists()
+
+
 @pytest.mark.parametrize("max_filter_values", [0, rewriting.MAX_FILTER_VALUES])
 def test_compaction_gives_exactly_the_needed_files(spark, own, monkeypatch, max_filter_values):
     monkeypatch.setattr(rewriting, "MAX_FILTER_VALUES", max_filter_values)
