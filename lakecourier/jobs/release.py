@@ -41,7 +41,8 @@ def release_folders(
     """Release every table folder of a staging area into the target area's folder of that name.
 
     Partitions are appended, or with `overwrite` replace their whole table. A table with a failed
-    archive, upload or notice is left untouched, and stops no other. `run_at` names the tars.
+    listing, archive, upload or notice is left untouched and stops no other. `run_at` names the
+    tars.
 
     Returns one row per `table` with `n_partitions`, `n_delivered`, `n_notices`, `n_not_cleaned`,
     its first `error`, and `status`: 'released', 'held', 'no_partition', or 'failed' if a move did.
@@ -49,7 +50,9 @@ def release_folders(
     archive_area = scratch.qualify(spark, archive_area)
     target_root = F.concat(F.lit(f"{scratch.qualify(spark, target_area)}/"), "table")
     tables = listing.tables_in(spark, staging_area).withColumn("target_root", target_root)
-    entries = listing.walk(tables)
+    listed = listing.walk(tables, on_error="record")
+    unlisted = listed.where("error IS NOT NULL")
+    entries = (listed if unlisted.isEmpty() else _without_failed(listed, unlisted)).drop("error")
     folders = partitions.in_partitions(entries).where("is_dir").select("root")
 
     placement = Placement.in_area(archive_area, times.archive_name(run_at))
@@ -69,22 +72,23 @@ def release_folders(
 
     facts = skew.stack(
         entries.where("path = ''").select("root", "table"),
+        unlisted.selectExpr("root", "table", "error AS hold_error"),
         folders.selectExpr("root", "1 AS n_partitions"),
         archives.selectExpr("root", "error AS pack_error"),
-        uploads.selectExpr("root", "int(error IS NULL) AS n_delivered", "error AS send_error"),
-        notices.selectExpr("root", "int(error IS NULL) AS n_notices", "error AS send_error"),
+        uploads.selectExpr("root", "int(error IS NULL) AS n_delivered", "error AS hold_error"),
+        notices.selectExpr("root", "int(error IS NULL) AS n_notices", "error AS hold_error"),
         moves.selectExpr("root", "error AS move_error"),
         removals.selectExpr("root", "int(error IS NOT NULL) AS n_not_cleaned"),
     )
-    status = """CASE WHEN count(n_partitions) = 0 THEN 'no_partition'
-                     WHEN count(send_error) > 0 THEN 'held'
+    status = """CASE WHEN count(hold_error) > 0 THEN 'held'
+                     WHEN count(n_partitions) = 0 THEN 'no_partition'
                      WHEN count(move_error) > 0 THEN 'failed' ELSE 'released' END"""
     counts = ("n_partitions", "n_delivered", "n_notices", "n_not_cleaned")
     return facts.groupBy("root").agg(
         F.max("table").alias("table"),
         F.expr(status).alias("status"),
         *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
-        F.expr("coalesce(min(pack_error), min(send_error), min(move_error)) AS error"),
+        F.expr("coalesce(min(pack_error), min(hold_error), min(move_error)) AS error"),
     )
 
 

@@ -59,25 +59,29 @@ def list_files(roots: DataFrame, budget: int = WALK_BUDGET) -> DataFrame:
     return walk(roots, budget).where("path <> ''")
 
 
-def walk(folders: DataFrame, budget: int = WALK_BUDGET) -> DataFrame:
+def walk(
+    folders: DataFrame, budget: int = WALK_BUDGET, on_error: scratch.OnError = "raise"
+) -> DataFrame:
     """A snapshot of the given folders and everything below them.
 
     A folder is a `root`, or a `path` in it if there is such a column. Each folder is listed
     itself too, with a null `is_dir` if it is missing. A task walks one folder until its budget
     is spent; the subfolders that it has not opened are dealt out again, so that a few passes
     spread even one huge table over the whole cluster.
+
+    A folder that cannot be read fails the job. With `on_error="record"` it gives a row with an
+    `error` instead, and the other rows of its root are then not complete.
     """
+    subtree, schema = _subtree, f"{_ENTRY_SCHEMA}, is_unopened boolean"
+    if on_error == "record":
+        subtree, schema = _subtree_or_error, f"{schema}, error string"
     folders = _spread(folders)
     if "path" not in folders.columns:
         folders = folders.withColumn("path", F.lit(""))
     passes: list[DataFrame] = []
     while True:
-        found = tasks.explode_rows(
-            folders,
-            partial(_subtree, budget=budget, with_start=not passes),
-            ["root", "path"],
-            _ENTRY_SCHEMA + ", is_unopened boolean",
-        )
+        work = partial(subtree, budget=budget, with_start=not passes)
+        found = tasks.explode_rows(folders, work, ["root", "path"], schema)
         found, counts = scratch.save_counting(found, unopened="is_unopened")
         passes.append(found.drop("is_unopened"))
         if not counts["unopened"]:
@@ -122,6 +126,14 @@ def _subtree(root: str, start: str | None, budget: int, with_start: bool) -> Ite
                 yield *_row(path, child), child.is_dir
 
 
+def _subtree_or_error(root: str, start: str | None, **options: int) -> Iterator[tuple]:
+    try:
+        for row in _subtree(root, start, **options):
+            yield *row, None
+    except OSError as error:
+        yield *_row(None, None), False, f"{root}: {error}"
+
+
 def _row(path: str | None, entry: storage.Entry | None) -> tuple:
     return (path, *entry[1:]) if entry else (path, None, None, None)
 

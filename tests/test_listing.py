@@ -34,6 +34,12 @@ def test_a_walk_tells_missing_folders_from_empty_ones(spark, tmp_path):
     assert bag(walked, "path", "is_dir") == {("", True): 1, ("", None): 1}
 
 
+def test_an_unreadable_folder_is_never_taken_for_a_shorter_one(spark, tmp_path):
+    (tmp_path / "loop").symlink_to(tmp_path / "loop")
+    with pytest.raises(Exception, match="symbolic links"):
+        listing.list_files(roots(spark, tmp_path))
+
+
 def test_partitions_are_the_direct_child_folders(spark, tmp_path):
     make_tree(tmp_path, TREE)
     for seconds, name in enumerate(["k=a%2Fb", "k=2", "empty"]):
