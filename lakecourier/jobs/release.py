@@ -42,7 +42,8 @@ def release_folders(
 
     Partitions are appended, or with `overwrite` replace their whole table. A table with a failed
     listing, archive, upload or notice is left untouched and stops no other. `run_at` names the
-    tars.
+    tars, and so must be new for each run. A released partition that still holds a tar of its own
+    is delivered again as an empty archive, but never overwrites anything.
 
     Returns one row per `table` with `n_partitions`, `n_delivered`, `n_notices`, `n_not_cleaned`,
     its first `error`, and `status`: 'released', 'held', 'no_partition', or 'failed' if a move did.
@@ -64,8 +65,10 @@ def release_folders(
     notices = consumer.announce(_without_failed(uploads, uploads), "record")
 
     cleared = _without_failed(entries, uploads, notices)
-    publish = publishing.overwrite_listed if overwrite else publishing.append_listed
-    moves = publish(cleared.where(publishing.is_published()), "record")
+    if overwrite:
+        moves = publishing.overwrite_listed(cleared, "record")
+    else:
+        moves = publishing.append_listed(cleared.where(publishing.is_published()), "record")
     loose = _without_failed(entries.where(~publishing.is_published()), uploads, notices, moves)
     loose = skew.lookup(loose, folders.distinct(), ["root"], "left_semi")
     removals = cleanup.prune_listed(loose, keep_nested_archives=True, on_error="record")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakecourier.functions import paths
-from lakecourier.operators import cleanup, skew, staging, swapping
+from lakecourier.operators import cleanup, partitions, skew, staging, swapping
 from lakecourier.runtime import scratch, tasks
 from lakecourier.sources import listing, storage
 
@@ -54,21 +54,29 @@ def append_listed(entries: DataFrame, on_error: scratch.OnError = "raise") -> Da
     return _move(entries.withColumn("into", F.col("target_root")), on_error)
 
 
-def overwrite_tables(pairs: DataFrame, on_error: scratch.OnError = "raise") -> DataFrame:
+def overwrite_tables(
+    pairs: DataFrame, on_error: scratch.OnError = "raise", skip_published: bool = True
+) -> DataFrame:
     """Replace each target as a whole by its staged partitions.
 
     Returns one row per pair, whose `status` is 'replaced', 'failed' with an `error`, or 'refused'
     if nothing was staged. A target that is not replaced is left as it was.
+
+    A partition whose only files are tars is what an earlier publish has left behind. Unless
+    `skip_published` is off it does not count as staged, or a second run would empty the table.
     """
-    return overwrite_listed(listing.walk(pairs), on_error)
+    return overwrite_listed(listing.walk(pairs), on_error, skip_published)
 
 
-def overwrite_listed(entries: DataFrame, on_error: scratch.OnError = "raise") -> DataFrame:
+def overwrite_listed(
+    entries: DataFrame, on_error: scratch.OnError = "raise", skip_published: bool = True
+) -> DataFrame:
     """`overwrite_tables` for a `walk` of the pairs that the caller has already taken."""
-    is_staged = rf"is_dir AND path RLIKE r'^({GATHERED}/)?[^/]*=[^/]*\z' AS is_staged"
+    is_gathered = rf"is_dir AND path RLIKE r'^{GATHERED}/[^/]*=[^/]*\z'"
+    moves = _gather(entries, on_error, skip_published)
     facts = skew.stack(
-        entries.selectExpr("root", "target_root", is_staged),
-        _gather(entries, on_error).select("root", "target_root", "error"),
+        entries.selectExpr("root", "target_root", f"{is_gathered} AS is_staged"),
+        moves.selectExpr("root", "target_root", "true AS is_staged", "error"),
     )
     tables = facts.groupBy("root", "target_root").agg(
         F.expr("bool_or(is_staged) AS is_staged"), F.expr("min(error) AS move_error")
@@ -92,9 +100,10 @@ def overwrite_listed(entries: DataFrame, on_error: scratch.OnError = "raise") ->
 def replace_partitions(pairs: DataFrame) -> DataFrame:
     """Let each staged partition replace the target's of that name; all others are untouched.
 
-    Returns one row per partition, named by `path`.
+    Returns one row per partition, named by `path`. As in `overwrite_tables`, one whose only files
+    are tars is passed over.
     """
-    _gather(listing.walk(pairs), "raise")
+    _gather(listing.walk(pairs), "raise", skip_published=True)
     gathered = pairs.selectExpr(f"concat(root, '/{GATHERED}') AS root", "target_root")
     swaps = listing.list_partitions(gathered).selectExpr(
         "target_root", "partition_name AS path", "concat(root, '/', partition_name) AS incoming"
@@ -161,12 +170,12 @@ def _overlap(one: str, other: str) -> bool:
     return f"{one}/".startswith(f"{other}/") or other.startswith(f"{one}/")
 
 
-def _gather(entries: DataFrame, on_error: scratch.OnError) -> DataFrame:
+def _gather(entries: DataFrame, on_error: scratch.OnError, skip_published: bool) -> DataFrame:
     into = F.expr(f"concat(root, '/{GATHERED}')")
-    return _move(entries.where(is_published()).withColumn("into", into), on_error)
+    return _move(entries.where(is_published()).withColumn("into", into), on_error, skip_published)
 
 
-def _move(entries: DataFrame, on_error: scratch.OnError) -> DataFrame:
+def _move(entries: DataFrame, on_error: scratch.OnError, skip_published: bool = False) -> DataFrame:
     """Move listed partitions into the folders `into`, and return the receipts.
 
     A partition is renamed in one step where that gives the right result. The others move file by
@@ -177,7 +186,11 @@ def _move(entries: DataFrame, on_error: scratch.OnError) -> DataFrame:
     entries = entries.withColumn("partition_name", paths.first_segment())
     key = ["root", "target_root", "into", "partition_name"]
     is_tar = ~F.col("is_dir") & paths.is_archive()
-    folders = entries.groupBy(*key).agg(F.bool_or(is_tar).alias("has_tar"))
+    folders = entries.groupBy(*key).agg(
+        F.bool_or(is_tar).alias("has_tar"), F.bool_or(partitions.is_data_file()).alias("has_data")
+    )
+    if skip_published:
+        folders = folders.where("has_data OR NOT has_tar")
     folders = tasks.extend_rows(
         tasks.spread(folders, "into", "partition_name").sortWithinPartitions("root"),
         partial(_move_folder, run_folder),

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from contextlib import suppress
 
 import pytest
 
@@ -103,6 +104,15 @@ def test_one_table_is_emptied_only_on_request(spark, own):
     assert read_tree(own) == {"staging/_SUCCESS": b"", "target": None}
 
 
+@pytest.mark.parametrize("mode", ["overwrite", "replace"])
+def test_the_tars_that_publishing_leaves_behind_never_empty_the_target(spark, own, mode):
+    make_tree(own / "staging", {"k=1/f": b"1", "k=1/a.tar": b"t"})
+    publish(spark, own, mode)
+    with suppress(ValueError):
+        publish(spark, own, mode)
+    assert read_tree(own / "target") == {"k=1/f": b"1"}
+
+
 def test_a_stopped_overwrite_is_finished_with_all_its_partitions(spark, own):
     make_tree(own / "staging", {f"{publishing.GATHERED}/k=1/f": b"1", "k=2/f": b"2"})
     make_tree(own / "target", {"k=0/f": b"old"})
