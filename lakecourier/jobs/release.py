@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecourier.functions import times
+from lakecourier.functions import paths, times
 from lakecourier.jobs.consumer import Consumer
 from lakecourier.operators import archiving, cleanup, objects, partitions, publishing, skew, staging
 from lakecourier.operators.archiving import Placement
@@ -36,14 +36,15 @@ def release_folders(
     run_at: datetime | None = None,
     *,
     overwrite: bool = False,
+    include_empty: bool = False,
     max_volume_bytes: int | None = None,
 ) -> DataFrame:
     """Release every table folder of a staging area into the target area's folder of that name.
 
-    Partitions are appended, or with `overwrite` replace their whole table. A table with a failed
-    listing, archive, upload or notice is left untouched and stops no other. `run_at` names the
-    tars, and so must be new for each run. A released partition that still holds a tar of its own
-    is delivered again as an empty archive, but never overwrites anything.
+    Partitions are appended, or with `overwrite` replace their whole table. Those without a data
+    file are passed over unless `include_empty`, so the folders that one release leaves behind give
+    the next nothing to do. A table with a failed listing, archive, upload or notice is left
+    untouched and stops no other. `run_at` names the tars, and so must be new for each run.
 
     Returns one row per `table` with `n_partitions`, `n_delivered`, `n_notices`, `n_not_cleaned`,
     its first `error`, and `status`: 'released', 'held', 'no_partition', or 'failed' if a move did.
@@ -54,6 +55,8 @@ def release_folders(
     listed = listing.walk(tables, on_error="record")
     unlisted = listed.where("error IS NOT NULL")
     entries = (listed if unlisted.isEmpty() else _without_failed(listed, unlisted)).drop("error")
+    if not include_empty:
+        entries = scratch.save(_without_empty_partitions(entries))
     folders = partitions.in_partitions(entries).where("is_dir").select("root")
 
     placement = Placement.in_area(archive_area, times.archive_name(run_at))
@@ -148,6 +151,14 @@ def _without_failed(rows: DataFrame, *receipts: DataFrame) -> DataFrame:
     return skew.lookup(rows, failures.distinct(), ["root"], "left_anti")
 
 
+def _without_empty_partitions(entries: DataFrame) -> DataFrame:
+    has_data = F.bool_or(partitions.is_data_file())
+    folders = partitions.per_partition(partitions.in_partitions(entries), has_data=has_data)
+    named = entries.withColumn("partition_name", paths.first_segment())
+    kept = skew.lookup(named, folders.where("NOT has_data"), partitions.PARTITION_KEY, "left_anti")
+    return kept.drop("partition_name")
+
+
 def _stage_loads(rows: DataFrame, folder: str, by: Sequence[str]) -> Loads:
     staging.write_partitioned(rows, folder, [_LOAD_COLUMN, *by])
     names = [entry.name for entry in storage.children(folder) if entry.is_dir]
