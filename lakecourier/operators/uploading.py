@@ -48,6 +48,8 @@ CONTENT_TYPES = {
 
 
 class Receipt(NamedTuple):
+    """One upload's outcome. `route` and `http_status` are those of its last attempt."""
+
     outcome: str
     attempts: int = 0
     first_status: int | None = None

@@ -33,6 +33,8 @@ _OBJECT_STORES = {"s3": "s3", "s3a": "s3", "gs": "gs"}
 
 
 class Entry(NamedTuple):
+    """A file or folder. A folder's length is 0, and times are microseconds since 1970."""
+
     name: str
     is_dir: bool
     length: int

@@ -22,6 +22,8 @@ _FILE_TYPES = (tarfile.REGTYPE, tarfile.AREGTYPE, tarfile.CONTTYPE)
 
 
 class Member(NamedTuple):
+    """A file in a tar. Its bytes start at `data_offset`, counted from the start of the tar."""
+
     name: str
     data_offset: int
     length: int

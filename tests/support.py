@@ -12,12 +12,14 @@ import time
 import uuid
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import quote, urlsplit
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 
+from lakecourier.operators import uploading
 from lakecourier.runtime import tasks
 from lakecourier.sources import listing
 from lakecourier.sources.http import Response
@@ -162,8 +164,8 @@ class ScriptedTransport:
     task's first attempt.
     """
 
-    def __init__(self, folder: Path, scripts: dict[str, list] | None = None, delay_s: float = 0):
-        self.folder, self.scripts, self.delay_s = folder, scripts or {}, delay_s
+    def __init__(self, folder: Path, scripts: dict[str, list] | None = None):
+        self.folder, self.scripts = folder, scripts or {}
         self._seen = Counter()
         folder.mkdir(parents=True, exist_ok=True)
 
@@ -174,7 +176,6 @@ class ScriptedTransport:
         pass
 
     def send(self, request):
-        time.sleep(self.delay_s)
         body = request.body.read() if hasattr(request.body, "read") else request.body
         record = {
             "at": time.time(),
@@ -202,6 +203,18 @@ class ScriptedTransport:
         return sorted((r for r in records if text in r["url"]), key=lambda record: record["at"])
 
 
+class SlowTransport(ScriptedTransport):
+    """A request takes one real second, and an hour on the clock of the task that uploads."""
+
+    def __exit__(self, *exception):
+        uploading.time = time
+
+    def send(self, request):
+        time.sleep(1)
+        uploading.time = SimpleNamespace(time=lambda: time.time() + 3600)
+        return super().send(request)
+
+
 def lose_every_first_attempt(monkeypatch) -> None:
     """Make each Python task die after all its side effects, so that Spark runs it a second time."""
     map_in_arrow = tasks._map_in_arrow

@@ -36,9 +36,8 @@ def test_dropping_takes_whole_roots_and_ignores_missing_ones(spark, own):
     make_tree(own / "t*", STAGING)
     make_tree(own / "t2", {"f": b""})
     given = roots(spark, own / "t*", own / "missing")
-    assert set(
-        bag(cleanup.drop_datasets(given), "root", "is_deleted")
-    ) == {(f"file:{own}/t*", True)}
+    receipts = cleanup.drop_datasets(given)
+    assert set(bag(receipts, "root", "is_deleted")) == {(f"file:{own}/t*", True)}
     assert read_tree(own) == {"t2/f": b""}
     assert cleanup.drop_datasets(given).isEmpty()
 

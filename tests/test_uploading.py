@@ -10,7 +10,7 @@ from lakecourier.operators.objects import Bucket
 from lakecourier.runtime import scratch, tasks
 from lakecourier.sources.dry_run import BucketRules, DryRunStore
 from lakecourier.sources.http import Response
-from tests.support import ScriptedTransport, bag, local, make_tree
+from tests.support import ScriptedTransport, SlowTransport, bag, local, make_tree
 
 # The credentials are made up for the tests.
 BUCKET = Bucket("b", "https://store.invalid", "made-up-key", "made-up-secret")
@@ -128,10 +128,8 @@ def test_urls_are_signed_again_when_a_run_outlasts_them(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.lakecourier.tasks", "1")
     objects = objects_of(session, tmp_path / "in", {"a": b"1", "b": b"2"})
-    transport = ScriptedTransport(tmp_path / "log", delay_s=6)
-    receipts = uploading.deliver(
-        objects, BUCKET.as_table(session), transport, lifetime_s=12
-    ).collect()
+    transport = SlowTransport(tmp_path / "log")
+    receipts = uploading.deliver(objects, BUCKET.as_table(session), transport).collect()
     assert [row.outcome for row in receipts] == ["stored"] * 2
     assert receipts[0].expires_at != receipts[1].expires_at
     assert len(transport.requests()) == 2
