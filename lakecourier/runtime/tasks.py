@@ -76,7 +76,7 @@ def map_rows(
         while chunk := list(islice(results, BATCH_ROWS)):
             yield _to_batch(chunk, result_schema)
 
-    return _map_in_arrow(rows, over_batches, schema)
+    return map_in_arrow(rows, over_batches, schema)
 
 
 def explode_rows(
@@ -108,7 +108,7 @@ def explode_rows(
                     left = batch.select(carried_names)
                     yield _side_by_side(left, positions, _to_batch(results, added_schema))
 
-    return _map_in_arrow(rows, over_batches, StructType(carried.fields + added.fields))
+    return map_in_arrow(rows, over_batches, StructType(carried.fields + added.fields))
 
 
 def extend_rows(
@@ -142,7 +142,7 @@ def explode_batches(
                 repeated = np.repeat(positions, [len(part) for part in parts])
                 yield _side_by_side(batch.select(carried_names), repeated, pa.concat_batches(parts))
 
-    return _map_in_arrow(rows, over_batches, StructType(carried.fields + added.fields))
+    return map_in_arrow(rows, over_batches, StructType(carried.fields + added.fields))
 
 
 def _gather(
@@ -188,14 +188,15 @@ def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema.names)
 
 
-def _map_in_arrow(
-    rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType
+def map_in_arrow(
+    rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    _ship_package(rows.sparkSession)
+    """`mapInArrow` for functions that need this package on the executors."""
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
-def _ship_package(spark: SparkSession) -> None:
+def ship_package(spark: SparkSession) -> None:
     """Let executors import this package without having it installed, once per application."""
     package = Path(__file__).resolve().parents[1]
     application = spark.sparkContext.applicationId

@@ -38,6 +38,10 @@ SCHEMAS = {
         token_scope string, signature string, token_status int, token_reply string""",
     "upload_notices": """notice_id bigint, request_url string, body string, sent_at timestamp,
         http_status int, logged_at timestamp""",
+    # How each table folder is released, and tars that were made from those folders earlier.
+    "release_settings": "root string, bucket_name string, producer_id string, publish_mode string",
+    "partition_tars": """path string, root string, partition_name string, created_at timestamp,
+        content binary""",
 }
 
 

@@ -217,7 +217,7 @@ class SlowTransport(ScriptedTransport):
 
 def lose_every_first_attempt(monkeypatch) -> None:
     """Make each Python task die after all its side effects, so that Spark runs it a second time."""
-    map_in_arrow = tasks._map_in_arrow
+    map_in_arrow = tasks.map_in_arrow
 
     def with_loss(rows, work, schema):
         def doomed(batches):
@@ -228,4 +228,4 @@ def lose_every_first_attempt(monkeypatch) -> None:
 
         return map_in_arrow(rows, doomed, schema)
 
-    monkeypatch.setattr(tasks, "_map_in_arrow", with_loss)
+    monkeypatch.setattr(tasks, "map_in_arrow", with_loss)
