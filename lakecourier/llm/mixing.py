@@ -23,8 +23,6 @@ from lakecourier.llm.expressions import WORD, count_matches, positions, text_or_
 # The seeded order of each source is cut into two to the power of this many cells.
 CELL_BITS = 12
 
-_ALL_SOURCES = Window.partitionBy()
-
 
 @dataclass(frozen=True)
 class Mix:
@@ -81,7 +79,7 @@ def mix_sources(
 
 def plan_mix(sizes: DataFrame, weight: Column, mix: Mix = Mix()) -> DataFrame:
     """From `source, source_size`, each source's `target` in words and its `n_blocks`."""
-    rank = F.row_number().over(_ALL_SOURCES.orderBy(F.asc_nulls_last("source"))) - 1
+    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     sources = sizes.select("source", "source_size", rank.alias("source_rank"))
     sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     return _apportion(_capped_targets(sources, mix), mix)
@@ -128,11 +126,12 @@ def _capped_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     """
     weight = F.col("weight")
     cap = F.when(weight > 0, mix.max_epochs * F.col("source_size")).otherwise(0)
-    filling = _ALL_SOURCES.orderBy(F.try_divide(cap, weight), "source_rank")
-    emptying = _ALL_SOURCES.orderBy(F.try_divide(cap, weight).desc(), F.desc("source_rank"))
-    left = mix.share * F.sum("source_size").over(_ALL_SOURCES) - (F.sum(cap).over(filling) - cap)
+    filling = Window.orderBy(F.try_divide(cap, weight), "source_rank")
+    emptying = Window.orderBy(F.try_divide(cap, weight).desc(), F.desc("source_rank"))
+    budget = mix.share * F.sum("source_size").over(Window.partitionBy())
+    left = budget - (F.sum(cap).over(filling) - cap)
     levels = sources.withColumn("level", F.try_divide(left, F.sum(weight).over(emptying)))
-    level = F.coalesce(F.max("level").over(_ALL_SOURCES), F.lit(0.0))
+    level = F.coalesce(F.max("level").over(Window.partitionBy()), F.lit(0.0))
     return levels.withColumn("target", F.least(cap.cast("double"), weight * level)).drop("level")
 
 
@@ -142,9 +141,9 @@ def _apportion(sources: DataFrame, mix: Mix) -> DataFrame:
     The final divisor is close to the block size, so most of a source's seats are certain. Only the
     few around its exact share are listed and compete.
     """
-    exact = F.col("target") / mix.block_words
-    n_seats = F.round(F.sum(exact).over(_ALL_SOURCES)).cast("long")
-    margin = exact * F.count("*").over(_ALL_SOURCES) / F.greatest(n_seats, F.lit(1)) + 1
+    exact, all_sources = F.col("target") / mix.block_words, Window.partitionBy()
+    n_seats = F.round(F.sum(exact).over(all_sources)).cast("long")
+    margin = exact * F.count("*").over(all_sources) / F.greatest(n_seats, F.lit(1)) + 1
     capacity = F.ceil(mix.max_epochs * F.col("source_size") / mix.block_words)
     bounded = sources.withColumns(
         {
@@ -152,10 +151,10 @@ def _apportion(sources: DataFrame, mix: Mix) -> DataFrame:
             "certain": F.greatest(F.floor(exact - margin), F.lit(0)),
             "most": F.least(F.ceil(exact + margin), F.when(exact > 0, capacity).otherwise(0)),
         }
-    ).withColumn("n_open", F.col("n_seats") - F.sum("certain").over(_ALL_SOURCES))
+    ).withColumn("n_open", F.col("n_seats") - F.sum("certain").over(all_sources))
     seat = F.explode_outer(positions(F.col("certain"), F.col("most") - 1)).alias("seat")
     quotient = F.col("target") / (2 * F.col("seat") + 1)
-    place = F.row_number().over(_ALL_SOURCES.orderBy(quotient.desc_nulls_last(), "source_rank"))
+    place = F.row_number().over(Window.orderBy(quotient.desc_nulls_last(), "source_rank"))
     return (
         bounded.select("*", seat)
         .withColumn("is_won", F.col("seat").isNotNull() & (place <= F.col("n_open")))
