@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,23 +49,25 @@ def in_fold(doc_id: str | Column, n_folds: int, fold: int) -> Column:
 
 
 def merge_spans(spans: Column) -> Column:
-    """Unite the overlapping ones among `struct<start, end>` spans, and put them in order.
+    """Unite overlapping structs with a `start` and an `end`, and put them in order.
 
-    With starts and ends sorted apart, a gap lies wherever a start is not below the end before it.
+    Any other fields are those of the span that starts first. With starts and ends sorted apart, a
+    gap lies wherever a start is not below the end before it.
     """
 
-    def from_edges(starts: Column, ends: Column) -> Column:
-        n = F.size(starts)
-        opening = F.filter(
-            positions(0, n - 1), lambda i: (i == 0) | (starts[i] >= F.get(ends, i - 1))
-        )
-        return let(opening, lambda firsts: F.transform(firsts, partial(span, starts, ends, firsts)))
-
-    def span(starts: Column, ends: Column, firsts: Column, first: Column, i: Column) -> Column:
-        after = F.coalesce(F.get(firsts, i + 1), F.size(starts))
-        return F.struct(starts[first].alias("start"), ends[after - 1].alias("end"))
-
-    edges = F.struct(
-        F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")
-    )
-    return let(edges, lambda sorted_edges: from_edges(sorted_edges["starts"], sorted_edges["ends"]))
+    def merged(ordered: Column, ends: Column) -> Column:
+        def opens_run(i: Column) -> Column:
+            return (i == 0) | (ordered[i]["start"] >= F.get(ends, i - 1))
+
+        def runs(firsts: Column) -> Column:
+            def run(first: Column, i: Column) -> Column:
+                last = F.coalesce(F.get(firsts, i + 1), F.size(ends)) - 1
+                return ordered[first].withField("end", ends[last])
+
+            return F.transform(firsts, run)
+
+        return let(F.filter(positions(0, F.size(ends) - 1), opens_run), runs)
+
+    keyed = F.transform(spans, lambda span: F.struct(span["start"], span.alias("span")))
+    in_order, sorted_ends = F.sort_array(keyed)["span"], F.sort_array(spans["end"])
+    return let(in_order, lambda ordered: let(sorted_ends, lambda ends: merged(ordered, ends)))

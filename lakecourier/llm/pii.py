@@ -110,27 +110,20 @@ def redact(text: Column, spans: Column) -> Column:
     Overlapping spans become one, named after the one that starts first.
     """
 
-    def pieces(characters: Column, runs: Column, kinds: Column) -> Column:
-        def before_run(i: Column) -> Column:
+    def rewrite(characters: Column, runs: Column) -> Column:
+        def up_to_run(i: Column) -> Column:
             start = F.coalesce(F.get(runs, i - 1)["end"], F.lit(0))
             end = F.coalesce(F.get(runs, i)["start"], F.size(characters))
             kept = F.slice(characters, (start + 1).cast("int"), (end - start).cast("int"))
-            mark = F.concat(F.lit("<"), F.upper(F.get(kinds, i)), F.lit(">"))
+            mark = F.concat(F.lit("<"), F.upper(F.get(runs, i)["kind"]), F.lit(">"))
             return F.concat(F.array_join(kept, ""), text_or_empty(mark))
 
-        return F.array_join(F.transform(positions(0, F.size(runs)), before_run), "")
+        return F.array_join(F.transform(positions(0, F.size(runs)), up_to_run), "")
 
-    def kinds_of(runs: Column) -> Column:
-        starts = spans["start"]
-        return F.transform(
-            runs, lambda run: spans[F.array_position(starts, run["start"]) - 1]["kind"]
-        )
-
-    def rewrite(runs: Column) -> Column:
-        parts = F.struct(F.split(text, "").alias("characters"), kinds_of(runs).alias("kinds"))
-        return let(parts, lambda part: pieces(part["characters"], runs, part["kinds"]))
-
-    return F.when(F.size(spans) > 0, let(merge_spans(spans), rewrite)).otherwise(text)
+    # A substring is found by counting from the start, so many cuts are quicker on an array.
+    signs = F.split(text, "")
+    redacted = let(merge_spans(spans), lambda runs: let(signs, lambda each: rewrite(each, runs)))
+    return F.when(F.size(spans) > 0, redacted).otherwise(text)
 
 
 def _matches(text: Column, rule: str | None, sign: str, form: str) -> Column:
