@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges, n_moved = tables.save(edges.where("high > low")), 1
     while n_moved:
-        with tables.releasing_shuffles(links.sparkSession):
+        with tables.lean(links.sparkSession):
             edges, counts = scratch.save_counting(_small_star(_large_star(edges)), moved="moved")
         n_moved = counts["moved"]
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).distinct()

@@ -229,7 +229,7 @@ def _spread_confidence(mentions: DataFrame, known: DataFrame, bootstrap: Bootstr
         )
         best = F.max(F.struct("confidence", "kind")).alias("best")
         updated = claims.groupBy("value").agg(best, F.min("is_new").alias("is_new"))
-        with tables.releasing_shuffles(mentions.sparkSession):
+        with tables.lean(mentions.sparkSession):
             instances, counts = scratch.save_counting(
                 updated.select("value", "best.*", "is_new"), new="is_new"
             )

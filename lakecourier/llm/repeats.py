@@ -32,6 +32,8 @@ BLOCK_SUFFIXES = 100_000
 # An anchor is hot if this many different snippets of one piece of the corpus have it.
 HOT_SNIPPETS = 32
 MAX_HOT_ANCHORS = 100_000
+# The share of the documents from which the load is estimated. All are searched.
+SURVEYED_SHARE = 1 / 8
 
 _BUCKET = """bucket int, anchors array<int>, doc_ids array<bigint>, starts array<int>,
     lengths array<int>, text binary"""
@@ -118,10 +120,15 @@ class _Snippets:
 
     def contested(self) -> _Snippets:
         """Those whose anchor occurs in several documents, in the order of their anchors."""
-        order = np.argsort(self.anchors)
-        firsts, doc_ids = batches.run_starts(self.anchors[order]), self.doc_ids[order]
-        several = np.minimum.reduceat(doc_ids, firsts) < np.maximum.reduceat(doc_ids, firsts)
-        return self.take(order[np.repeat(several, np.diff(firsts, append=len(order)))])
+        return self.take(_in_several_documents(self.anchors, self.doc_ids))
+
+
+def _in_several_documents(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """The positions of the keys that occur under more than one id, in the order of the keys."""
+    order = np.argsort(keys)
+    firsts, doc_ids = batches.run_starts(keys[order]), doc_ids[order]
+    several = np.minimum.reduceat(doc_ids, firsts) < np.maximum.reduceat(doc_ids, firsts)
+    return order[np.repeat(several, np.diff(firsts, append=len(order)))]
 
 
 def _cuts(doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
@@ -130,29 +137,30 @@ def _cuts(doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Re
 
 
 def _survey(docs: DataFrame, min_length: int) -> tuple[np.ndarray, int]:
-    """The hottest anchors and the size of the corpus. Both only steer the load, not the result."""
-    counts = tasks.map_in_arrow(docs, partial(_count_anchors, min_length), "anchor long, n long")
+    """Estimate the hottest anchors and the corpus's size. They steer the load, not the result."""
+    sample = docs.sample(SURVEYED_SHARE, seed=0)
+    counts = tasks.map_in_arrow(sample, partial(_count_anchors, min_length), "anchor long, n long")
     found = (
         counts.groupBy("anchor")
         .agg(F.sum("n").alias("n"))
         .orderBy(F.col("anchor").isNotNull(), F.desc("n"), "anchor")
         .take(MAX_HOT_ANCHORS + 1)
     )
-    return np.array([row.anchor for row in found[1:]], np.uint32), found[0].n if found else 0
+    n_bytes = int(found[0].n / SURVEYED_SHARE) if found else 0
+    return np.array([row.anchor for row in found[1:]], np.uint32), n_bytes
 
 
 def _count_anchors(min_length: int, rows: tasks.Batches) -> tasks.Batches:
-    """Every piece's size, under a null anchor, and the hot anchors of one piece in eight."""
+    """Every piece's size, under a null anchor, and its hot anchors."""
     plan = _Plan(min_length, np.zeros(0, np.uint32))
     schema = pa.schema({"anchor": pa.int64(), "n": pa.int64()})
-    for number, piece in enumerate(batches.pieces(rows, "text")):
+    for piece in batches.pieces(rows, "text"):
         yield pa.record_batch([[None], [len(batches.flatten(piece["text"])[0])]], schema)
-        if number % 8 == 0:
-            snippets = _snippets_of(piece, plan)
-            versions = snippets.text.dictionary_encode().indices.to_numpy()
-            different = snippets.anchors[np.unique(versions, return_index=True)[1]]
-            anchors, n = np.unique(different, return_counts=True)
-            yield pa.record_batch([anchors[n >= HOT_SNIPPETS], n[n >= HOT_SNIPPETS]], schema)
+        snippets = _snippets_of(piece, plan)
+        versions = snippets.text.dictionary_encode().indices.to_numpy()
+        different = snippets.anchors[np.unique(versions, return_index=True)[1]]
+        anchors, n = np.unique(different, return_counts=True)
+        yield pa.record_batch([anchors[n >= HOT_SNIPPETS], n[n >= HOT_SNIPPETS]], schema)
 
 
 def _find_cuts(docs: DataFrame, plan: _Plan) -> DataFrame:
@@ -272,6 +280,13 @@ def _sort_blocks(snippets: _Snippets, min_length: int) -> Iterator[pa.RecordBatc
         data, offsets = batches.flatten(block.text)
         suffixes = batches.spread_ranges(offsets[:-1], n_suffixes[members])
         owners = np.repeat(np.arange(len(block)), n_suffixes[members])
+        # Only suffixes that still tie with another document's after a few bytes need a rank.
+        heads = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))[suffixes]
+        beginnings = batches.mix_bits(heads) ^ block.anchors.view(np.uint32)[owners]
+        tied = np.sort(_in_several_documents(beginnings, block.doc_ids[owners]))
+        if not len(tied):
+            continue
+        suffixes, owners = suffixes[tied], owners[tied]
         ranks = suffix_sort.suffix_ranks(data, suffixes, min_length)
         is_cut = block.doc_ids[owners] > suffix_sort.first_of_ties(ranks, block.doc_ids[owners])
         suffixes, owners = suffixes[is_cut], owners[is_cut]

@@ -39,15 +39,14 @@ def suffix_ranks(text: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray
     def keys(suffixes: np.ndarray, shift: int) -> np.ndarray:
         return heads[suffixes] << 32 | sample_ranks[shift][sample_place[starts[suffixes] + shift]]
 
-    classes = [np.flatnonzero(starts % PERIOD == residue) for residue in range(PERIOD)]
+    # The suffixes of one residue are in the same order by the keys of any of their shifts.
+    residues = starts % PERIOD
+    classes = [np.flatnonzero(residues == a) for a in range(PERIOD)]
     classes = [own[np.argsort(keys(own, _SHIFTS[a][a]))] for a, own in enumerate(classes)]
+    keyed = [{s: keys(own, s) for s in set(_SHIFTS[a])} for a, own in enumerate(classes)]
     ranks = np.zeros(len(starts), np.int64)
     for a, own in enumerate(classes):
-        for b, other in enumerate(classes[: a + 1]):
-            own_keys, other_keys = keys(own, _SHIFTS[a][b]), keys(other, _SHIFTS[a][b])
-            ranks[own] += np.searchsorted(other_keys, own_keys)
-            if a != b:
-                ranks[other] += np.searchsorted(own_keys, other_keys)
+        ranks[own] = sum(keyed[b][s].searchsorted(keyed[a][s]) for b, s in enumerate(_SHIFTS[a]))
     return ranks
 
 

@@ -16,7 +16,11 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Free a query's shuffle files as soon as it has ended, and hand texts to Python in small batches.
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -25,17 +29,19 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of each query in the block as soon as that query has ended."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def lean(spark: SparkSession) -> Iterator[None]:
+    """Let the queries in the block use little disk and memory."""
+    before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
     try:
+        for name, value in _LEAN_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def save(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared scratch folder, where they outlive any executor."""
-    with releasing_shuffles(rows.sparkSession):
+    with lean(rows.sparkSession):
         return scratch.save(rows)
