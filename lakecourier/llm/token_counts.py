@@ -1,15 +1,14 @@
 """Count tokens under a unigram vocabulary, sharing the work between words with a common prefix.
 
 A text is cut into pre-tokens, which no token crosses. The best segmentation of a prefix does not
-depend on what follows it, so each task puts its distinct pre-tokens into a trie and computes one
-forward score per node. No text is shuffled.
+depend on what follows it, so each task puts the distinct pre-tokens of a batch into a trie and
+computes one forward score per node. No text is shuffled.
 """
 
 from __future__ import annotations
 
 import math
 import os
-from collections import deque
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -23,6 +22,8 @@ from lakecourier.llm import batches
 
 WORD_MARK = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
+# Longer pre-tokens, such as encoded blobs, share next to nothing and are scored on their own.
+MAX_SHARED_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -52,58 +53,79 @@ class Vocabulary:
         return cls(dict(zip(model.id_to_piece(ids), scores)), min(scores) - 10)
 
 
-class PrefixTrie:
-    """Pre-tokens by their characters, with the best segmentation of every prefix.
-
-    A node is `(score, n_tokens, children)`. The trie is only a store of results: it starts afresh
-    at `max_nodes` and keeps nothing below `max_depth`, and neither changes a count.
-    """
-
-    def __init__(self, vocabulary: Vocabulary, max_nodes: int = 500_000, max_depth: int = 64):
-        self.byte_score = vocabulary.byte_score
-        self.max_nodes, self.max_depth = max_nodes, max_depth
-        self.longest = max(map(len, vocabulary.scores), default=1)
-        # Every ending of a piece, so that a search backwards knows when to stop.
-        self.endings = {piece[i:]: None for piece in vocabulary.scores for i in range(len(piece))}
-        self.endings.update(vocabulary.scores)
-        self._start_afresh()
-
-    def _start_afresh(self) -> None:
-        self.root, self.n_nodes, self.terminal_counts = (0.0, 0, {}), 0, {}
-
-    def count(self, pretoken: str) -> int:
-        """The number of tokens in the likeliest segmentation. Ties go to the longer last piece."""
-        if (known := self.terminal_counts.get(pretoken)) is not None:
-            return known
-        if self.n_nodes >= self.max_nodes:
-            self._start_afresh()
-        node = self.root
-        path = deque([node], self.longest)
-        for end, character in enumerate(pretoken, 1):
-            child = node[2].get(character)
-            if child is None:
-                child = self._extend(path, pretoken, end)
-                if end <= self.max_depth:
-                    node[2][character] = child
-                    self.n_nodes += 1
-            path.append(node := child)
-        if len(pretoken) <= self.max_depth:
-            self.terminal_counts[pretoken] = node[1]
-        return node[1]
-
-    def _extend(self, path: deque, pretoken: str, end: int) -> tuple[float, int, dict]:
-        """The node for `pretoken[:end]`, from the nodes above it."""
-        best, n_tokens = -math.inf, 0
-        if self.endings.get(character := pretoken[end - 1]) is None:
-            n_bytes = len(character.encode())
-            best, n_tokens = path[-1][0] + n_bytes * self.byte_score, path[-1][1] + n_bytes
-        for length, above in enumerate(reversed(path), 1):
-            score = self.endings.get(pretoken[end - length : end], False)
-            if score is False:
-                break
-            if score is not None and above[0] + score >= best:
-                best, n_tokens = above[0] + score, above[1] + 1
-        return best, n_tokens, {}
+class Segmenter:
+    """Finds the likeliest segmentations. Ties go to the longer last piece."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        pieces = {bytes([byte]): vocabulary.byte_score for byte in range(256)}
+        pieces |= {piece.encode(): score for piece, score in vocabulary.scores.items()}
+        # Every beginning of a piece is a state of a match. Only whole pieces have a score.
+        self.scores = {piece[:i]: -math.inf for piece in pieces for i in range(len(piece))} | pieces
+        states = {prefix: state for state, prefix in enumerate(sorted(self.scores))}
+        steps = sorted((states[p[:-1]] << 8 | p[-1], state) for p, state in states.items() if p)
+        self.step_keys, self.step_states = np.array([*steps, (1 << 62, -1)]).T.copy()
+        self.state_scores = np.array([*(self.scores[prefix] for prefix in states), -math.inf])
+
+    def count(self, pretokens: pa.Array) -> np.ndarray:
+        """The number of tokens in each of these byte strings."""
+        data, offsets = batches.flatten(pretokens)
+        lengths, order = np.diff(offsets), pc.sort_indices(pretokens).to_numpy()
+        counts = np.zeros(len(pretokens), np.int32)
+        shared = order[(lengths[order] > 0) & (lengths[order] <= MAX_SHARED_BYTES)]
+        counts[shared] = self._count_in_trie(data, offsets[shared], lengths[shared])
+        for long in np.flatnonzero(lengths > MAX_SHARED_BYTES):
+            counts[long] = self.count_alone(pretokens[long].as_py())
+        return counts
+
+    def count_alone(self, pretoken: bytes) -> int:
+        """The forward pass over one pre-token, in constant memory."""
+        ahead = {0: (0.0, 0)}
+        for start in range(len(pretoken)):
+            base, n_tokens = ahead.pop(start)
+            for end in range(start + 1, len(pretoken) + 1):
+                if (score := self.scores.get(pretoken[start:end])) is None:
+                    break
+                if end not in ahead or base + score > ahead[end][0]:
+                    ahead[end] = (base + score, n_tokens + 1)
+        return ahead[len(pretoken)][1]
+
+    def _count_in_trie(
+        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """Insert sorted pre-tokens into a trie level by level, and score each new node once.
+
+        For each node, an open match is the state of a piece that began at one of its ancestors,
+        with that ancestor's score and count. The state -1 means that no piece begins so.
+        """
+        terminal_counts = np.zeros(len(starts), np.int32)
+        going, node, depth = np.arange(len(starts)), np.zeros(len(starts), np.int64), 0
+        best, n_tokens, open_matches = np.zeros(1), np.zeros(1, np.int32), []
+        while len(going):
+            edges = node << 8 | data[starts[going] + depth]
+            firsts = batches.run_starts(edges)
+            parent, byte = edges[firsts] >> 8, edges[firsts] & 255
+            node = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(edges)))
+            matches = [(np.zeros(len(best), np.int64), best, n_tokens), *open_matches]
+            best, n_tokens = np.full(len(parent), -math.inf), np.zeros(len(parent), np.int32)
+            open_matches = []
+            for state, base, n_before in matches:
+                if (state := self._step(state[parent], byte)).max() >= 0:
+                    base, n_before = base[parent], n_before[parent]
+                    score = base + self.state_scores[state]
+                    n_tokens = np.where(score >= best, n_before + 1, n_tokens)
+                    best = np.maximum(best, score)
+                    open_matches.append((state, base, n_before))
+            ends = lengths[going] == (depth := depth + 1)
+            terminal_counts[going[ends]] = n_tokens[node[ends]]
+            going, node = going[~ends], node[~ends]
+        return terminal_counts
+
+    def _step(self, states: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        alive = np.flatnonzero(states >= 0)
+        keys = states[alive] << 8 | byte[alive]
+        found = self.step_keys.searchsorted(keys)
+        states[alive] = np.where(self.step_keys[found] == keys, self.step_states[found], -1)
+        return states
 
 
 def with_token_counts(
@@ -118,8 +140,8 @@ def with_token_counts(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def make_worker():
-        trie = PrefixTrie(shared.value)
-        return lambda texts: _count(trie, texts)
+        segmenter = Segmenter(shared.value)
+        return lambda texts: _count(segmenter, texts)
 
     schema = "n_pretokens bigint, n_tokens bigint"
     counts = batches.per_text(docs, batches.text_bytes(text), schema, make_worker)
@@ -139,11 +161,10 @@ def _marked(texts: pa.Array) -> Iterator[bytes]:
         yield text and mark + text.replace(b" ", b" " + mark).replace(b"\n", b" \n ")
 
 
-def _count(trie: PrefixTrie, texts: pa.Array) -> pa.StructArray:
+def _count(segmenter: Segmenter, texts: pa.Array) -> pa.StructArray:
     split = pc.split_pattern(pa.array(_marked(texts), pa.large_binary()), " ")
     encoded = split.values.dictionary_encode()
-    distinct = [pretoken.decode(errors="replace") for pretoken in encoded.dictionary.to_pylist()]
-    counts = np.fromiter(map(trie.count, distinct), np.int64)[encoded.indices.to_numpy()]
+    counts = segmenter.count(encoded.dictionary)[encoded.indices.to_numpy()]
     firsts = split.offsets.to_numpy()[:-1]
     sums = [np.add.reduceat(values, firsts, dtype=np.int64) for values in (counts > 0, counts)]
     return pa.StructArray.from_arrays(sums, ["n_pretokens", "n_tokens"])
