@@ -51,10 +51,11 @@ def mix_sources(
     null source is one like any other. Repeated rows are separate documents. The result does not
     depend on how the input is ordered or partitioned.
     """
-    others = [F.col(f"`{name}`") for name in docs.columns if name != output]
+    # Under numbered names the input's columns clash with nothing, and unused ones are pruned.
+    numbered = {f"_{i}": name for i, name in enumerate(docs.columns) if name != output}
     order = F.xxhash64("doc_id", F.lit(mix.seed))
     rows = docs.select(
-        F.struct(*others).alias("row"),
+        *(F.col(f"`{name}`").alias(number) for number, name in numbered.items()),
         _source_key(F.col("source")).alias("key"),
         F.shiftrightunsigned(order, 64 - CELL_BITS).alias("cell"),
         order.alias("order"),
@@ -74,7 +75,8 @@ def mix_sources(
     placed = placed.withColumn("pieces", _pieces(mix))
     taken = total(F.col("pieces.n_words")).alias("taken")
     result = F.struct("size", "source_size", "target", taken, "pieces")
-    return placed.select("row.*", result.alias(output))
+    others = (F.col(number).alias(name) for number, name in numbered.items())
+    return placed.select(*others, result.alias(output))
 
 
 def plan_mix(sizes: DataFrame, weight: Column, mix: Mix = Mix()) -> DataFrame:
@@ -194,4 +196,5 @@ def _pieces(mix: Mix) -> Column:
         shards = F.when(end > first, F.sequence(shard_of(first), shard_of(end - 1)))
         return F.transform(F.coalesce(shards, F.array()), piece)
 
-    return F.filter(F.concat(*map(of_copy, range(mix.max_epochs))), lambda piece: piece["n_words"] > 0)
+    copies = map(of_copy, range(mix.max_epochs))
+    return F.filter(F.concat(*copies), lambda piece: piece["n_words"] > 0)
