@@ -95,13 +95,18 @@ def find_personal_data(
     order = -F.array_position(F.lit(list(reversed(KINDS))), F.col("kind"))
     ordered = F.sort_array(F.collect_list(F.struct(order, F.struct(*span).alias("span"))))["span"]
     found = spans.groupBy(*_KEY).agg(ordered.alias("spans"))
-    found = found.select(F.struct(*_KEY, "spans").alias("found"))
-    is_same_row = docs["doc_id"].eqNullSafe(found["found"]["doc_id"]) & (
-        F.xxhash64(docs["text"]) == found["found"]["text_hash"]
+    # The hash is a column of its own, so that a caller who drops the text does not shuffle it.
+    numbered = {f"_{i}": name for i, name in enumerate(docs.columns) if name != output}
+    rows = docs.select(
+        *(F.col(f"`{name}`").alias(number) for number, name in numbered.items()),
+        F.col("doc_id").alias("row_id"),
+        F.xxhash64("text").alias("row_hash"),
+    )
+    is_same = F.expr("row_id <=> doc_id AND row_hash = text_hash")
+    return rows.join(found, is_same, "left").select(
+        *(F.col(number).alias(name) for number, name in numbered.items()),
+        F.coalesce("spans", F.array().cast(_SPANS)).alias(output),
     )
-    others = [docs[f"`{name}`"] for name in docs.columns if name != output]
-    all_spans = F.coalesce(found["found"]["spans"], F.array().cast(_SPANS))
-    return docs.join(found, is_same_row, "left").select(*others, all_spans.alias(output))
 
 
 def redact(text: Column, spans: Column) -> Column:
