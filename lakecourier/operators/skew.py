@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from lakecourier.runtime import scratch
 
-# The most rows of one group that a single task is given to sort.
-GROUP_LIMIT = 50_000
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, which may be skewed, to a `table` with few rows per key. Null keys are equal.
@@ -35,14 +32,9 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda above, rows: above.unionByName(rows, allowMissingColumns=True), tables)
 
 
-def with_rank(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    group_limit: int = GROUP_LIMIT,
-) -> DataFrame:
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Add `rank`, a row's position in its group from 1, and `group_size`."""
-    ranked = with_running_totals(rows, keys, order, {"rank": F.lit(1)}, group_limit)
+    ranked = with_running_totals(rows, keys, order, {"rank": F.lit(1)})
     return ranked.withColumnRenamed("rank_in_group", "group_size")
 
 
@@ -51,17 +43,12 @@ def with_running_totals(
     keys: Sequence[str],
     order: Sequence[str | Column],
     amounts: Mapping[str, Column],
-    group_limit: int = GROUP_LIMIT,
 ) -> DataFrame:
     """For each of `amounts` add its sum up to and with the row, and `<name>_in_group`.
 
-    A plain window does this if no group is larger than `group_limit`. Otherwise the rows are cut
-    into sorted blocks of even size, summed within each block, and corrected by the sums of the
-    group's other blocks.
+    The rows are cut into sorted blocks of even size, summed within each block, and corrected by
+    the sums of the group's other blocks. So no group is ever sorted by one task.
     """
-    if rows.groupBy(*keys).count().where(f"count > {group_limit}").isEmpty():
-        return _sum_within(rows, keys, order, amounts)
-
     # Range bounds come from a sample, so the blocks must be fixed before they are read twice.
     ranges = rows.repartitionByRange(_block_count(rows), *keys, *order)
     blocks = scratch.save(ranges.withColumn("_block", F.spark_partition_id()))

@@ -48,12 +48,17 @@ def diff_archives(archives: DataFrame, source: str) -> DataFrame:
 def audit_sample(archives: DataFrame, source: str, one_in: int = 10) -> DataFrame:
     """Check a repeatable sample of each bucket's archives: those whose `path` hashes lowest.
 
-    The draw sees only paths, so the archives that it leaves out are never opened.
+    The draw sees only paths and ends in one cut-off per bucket. The archives are filtered by it
+    where they are scanned, so those that it leaves out are never opened or shuffled.
     """
     lots = archives.select("path", "bucket_name", F.sha2("path", 256).alias("lot"))
     ranked = skew.with_rank(lots, ["bucket_name"], ["lot"])
-    drawn = ranked.where(f"(rank - 1) * {one_in} < group_size").drop("lot", "rank")
-    sample = archives.select("path", source).join(drawn, "path")
+    drawn = ranked.where(f"(rank - 1) * {one_in} < group_size")
+    cut_offs = drawn.groupBy("bucket_name", "group_size").agg(F.max("lot").alias("cut_off"))
+    # Saved, its size is known, and Spark can choose a broadcast before it has shuffled anything.
+    sample = skew.lookup(
+        archives.select("path", "bucket_name", source), scratch.save(cut_offs), ["bucket_name"]
+    ).where(F.sha2("path", 256) <= F.col("cut_off"))
     return inspecting.verify_archives(sample, source).selectExpr(
         "path",
         "bucket_name",

@@ -43,17 +43,13 @@ def upload_outcomes(requests: DataFrame) -> DataFrame:
     )
 
 
-def outages(
-    requests: DataFrame, min_faults: int = 3, group_limit: int = skew.GROUP_LIMIT
-) -> DataFrame:
+def outages(requests: DataFrame, min_faults: int = 3) -> DataFrame:
     """The spells in which a bucket answered every upload with a 5xx status or not at all."""
     puts = uploads(requests, *OBJECT_KEY, "started_at", "http_status").withColumn(
         "is_fault", F.expr("coalesce(http_status BETWEEN 500 AND 599, true)")
     )
     answers = {"answers": F.expr("if(is_fault, 0, 1)")}
-    counted = skew.with_running_totals(
-        puts, ["bucket_name"], ["started_at", "request_id"], answers, group_limit
-    )
+    counted = skew.with_running_totals(puts, ["bucket_name"], ["started_at", "request_id"], answers)
     # Faults in a row and the answer that ends them have the same number of answers before them.
     spells = counted.groupBy("bucket_name", F.expr("answers - if(is_fault, 0, 1) AS spell")).agg(
         F.expr("min(struct(started_at, request_id)) AS first"),

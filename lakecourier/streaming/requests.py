@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -119,23 +119,24 @@ class NoticeMatcher:
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.events.write(batch, batch_id).select(*_SLOT).distinct()
-        # The range reaches the scan, which then skips the files of other times.
-        in_range = F.col("slot").between(*touched.agg(F.min("slot"), F.max("slot")).first())
+        # The list reaches the scan, which then skips the files of all other times.
+        slots = [slot for (slot,) in touched.select("slot").distinct().collect()]
         events = self.events.read(
-            lambda rows: skew.lookup(rows.where(in_range), touched, _SLOT, "left_semi")
+            lambda rows: skew.lookup(rows.where(rows.slot.isin(slots)), touched, _SLOT, "left_semi")
         )
         # Going back in time, a notice comes into reach when it is sent and leaves a lifetime later.
         marks = events.selectExpr("*", "explode(if(is_upload, array(0), array(1, -1))) AS step")
         time = F.expr(f"unix_micros(at) - if(step = -1, {self.lifetime_us}, 0)")
-        so_far = Window.partitionBy(*_SLOT).orderBy(time.desc(), F.desc("step"))
-        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        counted = marks.withColumns(
-            {
-                "n_notices": F.sum("step").over(so_far),
-                "nearest": F.min(F.expr("if(step = 1, struct(at, id), NULL)")).over(so_far),
-            }
+        counted = skew.with_running_totals(
+            marks,
+            _SLOT,
+            [time.desc(), F.desc("step"), F.desc("id")],
+            {"n_notices": F.col("step"), "n_entered": F.expr("int(step = 1)")},
         )
-        matched = counted.where("is_upload").selectExpr(
+        # The nearest notice is the last one that came into reach.
+        key = [*_SLOT, "n_entered"]
+        entered = counted.where("step = 1").select(*key, F.struct("at", "id").alias("nearest"))
+        matched = skew.lookup(counted.where("is_upload"), entered, key, "left").selectExpr(
             "id AS request_id",
             *OBJECT_KEY,
             "n_notices",

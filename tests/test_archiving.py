@@ -185,7 +185,7 @@ def test_volume_numbers_carry_over_in_a_hot_partition(spark):
             expected[(*rows[-1], volume_no)] = 1
     schema = "root string, partition_name string, member_name string, length bigint"
     numbered = archiving.with_volume_numbers(
-        tasks.rows_of(spark, schema, rows), 100, group_limit=50
+        tasks.rows_of(spark, schema, rows), 100
     )
     assert bag(numbered) == expected
 

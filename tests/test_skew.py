@@ -14,8 +14,7 @@ from lakecourier.sources.catalog import load
 from tests.support import assert_matches_sql, bag
 
 
-@pytest.mark.parametrize("group_limit", [10, 10_000])
-def test_running_totals_are_the_same_with_and_without_splitting(spark, group_limit):
+def test_running_totals_across_blocks(spark):
     pick = random.Random(1).choice
     rows = [
         (pick(["hot"] * 5 + [None] * 2 + [str(n % 50)]), n, pick([0, 1, 7])) for n in range(900)
@@ -25,21 +24,20 @@ def test_running_totals_are_the_same_with_and_without_splitting(spark, group_lim
         running[key] += amount
         expected.append((key, position, amount, running[key]))
     table = tasks.rows_of(spark, "key string, position int, amount int", rows)
-    totals = skew.with_running_totals(
-        table, ["key"], [F.desc("position")], {"total": F.col("amount")}, group_limit
-    )
+    amounts = {"total": F.col("amount")}
+    totals = skew.with_running_totals(table, ["key"], [F.desc("position")], amounts)
     assert bag(totals) == Counter((*row, running[row[0]]) for row in expected)
 
 
 def test_a_hot_group_is_ranked_by_many_tasks(spark):
     rows = spark.range(4000).withColumn("key", F.lit("hot"))
-    ranked = skew.with_rank(rows, ["key"], ["id"], group_limit=100)
+    ranked = skew.with_rank(rows, ["key"], ["id"])
     assert bag(ranked, "id", "rank", "group_size") == {(n, n + 1, 4000): 1 for n in range(4000)}
     assert "_block" in ranked._jdf.queryExecution().executedPlan().toString()
 
 
 def test_outages_are_found_across_block_borders(spark, odd):
-    found = requests.outages(load(spark, odd, "store_requests"), group_limit=5)
+    found = requests.outages(load(spark, odd, "store_requests"))
     assert_matches_sql(found, odd, store.OUTAGES_SQL)
 
 
