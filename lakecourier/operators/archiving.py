@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from lakecourier.functions import paths, times
 from lakecourier.operators import cleanup, inspecting, packing, partitions, skew
 from lakecourier.operators.partitions import PARTITION_KEY
-from lakecourier.runtime import scratch, tasks
+from lakecourier.runtime import ownership, scratch, tasks
 from lakecourier.sources import listing, storage
 
 # How many member lengths travel together when volumes are numbered.
@@ -29,11 +29,15 @@ _LENGTHS_PER_ROW = 4096
 
 @dataclass(frozen=True)
 class Placement:
-    """Where a partition's tar goes and what it is called; by default it is named for the time."""
+    """Where a partition's tar goes and what it is called; by default it is named for the time.
+
+    If a tar would be larger than `max_bytes`, nothing is packed.
+    """
 
     kind: str
     name: str
     area: str | None = None
+    max_bytes: int | None = None
 
     @classmethod
     def inside(cls, name: str | None = None) -> Placement:
@@ -97,7 +101,7 @@ def archive_listed(
     name = F.format_string(f"/%s-%05d{paths.ARCHIVE_SUFFIX}", stem, "volume_no")
     archive_path = F.concat(placement.folder(entries.sparkSession), name)
     volumes = scratch.save(numbered).withColumn("archive_path", archive_path)
-    return packing.pack_archives(volumes, on_error)
+    return _pack_placed(volumes, placement, on_error)
 
 
 def archive_latest(
@@ -154,15 +158,13 @@ def archive_changed(roots: DataFrame, placement: Placement) -> DataFrame:
     return _pack(_members(changed), placement, "raise")
 
 
-def with_volume_numbers(
-    members: DataFrame, max_payload_bytes: int, group_limit: int = skew.GROUP_LIMIT
-) -> DataFrame:
+def with_volume_numbers(members: DataFrame, max_payload_bytes: int) -> DataFrame:
     """Add `volume_no`: a member starts the next volume if the current one has no room for it.
 
     Where one volume ends depends on where the last one did, so some task must go through each
     partition in order. Sorting and packing stay spread out; that task sees only the lengths.
     """
-    ranked = skew.with_rank(members, PARTITION_KEY, ["member_name"], group_limit)
+    ranked = skew.with_rank(members, PARTITION_KEY, ["member_name"])
     runs = ranked.groupBy(*PARTITION_KEY, F.expr(f"rank DIV {_LENGTHS_PER_ROW} AS run")).agg(
         F.min("rank").alias("first_rank"),
         F.expr("sort_array(collect_list(struct(rank, length))).length AS lengths"),
@@ -200,7 +202,7 @@ def resume_archiving(roots: DataFrame, placement: Placement) -> DataFrame:
     cleanup.delete_files(leftovers, on_error="record")
 
     missing = skew.lookup(members, finished.select("archive_path"), ["archive_path"], "left_anti")
-    packed = packing.pack_archives(missing).withColumn("is_new", F.lit(True))
+    packed = _pack_placed(missing, placement, "raise").withColumn("is_new", F.lit(True))
     return skew.stack(packed, finished.withColumn("is_new", F.lit(False)))
 
 
@@ -216,7 +218,13 @@ def _members(entries: DataFrame) -> DataFrame:
 
 def _pack(members: DataFrame, placement: Placement, on_error: scratch.OnError) -> DataFrame:
     archive_path = placement.archive_path(members.sparkSession)
-    return packing.pack_archives(members.withColumn("archive_path", archive_path), on_error)
+    return _pack_placed(members.withColumn("archive_path", archive_path), placement, on_error)
+
+
+def _pack_placed(members: DataFrame, placement: Placement, on_error: scratch.OnError) -> DataFrame:
+    if placement.kind != "area":
+        ownership.record_tars(members.sparkSession, placement.name)
+    return packing.pack_archives(members, on_error, max_archive_bytes=placement.max_bytes)
 
 
 def _number_volumes(limit: int, runs: Iterator[tuple]) -> Iterator[tuple]:

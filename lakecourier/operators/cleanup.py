@@ -1,6 +1,6 @@
 """Delete staged files and whole table folders.
 
-Only what this run has made is ever deleted, which is what lies in its run folder. Any other entry
+Only what this run has made is ever deleted, wherever it lies; see `ownership`. Any other entry
 is left in place and reported as a failure; `plans.cleanup` lists what would have to go there.
 Results have one row per entry that was meant to go, with `is_deleted` and `error`.
 """
@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecourier.functions import paths
-from lakecourier.runtime import scratch, tasks
-from lakecourier.sources import listing, storage
+from lakecourier.runtime import ownership, scratch, tasks
+from lakecourier.sources import listing
 
 _RESULT = "is_deleted boolean, error string"
 
@@ -45,10 +45,18 @@ def is_prunable(keep_nested_archives: bool) -> Column:
 
 
 def drop_datasets(roots: DataFrame, on_error: scratch.OnError = "raise") -> DataFrame:
-    """Delete each root with everything below it. A root that is already gone gives no rows."""
-    emptied = remove_empty_folders(_unlink(listing.walk(roots).where("is_dir IS NOT NULL")))
-    gone = _remove_folders(tasks.spread(emptied, "root", "path"), F.expr("path = ''"))
-    return scratch.save_receipts(gone, "dropping", on_error)
+    """Delete each root with everything below it. A root that is already gone gives no rows.
+
+    A root outside the run folder is only emptied, and reported as left in place.
+    """
+    return scratch.save_receipts(drop_own(roots), "dropping", on_error)
+
+
+def drop_own(roots: DataFrame, own: ownership.Ownership | None = None) -> DataFrame:
+    """The steps of `drop_datasets`, which run with the next action on the result."""
+    entries = listing.walk(roots).where("is_dir IS NOT NULL")
+    emptied = remove_empty_folders(_unlink(entries, own), own=own)
+    return _remove_folders(tasks.spread(emptied, "root", "path"), F.expr("path = ''"), own)
 
 
 def delete_files(entries: DataFrame, on_error: scratch.OnError = "raise") -> DataFrame:
@@ -73,45 +81,49 @@ def summarize(roots: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def remove_empty_folders(entries: DataFrame, which: Column | bool = True) -> DataFrame:
+def remove_empty_folders(
+    entries: DataFrame, which: Column | bool = True, own: ownership.Ownership | None = None
+) -> DataFrame:
     """A further stage after one that took the files away: remove the folders, deepest first.
 
     The shuffle makes it wait for all files. Rows of files pass through, evenly spread.
     """
     together = F.when(F.col("is_dir"), paths.first_segment()).otherwise(F.col("path"))
     ordered = tasks.spread(entries, "root", together).sortWithinPartitions(F.desc("path"))
-    return _remove_folders(ordered, F.expr("is_dir AND path <> ''") & which)
+    return _remove_folders(ordered, F.expr("is_dir AND path <> ''") & which, own)
 
 
-def _unlink(entries: DataFrame) -> DataFrame:
-    delete = partial(_delete_file, scratch.run_folder(entries.sparkSession))
+def _unlink(entries: DataFrame, own: ownership.Ownership | None = None) -> DataFrame:
+    delete = partial(_delete_file, own or ownership.of(entries.sparkSession))
     located = tasks.spread(entries, "root", "path").withColumn("_location", paths.location())
     return tasks.extend_rows(located, delete, ["_location", "is_dir"], _RESULT, drops=["_location"])
 
 
-def _remove_folders(entries: DataFrame, which: Column) -> DataFrame:
-    remove = partial(_delete_folder, scratch.run_folder(entries.sparkSession))
+def _remove_folders(
+    entries: DataFrame, which: Column, own: ownership.Ownership | None
+) -> DataFrame:
+    remove = partial(_delete_folder, own or ownership.of(entries.sparkSession))
     located = entries.withColumn("_location", F.when(which, paths.location()))
     reads = ["_location", "is_deleted", "error"]
     return tasks.extend_rows(located, remove, reads, _RESULT, drops=["_location"])
 
 
-def _delete_file(run_folder: str, location: str, is_dir: bool) -> tuple:
+def _delete_file(own: ownership.Ownership, location: str, is_dir: bool) -> tuple:
     if is_dir:
         return False, None
     try:
-        storage.remove_file(location, run_folder)
+        own.remove_file(location)
     except OSError as error:
         return False, str(error)
     return True, None
 
 
 def _delete_folder(
-    run_folder: str, location: str | None, is_deleted: bool, error: str | None
+    own: ownership.Ownership, location: str | None, is_deleted: bool, error: str | None
 ) -> tuple:
     if location is None or is_deleted or error:
         return is_deleted, error
     try:
-        return storage.remove_if_empty(location, run_folder), None
+        return own.remove_if_empty(location), None
     except OSError as failure:
         return False, str(failure)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
@@ -39,7 +41,10 @@ def entry_bytes() -> Column:
 
 
 def pack_archives(
-    members: DataFrame, on_error: scratch.OnError = "raise", segment_bytes: int = SEGMENT_BYTES
+    members: DataFrame,
+    on_error: scratch.OnError = "raise",
+    segment_bytes: int = SEGMENT_BYTES,
+    max_archive_bytes: int | None = None,
 ) -> DataFrame:
     """Write one tar per `archive_path` and return their manifest.
 
@@ -49,11 +54,12 @@ def pack_archives(
     `archive_bytes` and `error`.
 
     A tar gets its name only when it is whole. Its members are in order of name, and the same
-    files always give the same bytes, however many tasks write them.
+    files always give the same bytes, however many tasks write them. If a tar would be larger than
+    `max_archive_bytes`, none is written.
     """
     others = (name for name in members.columns if name not in ("archive_path", *MEMBER_COLUMNS))
     labels = ["archive_path", *others]
-    large = _large_archives(members, labels, segment_bytes)
+    large = _large_archives(members, labels, segment_bytes, max_archive_bytes)
     if large is None:
         manifest = _pack_whole(members, labels)
     else:
@@ -64,25 +70,28 @@ def pack_archives(
     return scratch.save_receipts(manifest, "packing", on_error)
 
 
-def _large_archives(members: DataFrame, labels: list[str], segment_bytes: int) -> DataFrame | None:
-    """The manifest of the archives to write in parallel; None if there are none.
-
-    Only a mounted file system lets several tasks write to one file. Elsewhere an archive is one
-    stream, and large partitions should be cut into volumes.
-    """
+def _large_archives(
+    members: DataFrame, labels: list[str], segment_bytes: int, max_bytes: int | None
+) -> DataFrame | None:
+    """Check the planned archives, and return the manifest of those that take several tasks."""
     sizes = members.groupBy(*labels).agg(
         F.count("member_name").alias("n_members"),
         F.expr("sum(if(member_name IS NULL, 0, length)) AS payload_bytes"),
         (F.sum(entry_bytes()) + len(tar.END_OF_ARCHIVE)).alias("archive_bytes"),
     )
     cost = f"archive_bytes + n_members * {FILE_COST_BYTES}"
-    is_large = f"{cost} > {segment_bytes} AND startswith(archive_path, 'file:')"
+    is_large = f"{cost} > {segment_bytes}"
     claims = sizes.groupBy("archive_path").agg(
-        F.count("*").alias("n_claims"), F.expr(f"bool_or({is_large}) AS is_large")
+        F.count("*").alias("n_claims"),
+        F.expr(f"bool_or({is_large}) AS is_large"),
+        (F.max("archive_bytes") > F.lit(max_bytes)).alias("is_too_large"),
     )
-    worst = claims.where("n_claims > 1 OR is_large").orderBy(F.desc("n_claims")).first()
+    worst = claims.where("n_claims > 1 OR is_large OR is_too_large")
+    worst = worst.orderBy(F.desc("n_claims"), F.desc("is_too_large")).first()
     if worst and worst.n_claims > 1:
         raise ValueError(f"several partitions would be written to {worst.archive_path}")
+    if worst and worst.is_too_large:
+        raise ValueError(f"{worst.archive_path} would be over {max_bytes} bytes; pack volumes")
     return scratch.save(sizes.where(is_large)) if worst else None
 
 
@@ -98,7 +107,9 @@ def _pack_in_segments(members: DataFrame, archives: DataFrame, segment_bytes: in
     """Many tasks per archive.
 
     Names and lengths fix a tar's layout in advance. So a running sum gives each member its offset,
-    and tasks fill runs of members into a file that already has its final size.
+    and tasks fill runs of members into a file that already has its final size. Where a file cannot
+    be written in place, on HDFS and in object stores, each run becomes a part, and the parts are
+    joined by one sequential copy. Volumes avoid even that.
     """
     token = uuid.uuid4()
     sizes = ["archive_path", "archive_bytes"]
@@ -164,6 +175,8 @@ def _partial_of(archive_path: str, token: uuid.UUID) -> str:
 
 def _allocate(token: uuid.UUID, archive_path: str, archive_bytes: int) -> tuple:
     """Make a file of zeros, which already ends as a tar must. Doing it twice loses nothing."""
+    if storage.mounted_path(archive_path) is None:
+        return (None,)
     try:
         storage.make_folder(storage.parent_of(archive_path))
         with open(storage.mounted_path(_partial_of(archive_path, token)), "ab") as out:
@@ -178,21 +191,45 @@ def _write_segments(token: uuid.UUID, rows: Iterator[tuple]) -> Iterator[tuple]:
     for (archive_path, _), group in groupby(rows, itemgetter(0, 1)):
         first = next(group)
         try:
-            with open(storage.mounted_path(_partial_of(archive_path, token)), "r+b") as out:
-                out.seek(first[2])
+            with _open_segment(_partial_of(archive_path, token), first[2]) as out:
                 _write_members(out, (row[3:] for row in chain([first], group)))
-                out.flush()
-                os.fsync(out.fileno())
         except OSError as error:
             yield archive_path, f"{archive_path}: {error}"
 
 
+@contextmanager
+def _open_segment(partial_file: str, offset: int) -> Iterator[BinaryIO]:
+    if (path := storage.mounted_path(partial_file)) is None:
+        with storage.write_atomically(f"{partial_file}/{offset:020d}") as part:
+            yield part
+        return
+    with open(path, "r+b") as out:
+        out.seek(offset)
+        yield out
+        out.flush()
+        os.fsync(out.fileno())
+
+
+def _join_parts(parts: str, archive_path: str, archive_bytes: int) -> None:
+    names = sorted(entry.name for entry in storage.children(parts) if entry.name.isdigit())
+    with storage.write_atomically(archive_path) as out:
+        for name in names:
+            with storage.open_file(f"{parts}/{name}") as part:
+                shutil.copyfileobj(part, out, storage.COPY_BYTES)
+        out.write(tar.END_OF_ARCHIVE)
+        if out.tell() != archive_bytes:
+            raise OSError("a part of the archive has vanished")
+    storage.discard(parts)
+
+
 def _commit(token: uuid.UUID, archive_path: str, archive_bytes: int, error: str | None) -> tuple:
     partial_file = _partial_of(archive_path, token)
     try:
         if error:
             storage.discard(partial_file)
-        elif storage.stat(partial_file):
+        elif (written := storage.stat(partial_file)) and written.is_dir:
+            _join_parts(partial_file, archive_path, archive_bytes)
+        elif written:
             storage.move(partial_file, archive_path)
         elif storage.file_length(archive_path) != archive_bytes:
             raise FileNotFoundError("the partial file has vanished")

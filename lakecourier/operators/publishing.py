@@ -5,6 +5,9 @@ Only direct child folders with a `=` in their name are published. Tars stay in s
 folders that hold them. A file is always in exactly one place, so a run that stopped anywhere is
 finished by running it again. There must be only one publisher per target at a time. In an object
 store a move is a copy and a delete, and a stop between the two leaves that file twice.
+
+Partitions that will replace old content are first gathered inside their staging folder. A restart
+finds them there, and the next staging run clears them away with the rest.
 """
 
 from __future__ import annotations
@@ -21,16 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakecourier.functions import paths
-from lakecourier.operators import cleanup, partitions, skew, staging, swapping
-from lakecourier.runtime import scratch, tasks
+from lakecourier.operators import cleanup, object_swap, partitions, skew, staging, swapping
+from lakecourier.runtime import ownership, scratch, tasks
+from lakecourier.runtime.ownership import GATHERED
 from lakecourier.sources import listing, storage
 
 Mode = Literal["append", "overwrite", "replace"]
 
-# Partitions that will replace old content are gathered here, inside their staging folder. A
-# restart finds them there, and the next staging run clears them away with the rest.
-GATHERED = "_publishing"
-
 _RECEIPT = ("root", "target_root", "path", "is_dir", "destination", "error")
 
 
@@ -109,7 +109,7 @@ def replace_partitions(pairs: DataFrame) -> DataFrame:
         "target_root", "partition_name AS path", "concat(root, '/', partition_name) AS incoming"
     )
     receipts = swapping.swap_folders(scratch.save(swaps))
-    tidy = partial(_remove_if_own, scratch.run_folder(pairs.sparkSession))
+    tidy = partial(_remove_if_own, ownership.of(pairs.sparkSession))
     tasks.run(tasks.extend_rows(gathered, tidy, ["root"], "is_removed boolean"))
     return receipts.drop("incoming")
 
@@ -124,12 +124,14 @@ def publish_table(
     """Publish one table by moving its staged partitions, and return the receipts.
 
     Overwriting with nothing staged would empty the table, and is refused unless `allow_empty`.
+    A table in an object store is overwritten by copies, so its staged files wait for pruning.
     """
-    source, target = scratch.qualify(spark, staging_root), scratch.qualify(spark, target_root)
-    if _overlap(source, target):
-        raise ValueError(f"staging folder {source} and target {target} overlap")
+    source, target = require_apart(spark, staging_root, target_root)
     if storage.stat(source) is None:
         raise FileNotFoundError(f"staging folder {source} does not exist")
+    if mode == "overwrite" and not storage.renames_folders(target):
+        return _overwrite_objects(spark, source, target, allow_empty)
+    is_new = storage.stat(target) is None
     publish = {
         "append": append_partitions,
         "overwrite": overwrite_tables,
@@ -143,9 +145,19 @@ def publish_table(
             storage.make_folder(empty)
             kept_at = F.lit(swapping.swap_table(spark, empty, target)).cast("string")
         return receipts.withColumns({"status": F.lit("replaced"), "kept_at": kept_at})
+    is_own = source in ownership.of(spark).filled or scratch.is_own(spark, source)
+    ownership.record_table(spark, target, is_filled=is_own and (is_new or mode == "overwrite"))
     return receipts
 
 
+def require_apart(spark: SparkSession, staging_root: str, target_root: str) -> tuple[str, str]:
+    """The full locations of a staging folder and a target, neither of which may hold the other."""
+    source, target = scratch.qualify(spark, staging_root), scratch.qualify(spark, target_root)
+    if _overlap(source, target):
+        raise ValueError(f"staging folder {source} and target {target} overlap")
+    return source, target
+
+
 def publish_by_writing(
     spark: SparkSession,
     staging_root: str,
@@ -166,6 +178,18 @@ def publish_by_writing(
         return publish_table(spark, copy, target, mode)
 
 
+def _overwrite_objects(
+    spark: SparkSession, source: str, target: str, allow_empty: bool
+) -> DataFrame:
+    files = listing.list_files(listing.roots_at(spark, source))
+    files = files.where(is_published() & partitions.is_data_file())
+    if not allow_empty and files.isEmpty():
+        raise ValueError(f"nothing is staged in {source}, so {target} is left as it is")
+    receipt = (source, target, "replaced", object_swap.replace_objects(files, target), None)
+    columns = "root string, target_root string, status string, kept_at string, error string"
+    return tasks.rows_of(spark, columns, [receipt])
+
+
 def _overlap(one: str, other: str) -> bool:
     return f"{one}/".startswith(f"{other}/") or other.startswith(f"{one}/")
 
@@ -182,7 +206,7 @@ def _move(entries: DataFrame, on_error: scratch.OnError, skip_published: bool =
     file, spread over all tasks. Moves that compete for one name meet in one task, in a fixed
     order, and so cannot overwrite each other.
     """
-    run_folder = scratch.run_folder(entries.sparkSession)
+    own = ownership.of(entries.sparkSession)
     entries = entries.withColumn("partition_name", paths.first_segment())
     key = ["root", "target_root", "into", "partition_name"]
     is_tar = ~F.col("is_dir") & paths.is_archive()
@@ -193,7 +217,7 @@ def _move(entries: DataFrame, on_error: scratch.OnError, skip_published: bool =
         folders = folders.where("has_data OR NOT has_tar")
     folders = tasks.extend_rows(
         tasks.spread(folders, "into", "partition_name").sortWithinPartitions("root"),
-        partial(_move_folder, run_folder),
+        partial(_move_folder, own.run_folder),
         [*key, "has_tar"],
         "path string, is_dir boolean, destination string, error string",
     )
@@ -205,7 +229,7 @@ def _move(entries: DataFrame, on_error: scratch.OnError, skip_published: bool =
         rest = skew.lookup(entries.where(~is_tar), folders.where(to_merge), key, "left_semi")
         moved = tasks.extend_rows(
             tasks.spread(rest, "into", "path").sortWithinPartitions("path", "root"),
-            partial(_move_entry, run_folder, uuid.uuid4().hex),
+            partial(_move_entry, own, uuid.uuid4().hex),
             ["root", "into", "path", "is_dir", "length"],
             "destination string, is_own boolean, error string",
         )
@@ -247,14 +271,14 @@ def _move_folder(
 
 
 def _move_entry(
-    run_folder: str, token: str, root: str, into: str, path: str, is_dir: bool, length: int
+    own: ownership.Ownership, token: str, root: str, into: str, path: str, is_dir: bool, length: int
 ) -> tuple:
     """Returns the destination, whether an emptied folder is this run's to remove, and any error."""
     source, destination = f"{root}/{path}", f"{into}/{path}"
     try:
         if is_dir:
             storage.make_folder(destination)
-            return destination, storage.is_within(source, run_folder), None
+            return destination, own.has(source, is_dir), None
         spare = _spare_name(destination, token + source)
         free = spare if storage.stat(destination) else destination
         storage.make_folder(storage.parent_of(destination))
@@ -281,5 +305,5 @@ def _spare_name(destination: str, seed: str) -> str:
     return f"{storage.parent_of(destination)}/{start}-{tag}{extension}"
 
 
-def _remove_if_own(run_folder: str, folder: str) -> tuple:
-    return (storage.is_within(folder, run_folder) and storage.remove_if_empty(folder, run_folder),)
+def _remove_if_own(own: ownership.Ownership, folder: str) -> tuple:
+    return (own.has(folder, is_dir=True) and own.remove_if_empty(folder),)

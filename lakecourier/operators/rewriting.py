@@ -3,12 +3,14 @@
 Nothing else may write to the table meanwhile. A rewrite that would lose something is refused: the
 schema must have all of the table's columns, and the partitions must hold only Parquet files.
 Partitions are swapped one by one, so a run that stops may leave some old, some new, and some
-missing between their two renames. The next rewrite of the table first puts the missing ones in.
+missing between their two renames. But all new partitions and a record of the swaps are first moved
+into the table in one step, and the next rewrite of the table begins by finishing those swaps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +19,14 @@ from pyspark.sql.types import StructType
 
 from lakecourier.functions import hive, paths
 from lakecourier.operators import skew, staging, swapping
-from lakecourier.runtime import scratch, tasks
+from lakecourier.runtime import ownership, scratch, tasks
 from lakecourier.sources import listing, storage
 
 ROWS_PER_FILE = 1_000_000
-# The most partitions that are picked out by a filter; more are picked out by a join.
-MAX_FILTER_VALUES = 10_000
 # Rewritten partitions wait here, inside their table, until they are swapped in.
 REWRITTEN = "_rewritten"
+# Among them, the table of all partitions that the rewrite replaces or takes out.
+COMMIT_RECORD = "_swaps"
 
 _IS_VISIBLE_FILE = "NOT is_dir AND left(substring_index(path, '/', -1), 1) NOT IN ('_', '.')"
 _IS_PARQUET = "endswith(path, '.parquet')"
@@ -46,7 +48,7 @@ def upsert(
     """
     spark = changes.sparkSession
     target = scratch.qualify(spark, target)
-    _recover(spark, target, by)
+    _recover(spark, target)
     stored = _read_all_columns(spark, target, changes.schema)
     incoming = current_rows(staging.with_stored_values(changes, by), key, version)
     held = stored.select(*key, F.struct(*version).alias("_held"), F.struct(*by).alias("_from"))
@@ -84,7 +86,7 @@ def compact(
     target = scratch.qualify(spark, target)
     if storage.stat(target) is None:
         raise FileNotFoundError(f"table {target} does not exist")
-    _recover(spark, target, by)
+    _recover(spark, target)
     rows = _read_all_columns(spark, target, schema).select(
         "*", F.expr("_metadata.file_path AS _file"), F.expr("_metadata.row_index AS _index")
     )
@@ -111,40 +113,57 @@ def compact(
     dealt = placed.repartition(*by, file_no).select(*schema.names)
     with scratch.work_folder(target) as rewritten:
         dealt.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*by).parquet(rewritten)
+        ownership.record_write(spark, rewritten)
         _swap_in(rewritten, target, chosen.select("path"))
     return report
 
 
 def _read_all_columns(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """Read a table, after checking on one of its files that the schema leaves no column out."""
-    files = (location for location, entry in storage.descendants(target) if not entry.is_dir)
-    if sample := next((file for file in files if file.endswith(".parquet")), None):
-        with storage.open_file(sample) as source:
-            left_out = set(pq.read_schema(source).names) - set(schema.names)
-        if left_out:
-            raise ValueError(f"rewriting {target} would lose the columns {sorted(left_out)}")
+    """Read a table, after checking in every file's footer that the schema leaves no column out."""
+    files = listing.list_files(listing.roots_at(spark, target))
+    files = files.where(f"{_IS_VISIBLE_FILE} AND {_IS_PARQUET}")
+    unknown = tasks.explode_rows(
+        tasks.spread(files.select(paths.location().alias("location")), "location"),
+        partial(_columns_beyond, frozenset(schema.names)),
+        ["location"],
+        "name string",
+        drops=["location"],
+    )
+    if left_out := unknown.distinct().collect():
+        names = sorted(row.name for row in left_out)
+        raise ValueError(f"rewriting {target} would lose the columns {names}")
     return staging.read_table(spark, target, schema)
 
 
+def _columns_beyond(known: frozenset[str], location: str) -> list[tuple]:
+    with storage.open_file(location) as source:
+        return [(name,) for name in pq.read_schema(source).names if name not in known]
+
+
 def _in_partitions(rows: DataFrame, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The rows of some partitions. A short list becomes a filter, so no other folder is read."""
-    values = wanted.select(hive.folder_of(by)).take(MAX_FILTER_VALUES + 1)
-    if len(values) <= MAX_FILTER_VALUES:
-        return rows.where(hive.folder_of(by).isin([value[0] for value in values]))
-    return skew.lookup(rows, wanted, by, "left_semi")
+    """The rows of some partitions, by a filter, so that no other folder is read.
+
+    The list is shorter than the index of files that Spark holds for any scan of the table.
+    """
+    folders = wanted.select(hive.folder_of(by)).collect()
+    return rows.where(hive.folder_of(by).isin([folder for (folder,) in folders]))
 
 
 def _swap_in(rewritten: str, target: str, touched: DataFrame) -> DataFrame:
     """Replace the touched partitions. One for which nothing was written is taken out."""
+    spark = touched.sparkSession
     sides = F.explode(F.array(F.lit(rewritten), F.lit(target))).alias("root")
     entries = listing.walk(touched.select(sides, "path", F.col("path").alias("partition")))
     if unread := entries.where(f"{_IS_VISIBLE_FILE} AND NOT {_IS_PARQUET}").first():
         raise ValueError(f"rewriting {target} would lose {unread.path}, which is not Parquet")
 
+    folders = entries.where((F.col("root") == rewritten) & F.expr("path = partition"))
+    folders = folders.select("path", "is_dir")
+    folders.write.parquet(f"{rewritten}/{COMMIT_RECORD}")
     waiting = f"{target}/{REWRITTEN}"
     storage.make_folder(target)
     storage.move(rewritten, waiting)
-    folders = entries.where((F.col("root") == rewritten) & F.expr("path = partition"))
+    ownership.record_table(spark, target)
     receipts = _swap_from(waiting, target, folders)
     storage.discard(waiting)
     return receipts
@@ -156,15 +175,13 @@ def _swap_from(waiting: str, target: str, folders: DataFrame) -> DataFrame:
     return swapping.swap_folders(swaps).drop("incoming")
 
 
-def _recover(spark: SparkSession, target: str, by: Sequence[str]) -> None:
-    """After a stopped rewrite, fill the gaps from its waiting partitions and take out the rest."""
+def _recover(spark: SparkSession, target: str) -> None:
+    """Roll a stopped rewrite forward. Swaps that it had already made change nothing."""
     waiting = f"{target}/{REWRITTEN}"
     if storage.stat(waiting) is None:
         return
-    folders = listing.list_files(listing.roots_at(spark, waiting, target))
-    folders = folders.where(F.col("is_dir") & (paths.depth() == len(by)))
-    is_waiting = F.col("root") == waiting
-    missing = folders.where(is_waiting).join(folders.where(~is_waiting), "path", "left_anti")
-    _swap_from(waiting, target, missing)
+    if storage.stat(record := f"{waiting}/{COMMIT_RECORD}"):
+        folders = spark.read.schema("path string, is_dir boolean").parquet(record)
+        _swap_from(waiting, target, folders)
     columns = "target_root string, path string, incoming string"
     swapping.swap_folders(tasks.rows_of(spark, columns, [(target, REWRITTEN, None)]))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructType
 
 from lakecourier.functions import hive, times
 from lakecourier.operators import swapping
-from lakecourier.runtime import scratch
+from lakecourier.runtime import ownership, scratch
 from lakecourier.sources import file_tree, storage
 
 
@@ -22,19 +22,22 @@ def stage_partitioned(
     What the folder held is replaced only once the new table is complete; see `swapping`. With a
     `time_column` each partition's folder gets the time of its newest row, so that the data
     decides which partition is the newest, and not the order in which tasks happened to finish.
-    Only a mounted file system allows that.
+    Only a mounted file system allows that. A table for an object store is first written to the run
+    folder and then copied by tasks; see `object_swap`.
     """
     spark = rows.sparkSession
     location = scratch.qualify(spark, location)
     if time_column and storage.mounted_path(location) is None:
         raise ValueError(f"folder times cannot be set at {location}")
-    if storage.stat(location) is None:
+    has_folders = storage.renames_folders(location)
+    if has_folders and storage.stat(location) is None:
         write_partitioned(rows, location, by)
     else:
-        storage.require_folder_renames(location)
-        with scratch.work_folder(location) as incoming:
+        beside = location if has_folders else scratch.new_folder(spark, "staging")
+        with scratch.work_folder(beside) as incoming:
             write_partitioned(rows, incoming, by)
             swapping.swap_table(spark, incoming, location)
+    ownership.record_table(spark, location, is_filled=True)
     if time_column:
         newest = read_table(spark, location, rows.schema).groupBy(by[0])
         newest = newest.agg(F.max(time_column).alias("newest"))
@@ -49,6 +52,7 @@ def stage_partitioned(
 def write_partitioned(rows: DataFrame, location: str, by: Sequence[str]) -> None:
     """Write a new table in evenly sized files: small partitions are gathered, hot ones split."""
     with_stored_values(rows, by).hint("rebalance", *by).write.partitionBy(*by).parquet(location)
+    ownership.record_write(rows.sparkSession, location)
 
 
 def with_stored_values(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -9,19 +9,15 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from dataclasses import replace
 from functools import partial
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakecourier.operators import cleanup
-from lakecourier.runtime import scratch, tasks
+from lakecourier.operators import cleanup, object_swap
+from lakecourier.runtime import ownership, scratch, tasks
 from lakecourier.sources import listing, storage
 
-REPLACED_FOLDER = f"{storage.HIDDEN_PREFIX}replaced"
-# Up to this many displaced files and folders are deleted on the spot.
-FEW_ENTRIES = 2000
-
 _log = logging.getLogger(__name__)
 
 
@@ -39,29 +35,50 @@ def swap_folders(swaps: DataFrame, on_error: scratch.OnError = "raise") -> DataF
         ["target_root", "path", "incoming"],
         "kept_at string, error string",
     )
-    receipts, counts = scratch.save_counting(receipts, failed="error IS NOT NULL")
+    receipts, counts = scratch.save_counting(
+        receipts, failed="error IS NOT NULL", kept="kept_at IS NOT NULL"
+    )
     if not counts["failed"]:
         _discard(spark, discarded)
+    if counts["kept"] and _thin_out(receipts.selectExpr("kept_at AS root").dropna(), discarded):
+        receipts = tasks.extend_rows(receipts, _if_left, ["kept_at"], "kept_at string")
     scratch.check_failures(receipts, counts["failed"], "replacing", on_error)
     return receipts
 
 
 def swap_table(spark: SparkSession, incoming: str, target: str) -> str | None:
     """Replace one whole table, and return where its old content is kept, if anywhere."""
-    discarded = scratch.new_folder(spark, "old")
-    kept_at = _swap(scratch.run_folder(spark), discarded, target, "", incoming)
-    _discard(spark, discarded)
+    if storage.renames_folders(target):
+        discarded = scratch.new_folder(spark, "old")
+        kept_at = _swap(scratch.run_folder(spark), discarded, target, "", incoming)
+        _discard(spark, discarded)
+        if kept_at and _thin_out(listing.roots_at(spark, kept_at), discarded):
+            (kept_at,) = _if_left(kept_at)
+    else:
+        files = listing.list_files(listing.roots_at(spark, incoming)).where("NOT is_dir")
+        kept_at = object_swap.replace_objects(files, target)
     if kept_at:
         _log.warning("replaced %s; its old content is kept at %s", target, kept_at)
     return kept_at
 
 
 def _discard(spark: SparkSession, discarded: str) -> None:
-    """Delete this run's own displaced content. Only a large amount is worth a Spark job."""
-    if next(islice(storage.descendants(discarded), FEW_ENTRIES, None), None):
-        cleanup.drop_datasets(listing.roots_at(spark, discarded))
-    else:
-        storage.discard(discarded)
+    """Delete what was displaced inside the run folder."""
+    if storage.stat(discarded):
+        tasks.run(cleanup.drop_own(listing.roots_at(spark, discarded)))
+
+
+def _thin_out(shelved: DataFrame, discarded: str) -> bool:
+    """Delete this run's own entries among those set aside elsewhere, if it has made any there."""
+    own = ownership.of(shelved.sparkSession)
+    if own.tables:
+        shelf = f"/{storage.REPLACED_FOLDER}/{storage.name_of(discarded)}"
+        tasks.run(cleanup.drop_own(shelved, replace(own, shelf=shelf)))
+    return bool(own.tables)
+
+
+def _if_left(kept_at: str | None) -> tuple:
+    return (kept_at if kept_at and storage.stat(kept_at) else None,)
 
 
 def _swap_row(
@@ -85,7 +102,7 @@ def _swap(
     if is_own:
         aside = f"{discarded}/{hashlib.sha256(target.encode()).hexdigest()}"
     else:
-        shelf = f"{parent}/{REPLACED_FOLDER}/{storage.name_of(discarded)}"
+        shelf = f"{parent}/{storage.REPLACED_FOLDER}/{storage.name_of(discarded)}"
         aside = shelf + target.removeprefix(parent)
 
     if incoming is None or storage.stat(incoming):

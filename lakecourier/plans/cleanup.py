@@ -11,10 +11,29 @@ from lakecourier.functions import paths, times
 from lakecourier.operators import cleanup, objects, partitions, skew
 from lakecourier.operators.partitions import PARTITION_KEY
 from lakecourier.runtime import scratch
+from lakecourier.sources import storage
 
 ARCHIVE_RETENTION = timedelta(days=30)
 
 
+def replaced_copies(listing: DataFrame) -> DataFrame:
+    """The old content that overwrites, merges and compactions have kept in the listed areas.
+
+    One row per `root` and copy: its `path`, `n_files`, `n_bytes` and `last_modified`.
+    """
+    shelf = rf"^((?:.*?/)?\Q{storage.REPLACED_FOLDER}\E/[^/]+/[^/]+)/"
+    files = listing.where("NOT is_dir").withColumn("path", F.regexp_extract("path", shelf, 1))
+    return (
+        files.where("path <> ''")
+        .groupBy("root", "path")
+        .agg(
+            F.count("*").alias("n_files"),
+            F.sum("length").alias("n_bytes"),
+            F.max("modified_at").alias("last_modified"),
+        )
+    )
+
+
 def prunable_entries(listing: DataFrame, keep_nested_archives: bool = False) -> DataFrame:
     """Exactly the entries that pruning the listed roots takes away."""
     entries = listing.where("path <> ''")

@@ -1,8 +1,8 @@
 """The run folder: shared scratch space that belongs to one Spark application.
 
 It has two uses. Steps with side effects write their result there and hand on a read of it, so
-that neither a second action nor a lost executor repeats them. And it marks what this run has
-made: whatever was on storage before, the library never deletes.
+that neither a second action nor a lost executor repeats them. And all that is in it was made by
+this run, so the library may delete it; see `ownership` for other places.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakecourier.sources import storage
+from lakecourier.sources.stores import StoreSettings
 
 OnError = Literal["raise", "record"]
 
@@ -40,6 +41,8 @@ class StepFailed(RuntimeError):
 
 def qualify(spark: SparkSession, location: str) -> str:
     """Spell out a location's file system, so that Spark and Python tasks mean the same place."""
+    if not storage.renames_folders(location):
+        storage.configure(StoreSettings.of(spark))
     if not location or location.startswith("file:") or re.match(r"\w+://[^/]", location):
         return storage.normalize(location)
     context = spark.sparkContext

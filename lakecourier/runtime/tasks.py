@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from lakecourier.runtime import scratch
 from lakecourier.sources import storage
+from lakecourier.sources.stores import StoreSettings
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -191,9 +192,15 @@ def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 def map_in_arrow(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """`mapInArrow` for functions that need this package on the executors."""
+    """`mapInArrow` for functions that need this package and the session's storage settings."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    settings = StoreSettings.of(rows.sparkSession)
+
+    def configured(batches: Batches) -> Batches:
+        storage.configure(settings)
+        return work(batches)
+
+    return rows.mapInArrow(configured, schema)
 
 
 def ship_package(spark: SparkSession) -> None:

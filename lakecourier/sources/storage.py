@@ -20,17 +20,23 @@ from typing import BinaryIO, NamedTuple
 
 from pyarrow import fs as arrow_fs
 
+from lakecourier.sources.stores import StoreSettings
+
 COPY_BYTES = 1 << 20
 
 # Starts the name of everything that the library keeps next to a user's files.
 HIDDEN_PREFIX = ".lakecourier-"
-# Matches the name that a file has while it is still being written.
-PARTIAL_FILE_PATTERN = r"(^|/)\.lakecourier-[0-9a-f]{32}\.partial$"
+# Replaced content that the run may not delete is kept in a folder of this name, next to its table.
+REPLACED_FOLDER = f"{HIDDEN_PREFIX}replaced"
+# Matches the name that a file has while it is still being written, and the parts of such a file.
+PARTIAL_FILE_PATTERN = r"(^|/)\.lakecourier-[0-9a-f]{32}\.partial(/|$)"
 
 _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
 _REMOTE = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*)://([^/]*)(.*)", re.DOTALL)
 _OBJECT_STORES = {"s3": "s3", "s3a": "s3", "gs": "gs"}
 
+_settings = StoreSettings()
+
 
 class Entry(NamedTuple):
     """A file or folder. A folder's length is 0, and times are microseconds since 1970."""
@@ -42,7 +48,7 @@ class Entry(NamedTuple):
 
 
 class NotOwned(PermissionError):
-    """The location lies outside the run folder, so this run must not delete it."""
+    """This run did not make what is at the location, and so must not delete it."""
 
 
 class Slice(io.RawIOBase):
@@ -69,6 +75,14 @@ class Slice(io.RawIOBase):
         return data
 
 
+def configure(settings: StoreSettings) -> None:
+    """Use these settings for object stores in this process."""
+    global _settings
+    if settings != _settings:
+        _settings = settings
+        _connect.cache_clear()
+
+
 def has_scheme(location: str) -> bool:
     return _SCHEME.match(location) is not None
 
@@ -229,7 +243,7 @@ def write_atomically(location: str) -> Iterator[BinaryIO]:
 def make_folder(location: str) -> None:
     if (path := mounted_path(location)) is not None:
         os.makedirs(path, exist_ok=True)
-    else:
+    elif renames_folders(location):
         filesystem, path = _remote(location)
         filesystem.create_dir(path)
 
@@ -248,6 +262,16 @@ def move(source: str, destination: str) -> None:
     filesystem.move(old, _remote(destination)[1])
 
 
+def copy(source: str, destination: str) -> None:
+    """Copy a file to any file system. Within one store the bytes do not pass through the task."""
+    is_remote = mounted_path(source) is None and mounted_path(destination) is None
+    if is_remote and not renames_folders(source) and _remote(source)[0] is _remote(destination)[0]:
+        _remote(source)[0].copy_file(_remote(source)[1], _remote(destination)[1])
+        return
+    with open_file(source) as data, write_atomically(destination) as out:
+        shutil.copyfileobj(data, out, COPY_BYTES)
+
+
 def set_modified(location: str, modified_us: int) -> None:
     """Set a modification time, which only mounted file systems allow."""
     if (path := mounted_path(location)) is None:
@@ -330,4 +354,7 @@ def _remote(location: str) -> tuple[arrow_fs.FileSystem, str]:
 
 @cache
 def _connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    if uri.startswith("s3://"):
+        bucket = uri.removeprefix("s3://")
+        return _settings.connect(bucket), bucket
     return arrow_fs.FileSystem.from_uri(uri)

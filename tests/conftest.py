@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark import cloudpickle
 
 from lakecourier.runtime import scratch
 from lakecourier.runtime.session import build_session
-from lakecourier.sources import storage
+from lakecourier.sources import storage, stores
 from tests import odd_tables, support
 
 cloudpickle.register_pickle_by_value(support)
@@ -20,8 +21,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4,2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
     }
     session = build_session("tests", local_cores=4, **settings)
     session.sparkContext.setLogLevel("OFF")
@@ -36,6 +38,16 @@ def own(spark) -> Path:
     return folder
 
 
+@pytest.fixture
+def bucket(tmp_path_factory) -> tuple[str, Path]:
+    """A bucket's location, and the folder in which a file system in this process keeps it."""
+    folder = tmp_path_factory.mktemp("store")
+    name = f"bucket-{folder.name}"
+    (folder / name).mkdir()
+    stores.use_connector(name, partial(support.folder_as_store, str(folder)))
+    return f"s3a://{name}", folder / name
+
+
 @pytest.fixture(params=["steady", "tasks-lost"])
 def with_or_without_loss(request, monkeypatch) -> None:
     if request.param == "tasks-lost":

@@ -11,12 +11,14 @@ import tarfile
 import time
 import uuid
 from collections import Counter
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import quote, urlsplit
 
 import duckdb
 import pyarrow.parquet as pq
+from pyarrow import fs as arrow_fs
 from pyspark import TaskContext
 
 from lakecourier.operators import uploading
@@ -156,6 +158,58 @@ def presigned_url(bucket: dict, method: str, key: str, stamp: str, lifetime: obj
     return f"{bucket['endpoint']}{path}?{query}&X-Amz-Signature={secret.hex()}"
 
 
+def folder_as_store(folder: str, **options: str) -> arrow_fs.FileSystem:
+    """Takes the place of `S3FileSystem`, and notes the options that it was given."""
+    (Path(folder) / f"options-{uuid.uuid4().hex}.json").write_text(json.dumps(options))
+    return arrow_fs.PyFileSystem(_KeysInFolder(folder))
+
+
+class _KeysInFolder(arrow_fs.FileSystemHandler):
+    """Like an object store, it makes no folders on request and moves only single objects."""
+
+    def __init__(self, folder: str):
+        self.folder = Path(folder)
+        self.disk = arrow_fs.SubTreeFileSystem(folder, arrow_fs.LocalFileSystem())
+
+    def get_type_name(self):
+        return "keys"
+
+    def normalize_path(self, path):
+        return path
+
+    def get_file_info(self, paths):
+        return self.disk.get_file_info(paths)
+
+    def get_file_info_selector(self, selector):
+        return self.disk.get_file_info(selector)
+
+    def open_input_file(self, path):
+        return self.disk.open_input_file(path)
+
+    def open_output_stream(self, path, metadata):
+        (self.folder / path).parent.mkdir(parents=True, exist_ok=True)
+        return self.disk.open_output_stream(path, compression=None)
+
+    def copy_file(self, source, destination):
+        with self.open_output_stream(destination, None) as out:
+            out.write((self.folder / source).read_bytes())
+
+    def move(self, source, destination):
+        self.copy_file(source, destination)
+        self.delete_file(source)
+
+    def delete_file(self, path):
+        (self.folder / path).unlink()
+        with suppress(OSError):
+            os.removedirs((self.folder / path).parent)
+
+    def delete_dir(self, path):
+        self.disk.delete_dir(path)
+
+    open_input_stream = open_input_file
+    create_dir = delete_dir_contents = delete_root_dir_contents = open_append_stream = None
+
+
 class ScriptedTransport:
     """Records requests in a folder, and answers by the first script whose text is in the URL.
 

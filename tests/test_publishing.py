@@ -125,7 +125,7 @@ def test_content_of_others_is_kept_when_it_is_replaced(spark, tmp_path, mode, ke
     make_tree(tmp_path, {"staging/k=1/g": b"new", "target/k=0/f": b"old", "target/k=1/f": b"old"})
     kept_at = local(publish(spark, tmp_path, mode).first().kept_at)
     assert read_tree(tmp_path / "target/k=1") == {"g": b"new"}
-    (shelf,) = (tmp_path / swapping.REPLACED_FOLDER).iterdir()
+    (shelf,) = (tmp_path / storage.REPLACED_FOLDER).iterdir()
     assert kept_at.startswith(f"{shelf}/target")
     assert read_tree(shelf / "target") == dict.fromkeys(kept.split(), b"old")
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -33,9 +34,7 @@ def test_awkward_values_come_back_as_text(spark, tmp_path):
     assert pq.read_schema(next((tmp_path / "t/name=0042").glob("*.parquet"))).names == ["id"]
 
 
-@pytest.mark.parametrize("few_entries", [0, swapping.FEW_ENTRIES])
-def test_staging_replaces_the_whole_folder(spark, own, tmp_path, monkeypatch, few_entries):
-    monkeypatch.setattr(swapping, "FEW_ENTRIES", few_entries)
+def test_staging_replaces_the_whole_folder(spark, own, tmp_path):
     old = {"stray.txt": b"1", "stale=1/f": b"2"}
     for base in (own, tmp_path):
         make_tree(base / "t", old)
@@ -43,7 +42,7 @@ def test_staging_replaces_the_whole_folder(spark, own, tmp_path, monkeypatch, fe
         assert {path.name for path in (base / "t").glob("[!.]*")} == {"k=1", "_SUCCESS"}
     assert [path.name for path in own.iterdir()] == ["t"]
     assert not list(own.parent.glob("old-*"))
-    assert read_tree(next((tmp_path / swapping.REPLACED_FOLDER).glob("*/t"))) == old
+    assert read_tree(next((tmp_path / storage.REPLACED_FOLDER).glob("*/t"))) == old
 
 
 def test_the_old_table_is_put_back_if_the_new_cannot_take_its_place(spark, own, monkeypatch):
@@ -117,9 +116,37 @@ def test_a_merge_that_died_between_two_renames_loses_no_row(spark, request, monk
     assert not (base / "t" / rewriting.REWRITTEN).exists()
 
 
-@pytest.mark.parametrize("max_filter_values", [0, rewriting.MAX_FILTER_VALUES])
-def test_compaction_gives_exactly_the_needed_files(spark, own, monkeypatch, max_filter_values):
-    monkeypatch.setattr(rewriting, "MAX_FILTER_VALUES", max_filter_values)
+@pytest.mark.parametrize("swapped", ["name=a", "name=b"])
+def test_an_id_that_was_changing_partition_is_there_once_after_any_rewrite(
+    spark, own, monkeypatch, swapped
+):
+    upsert(spark, own / "t", (1, "a", 1), (2, "a", 1), (3, "b", 1))
+    swap_folders = swapping.swap_folders
+
+    def die_after_one_swap(swaps):
+        swap_folders(swaps.where(F.col("path") == swapped))
+        raise SystemExit
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(swapping, "swap_folders", die_after_one_swap)
+        upsert(spark, own / "t", (1, "b", 2))
+    schema = StructType.fromDDL(VERSIONED)
+    rewriting.compact(spark, f"{own}/t", schema, ["name"])
+    rows = bag(staging.read_table(spark, f"{own}/t", schema))
+    assert rows == Counter([(1, "b", 2), (2, "a", 1), (3, "b", 1)])
+
+
+def test_a_column_that_only_one_late_file_has_is_not_lost(spark, own):
+    upsert(spark, own / "t", *((n, name, 1) for n, name in enumerate("abcdz")))
+    late = pa.table({"id": pa.array([9], pa.int32()), "comment": ["kept"]})
+    for name in "az":
+        pq.write_table(late, file := own / f"t/name={name}/zz-late.parquet")
+        with pytest.raises(ValueError, match="comment"):
+            rewriting.compact(spark, f"{own}/t", StructType.fromDDL(VERSIONED), ["name"])
+        file.unlink()
+
+
+def test_compaction_gives_exactly_the_needed_files(spark, own):
     name = "CASE WHEN id < 41 THEN 'hot/' WHEN id < 51 THEN NULL ELSE 'one' END AS name"
     rows = spark.range(0, 52, 1, 13).selectExpr("id DIV 2 AS id", name, "7 AS level")
     rows.write.partitionBy("name", "level").parquet(f"{own}/t")
