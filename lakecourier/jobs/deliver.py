@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from lakecourier.operators import announcing, objects, skew, uploading
-from lakecourier.runtime import scratch
+from lakecourier.runtime import scratch, tasks
+from lakecourier.sources import storage
 from lakecourier.sources.http import HttpTransport, Transport
 
 
@@ -43,7 +44,8 @@ def deliver_and_announce(
     `archives` has `source`, `bucket_name`, `object_key` and `producer_id`. Each gives one row
     with the receipts of both steps and their first `error`; no failure stops the others. The
     links are signed only after all uploads, so that the consumer gets their whole lifetime. With
-    an `inventory`, objects that are already stored are only announced.
+    an `inventory`, objects that are already stored are only announced. A notice is the same one as
+    long as its source keeps its length and time.
     """
     uploads = uploading.deliver(
         archives,
@@ -55,5 +57,12 @@ def deliver_and_announce(
         on_error="record",
     ).drop("get_url", "expires_at")
     stored = uploads.where("error IS NULL")
+    if "version" not in stored.columns:
+        stored = tasks.extend_rows(stored, _version_of, ["source"], "version string")
     announced = register_uploads(stored, buckets, producers, api, lifetime_s=lifetime_s)
     return skew.stack(announced, uploads.where("error IS NOT NULL"))
+
+
+def _version_of(source: str) -> tuple:
+    entry = storage.stat(source)
+    return (entry and f"{entry.length}@{entry.modified_us}",)

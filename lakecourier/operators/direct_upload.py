@@ -6,7 +6,9 @@ by many tasks at once. Receipts are those of `uploading`, with the route 'direct
 
 from __future__ import annotations
 
+import random
 import re
+import time
 from collections.abc import Mapping
 from functools import partial
 from xml.sax.saxutils import escape, unescape
@@ -28,6 +30,7 @@ PART_BYTES = 256 << 20
 MAX_PARTS = 10_000
 # Losing one part would waste all the others, so each gets several tries.
 PART_ATTEMPTS = 3
+BACKOFF_S = 0.25
 
 _UPLOAD_ID = "concat('&uploadId=', encoded_id)"
 _START = {
@@ -150,7 +153,10 @@ def _start(
 
 def _send_part(transport: Transport, source: str, offset: int, length: int, url: str) -> tuple:
     status, headers = None, {"Content-Length": str(length)}
-    for _ in range(PART_ATTEMPTS):
+    for attempt in range(PART_ATTEMPTS):
+        if attempt:
+            # Random pauses keep the tasks that a busy store refused from all returning at once.
+            time.sleep(BACKOFF_S * 2**attempt * random.uniform(0.5, 1))
         try:
             with storage.open_file(source) as data:
                 body = storage.Slice(data, offset, length)

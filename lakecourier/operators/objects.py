@@ -33,7 +33,8 @@ class Grant(NamedTuple):
 
 
 GET_ONLY = {"get_url": Grant("GET")}
-PUT_AND_GET = {"put_url": Grant("PUT"), **GET_ONLY}
+PUT_ONLY = {"put_url": Grant("PUT")}
+PUT_AND_GET = PUT_ONLY | GET_ONLY
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,9 @@ As in `inspecting`, the column `source` holds an archive's location or its bytes
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -137,12 +139,29 @@ def _extract(folder: str, name: str | None, source: Source, offset: int, length:
         return "failed", None, None, None, f"{location}: {error}"
 
 
+@contextmanager
+def _failing_on_storage_faults() -> Iterator[None]:
+    """Arrow reports damaged bytes as `OSError` too. A fault of storage must fail the task."""
+    try:
+        yield
+    except OSError as error:
+        raise RuntimeError(f"storage failed: {error}") from error
+
+
+class _Member(storage.Slice):
+    def read(self, size: int = -1) -> bytes:
+        with _failing_on_storage_faults():
+            return super().read(size)
+
+
 def _read_parquet(
     schema: pa.Schema, source: str | bytes, offset: int, length: int
 ) -> Iterator[pa.RecordBatch]:
     """Of a large member only the wanted columns are fetched. Those that it lacks are null."""
-    with inspecting.open_source(source) as archive:
-        member = storage.Slice(archive, offset, length)
+    with _failing_on_storage_faults():
+        archive = inspecting.open_source(source)
+    with archive:
+        member = _Member(archive, offset, length)
         small = length <= storage.COPY_BYTES
         parquet = pq.ParquetFile(
             pa.BufferReader(member.read()) if small else member, coerce_int96_timestamp_unit="us"
@@ -159,12 +178,14 @@ def _read_parquet(
 
 def _read_tolerantly(
     schema: pa.Schema, source: Source, offset: int, length: int
-) -> list[pa.RecordBatch]:
-    """A member is read to its end before any of its rows is given out."""
-    parts, is_readable = [], True
+) -> Iterator[pa.RecordBatch]:
+    """A member is read to its end once before its rows are given out, so that none is held."""
+    is_readable = True
     try:
         if source is not None:
-            parts = list(_read_parquet(schema, source, offset, length))
+            deque(_read_parquet(schema, source, offset, length), maxlen=0)
     except (pa.ArrowException, OSError):
         is_readable = False
-    return [*parts, pa.RecordBatch.from_pylist([{"is_readable": is_readable}], schema)]
+    if source is not None and is_readable:
+        yield from _read_parquet(schema, source, offset, length)
+    yield pa.RecordBatch.from_pylist([{"is_readable": is_readable}], schema)

@@ -4,11 +4,13 @@
 receipt with the columns of `RECEIPT`; its `outcome` is one of
 
 - 'stored', or 'skipped' if the store held the object already,
-- 'no_bucket', 'collision', 'missing_source' or 'expired', for which no request was made,
+- 'no_bucket', 'collision', 'missing_source', 'too_large' or 'expired', for which no request was
+  made,
 - 'rejected' if the last answer was not 2xx, or 'broken' if reading or sending failed.
 
-`error` is null only for the first two. It never quotes a URL, and only a stored object keeps its
-`get_url`. A repeated PUT stores the same bytes, so lost and retried tasks do no harm.
+`error` is null only for the first two. No saved receipt holds a signed URL: `deliver` signs the
+`get_url` of a stored object whenever its result is read. A repeated PUT stores the same bytes, so
+lost and retried tasks do no harm.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakecourier.functions import times
 from lakecourier.operators import objects as keys
 from lakecourier.operators import skew
 from lakecourier.runtime import scratch, tasks
@@ -36,6 +39,9 @@ RECEIPT = (
     " bytes_sent bigint, error string"
 )
 
+# S3 takes no more in one PUT. Larger files need volumes or `direct_upload`.
+MAX_PUT_BYTES = 5 << 30
+
 # One PUT of stated length.
 PRESIGNED = ("presigned",)
 # A chunked PUT straight from storage, and after any failure one from a local copy.
@@ -95,20 +101,21 @@ def deliver(
     columns, waves, n_failed = waiting.columns, [], 0
     while True:
         start_by = None if signed_at else time.time() + lifetime_s / 2
-        grants = keys.presign(
-            waiting, buckets, keys.PUT_AND_GET, signed_at, lifetime_s, keep_unknown=True
-        )
-        receipts, counts = scratch.save_counting(
+        terms = {"signed_at": times.as_utc(signed_at), "lifetime_s": lifetime_s}
+        grants = keys.presign(waiting, buckets, keys.PUT_ONLY, **terms, keep_unknown=True)
+        saved, counts = scratch.save_counting(
             _put_all(grants, transport, routes, start_by),
             late="outcome = 'expired'",
             tried="attempts > 0",
             failed="error IS NOT NULL",
         )
+        links = keys.presign(saved, buckets, keys.GET_ONLY, **terms, keep_unknown=True)
+        receipts = links.withColumn("get_url", F.expr("if(error IS NULL, get_url, NULL)"))
         if not counts["late"] or not counts["tried"]:
             break
         n_failed += counts["failed"] - counts["late"]
         waves.append(receipts.where("outcome <> 'expired'"))
-        waiting = receipts.where("outcome = 'expired'").select(*columns)
+        waiting = saved.where("outcome = 'expired'").select(*columns)
     receipts = reduce(DataFrame.unionByName, [*waves, receipts]).drop("collides")
     scratch.check_failures(receipts, n_failed + counts["failed"], "uploading", on_error)
     return receipts
@@ -150,17 +157,14 @@ def _put_all(
 ) -> DataFrame:
     optional = {"collides": F.lit(False), "held_bytes": F.lit(None).cast("bigint")}
     absent = {name: value for name, value in optional.items() if name not in grants.columns}
-    receipts = tasks.extend_rows(
+    return tasks.extend_rows(
         tasks.spread(grants.withColumns(absent), "source", "put_url"),
         partial(_upload, transport, routes, start_by),
         ["source", "put_url", *optional],
         RECEIPT,
-        drops=["put_url", *absent],
+        drops=["put_url", "get_url", *absent],
         resource=transport,
     )
-    if "get_url" not in receipts.columns:
-        return receipts
-    return receipts.withColumn("get_url", F.expr("if(error IS NULL, get_url, NULL)"))
 
 
 def _upload(
@@ -177,6 +181,8 @@ def _upload(
         return length
     if length == held_bytes:
         return Receipt("skipped")
+    if length > MAX_PUT_BYTES:
+        return Receipt("too_large", error=f"{source}: too large for one PUT; pack volumes")
     if start_by is not None and time.time() > start_by:
         return Receipt("expired", error=f"{source}: its URL was about to expire")
     return put_file(transport, routes, source, url, length)

@@ -59,7 +59,7 @@ class DryRunStore(_Recorder):
 
     def __init__(self, folder: str, rules: Mapping[str, BucketRules] | None = None):
         super().__init__(folder)
-        self.rules = dict(rules or {})
+        self.rules = {} if rules is None else rules
 
     def send(self, request: Request) -> Response:
         url = urlsplit(request.url)
@@ -131,7 +131,7 @@ class DryRunApi(_Recorder):
 
     def __init__(self, folder: str, token_replies: Mapping[str, Response | None] | None = None):
         super().__init__(folder)
-        self.token_replies = dict(token_replies or {})
+        self.token_replies = {} if token_replies is None else token_replies
 
     def send(self, request: Request) -> Response:
         if request.headers.get("Content-Type") == "application/x-www-form-urlencoded":
@@ -147,7 +147,7 @@ class DryRunApi(_Recorder):
     def notices(self, spark: SparkSession) -> DataFrame:
         """The notices that arrived, once per idempotency key: `request_url` and `body`."""
         log = self._read_log(spark, "key string, request_url string, body string")
-        return log.distinct().drop("key")
+        return log.dropDuplicates(["key"]).drop("key")
 
 
 def _pieces(body: BinaryIO) -> Iterator[bytes]:

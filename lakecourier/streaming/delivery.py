@@ -72,6 +72,7 @@ class ArchiveDelivery:
             is_newer = F.col("held").isNull() | (F.struct(*_VERSION) > F.col("held"))
             newest = newest.join(held, list(OBJECT_KEY), "left").where(is_newer).drop("held")
         uploads = uploading.deliver(newest, self.buckets, self.transport)
+        uploads = uploads.withColumn("version", F.struct(F.unix_micros("created_at"), "path"))
         notices = announcing.announce(uploads, self.producers, self.api)
         self.ledger.write(notices.select(*OBJECT_KEY, *_VERSION, "bytes_sent"), batch_id)
 
