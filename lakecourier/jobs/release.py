@@ -16,10 +16,21 @@ from pyspark.sql import functions as F
 
 from lakecourier.functions import paths, times
 from lakecourier.jobs.consumer import Consumer
-from lakecourier.operators import archiving, cleanup, objects, partitions, publishing, skew, staging
+from lakecourier.operators import (
+    announcing,
+    archiving,
+    cleanup,
+    objects,
+    partitions,
+    publishing,
+    skew,
+    staging,
+    uploading,
+)
 from lakecourier.operators.archiving import Placement
 from lakecourier.runtime import scratch, tasks
 from lakecourier.sources import listing, storage
+from lakecourier.sources.http import HttpTransport, Transport
 
 # The staging folder of each load, by its day as `yyyyMMdd`.
 Loads = dict[str, str]
@@ -98,6 +109,84 @@ def release_folders(
     )
 
 
+def release_datasets(
+    settings: DataFrame,
+    buckets: DataFrame,
+    producers: DataFrame,
+    api: announcing.Api,
+    staging_area: str,
+    archive_area: str,
+    target_area: str,
+    transport: Transport | None = None,
+    run_at: datetime | None = None,
+    *,
+    signed_at: datetime | None = None,
+) -> DataFrame:
+    """Release each table folder that `settings` names, to its own bucket and by its own producer.
+
+    `settings` has one row per `root`, the folder's name, with `bucket_name`, `producer_id` and
+    `publish_mode`: 'overwrite' replaces the whole target and anything else appends. Every partition
+    gets a tar, empty ones too. A table stops at its first failure, keeps its staging folder and
+    target, and stops no other. A released table has no data left, so a second run sends nothing.
+
+    Returns one row per `table` with `n_objects`, `n_notices`, `n_not_cleaned`, its first `error`,
+    and `status`: 'no_data', 'undelivered', 'unannounced', 'unpublished' or 'released'.
+    """
+    spark = settings.sparkSession
+    staging_area, archive_area, target_area = (
+        scratch.qualify(spark, area) for area in (staging_area, archive_area, target_area)
+    )
+    tables = settings.select(
+        F.col("root").alias("table"),
+        F.concat(F.lit(f"{staging_area}/"), "root").alias("root"),
+        F.concat(F.lit(f"{target_area}/"), "root").alias("target_root"),
+        "bucket_name",
+        "producer_id",
+        F.col("publish_mode").eqNullSafe("overwrite").alias("overwrites"),
+    )
+    listed = listing.walk(tables, on_error="record")
+    is_data = publishing.is_published() & partitions.is_data_file()
+    with_data = listed.where(is_data).select("root").distinct()
+    entries = skew.lookup(_without_failed(listed, listed), with_data, ["root"], "left_semi")
+    entries = scratch.save(entries.drop("error"))
+
+    placement = Placement.in_area(archive_area, times.archive_name(run_at))
+    archives = archiving.archive_listed(entries, placement, hive_only=True, on_error="record")
+    keyed = objects.assign_object_keys(archives, F.col("archive_path"), archive_area)
+    keyed = keyed.withColumn("source", F.expr("if(error IS NULL, archive_path, NULL)"))
+    uploads = uploading.deliver(
+        keyed, buckets, transport or HttpTransport(), signed_at=signed_at, on_error="record"
+    )
+    links = objects.presign(_without_failed(uploads, uploads), buckets, objects.GET_ONLY, signed_at)
+    notices = announcing.announce(links, producers, api, "record")
+
+    cleared = scratch.save(_without_failed(entries, uploads, notices))
+    appended = publishing.append_listed(cleared.where("NOT overwrites"), "record")
+    replaced = publishing.overwrite_listed(cleared.where("overwrites"), "record")
+    loose = _without_failed(cleared.where(~publishing.is_published()), appended, replaced)
+    removals = cleanup.prune_listed(loose, keep_nested_archives=True, on_error="record")
+
+    facts = skew.stack(
+        tables.select("root", "table"),
+        with_data.selectExpr("root", "true AS has_data"),
+        listed.where("error IS NOT NULL").selectExpr("root", "error AS undelivered"),
+        uploads.selectExpr("root", "int(error IS NULL) AS n_objects", "error AS undelivered"),
+        notices.selectExpr("root", "int(error IS NULL) AS n_notices", "error AS unannounced"),
+        *(moves.selectExpr("root", "error AS unpublished") for moves in (appended, replaced)),
+        removals.selectExpr("root", "int(error IS NOT NULL) AS n_not_cleaned"),
+    )
+    failures = ("undelivered", "unannounced", "unpublished")
+    stopped = " ".join(f"WHEN count({name}) > 0 THEN '{name}'" for name in failures)
+    status = f"CASE {stopped} WHEN count(has_data) > 0 THEN 'released' ELSE 'no_data' END"
+    counts = ("n_objects", "n_notices", "n_not_cleaned")
+    return facts.groupBy("root").agg(
+        F.max("table").alias("table"),
+        F.expr(status).alias("status"),
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
+        F.coalesce(*map(F.min, failures)).alias("error"),
+    )
+
+
 def release_loads(
     rows: DataFrame,
     load_column: str,

@@ -64,6 +64,12 @@ COLUMNS = {
         "notice_id": LONG, "request_url": TEXT, "body": TEXT, "sent_at": TIME, "http_status": INT,
         "logged_at": TIME,
     },
+    "release_settings": {
+        "root": TEXT, "bucket_name": TEXT, "producer_id": TEXT, "publish_mode": TEXT,
+    },
+    "partition_tars": {
+        "path": TEXT, "root": TEXT, "partition_name": TEXT, "created_at": TIME, "content": BYTES,
+    },
 }
 
 NAMES = [
@@ -95,6 +101,13 @@ PRODUCERS = [
     ("refused", "made-up", "made-up", None, "made-up", 401, GOOD_TOKEN + "}"),
     ("silent", "made-up", "made-up", None, "made-up", None, None),
 ]
+RELEASE_SETTINGS = [
+    ("t", "open", "one", "overwrite"), ("t 2", "small", "r&d ø", "Overwrite"),
+    ("50%", "open", "silent", "append"), ("only files", "open", "one", "overwrite"),
+    ("u", "locked", "one", "overwrite"), ("v", None, None, "append"),
+    ("w", "open", "one", "append"), ("target only", "open", "one", "overwrite"),
+    ("nowhere", "open", "one", "append"),
+]
 PRODUCER_IDS = ["one", "one", "r&d ø", "mistyped", "refused", "silent", "stranger", None]
 
 
@@ -119,7 +132,7 @@ class _Maker:
         lake = self.lake([root for row in datasets for root in row[:2]] + ["file:/no dataset"])
         tars = self.tars()
         inventory = self.inventory(datasets, lake, tars)
-        return {
+        tables = {
             "people": self.repeated(self.people()),
             "staged_files": self.trees(["t", "t 2", "t~2", "50%", "only files", "u", "v", "w"]),
             "target_files": self.trees(["t", "t 2", "50%", "only files", "u", "target only"]),
@@ -130,7 +143,22 @@ class _Maker:
             "bucket_objects": inventory,
             "store_requests": self.repeated(self.requests(inventory)),
             "upload_notices": self.repeated(self.notices(inventory)),
+            "release_settings": RELEASE_SETTINGS,
         }
+        return tables | {"partition_tars": self.partition_tars(tables["staged_files"])}
+
+    def partition_tars(self, staged: list[tuple]) -> list[tuple]:
+        rows = []
+        for root, name in [*(row[:2] for row in staged if "/" not in row[1]), ("t", "gone")]:
+            members = [
+                (path.removeprefix(f"{name}/"), content or b"")
+                for own_root, path, is_dir, content, _ in staged
+                if own_root == root and path.startswith(f"{name}/") and not is_dir
+            ]
+            altered = [members, members[1:], [*members, *((n, b"?") for n, _ in members[:1])]]
+            content = self.pick([*map(make_tar, altered), make_tar(members)[:700], None])
+            rows.append((f"{root}/{name}/a.tar", root, name, self.time(), content))
+        return rows
 
     def repeated(self, rows: list[tuple]) -> list[tuple]:
         rows = rows + self.random.choices(rows, k=len(rows) // 4) + rows[:1] * 20
