@@ -114,16 +114,10 @@ def _gray_rank(fingerprint: Column) -> Column:
     return rank.bitwiseXOR(-(1 << 63))
 
 
-def _finer_masks(mask: Column, n_parts: int) -> Column:
+def _finer_masks(mask: int, n_parts: int) -> Column:
     """`mask` extended by each of `n_parts` equal shares of the bits that it leaves free."""
-    free = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.bit_get(mask, bit) == 0)
-
-    def with_share(part: int) -> Column:
-        share = F.filter(free, lambda _, i: i % n_parts == part)
-        bits = F.transform(share, lambda bit: F.call_function("shiftleft", F.expr("1L"), bit))
-        return F.aggregate(bits, mask, lambda so_far, bit: so_far.bitwiseOR(bit))
-
-    return F.array(*map(with_share, range(n_parts)))
+    free = [bit for bit in [*(1 << i for i in range(63)), -(1 << 63)] if not mask & bit]
+    return F.lit([mask | sum(free[part::n_parts]) for part in range(n_parts)]).cast("array<long>")
 
 
 def _cells(distinct: DataFrame, max_distance: int, max_cell: int) -> DataFrame:
@@ -135,22 +129,19 @@ def _cells(distinct: DataFrame, max_distance: int, max_cell: int) -> DataFrame:
     n_parts, key = max_distance + 1, ["mask", "pattern"]
     # A cell with fewer free bits than shares could not be split, but it is never this large.
     max_cell = max(max_cell, 1 << max_distance)
-    finished, crowded = [], distinct.withColumn("mask", F.lit(0).cast("long"))
+    finished, masks, crowded = [], [0], distinct.withColumn("mask", F.lit(0).cast("long"))
     while True:
-        masks = crowded.select("mask").distinct()
-        finer = masks.select("mask", F.explode(_finer_masks(F.col("mask"), n_parts)).alias("finer"))
-        members = crowded.join(finer, "mask").select(
-            "fingerprint",
-            "node",
-            F.col("finer").alias("mask"),
-            F.col("fingerprint").bitwiseAND(F.col("finer")).alias("pattern"),
+        finer = F.map_from_arrays(
+            F.lit(masks).cast("array<long>"), F.array(*(_finer_masks(m, n_parts) for m in masks))
         )
-        members = members.dropDuplicates(["fingerprint", "mask"]) if finished else members
+        members = crowded.withColumn("mask", F.explode(finer[F.col("mask")]))
+        members = members.withColumn("pattern", F.col("fingerprint").bitwiseAND(F.col("mask")))
         too_large = tables.save(members.groupBy(*key).count().where(F.col("count") > max_cell))
         finished.append(members.join(too_large, key, "left_anti"))
-        if too_large.isEmpty():
+        # There are at most `n_parts` times as many masks as on the level before.
+        if not (masks := [mask for (mask,) in too_large.select("mask").distinct().collect()]):
             return reduce(DataFrame.unionByName, finished)
-        crowded = tables.save(members.join(too_large, key, "left_semi").drop("pattern"))
+        crowded = tables.save(members.join(too_large, key, "left_semi").drop("pattern").distinct())
 
 
 def _whole_cells(rows: tasks.Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
