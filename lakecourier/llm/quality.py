@@ -4,7 +4,8 @@ Each rule has a nominal limit on one signal. For each stratum, such as a languag
 scaled by one factor, the *slack*. A slack is certified if an exact binomial test on good labelled
 documents shows that it rejects few enough of them. This is "Learn then Test" (Angelopoulos et al.,
 2021): the slacks of a stratum are nested, so testing them from lax to strict costs no confidence,
-and Bonferroni's correction covers the strata.
+and Bonferroni's correction covers the strata. The limits are fixed beforehand, so all labels serve
+as the holdout. The guarantee holds if they are a random sample of their stratum.
 """
 
 from __future__ import annotations
