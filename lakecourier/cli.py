@@ -16,8 +16,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from lakecourier.jobs import archive, deliver, release
+from lakecourier.jobs import republish as cycle
 from lakecourier.jobs.consumer import Consumer
-from lakecourier.operators import archiving, publishing
+from lakecourier.operators import archiving, cataloging, publishing
 from lakecourier.operators.announcing import Api, Producer
 from lakecourier.operators.archiving import Placement
 from lakecourier.operators.objects import Bucket
@@ -101,6 +102,16 @@ def publish(spark: SparkSession, args: Arguments) -> DataFrame:
     return publishing.publish_table(spark, args.staging, args.target, args.mode)
 
 
+def republish(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Stage and archive a Parquet table, replace the target by it, and clean up."""
+    return cycle.republish(_read(spark, args.input), args.staging, args.target, args.by)
+
+
+def sync_catalog(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Make a catalog table's partitions match its folders."""
+    return cataloging.sync_partitions(spark, args.table)
+
+
 def register_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
     """Tell the consumer's API the download link of each uploaded object."""
     tables = (_read(spark, path) for path in (args.objects, args.buckets, args.producers))
@@ -123,6 +134,13 @@ def release_folders(spark: SparkSession, args: Arguments) -> DataFrame:
     return release.release_folders(spark, *areas, _consumer(spark, args), **options)
 
 
+def release_datasets(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Release each table folder to its own bucket, by its own producer and publish mode."""
+    tables = (_read(spark, path) for path in (args.settings, args.buckets, args.producers))
+    areas = (args.staging, args.archive_area, args.target)
+    return release.release_datasets(*tables, _api(spark, args), *areas, _store(spark, args))
+
+
 def release_loads(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stage, deliver, announce and append each load of a table that is not released yet."""
     rows, folders = _read(spark, args.input), (args.staging, args.target, args.ledger)
@@ -223,11 +241,15 @@ def _parser() -> argparse.ArgumentParser:
     add(archive_folders, select, placement).add_argument("roots", nargs="+", metavar="ROOT")
     modes = {"choices": ["append", "overwrite", "replace"], "default": "append"}
     add(publish, _options("staging", "target", mode=modes))
+    add(republish, table, _options("target"))
+    add(sync_catalog, _options("table"))
     add(register_uploads, *uploads)
     add(deliver_and_announce, *uploads, _options(inventory={"help": "what the store holds"}))
     overwrite = {"action": "store_true", "help": "replace each table instead of appending"}
     areas = _options("staging", "archive-area", "target", overwrite=overwrite)
     add(release_folders, areas, volumes, *consumer)
+    by_table = _options("settings", "buckets", "producers", "staging", "archive-area", "target")
+    add(release_datasets, by_table, api, network)
     add(release_loads, table, _options("load-column", "target", "ledger"), *consumer)
     by_name = add(query, _options("data-dir"))
     by_name.add_argument("name", choices=sorted(QUERIES), metavar="NAME")
