@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from lakecourier.runtime import scratch
 from lakecourier.runtime.session import build_session
 from lakecourier.sources import storage, stores
-from tests import odd_tables, support
+from tests import odd_tables, support, tiny_tables
 
 cloudpickle.register_pickle_by_value(support)
 
@@ -64,6 +64,11 @@ def odd(tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def tiny(tmp_path_factory) -> str:
+    return tiny_tables.write(tmp_path_factory.mktemp("tiny"))
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"), empty=True)
