@@ -22,16 +22,17 @@ class BatchTable:
 
     A batch writes only what it changed, so its cost does not grow with the table. Its folder
     appears by one rename, and a batch that is replayed finds it there and changes nothing.
-    Folders older than the last snapshot are no longer read.
+    Folders older than the last snapshot are no longer read. Those that this object wrote are
+    deleted one snapshot later, which leaves readers time to finish.
     """
 
     def __init__(self, spark: SparkSession, location: str, key: Sequence[str] = ()):
         self.spark, self.location, self.key = spark, scratch.qualify(spark, location), tuple(key)
-        self._schema = None
+        self._schema, self._written = None, []
 
     def has(self, batch_id: int) -> bool:
         """Whether a batch is written already, which only the last one that was started can be."""
-        if storage.stat(self._folder("batch", batch_id + 1)):
+        if any(_number(folder) > batch_id for folder in self._live_folders()):
             raise RuntimeError(f"{self.location} is ahead of its stream, whose progress was lost")
         return storage.stat(self._folder("batch", batch_id)) is not None
 
@@ -45,6 +46,8 @@ class BatchTable:
             self._commit(stamped, self._folder("batch", batch_id))
             if self.key and batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
                 self._commit(self._latest(self._all()), self._folder("snapshot", batch_id))
+                while _number(self._written[0]) < batch_id - SNAPSHOT_EVERY:
+                    storage.discard(self._written.pop(0))
         return self._scan([self._folder("batch", batch_id)]).drop("_batch")
 
     def is_empty(self) -> bool:
@@ -78,11 +81,15 @@ class BatchTable:
         later = [name for name in names if name.startswith("batch-") and name > last_merged]
         return [f"{self.location}/{name}" for name in filter(None, [snapshot, *later])]
 
-    @staticmethod
-    def _commit(rows: DataFrame, folder: str) -> None:
+    def _commit(self, rows: DataFrame, folder: str) -> None:
         with scratch.work_folder(folder) as unfinished:
             rows.write.parquet(unfinished)
             storage.move(unfinished, folder)
+        self._written.append(folder)
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("-")[2])
 
 
 def once_each(log: DataFrame, row_id: str, horizon: timedelta | None) -> DataFrame:

@@ -255,3 +255,15 @@ def test_the_newest_archive_of_a_key_is_delivered_and_none_twice(spark, tmp_path
     assert consumer.transport.requests(
         spark
     ).count() == consumer.api.transport.notices(spark).count() == 3
+
+
+def test_superseded_folders_go_if_this_run_wrote_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
+    earlier, later = (tables.BatchTable(spark, f"{tmp_path}/t", ["id"]) for _ in range(2))
+    for batch_id in range(6):
+        (later if batch_id else earlier).write(spark.range(batch_id, batch_id + 2), batch_id)
+    kept = sorted((path.name[0], int(path.name[-2:])) for path in (tmp_path / "t").iterdir())
+    assert kept == [("b", 0), ("b", 3), ("b", 4), ("b", 5), ("s", 3), ("s", 5)]
+    assert later.read().count() == 7
+    with pytest.raises(RuntimeError, match="progress was lost"):
+        later.has(0)
