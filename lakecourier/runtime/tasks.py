@@ -27,22 +27,25 @@ Batches = Iterator[pa.RecordBatch]
 # A task hands its results to Spark whenever it has this many rows or bytes.
 BATCH_ROWS = 4096
 BATCH_BYTES = 32 << 20
+TASKS_PER_CORE = 4
 
 _shipped_to: set[str] = set()
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks per I/O stage: `spark.lakecourier.tasks`, or else one per core.
+    """Tasks per I/O stage: `spark.lakecourier.tasks`, or else what suits the cores.
 
-    A cluster that grows on demand may have few cores at first, so it gets at least as many tasks
-    as a shuffle has partitions.
+    A cluster gets several per core, so that a task with large files does not hold up the rest. One
+    that grows on demand may have few cores at first, so it gets at least as many tasks as a shuffle
+    has partitions.
     """
     if configured := spark.conf.get("spark.lakecourier.tasks", None):
         return int(configured)
     context = spark.sparkContext
     if context.master.startswith("local"):
         return context.defaultParallelism
-    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(TASKS_PER_CORE * context.defaultParallelism, n_partitions)
 
 
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
