@@ -42,6 +42,10 @@ def test_signing_and_verifying_shuffle_nothing(spark, odd):
         assert not re.search(r"\bExchange\b", plan_of(query(spark, odd)))
 
 
-def test_the_audit_draws_its_sample_without_reading_any_bytes(spark, odd):
-    scans = columns_read(plan_of(archives.sample_archive_audit(spark, odd)))
-    assert sorted(scans, key=sorted) == [{"bucket_name", "path"}, {"content", "path"}]
+def test_the_audit_reads_the_bytes_once_and_never_shuffles_them(spark, odd):
+    plan = plan_of(archives.sample_archive_audit(spark, odd))
+    assert sorted(columns_read(plan), key=sorted) == [
+        {"bucket_name", "content", "path"},
+        {"bucket_name", "cut_off", "group_size"},
+    ]
+    assert not re.search(r"\bExchange\b", plan)
