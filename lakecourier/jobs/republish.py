@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lakecourier.functions import paths
 from lakecourier.jobs.archive import stage_and_archive
 from lakecourier.operators import cleanup, publishing
 from lakecourier.operators.archiving import Placement
@@ -29,5 +30,7 @@ def republish(
     publishing.require_apart(spark, staging_root, target_root)
     archives = stage_and_archive(rows, staging_root, by, "all", Placement.inside(archive_name))
     publishing.publish_table(spark, staging_root, target_root, "overwrite")
-    cleanup.prune_staging(listing.roots_at(spark, staging_root), keep_nested_archives=True)
+    # Pruning would spare a whole partition whose value ends in `.tar`.
+    staged = listing.list_files(listing.roots_at(spark, staging_root))
+    cleanup.delete_files(staged.where(~paths.is_archive()))
     return archives
