@@ -1,25 +1,28 @@
 """Find passages of benchmark questions and answers in documents.
 
-All windows of all items go into one Aho-Corasick automaton, so a document is read once however
-many items there are, and no text is shuffled. Matches are mapped back to the original text.
+All windows of all items go into one Aho-Corasick automaton (see `word_automaton`), so a document is
+read once however many items there are, and no text is shuffled. Matches are mapped back to the
+original text.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecourier.llm import batches, tables
 from lakecourier.llm.expressions import merge_spans, total
+from lakecourier.llm.word_automaton import WordAutomaton
 
 # Words are runs of ASCII letters, digits and anything that is not ASCII.
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -37,7 +40,7 @@ def with_contamination(
     fields: Sequence[str] = ("text",),
     window: int = 13,
     min_percent: int = 5,
-    max_automaton_bytes: int = 500_000,
+    max_automaton_bytes: int = 8_000_000,
     text: str = "text",
     output: str = "contamination",
 ) -> DataFrame:
@@ -51,7 +54,8 @@ def with_contamination(
     exclusive. `item_ids` are sorted as strings.
 
     An automaton is built from about `max_automaton_bytes` of items, which bounds the broadcast and
-    the memory of a task. A larger benchmark takes one more scan for each such share.
+    the memory of a task: some 30 times as much for prose. A larger benchmark takes one more scan for
+    each such share.
 
     Null and empty texts have no words on either side, and an empty benchmark hits nothing. An item
     with a null id hits words but is not listed. Repeated items count once, repeated documents are
@@ -65,7 +69,8 @@ def with_contamination(
     docs = docs.withColumn(scans, F.array().cast(f"array<struct<{_MATCHES}>>"))
     for number, share in enumerate(_shares(items.toLocalIterator(), max_automaton_bytes)):
         docs = tables.save(docs) if number else docs
-        scanner = partial(_scanner, docs.sparkSession.sparkContext.broadcast(share), window)
+        windows = docs.sparkSession.sparkContext.broadcast(_Windows.of(share, window))
+        scanner = partial(_scanner, windows)
         matches = batches.per_text(docs, batches.text_bytes(text), _MATCHES, scanner)
         docs = docs.withColumn(scans, F.concat(scans, F.array(matches)))
     return docs.withColumn(output, _verdict(F.col(scans), min_percent)).drop(scans)
@@ -96,35 +101,75 @@ def _shares(items: Iterable[Item], max_bytes: int) -> Iterator[list[Item]]:
     yield share
 
 
-def _spaced(words: list[bytes]) -> str:
-    """Words with one space before and after each, so that only whole words can match."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def _scanner(share: Broadcast, window: int) -> Callable[[pa.Array], list[tuple]]:
-    owners = defaultdict(set)
-    for item_id, text in share.value:
-        words = text.translate(_FOLD).split()
-        for first in range(max(len(words) - window + 1, 1) if words else 0):
-            owners[_spaced(words[first : first + window])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in owners.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, item_ids - {None}))
-    automaton.make_automaton()
-    return lambda texts: [_scan(automaton, text) for text in texts.to_pylist()]
-
-
-def _scan(automaton: ahocorasick.Automaton, text: bytes) -> tuple:
-    words = text.translate(_FOLD).split()
-    normalised = _spaced(words)
-    runs, item_ids, end_word, counted_to = [], set(), 0, 0
-    for last, (n_words, owners) in automaton.iter(normalised) if len(automaton) else ():
-        end_word += normalised.count(" ", counted_to, last)
-        counted_to, first_word = last, end_word - n_words
-        while runs and runs[-1][1] > first_word:
-            first_word = min(first_word, runs.pop()[0])
-        runs.append((first_word, end_word))
-        item_ids |= owners
-    places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))] if runs else []
-    spans = [(places[first][0], places[end - 1][1]) for first, end in runs]
-    return len(words), runs, spans, list(item_ids)
+def _normalised_words(texts: pa.Array) -> batches.Words:
+    """Normalising maps each byte to one byte, so the words' offsets hold in the original too."""
+    data, offsets = batches.flatten(texts)
+    folded = np.frombuffer(data.tobytes().translate(_FOLD), np.uint8)
+    return batches.Words.of(batches.slices(folded, offsets[:-1], offsets[1:]))
+
+
+@dataclass(frozen=True)
+class _Windows:
+    """The automaton of some items. `owners` holds `window * len(item_ids) + item`, sorted."""
+
+    vocabulary: pa.Array
+    automaton: WordAutomaton
+    owners: np.ndarray
+    item_ids: Sequence[str | None]
+
+    @classmethod
+    def of(cls, items: list[Item], window: int) -> _Windows:
+        item_ids, texts = zip(*items or [(None, b"")])
+        words = _normalised_words(pa.array(texts, pa.large_binary()))
+        n_words = np.diff(words.bounds)
+        n_windows = np.where(n_words >= window, n_words - window + 1, n_words > 0)
+        item = np.repeat(np.arange(len(texts)), n_windows)
+        firsts = batches.spread_ranges(words.bounds[:-1], n_windows)
+        automaton, names = WordAutomaton.build(words.ids, firsts, np.minimum(n_words, window)[item])
+        return cls(words.distinct, automaton, np.unique(names * len(texts) + item), item_ids)
+
+    def longest_at(self, words: batches.Words) -> np.ndarray:
+        """The longest window that ends at each word. None reaches from one text into the next."""
+        letters = pc.index_in(words.distinct, self.vocabulary).fill_null(-1).to_numpy()[words.ids]
+        ends = words.bounds[1:]
+        found = self.automaton.scan(np.insert(letters, ends, -1))
+        return np.delete(found, ends + np.arange(len(ends)))
+
+    def items_with(self, longest: np.ndarray) -> list[str]:
+        """The items that hold these windows, or a shorter one that ends with them."""
+        n_items = len(self.item_ids)
+        lowest = self.automaton.with_suffixes(longest).astype(np.int64) * n_items
+        first, end = np.searchsorted(self.owners, [lowest, lowest + n_items])
+        items = np.unique(self.owners[batches.spread_ranges(first, end - first)] % n_items)
+        return list({self.item_ids[item] for item in items.tolist()} - {None})
+
+
+def _scanner(windows: Broadcast) -> Callable[[pa.Array], list[tuple]]:
+    return partial(_scan, windows.value)
+
+
+def _scan(windows: _Windows, texts: pa.Array) -> list[tuple]:
+    words = _normalised_words(texts)
+    longest = windows.longest_at(words)
+    word_bytes = pc.binary_length(words.distinct).to_numpy()
+    data, offsets = batches.flatten(texts)
+    hits = np.flatnonzero(longest)
+    results = [(n_words, [], [], []) for n_words in np.diff(words.bounds).tolist()]
+    hit_bounds = np.searchsorted(hits, words.bounds)
+    for i in np.flatnonzero(np.diff(hit_bounds)).tolist():
+        own = hits[hit_bounds[i] : hit_bounds[i + 1]]
+        first, last = _unite(own + 1 - windows.automaton.lengths(longest[own]), own)
+        runs = np.column_stack([first, last + 1]) - words.bounds[i]
+        places = [words.starts[first], words.starts[last] + word_bytes[words.ids[last]]]
+        code_points = np.flatnonzero(data[offsets[i] : offsets[i + 1]] & 0xC0 != 0x80) + offsets[i]
+        spans = np.searchsorted(code_points, np.column_stack(places))
+        pairs = (list(map(tuple, both.tolist())) for both in (runs, spans))
+        results[i] = (results[i][0], *pairs, windows.items_with(longest[own]))
+    return results
+
+
+def _unite(firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last word of each run of overlapping windows, which come by their last word."""
+    reach = np.minimum.accumulate(firsts[::-1])[::-1]
+    is_gap = reach[1:] > lasts[:-1]
+    return reach[np.append(True, is_gap)], lasts[np.append(is_gap, True)]

@@ -5,10 +5,12 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from lakecourier.llm import queries
 from lakecourier.llm.decontamination import with_contamination
+from lakecourier.llm.word_automaton import STRETCH, WordAutomaton
 from tests.llm.corpus import CLASHING, by_id, documents, odd_texts, prose, read
 
 
@@ -67,6 +69,38 @@ def test_spans_point_into_the_original_for_questions_and_answers(spark):
     assert spans == [["WHAT  is\tthe (capital", "paris"]] * 2
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_the_automaton_finds_every_occurrence_however_patterns_overlap(seed):
+    rng = np.random.default_rng(seed)
+    letters = rng.integers(0, 2 + seed % 3, 200)
+    firsts, lengths = rng.integers(0, 187, seed * 3), rng.integers(1, 14, seed * 3)
+    automaton, names = WordAutomaton.build(letters, firsts, lengths)
+    patterns = {name: letters[i : i + n].tolist() for name, i, n in zip(names, firsts, lengths)}
+    text = np.concatenate([rng.integers(-1, 2, STRETCH - seed), letters, letters[::-1]])
+    text = np.where(text < automaton.n_letters, text, -1)
+    longest = automaton.scan(text)
+    for end in range(1, len(text) + 1):
+        here = {name: p for name, p in patterns.items() if text[:end][-len(p) :].tolist() == p}
+        assert set(automaton.with_suffixes(longest[end - 1 : end])) == set(here)
+        assert automaton.lengths(longest[end - 1]) == max(map(len, here.values()), default=0)
+
+
+def test_a_window_does_not_reach_from_one_document_into_the_next(spark):
+    docs = documents(spark, ["a b", "", "c d", "a b c d"]).coalesce(1)
+    found = by_id(with_contamination(docs, benchmark(spark, [(1, "b c")])), "contamination")
+    assert [found[i].n_hit for i in range(4)] == [0, 0, 0, 2]
+
+
+def test_a_benchmark_of_megabytes_takes_one_scan(spark):
+    rng = random.Random(2)
+    items = [(i, " ".join(f"w{rng.randrange(9000)}" for _ in range(100))) for i in range(3000)]
+    docs = documents(spark, [f"so {items[2999][1]}", " ".join(items[7][1].split()[:12])])
+    judged = with_contamination(docs, benchmark(spark, items))
+    assert judged.inputFiles() == docs.inputFiles()
+    found = by_id(judged, "contamination")
+    assert [(found[i].n_hit, found[i].item_ids) for i in (0, 1)] == [(100, ["2999"]), (0, [])]
+
+
 def test_empty_tables(spark):
     assert with_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     found = by_id(with_contamination(documents(spark, ["a b"]), benchmark(spark, [])))
