@@ -28,10 +28,10 @@ def replace_objects(files: DataFrame, target: str) -> str | None:
     shelf = f"{storage.parent_of(target)}/{storage.REPLACED_FOLDER}/old-{uuid.uuid4().hex[:12]}"
     shelf = f"{shelf}/{storage.name_of(target)}"
     old = listing.list_files(listing.roots_at(spark, target)).where("NOT is_dir").select("path")
-    new = files.select("path", paths.location().alias("source"))
+    new = files.select("path", "length", paths.location().alias("source"))
     new = new.join(old.withColumn("is_taken", F.lit(True)), "path", "left")
     stored = tasks.extend_rows(
-        tasks.spread(new, "path"),
+        tasks.balance(new, "length", "path"),
         partial(_store, own, target, shelf),
         ["path", "source", "is_taken"],
         "error string",

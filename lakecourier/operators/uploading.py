@@ -155,10 +155,15 @@ def put_file(
 def _put_all(
     grants: DataFrame, transport: Transport, routes: Sequence[str], start_by: float | None = None
 ) -> DataFrame:
+    """Rows of a manifest tell their size, and are balanced by it. Others are dealt by hash."""
     optional = {"collides": F.lit(False), "held_bytes": F.lit(None).cast("bigint")}
     absent = {name: value for name, value in optional.items() if name not in grants.columns}
+    if "archive_bytes" in grants.columns:
+        dealt = tasks.balance(grants, "archive_bytes", "source")
+    else:
+        dealt = tasks.spread(grants, "source", "put_url")
     return tasks.extend_rows(
-        tasks.spread(grants.withColumns(absent), "source", "put_url"),
+        dealt.withColumns(absent),
         partial(_upload, transport, routes, start_by),
         ["source", "put_url", *optional],
         RECEIPT,

@@ -13,7 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema as arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +28,8 @@ Batches = Iterator[pa.RecordBatch]
 BATCH_ROWS = 4096
 BATCH_BYTES = 32 << 20
 TASKS_PER_CORE = 4
+# Files are balanced by size among this many tasks, and hashed to such groups of tasks.
+LANE_TASKS = 16
 
 _shipped_to: set[str] = set()
 
@@ -58,6 +60,23 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
 
 
+def balance(rows: DataFrame, size: str, *keys: str) -> DataFrame:
+    """Deal files out to I/O tasks so that each gets about as many bytes. A null `size` is small.
+
+    Hashing by `keys` chooses a lane of tasks, so no task sorts more than its lane's share of the
+    rows. There the files are dealt back and forth, largest first. Equal rows get the same task, so
+    a repeated attempt deals alike.
+    """
+    n_tasks = task_count(rows.sparkSession)
+    n_lanes = -(-n_tasks // LANE_TASKS)
+    width = n_tasks // n_lanes
+    lane = F.pmod(F.xxhash64(*keys), F.lit(n_lanes))
+    place = F.rank().over(Window.partitionBy(lane).orderBy(F.desc(size), *keys)) - 1
+    turn = place % (2 * width)
+    task = (lane * width + F.least(turn, 2 * width - 1 - turn)).cast("int")
+    return rows.withColumn("_task", task).repartitionById(n_lanes * width, "_task").drop("_task")
+
+
 def rows_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A few rows of settings as a DataFrame. Unlike literals, they never show in a plan."""
     struct = StructType.fromDDL(schema)

@@ -20,6 +20,19 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch._single_machine_folder("yarn")
 
 
+@pytest.mark.parametrize("n_tasks, tolerance", [(4, 1.02), (32, 1.3)])
+def test_files_are_balanced_by_their_bytes(spark, monkeypatch, n_tasks, tolerance):
+    monkeypatch.setattr(tasks, "task_count", lambda _: n_tasks)
+    sizes = F.expr(f"CASE WHEN id < {4 * n_tasks} THEN 9000 + id WHEN id % 7 > 0 THEN id % 5 END")
+    files = spark.range(2000).select("id", sizes.alias("size"))
+    dealt = tasks.balance(files.union(files.where("id = 999")), "size", "id")
+    assert dealt.columns == ["id", "size"]
+    by_task = dealt.groupBy(F.spark_partition_id()).agg(F.sum("size"), F.count("*")).collect()
+    _, loads, counts = zip(*by_task)
+    assert (len(loads), sum(counts)) == (n_tasks, 2001)
+    assert max(loads) <= tolerance * sum(loads) / n_tasks
+
+
 def test_a_saved_step_runs_once_however_often_it_is_read(spark, tmp_path):
     def touch(number):
         (tmp_path / uuid.uuid4().hex).touch()
