@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakecourier.llm import (
     chat,
     decontamination,
+    divergence,
     language,
     mixing,
     pii,
@@ -15,10 +16,14 @@ from lakecourier.llm import (
     repeats,
     simhash,
     token_counts,
+    token_files,
     toxicity,
+    vector_codes,
 )
 from lakecourier.llm.expressions import in_fold, total
-from lakecourier.llm.tables import load
+from lakecourier.llm.tables import load, save
+from lakecourier.operators import skew
+from lakecourier.runtime import scratch
 
 
 def cycling_weight() -> Column:
@@ -129,6 +134,33 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "tokens.n_pretokens", "tokens.n_tokens")
 
 
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token ids, and give each one's place and checksum from the files."""
+    location = scratch.new_folder(spark, "tokens")
+    token_files.write_tokens(load(spark, data_dir, "documents"), location)
+    stored = token_files.read_documents(spark, location, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code of 16 parts, with its own error and that of all vectors of its label."""
+    compressed, codebooks = vector_codes.compress_vectors(load(spark, data_dir, "embeddings"))
+    codes = save(compressed.select("vec_id", "label", "compressed.*"))
+    by_label = save(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return skew.lookup(codes, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the sources of each language are, and the ten terms that mark each."""
+    return divergence.audit_sources(load(spark, data_dir, "documents"))
+
+
 def conversation_digests(events: DataFrame) -> DataFrame:
     """Fold and render an event log, and prove from the output alone that nothing was lost.
 

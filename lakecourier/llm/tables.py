@@ -7,13 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakecourier.runtime import scratch
+from lakecourier.runtime import scratch, tasks
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
 # Free a query's shuffle files as soon as it has ended, and hand texts to Python in small batches.
@@ -28,6 +29,11 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def task_count(rows: DataFrame) -> int:
+    """Partitions for a shuffle that grows with `rows`: no fewer than they are read in."""
+    return max(tasks.task_count(rows.sparkSession), rows.rdd.getNumPartitions())
+
+
 @contextmanager
 def lean(spark: SparkSession) -> Iterator[None]:
     """Let the queries in the block use little disk and memory."""
