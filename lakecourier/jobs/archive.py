@@ -77,7 +77,7 @@ def archive_and_deliver(
     path below the staging folder, or with `full_path_keys` its whole location, flattened. Keys
     that collide fail the job before any upload, and so does any failed upload before a link is
     given. The clock names the tars and dates the URLs, unless `archive_name` or `signed_at` do.
-    A partition too large for one PUT fails the job before packing; set `max_volume_bytes` for it.
+    A partition over the bucket's `max_put_bytes` fails the job before packing; use volumes for it.
     """
     spark = rows.sparkSession
     archives = stage_and_archive(
@@ -85,7 +85,7 @@ def archive_and_deliver(
         staging_root,
         by,
         select,
-        replace(Placement.inside(archive_name), max_bytes=uploading.MAX_PUT_BYTES),
+        replace(Placement.inside(archive_name), max_bytes=bucket.max_put_bytes),
         time_column=time_column,
         max_volume_bytes=max_volume_bytes,
     )

@@ -2,49 +2,34 @@
 
 Missing buckets are created, and a large file goes up as a multipart upload whose parts are sent
 by many tasks at once. Receipts are those of `uploading`, with the route 'direct' or 'multipart'.
+
+The store itself keeps the id and the parts of an unfinished upload. One that is found under a key
+is taken over, whether a lost task or a stopped job began it, and only the parts that the store
+lacks or holds with another checksum are sent. So a key must have one uploader at a time.
 """
 
 from __future__ import annotations
 
-import random
-import re
-import time
-from collections.abc import Mapping
+from collections.abc import Iterator
+from contextlib import suppress
+from datetime import UTC, datetime
 from functools import partial
-from xml.sax.saxutils import escape, unescape
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecourier.functions import urls
+from lakecourier.functions import signing
 from lakecourier.operators import objects as keys
-from lakecourier.operators import uploading
-from lakecourier.operators.objects import OBJECT_KEY, Grant
+from lakecourier.operators import skew, uploading
+from lakecourier.operators.objects import OBJECT_KEY
 from lakecourier.operators.uploading import Receipt
 from lakecourier.runtime import scratch, tasks
-from lakecourier.sources import storage
-from lakecourier.sources.http import Request, Transport
+from lakecourier.sources import s3, storage
+from lakecourier.sources.http import Transport
 
 PART_BYTES = 256 << 20
-# The most parts that S3 allows in one upload. Larger files get larger parts.
-MAX_PARTS = 10_000
-# Losing one part would waste all the others, so each gets several tries.
-PART_ATTEMPTS = 3
-BACKOFF_S = 0.25
-
-_UPLOAD_ID = "concat('&uploadId=', encoded_id)"
-_START = {
-    "find_url": Grant("HEAD", on_bucket=True),
-    "create_url": Grant("PUT", on_bucket=True),
-    "put_url": Grant("PUT"),
-    "begin_url": Grant("POST", "'&uploads='"),
-}
-_PART = {"url": Grant("PUT", f"concat('&partNumber=', part_no, {_UPLOAD_ID})")}
-_FINISH = {
-    "complete_url": Grant("POST", _UPLOAD_ID),
-    "head_url": Grant("HEAD"),
-    "abort_url": Grant("DELETE", _UPLOAD_ID),
-}
+
+_UPLOAD = ("upload_id", "is_resumed", "source_bytes")
 
 
 def upload_objects(
@@ -53,14 +38,21 @@ def upload_objects(
     transport: Transport,
     part_bytes: int = PART_BYTES,
     on_error: scratch.OnError = "raise",
+    keep_unfinished: bool = False,
 ) -> DataFrame:
-    """Store each `source` under its `bucket_name` and `object_key`. One failure stops no other."""
+    """Store each `source` under its `bucket_name` and `object_key`. One failure stops no other.
+
+    An upload that this call began and could not finish is given up, so that the store frees its
+    parts, unless `keep_unfinished` leaves them for the next call. `bytes_sent` leaves out the parts
+    that the store already had.
+    """
+    waiting = _with_access(keys.with_collisions(objects), buckets)
     started = tasks.extend_rows(
-        tasks.spread(_sign(keys.with_collisions(objects), buckets, _START), *OBJECT_KEY, "source"),
+        tasks.spread(waiting, *OBJECT_KEY, "source"),
         partial(_start, transport, set(), part_bytes),
-        ["source", "collides", *_START],
-        f"{uploading.RECEIPT}, upload_id string, source_bytes bigint",
-        drops=["collides", *_START],
+        ["access", "object_key", "source", "collides"],
+        f"{uploading.RECEIPT}, upload_id string, is_resumed boolean, source_bytes bigint",
+        drops=["collides", "access"],
         resource=transport,
     )
     started, counts = scratch.save_counting(
@@ -68,145 +60,138 @@ def upload_objects(
     )
     receipts, n_failed = started.where("upload_id IS NULL"), counts["failed"]
     if counts["begun"]:
-        begun = started.where("upload_id IS NOT NULL")
-        begun = begun.withColumn("encoded_id", urls.encode("upload_id"))
-        parts = scratch.save(_send_parts(begun, buckets, transport, part_bytes))
-        finished = _finish(begun.join(parts, list(OBJECT_KEY)), buckets, transport)
+        begun = _with_access(started.where("upload_id IS NOT NULL"), buckets)
+        parts = scratch.save(_send_parts(begun, transport, part_bytes))
+        finished = tasks.extend_rows(
+            tasks.spread(begun.join(parts, list(OBJECT_KEY)), *OBJECT_KEY),
+            partial(_complete, transport, keep_unfinished),
+            ["access", "object_key", "source", *_UPLOAD, "parts"],
+            uploading.RECEIPT,
+            drops=["parts", "access"],
+            resource=transport,
+        )
         finished, counts = scratch.save_counting(finished, failed="error IS NOT NULL")
         receipts, n_failed = receipts.unionByName(finished), n_failed + counts["failed"]
-    receipts = receipts.drop("upload_id", "source_bytes")
+    receipts = receipts.drop(*_UPLOAD)
     scratch.check_failures(receipts, n_failed, "uploading", on_error)
     return receipts
 
 
-def _sign(rows: DataFrame, buckets: DataFrame, grants: Mapping[str, Grant]) -> DataFrame:
-    """These URLs never leave the job, so they may live as long as the store allows."""
-    signed = keys.presign(rows, buckets, grants, None, keys.MAX_URL_LIFETIME_S, keep_unknown=True)
-    return signed.drop("expires_at", "encoded_id")
+def _with_access(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Add the arguments of the bucket's `s3.Client`, null if it is unknown. Never save them."""
+    region = F.col("region") if "region" in buckets.columns else F.lit(signing.DEFAULT_REGION)
+    access = F.array("bucket_name", "endpoint", "access_key", "secret_key", region).alias("access")
+    return skew.lookup(rows, buckets.select("bucket_name", access), ["bucket_name"], "left")
 
 
-def _send_parts(
-    begun: DataFrame, buckets: DataFrame, transport: Transport, part_bytes: int
-) -> DataFrame:
-    """Send all parts, and give each upload the list of their answers, `MAX_PARTS` at most."""
-    step = f"greatest({part_bytes}, source_bytes DIV {MAX_PARTS} + 1) AS step"
+def _send_parts(begun: DataFrame, transport: Transport, part_bytes: int) -> DataFrame:
+    """Send all parts, and give each upload the list of their answers, `s3.MAX_PARTS` at most."""
+    step = f"greatest({part_bytes}, source_bytes DIV {s3.MAX_PARTS} + 1) AS step"
     parts = (
-        begun.selectExpr(*OBJECT_KEY, "source", "source_bytes", "encoded_id", step)
+        begun.selectExpr(*OBJECT_KEY, "access", "source", *_UPLOAD, step)
         .selectExpr("*", "posexplode(sequence(0, source_bytes - 1, step)) AS (n, offset)")
         .selectExpr("*", "n + 1 AS part_no", "least(step, source_bytes - offset) AS length")
     )
     sent = tasks.extend_rows(
-        tasks.spread(_sign(parts, buckets, _PART), *OBJECT_KEY, "part_no"),
+        tasks.spread(parts, *OBJECT_KEY, "part_no"),
         partial(_send_part, transport),
-        ["source", "offset", "length", "url"],
-        "status int, etag string",
-        drops=["url"],
+        ["access", "object_key", "source", *_UPLOAD[:2], "part_no", "offset", "length"],
+        f"etag string, receipt struct<{uploading.RECEIPT}>",
+        drops=["access"],
         resource=transport,
     )
-    in_order = F.expr("sort_array(collect_list(struct(part_no, status, etag))) AS parts")
+    in_order = F.expr("sort_array(collect_list(struct(part_no, etag, receipt))) AS parts")
     return sent.groupBy(*OBJECT_KEY).agg(in_order)
 
 
-def _finish(uploads: DataFrame, buckets: DataFrame, transport: Transport) -> DataFrame:
-    return tasks.extend_rows(
-        tasks.spread(_sign(uploads, buckets, _FINISH), *OBJECT_KEY),
-        partial(_complete, transport),
-        ["source", "source_bytes", "parts", *_FINISH],
-        uploading.RECEIPT,
-        drops=["parts", *_FINISH],
-        resource=transport,
-    )
-
-
 def _start(
     transport: Transport,
     checked_buckets: set[str],
     part_bytes: int,
+    access: list[str] | None,
+    key: str,
     source: str | None,
     collides: bool,
-    find_url: str | None,
-    create_url: str,
-    put_url: str,
-    begin_url: str,
 ) -> tuple:
     """Send a small file, or begin the upload of a large one. A task checks each bucket once."""
-    length = uploading.check_source(source, find_url is not None, collides)
+    length = uploading.check_source(source, bool(access and key), collides)
     if isinstance(length, Receipt):
-        return *length, None, None
+        return *length, None, None, None
+    client = s3.Client(transport, *access)
     try:
-        if find_url not in checked_buckets:
-            # If another task creates the bucket first this fails, and the upload still works.
-            if transport.send(Request("HEAD", find_url)).status == 404:
-                transport.send(Request("PUT", create_url))
-            checked_buckets.add(find_url)
+        if client.bucket not in checked_buckets:
+            _ensure_bucket(client)
+            checked_buckets.add(client.bucket)
         if length <= part_bytes:
-            receipt = uploading.put_file(transport, uploading.PRESIGNED, source, put_url, length)
-            return *receipt._replace(route="direct"), None, length
-        response = transport.send(Request("POST", begin_url))
+            url = client.url("PUT", key, {}, datetime.now(UTC))
+            receipt = uploading.put_file(transport, uploading.PRESIGNED, source, url, length)
+            return *receipt._replace(route="direct"), None, None, length
+        resumed = client.resume(key)
+        return *Receipt("begun"), (resumed or client.begin(key)).upload_id, bool(resumed), length
     except OSError as error:
-        return *Receipt("broken", 1, error=f"{source}: {error}"), None, length
-    found = re.search("<UploadId>(.+?)</UploadId>", response.body.decode(errors="replace"))
-    if not response.ok or not found:
-        return *_failure(source, response.status), None, length
-    return *Receipt("begun"), unescape(found[1]), length
-
-
-def _send_part(transport: Transport, source: str, offset: int, length: int, url: str) -> tuple:
-    status, headers = None, {"Content-Length": str(length)}
-    for attempt in range(PART_ATTEMPTS):
-        if attempt:
-            # Random pauses keep the tasks that a busy store refused from all returning at once.
-            time.sleep(BACKOFF_S * 2**attempt * random.uniform(0.5, 1))
-        try:
-            with storage.open_file(source) as data:
-                body = storage.Slice(data, offset, length)
-                response = transport.send(Request("PUT", url, headers, body))
-        except OSError:
-            continue
-        status = response.status
-        if status < 500:
-            return status, response.headers.get("etag") if response.ok else None
-    return status, None
+        return *_failure(source, error), None, None, length
 
 
-def _complete(
+def _ensure_bucket(client: s3.Client) -> None:
+    """If another task creates the bucket first this fails, and the upload still works."""
+    try:
+        client.call("HEAD", None)
+    except s3.StoreError as error:
+        if error.status == 404:
+            with suppress(s3.StoreError):
+                client.call("PUT", None)
+
+
+def _send_part(
     transport: Transport,
+    access: list[str],
+    key: str,
     source: str,
+    upload_id: str,
+    is_resumed: bool,
+    number: int,
+    offset: int,
     length: int,
-    parts: list[dict],
-    complete_url: str,
-    head_url: str,
-    abort_url: str,
-) -> Receipt:
-    """Join the parts, or if one is missing give the upload up so that the store frees the rest."""
-    stored = Receipt("stored", 1, 200, "multipart", 200, length)
+) -> tuple[str | None, Receipt]:
+    def pieces() -> Iterator[bytes]:
+        with storage.open_file(source) as data:
+            yield from storage.read_range(data, offset, length)
+
+    upload = s3.Upload(s3.Client(transport, *access), key, upload_id)
     try:
-        if failed := [part for part in parts if part["etag"] is None]:
-            status = failed[0]["status"]
-        else:
-            response = transport.send(Request("POST", complete_url, body=_part_list(parts)))
-            status = response.status
-            # A store may answer 200 at once and report a failure in the body.
-            if response.ok and b"<Error>" not in response.body:
-                return stored
-            # The upload is unknown if an earlier attempt of this task has completed it.
-            if status == 404:
-                held = transport.send(Request("HEAD", head_url))
-                if held.ok and held.headers.get("content-length") == str(length):
-                    return stored
-        transport.send(Request("DELETE", abort_url))
+        if held := is_resumed and upload.etag_if_held(number, pieces):
+            return held, Receipt("skipped")
+        return upload.put(number, pieces, length), Receipt("stored", bytes_sent=length)
     except OSError as error:
-        return Receipt("broken", 1, route="multipart", error=f"{source}: {error}")
-    return _failure(source, status)
+        return None, _failure(source, error)
 
 
-def _part_list(parts: list[dict]) -> bytes:
-    entry = "<Part><PartNumber>{}</PartNumber><ETag>{}</ETag></Part>"
-    entries = "".join(entry.format(part["part_no"], escape(part["etag"])) for part in parts)
-    return f"<CompleteMultipartUpload>{entries}</CompleteMultipartUpload>".encode()
-
-
-def _failure(source: str, status: int | None) -> Receipt:
-    why = f"the store answered {status}" if status else "a part could not be sent"
-    outcome = "rejected" if status else "broken"
-    return Receipt(outcome, 1, status, "multipart", status, 0, f"{source}: {why}")
+def _complete(
+    transport: Transport,
+    keep_unfinished: bool,
+    access: list[str],
+    key: str,
+    source: str,
+    upload_id: str,
+    is_resumed: bool,
+    length: int,
+    parts: list[dict],
+) -> Receipt:
+    upload = s3.Upload(s3.Client(transport, *access), key, upload_id)
+    receipts = [Receipt(**part["receipt"]) for part in parts]
+    if not (failure := next((receipt for receipt in receipts if receipt.error), None)):
+        try:
+            checksum = upload.complete([part["etag"] for part in parts], length)
+            sent = sum(receipt.bytes_sent for receipt in receipts)
+            return Receipt("stored", 1, 200, "multipart", 200, sent, None, checksum, bool(checksum))
+        except OSError as error:
+            failure = _failure(source, error)
+    if not (keep_unfinished or is_resumed):
+        upload.abort()
+    return failure
+
+
+def _failure(source: str, error: OSError) -> Receipt:
+    status = getattr(error, "status", None)
+    outcome = uploading.outcome_of(error)
+    return Receipt(outcome, 1, status, "multipart", status, 0, f"{source}: {error}")

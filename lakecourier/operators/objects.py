@@ -39,17 +39,24 @@ PUT_AND_GET = PUT_ONLY | GET_ONLY
 
 @dataclass(frozen=True)
 class Bucket:
-    """One bucket of an S3-compatible store, and the credentials for it."""
+    """One bucket of an S3-compatible store, and the credentials for it.
+
+    `max_put_bytes` is what the store takes in one PUT, 5 GiB at Amazon. If it is set, larger files
+    are refused without being sent.
+    """
 
     name: str
     endpoint: str
     access_key: str
     secret_key: str = field(repr=False)
     region: str = signing.DEFAULT_REGION
+    max_put_bytes: int | None = None
 
     def as_table(self, spark: SparkSession) -> DataFrame:
+        *texts, limit = astuple(self)
         columns = ("bucket_name", "endpoint", "access_key", "secret_key", "region")
-        return tasks.rows_of(spark, ", ".join(f"{c} string" for c in columns), [astuple(self)])
+        table = tasks.rows_of(spark, ", ".join(f"{c} string" for c in columns), [texts])
+        return table if limit is None else table.withColumn("max_put_bytes", F.lit(limit))
 
 
 def assign_object_keys(files: DataFrame, location: Column, base: str | None = None) -> DataFrame:

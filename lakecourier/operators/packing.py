@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import os
-import shutil
-import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
@@ -16,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakecourier.operators import skew
-from lakecourier.runtime import scratch, tasks
+from lakecourier.operators import assembling, skew
+from lakecourier.runtime import ownership, scratch, tasks
 from lakecourier.sources import storage, tar
 
 # An archive that costs more than this is written by several tasks at once.
@@ -26,6 +22,7 @@ SEGMENT_BYTES = 256 << 20
 FILE_COST_BYTES = 32 << 10
 
 MEMBER_COLUMNS = ("member_name", "source", "length", "modified_at")
+_COST = f"archive_bytes + n_members * {FILE_COST_BYTES}"
 _TOTALS = "n_members bigint, payload_bytes bigint, archive_bytes bigint, error string"
 
 
@@ -65,9 +62,14 @@ def pack_archives(
     else:
         of_small = skew.lookup(members, large, ["archive_path"], "left_anti")
         of_large = skew.lookup(members, large, ["archive_path"], "left_semi")
-        segmented = _pack_in_segments(of_large, large, segment_bytes)
+        segmented = _pack_in_ranges(of_large, large, segment_bytes)
         manifest = _pack_whole(of_small, labels).unionByName(segmented)
-    return scratch.save_receipts(manifest, "packing", on_error)
+    elsewhere = f"error IS NULL AND {ownership.is_elsewhere(members.sparkSession, 'archive_path')}"
+    manifest, counts = scratch.save_counting(manifest, failed="error IS NOT NULL", new=elsewhere)
+    if counts["new"]:
+        ownership.record(manifest.where(elsewhere).selectExpr("archive_path AS location"))
+    scratch.check_failures(manifest, counts["failed"], "packing", on_error)
+    return manifest
 
 
 def _large_archives(
@@ -79,8 +81,7 @@ def _large_archives(
         F.expr("sum(if(member_name IS NULL, 0, length)) AS payload_bytes"),
         (F.sum(entry_bytes()) + len(tar.END_OF_ARCHIVE)).alias("archive_bytes"),
     )
-    cost = f"archive_bytes + n_members * {FILE_COST_BYTES}"
-    is_large = f"{cost} > {segment_bytes}"
+    is_large = f"n_members > 0 AND {_COST} > {segment_bytes}"
     claims = sizes.groupBy("archive_path").agg(
         F.count("*").alias("n_claims"),
         F.expr(f"bool_or({is_large}) AS is_large"),
@@ -103,40 +104,30 @@ def _pack_whole(members: DataFrame, labels: list[str]) -> DataFrame:
     return tasks.map_rows(ordered, partial(_write_archives, len(labels)), schema)
 
 
-def _pack_in_segments(members: DataFrame, archives: DataFrame, segment_bytes: int) -> DataFrame:
+def _pack_in_ranges(members: DataFrame, archives: DataFrame, segment_bytes: int) -> DataFrame:
     """Many tasks per archive.
 
     Names and lengths fix a tar's layout in advance. So a running sum gives each member its offset,
-    and tasks fill runs of members into a file that already has its final size. Where a file cannot
-    be written in place, on HDFS and in object stores, each run becomes a part, and the parts are
-    joined by one sequential copy. Volumes avoid even that.
+    and any byte range can be made without the others, also one that starts inside a member. The
+    zeros that close the tar count as padding of its last member.
     """
-    token = uuid.uuid4()
-    sizes = ["archive_path", "archive_bytes"]
-    archives = scratch.save(
-        tasks.extend_rows(archives, partial(_allocate, token), sizes, "error string")
+    n_ranges = f"(({_COST} - 1) DIV {segment_bytes} + 1)"
+    files = archives.selectExpr(
+        "*",
+        "archive_path AS location",
+        "archive_bytes AS n_bytes",
+        f"(archive_bytes - 1) DIV {n_ranges} + 1 AS range_bytes",
     )
-
     members = members.where("member_name IS NOT NULL").select("archive_path", *MEMBER_COLUMNS)
-    sums = {"end": entry_bytes(), "n": F.lit(1)}
+    sums = {"end": entry_bytes()}
     placed = skew.with_running_totals(members, ["archive_path"], ["member_name"], sums)
-    placed = placed.withColumn("offset", F.col("end") - entry_bytes()).withColumn(
-        "segment", F.expr(f"(offset + (n - 1) * {FILE_COST_BYTES}) DIV {segment_bytes}")
-    )
-    # Neighbouring segments go to different tasks, which hashing them would leave to chance.
-    task = F.expr("int(hash(archive_path) % 65536 + segment)")
-    dealt = placed.repartitionById(tasks.task_count(members.sparkSession), task)
-    ordered = dealt.sortWithinPartitions("archive_path", "offset")
-    failures = tasks.map_rows(
-        ordered.select("archive_path", "segment", "offset", *MEMBER_COLUMNS),
-        partial(_write_segments, token),
-        StructType.fromDDL("archive_path string, error string"),
+    pieces = placed.select(
+        F.col("archive_path").alias("location"),
+        (F.col("end") - entry_bytes()).alias("offset"),
+        F.expr(f"end + if(end = end_in_group, {len(tar.END_OF_ARCHIVE)}, 0) AS end"),
+        *MEMBER_COLUMNS,
     )
-
-    failures = scratch.save(failures).groupBy("archive_path").agg(F.min("error").alias("why"))
-    written = archives.join(failures, "archive_path", "left")
-    written = written.withColumn("error", F.coalesce("error", "why")).drop("why")
-    return tasks.extend_rows(written, partial(_commit, token), [*sizes, "error"], "error string")
+    return assembling.assemble(files, pieces, _entry_between).drop("location", "n_bytes")
 
 
 def _write_archives(n_labels: int, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -158,81 +149,27 @@ def _write_members(out: BinaryIO, members: Iterable[tuple]) -> tuple[int, int]:
         if name is None:
             continue
         out.write(tar.header(name, length, modified_us // 1_000_000))
-        with storage.open_file(source) as data:
-            for piece in storage.read_range(data, 0, length):
-                out.write(piece)
-            if data.read(1):
-                raise OSError(f"{source} has grown since it was listed")
+        for piece in _read_unchanged(source, length, 0, length):
+            out.write(piece)
         out.write(tar.padding(length))
         n_members += 1
         payload_bytes += length
     return n_members, payload_bytes
 
 
-def _partial_of(archive_path: str, token: uuid.UUID) -> str:
-    return storage.partial_beside(archive_path, uuid.uuid5(token, archive_path).hex)
-
+def _entry_between(
+    low: int, high: int, name: str, source: str, length: int, modified_us: int
+) -> Iterator[bytes]:
+    """A stretch of one member's header, data and the zeros after them."""
+    header = tar.header(name, length, modified_us // 1_000_000)
+    yield header[low:high]
+    first, stop = (min(max(position - len(header), 0), length) for position in (low, high))
+    yield from _read_unchanged(source, length, first, stop)
+    yield bytes(max(high - max(low, len(header) + length), 0))
 
-def _allocate(token: uuid.UUID, archive_path: str, archive_bytes: int) -> tuple:
-    """Make a file of zeros, which already ends as a tar must. Doing it twice loses nothing."""
-    if storage.mounted_path(archive_path) is None:
-        return (None,)
-    try:
-        storage.make_folder(storage.parent_of(archive_path))
-        with open(storage.mounted_path(_partial_of(archive_path, token)), "ab") as out:
-            out.truncate(archive_bytes)
-    except OSError as error:
-        return (f"{archive_path}: {error}",)
-    return (None,)
 
-
-def _write_segments(token: uuid.UUID, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """A retried task writes the same bytes to the same place. Only failures give a row."""
-    for (archive_path, _), group in groupby(rows, itemgetter(0, 1)):
-        first = next(group)
-        try:
-            with _open_segment(_partial_of(archive_path, token), first[2]) as out:
-                _write_members(out, (row[3:] for row in chain([first], group)))
-        except OSError as error:
-            yield archive_path, f"{archive_path}: {error}"
-
-
-@contextmanager
-def _open_segment(partial_file: str, offset: int) -> Iterator[BinaryIO]:
-    if (path := storage.mounted_path(partial_file)) is None:
-        with storage.write_atomically(f"{partial_file}/{offset:020d}") as part:
-            yield part
-        return
-    with open(path, "r+b") as out:
-        out.seek(offset)
-        yield out
-        out.flush()
-        os.fsync(out.fileno())
-
-
-def _join_parts(parts: str, archive_path: str, archive_bytes: int) -> None:
-    names = sorted(entry.name for entry in storage.children(parts) if entry.name.isdigit())
-    with storage.write_atomically(archive_path) as out:
-        for name in names:
-            with storage.open_file(f"{parts}/{name}") as part:
-                shutil.copyfileobj(part, out, storage.COPY_BYTES)
-        out.write(tar.END_OF_ARCHIVE)
-        if out.tell() != archive_bytes:
-            raise OSError("a part of the archive has vanished")
-    storage.discard(parts)
-
-
-def _commit(token: uuid.UUID, archive_path: str, archive_bytes: int, error: str | None) -> tuple:
-    partial_file = _partial_of(archive_path, token)
-    try:
-        if error:
-            storage.discard(partial_file)
-        elif (written := storage.stat(partial_file)) and written.is_dir:
-            _join_parts(partial_file, archive_path, archive_bytes)
-        elif written:
-            storage.move(partial_file, archive_path)
-        elif storage.file_length(archive_path) != archive_bytes:
-            raise FileNotFoundError("the partial file has vanished")
-    except OSError as failure:
-        return (error or f"{archive_path}: {failure}",)
-    return (error,)
+def _read_unchanged(source: str, length: int, first: int, stop: int) -> Iterator[bytes]:
+    with storage.open_file(source) as data:
+        yield from storage.read_range(data, first, stop - first)
+        if stop == length and data.read(1):
+            raise OSError(f"{source} has grown since it was listed")

@@ -6,8 +6,10 @@ receipt with the columns of `RECEIPT`; its `outcome` is one of
 - 'stored', or 'skipped' if the store held the object already,
 - 'no_bucket', 'collision', 'missing_source', 'too_large' or 'expired', for which no request was
   made,
-- 'rejected' if the last answer was not 2xx, or 'broken' if reading or sending failed.
+- 'rejected' if the last answer was not 2xx, 'broken' if reading or sending failed, or 'corrupt' if
+  the store took the file but reports another checksum than that of the bytes sent.
 
+`checksum` is the MD5 taken while sending, and `is_verified` tells whether the store confirmed it.
 `error` is null only for the first two. No saved receipt holds a signed URL: `deliver` signs the
 `get_url` of a stored object whenever its result is read. A repeated PUT stores the same bytes, so
 lost and retried tasks do no harm.
@@ -20,6 +22,7 @@ import shutil
 import tempfile
 import time
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import datetime
 from functools import partial, reduce
 from typing import NamedTuple
@@ -31,17 +34,14 @@ from lakecourier.functions import times
 from lakecourier.operators import objects as keys
 from lakecourier.operators import skew
 from lakecourier.runtime import scratch, tasks
-from lakecourier.sources import storage
+from lakecourier.sources import s3, storage
 from lakecourier.sources.http import Request, Response, Transport
 
 RECEIPT = (
     "outcome string, attempts int, first_status int, route string, http_status int,"
-    " bytes_sent bigint, error string"
+    " bytes_sent bigint, error string, checksum string, is_verified boolean"
 )
 
-# S3 takes no more in one PUT. Larger files need volumes or `direct_upload`.
-MAX_PUT_BYTES = 5 << 30
-
 # One PUT of stated length.
 PRESIGNED = ("presigned",)
 # A chunked PUT straight from storage, and after any failure one from a local copy.
@@ -63,6 +63,8 @@ class Receipt(NamedTuple):
     http_status: int | None = None
     bytes_sent: int = 0
     error: str | None = None
+    checksum: str | None = None
+    is_verified: bool = False
 
 
 def upload_presigned(
@@ -71,7 +73,10 @@ def upload_presigned(
     routes: Sequence[str] = PRESIGNED,
     on_error: scratch.OnError = "raise",
 ) -> DataFrame:
-    """PUT each `source` to a `put_url` that someone else has signed, trying `routes` in turn."""
+    """PUT each `source` to a `put_url` that someone else has signed, trying `routes` in turn.
+
+    Files of any size are sent, unless a column `max_put_bytes` states the store's limit.
+    """
     return scratch.save_receipts(_put_all(grants, transport, routes), "uploading", on_error)
 
 
@@ -91,6 +96,8 @@ def deliver(
     With the store's `inventory` (key and `size_bytes`), an object that it holds at the right size
     is skipped, which resumes a stopped delivery; receipts then show that size as `held_bytes`.
 
+    Files of any size are sent, unless `buckets` states a limit in the column `max_put_bytes`.
+
     URLs are signed now, unless `signed_at` fixes the time. An upload that has not started half
     way through its URL's life is put off and signed again, so a run may outlast any lifetime.
     """
@@ -98,6 +105,9 @@ def deliver(
     if inventory is not None:
         held = inventory.selectExpr(*keys.OBJECT_KEY, "size_bytes AS held_bytes")
         waiting = skew.lookup(waiting, held, keys.OBJECT_KEY, "left")
+    if "max_put_bytes" in buckets.columns:
+        limits = buckets.select("bucket_name", "max_put_bytes")
+        waiting = skew.lookup(waiting, limits, ["bucket_name"], "left")
     columns, waves, n_failed = waiting.columns, [], 0
     while True:
         start_by = None if signed_at else time.time() + lifetime_s / 2
@@ -116,7 +126,7 @@ def deliver(
         n_failed += counts["failed"] - counts["late"]
         waves.append(receipts.where("outcome <> 'expired'"))
         waiting = saved.where("outcome = 'expired'").select(*columns)
-    receipts = reduce(DataFrame.unionByName, [*waves, receipts]).drop("collides")
+    receipts = reduce(DataFrame.unionByName, [*waves, receipts]).drop("collides", "max_put_bytes")
     scratch.check_failures(receipts, n_failed + counts["failed"], "uploading", on_error)
     return receipts
 
@@ -137,26 +147,35 @@ def check_source(source: str | None, is_signed: bool, collides: bool) -> Receipt
 def put_file(
     transport: Transport, routes: Sequence[str], source: str, url: str, length: int
 ) -> Receipt:
-    """Try the routes in turn until the store accepts the file."""
+    """Try the routes in turn until the store has the file unaltered."""
     statuses: list[int | None] = []
     for route in routes:
         try:
-            response = _put(transport, route, source, url, length)
+            response, checksum = _put(transport, route, source, url, length)
+            if not response.ok:
+                raise s3.StoreError(response.status)
+            proof = checksum, s3.verify(response, checksum)
             statuses.append(response.status)
-            if response.ok:
-                return Receipt("stored", len(statuses), statuses[0], route, statuses[-1], length)
-            outcome, why = "rejected", f"the store answered {response.status}"
+            tries = len(statuses), statuses[0], route, statuses[-1]
+            return Receipt("stored", *tries, length, None, *proof)
         except OSError as error:
-            statuses.append(None)
-            outcome, why = "broken", str(error).replace(url, "<url>")
+            statuses.append(getattr(error, "status", None))
+            outcome, why = outcome_of(error), str(error).replace(url, "<url>")
     return Receipt(outcome, len(statuses), statuses[0], route, statuses[-1], 0, f"{source}: {why}")
 
 
+def outcome_of(error: OSError) -> str:
+    if isinstance(error, s3.StoreError):
+        return "corrupt" if isinstance(error, s3.Corrupted) else "rejected"
+    return "broken"
+
+
 def _put_all(
     grants: DataFrame, transport: Transport, routes: Sequence[str], start_by: float | None = None
 ) -> DataFrame:
     """Rows of a manifest tell their size, and are balanced by it. Others are dealt by hash."""
-    optional = {"collides": F.lit(False), "held_bytes": F.lit(None).cast("bigint")}
+    unknown = F.lit(None).cast("bigint")
+    optional = {"collides": F.lit(False), "held_bytes": unknown, "max_put_bytes": unknown}
     absent = {name: value for name, value in optional.items() if name not in grants.columns}
     if "archive_bytes" in grants.columns:
         dealt = tasks.balance(grants, "archive_bytes", "source")
@@ -180,33 +199,36 @@ def _upload(
     url: str | None,
     collides: bool,
     held_bytes: int | None,
+    max_put_bytes: int | None,
 ) -> Receipt:
     length = check_source(source, url is not None, collides)
     if isinstance(length, Receipt):
         return length
     if length == held_bytes:
         return Receipt("skipped")
-    if length > MAX_PUT_BYTES:
+    if max_put_bytes is not None and length > max_put_bytes:
         return Receipt("too_large", error=f"{source}: too large for one PUT; pack volumes")
     if start_by is not None and time.time() > start_by:
         return Receipt("expired", error=f"{source}: its URL was about to expire")
     return put_file(transport, routes, source, url, length)
 
 
-def _put(transport: Transport, route: str, source: str, url: str, length: int) -> Response:
+def _put(
+    transport: Transport, route: str, source: str, url: str, length: int
+) -> tuple[Response, str]:
+    """The store's answer, and the checksum of the bytes as they were read from `source`."""
     headers = {"Content-Type": CONTENT_TYPES[route]}
-    with storage.open_file(source) as data:
-        if route == "stream":
-            return transport.send(Request("PUT", url, headers, data))
+    with storage.open_file(source) as data, ExitStack() as held:
+        body = hashed = s3.Hashed(storage.Slice(data, 0, length) if route == "presigned" else data)
         if route == "spool":
             # The copy has no name, so no other upload can see it and it cannot be left behind.
-            with tempfile.TemporaryFile(dir=_spill_folder()) as copy:
-                shutil.copyfileobj(data, copy, storage.COPY_BYTES)
-                headers["Content-Length"] = str(copy.tell())
-                copy.seek(0)
-                return transport.send(Request("PUT", url, headers, copy))
-        headers["Content-Length"] = str(length)
-        return transport.send(Request("PUT", url, headers, storage.Slice(data, 0, length)))
+            body = held.enter_context(tempfile.TemporaryFile(dir=_spill_folder()))
+            shutil.copyfileobj(hashed, body, storage.COPY_BYTES)
+            length = body.tell()
+            body.seek(0)
+        if route != "stream":
+            headers["Content-Length"] = str(length)
+        return transport.send(Request("PUT", url, headers, body)), hashed.md5.hexdigest()
 
 
 def _spill_folder() -> str | None:

@@ -105,6 +105,8 @@ class DryRunStore(_Recorder):
             return Response(404)
         if not key or request.method == "DELETE":
             return Response(200)
+        if request.method == "GET":
+            return _serve(self._place(bucket, key), request.headers["Range"])
         if not rules.is_writable or (rules.refuses_keys_with and rules.refuses_keys_with in key):
             return Response(403)
         if "uploads" in query:
@@ -115,12 +117,12 @@ class DryRunStore(_Recorder):
 
         parts = f"{self.folder}/parts/{query.get('uploadId')}"
         if "partNumber" in query:
-            _keep(f"{parts}/{query['partNumber']}", _pieces(request.body), None)
-            return Response(200, headers={"etag": f'"{query["partNumber"]}"'})
+            return _keep(f"{parts}/{query['partNumber']}", _pieces(request.body), None)
         pieces = _joined(parts, request.body) if "uploadId" in query else _pieces(request.body)
-        name = hashlib.sha256(f"{bucket}/{key}".encode()).hexdigest()
-        fits = _keep(f"{self.folder}/objects/{name}", pieces, rules.max_object_bytes)
-        return Response(200 if fits else 413)
+        return _keep(self._place(bucket, key), pieces, rules.max_object_bytes)
+
+    def _place(self, bucket: str, key: str) -> str:
+        return f"{self.folder}/objects/{hashlib.sha256(f'{bucket}/{key}'.encode()).hexdigest()}"
 
 
 class DryRunApi(_Recorder):
@@ -160,14 +162,25 @@ def _joined(parts: str, part_list: bytes) -> Iterator[bytes]:
             yield from _pieces(part)
 
 
-def _keep(location: str, pieces: Iterator[bytes], limit: int | None) -> bool:
+def _keep(location: str, pieces: Iterator[bytes], limit: int | None) -> Response:
     """Write a file unless it turns out longer than the limit."""
+    md5 = hashlib.md5(usedforsecurity=False)
     try:
         with storage.write_atomically(location) as out:
             for piece in pieces:
+                md5.update(piece)
                 out.write(piece)
                 if limit is not None and out.tell() > limit:
                     raise OverflowError
     except OverflowError:
-        return False
-    return True
+        return Response(413)
+    return Response(200, headers={"etag": f'"{md5.hexdigest()}"'})
+
+
+def _serve(location: str, byte_range: str) -> Response:
+    first, last = map(int, re.findall(r"\d+", byte_range))
+    if (length := storage.file_length(location)) is None or first >= length:
+        return Response(404 if length is None else 416)
+    with storage.open_file(location) as source:
+        body = storage.Slice(source, first, min(last + 1, length) - first).read()
+    return Response(206, body, {"content-range": f"bytes {first}-{first + len(body) - 1}/{length}"})

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import http.client
+import random
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import suppress
 from typing import BinaryIO, NamedTuple, Protocol, Self
 from urllib.parse import urlsplit
 
-from lakecourier.sources import storage
-
 # Servers close idle connections after a few seconds, so an older one is not worth trying.
 MAX_IDLE_S = 2.0
+SEND_BYTES = 1 << 20
+# A request to a store that does no harm when repeated gets several tries.
+STORE_ATTEMPTS = 3
+BACKOFF_S = 0.25
 
 
 class Request(NamedTuple):
@@ -35,6 +38,11 @@ class Response(NamedTuple):
     def ok(self) -> bool:
         return 200 <= self.status < 300
 
+    @property
+    def is_busy(self) -> bool:
+        """Whether the same request may fare better later."""
+        return self.status == 429 or 500 <= self.status < 600
+
 
 class Transport(Protocol):
     """Sends requests. Each task gets its own copy and holds it open while it works."""
@@ -47,6 +55,21 @@ class Transport(Protocol):
         """Raises `OSError` if no answer arrives."""
 
 
+def pause_after(attempt: int, first_s: float) -> float:
+    """Growing, random pauses keep the tasks that a busy server refused from returning at once."""
+    return first_s * 2 ** (attempt - 1) * random.uniform(1, 2)
+
+
+def with_retries(send: Callable[[], Response]) -> Response:
+    """Repeat a request while the server is busy or does not answer, `STORE_ATTEMPTS` in all."""
+    for attempt in range(1, STORE_ATTEMPTS):
+        with suppress(ConnectionError):
+            if not (response := send()).is_busy:
+                return response
+        time.sleep(pause_after(attempt, BACKOFF_S))
+    return send()
+
+
 class HttpTransport:
     """Real HTTP and HTTPS, with one kept-alive connection per host and task.
 
@@ -91,7 +114,7 @@ class HttpTransport:
     def connect(self, scheme: str, host: str) -> http.client.HTTPConnection:
         """Override this to go through a proxy or to trust other certificates."""
         kind = http.client.HTTPSConnection if scheme == "https" else http.client.HTTPConnection
-        return kind(host, timeout=self.timeout, blocksize=storage.COPY_BYTES)
+        return kind(host, timeout=self.timeout, blocksize=SEND_BYTES)
 
     def _take_connection(self, scheme: str, host: str) -> http.client.HTTPConnection:
         if (scheme, host) in self._idle:

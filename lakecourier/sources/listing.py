@@ -7,9 +7,12 @@ Further columns of the folders to list are carried along to their entries.
 
 from __future__ import annotations
 
+import os
+import string
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,11 @@ from lakecourier.sources import storage
 WALK_BUDGET = 20_000
 # Opening a folder takes about as long as reading this many entries.
 FOLDER_COST = 20
+# The rest of a flat folder in an object store is cut into at most this many ranges of keys.
+MAX_KEY_RANGES = 64
+
+# The keys after the first one and up to the second, or without end if that is None.
+KeyRange = Sequence[str | None]
 
 _ENTRY_SCHEMA = "path string, is_dir boolean, length bigint, modified_at timestamp"
 
@@ -67,31 +75,53 @@ def walk(
     A folder is a `root`, or a `path` in it if there is such a column. Each folder is listed
     itself too, with a null `is_dir` if it is missing. A task walks one folder until its budget
     is spent; the subfolders that it has not opened are dealt out again, so that a few passes
-    spread even one huge table over the whole cluster.
+    spread even one huge table over the whole cluster. In an object store the same goes for the
+    rest of a single huge folder, which is dealt out as ranges of keys.
 
     A folder that cannot be read fails the job. With `on_error="record"` it gives a row with an
     `error` instead, and the other rows of its root are then not complete.
     """
-    subtree, schema = _subtree, f"{_ENTRY_SCHEMA}, is_unopened boolean"
+    subtree, schema = _subtree, f"{_ENTRY_SCHEMA}, is_unopened boolean, _keys array<string>"
     if on_error == "record":
         subtree, schema = _subtree_or_error, f"{schema}, error string"
     folders = _spread(folders)
     if "path" not in folders.columns:
         folders = folders.withColumn("path", F.lit(""))
+    folders = folders.withColumn("_keys", F.lit(None).cast("array<string>"))
     passes: list[DataFrame] = []
     while True:
         work = partial(subtree, budget=budget, with_start=not passes)
-        found = tasks.explode_rows(folders, work, ["root", "path"], schema)
+        found = tasks.explode_rows(folders, work, ["root", "path", "_keys"], schema)
         found, counts = scratch.save_counting(found, unopened="is_unopened")
-        passes.append(found.drop("is_unopened"))
+        entries = found.where("_keys IS NULL") if counts["unopened"] else found
+        passes.append(entries.drop("is_unopened", "_keys"))
         if not counts["unopened"]:
             return reduce(DataFrame.unionByName, passes)
         folders = _spread(found.where("is_unopened"))
 
 
+def split_keys(seen: Sequence[str], last: str | None) -> list[KeyRange]:
+    """Cut the keys that follow those `seen`, up to `last`, into ranges. Any guess is correct.
+
+    The keys seen differ from some position on. Each other sign at that position may lead as many
+    keys again, and each other sign at an earlier one many more, so those are the cuts. A range that
+    turns out large is cut again by the task that gets it.
+    """
+    latest, varying = seen[-1], len(os.path.commonprefix([seen[0], seen[-1]]))
+    alphabet = {sign for key in seen for sign in key[varying : varying + 3]}
+    cuts = set()
+    for position, sign in enumerate(latest[: varying + 1]):
+        following = string.digits if sign.isdigit() else chr(min(ord(sign) + 1, 0x7F))
+        signs = {*following, *(alphabet if position >= varying - 2 else ())}
+        cuts |= {latest[:position] + other for other in signs}
+    inside = sorted(cut for cut in cuts if cut > latest and (last is None or cut < last))
+    step = len(inside) // MAX_KEY_RANGES + 1
+    return list(pairwise([latest, *inside[step - 1 :: step], last]))
+
+
 def _spread(folders: DataFrame) -> DataFrame:
     """A handful of folders that were given by name get a task each without a shuffle."""
-    keys = [key for key in ("root", "path") if key in folders.columns]
+    keys = [key for key in ("root", "path", "_keys") if key in folders.columns]
     return folders if folders.isLocal() else tasks.spread(folders, *keys)
 
 
@@ -103,35 +133,56 @@ def _top_level(root: str) -> Iterator[tuple]:
             yield _row(entry.name, entry)
 
 
-def _subtree(root: str, start: str | None, budget: int, with_start: bool) -> Iterator[tuple]:
+def _subtree(
+    root: str, start: str | None, keys: KeyRange | None, budget: int, with_start: bool
+) -> Iterator[tuple]:
     entry = None if start is None else storage.stat(_join(root, start))
     if with_start:
-        yield *_row(start, entry), False
+        yield *_row(start, entry), False, None
     if not entry or not entry.is_dir:
         return
-    waiting = deque([(start, entry)])
+    waiting, per_folder = deque([(start, entry)]), max(budget, 1)
     while waiting:
         folder, entry = waiting.popleft()
         if folder != start:
-            yield *_row(folder, entry), budget <= 0
+            yield *_row(folder, entry), budget <= 0, None
             if budget <= 0:
                 continue
         budget -= FOLDER_COST
-        for child in storage.children(_join(root, folder)):
+        for child in _children(_join(root, folder), keys if folder == start else None, per_folder):
+            if not isinstance(child, storage.Entry):
+                yield *_row(folder, None), True, child
+                continue
             budget -= 1
             path = _join(folder, child.name)
             if child.is_dir and budget > 0:
                 waiting.append((path, child))
             else:
-                yield *_row(path, child), child.is_dir
+                yield *_row(path, child), child.is_dir, None
 
 
-def _subtree_or_error(root: str, start: str | None, **options: int) -> Iterator[tuple]:
+def _children(folder: str, keys: KeyRange | None, limit: int) -> Iterator[storage.Entry | KeyRange]:
+    """A folder's entries. Where it can be paged, `limit` of them and then ranges for the rest."""
+    if not storage.object_client(folder):
+        yield from storage.children(folder)
+        return
+    (after, last), seen = keys or ("", None), []
+    for key, entry in storage.children_after(folder, after):
+        if last is not None and key > last:
+            return
+        if len(seen) == limit:
+            yield from split_keys(seen, last)
+            return
+        seen.append(key)
+        yield entry
+
+
+def _subtree_or_error(root: str, *folder: object, **options: int) -> Iterator[tuple]:
     try:
-        for row in _subtree(root, start, **options):
+        for row in _subtree(root, *folder, **options):
             yield *row, None
     except OSError as error:
-        yield *_row(None, None), False, f"{root}: {error}"
+        yield *_row(None, None), False, None, f"{root}: {error}"
 
 
 def _row(path: str | None, entry: storage.Entry | None) -> tuple:

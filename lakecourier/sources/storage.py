@@ -1,12 +1,14 @@
 """File operations on one location, for use inside tasks.
 
 A location is written as Hadoop prints it: `file:/data/a b` or `hdfs://host:8020/data/a b`, never
-URL-encoded. Mounted file systems are reached through `os`, all others through `pyarrow.fs`.
+URL-encoded. Mounted file systems are reached through `os`, all others through `pyarrow.fs`. Where
+the settings allow an `s3.Client`, objects are listed and written whole through that.
 """
 
 from __future__ import annotations
 
 import errno
+import hashlib
 import io
 import os
 import re
@@ -20,6 +22,7 @@ from typing import BinaryIO, NamedTuple
 
 from pyarrow import fs as arrow_fs
 
+from lakecourier.sources import s3
 from lakecourier.sources.stores import StoreSettings
 
 COPY_BYTES = 1 << 20
@@ -33,7 +36,7 @@ PARTIAL_FILE_PATTERN = r"(^|/)\.lakecourier-[0-9a-f]{32}\.partial(/|$)"
 
 _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
 _REMOTE = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*)://([^/]*)(.*)", re.DOTALL)
-_OBJECT_STORES = {"s3": "s3", "s3a": "s3", "gs": "gs"}
+OBJECT_STORES = {"s3": "s3", "s3a": "s3", "gs": "gs"}
 
 _settings = StoreSettings()
 
@@ -81,6 +84,7 @@ def configure(settings: StoreSettings) -> None:
     if settings != _settings:
         _settings = settings
         _connect.cache_clear()
+        _client.cache_clear()
 
 
 def has_scheme(location: str) -> bool:
@@ -112,7 +116,7 @@ def name_of(location: str) -> str:
 
 def renames_folders(location: str) -> bool:
     """Object stores have no folders to rename."""
-    return location.partition(":")[0] not in _OBJECT_STORES
+    return location.partition(":")[0] not in OBJECT_STORES
 
 
 def require_folder_renames(location: str) -> None:
@@ -120,6 +124,19 @@ def require_folder_renames(location: str) -> None:
         raise OSError(f"{location} is in an object store, where no folder can be replaced")
 
 
+def object_client(location: str) -> tuple[s3.Client, str] | None:
+    """The client of the location's bucket and its key there, if the bucket has a client."""
+    if OBJECT_STORES.get(location.partition(":")[0]) != "s3":
+        return None
+    _, bucket, path = _REMOTE.fullmatch(location).groups()
+    return (client, path.removeprefix("/")) if (client := _client(bucket)) else None
+
+
+def overlap(one: str, other: str) -> bool:
+    """Whether two folders are the same, or one holds the other."""
+    return f"{one}/".startswith(f"{other}/") or other.startswith(f"{one}/")
+
+
 def is_within(location: str, folder: str) -> bool:
     """Whether a location really lies below a folder, whatever `..` or links lead to it."""
     path, base = mounted_path(location), mounted_path(folder)
@@ -141,7 +158,7 @@ def stat(location: str) -> Entry | None:
     if (path := mounted_path(location)) is None:
         filesystem, path = _remote(location)
         info = filesystem.get_file_info(path)
-        return None if info.type == arrow_fs.FileType.NotFound else _remote_entry(info)
+        return None if info.type == arrow_fs.FileType.NotFound else _remote_entry(location, info)
     try:
         status = os.stat(path)
     except (FileNotFoundError, NotADirectoryError):
@@ -157,10 +174,13 @@ def file_length(location: str) -> int | None:
 
 def children(location: str) -> Iterator[Entry]:
     """A folder's direct entries, without checksum sidecars. A link to a folder is no folder."""
+    if object_client(location):
+        yield from (entry for _, entry in children_after(location, ""))
+        return
     if (path := mounted_path(location)) is None:
         filesystem, path = _remote(location)
         selector = arrow_fs.FileSelector(path, allow_not_found=True)
-        yield from map(_remote_entry, filesystem.get_file_info(selector))
+        yield from (_remote_entry(location, info) for info in filesystem.get_file_info(selector))
         return
     with suppress(FileNotFoundError), os.scandir(path) as found:
         for child in found:
@@ -170,16 +190,15 @@ def children(location: str) -> Iterator[Entry]:
                     yield _mounted_entry(child.name, is_dir, child.stat())
 
 
-def descendants(location: str) -> Iterator[tuple[str, Entry]]:
-    """The entries below a folder with their locations, depth first, for a look at the first few.
+def children_after(location: str, after: str) -> Iterator[tuple[str, Entry]]:
+    """Page through a folder that has an `object_client`, in order of key, from after a key.
 
-    To go through all of them use `listing`, which spreads the work.
+    An entry's key is its name, with a closing slash for a folder.
     """
-    for entry in children(location):
-        child = f"{location}/{entry.name}"
-        yield child, entry
-        if entry.is_dir:
-            yield from descendants(child)
+    client, folder = object_client(location)
+    for key, length, seconds in client.list(f"{folder}/" if folder else "", after):
+        if key != "/":
+            yield key, Entry(key.removesuffix("/"), key.endswith("/"), length, seconds * 1_000_000)
 
 
 def open_file(location: str) -> BinaryIO:
@@ -201,6 +220,26 @@ def read_range(source: BinaryIO, offset: int, length: int) -> Iterator[bytes]:
         yield piece
 
 
+def read_lines(location: str) -> Iterator[bytes]:
+    """A file's lines without their ends, a piece of the file at a time."""
+    with open_file(location) as source:
+        rest = b""
+        while piece := source.read(COPY_BYTES):
+            *lines, rest = (rest + piece).split(b"\n")
+            yield from lines
+    yield from filter(None, [rest])
+
+
+def tagged(location: str, tag: str) -> str:
+    """Another name with the same start and extension, by which readers choose their files."""
+    name = name_of(location)
+    stem, _, extension = name.rpartition(".")
+    stem, extension = (stem, f".{extension}") if stem and len(extension) <= 16 else (name, "")
+    start = stem.encode()[:160].decode(errors="ignore")
+    digest = hashlib.sha256(tag.encode()).hexdigest()[:16]
+    return f"{parent_of(location)}/{start}-{digest}{extension}"
+
+
 def partial_beside(location: str, token: str | None = None) -> str:
     """A hidden name in the same folder, for a file that is not finished yet."""
     return f"{parent_of(location)}/{HIDDEN_PREFIX}{token or uuid.uuid4().hex}.partial"
@@ -227,8 +266,18 @@ def create_file(location: str) -> Iterator[BinaryIO]:
 def write_atomically(location: str) -> Iterator[BinaryIO]:
     """Write a file that appears under its name only when whole, replacing one of that name.
 
-    Each attempt has its own partial file, so retried and speculative tasks never mix bytes.
+    Each attempt has its own partial file, or in an object store its own upload, so retried and
+    speculative tasks never mix bytes.
     """
+    if stored := object_client(location):
+        writer = s3.ObjectWriter(*stored)
+        try:
+            yield writer
+            writer.commit()
+        except BaseException:
+            writer.abort()
+            raise
+        return
     partial = partial_beside(location)
     try:
         with create_file(partial) as out:
@@ -341,14 +390,18 @@ def _mounted_entry(name: str, is_dir: bool, status: os.stat_result) -> Entry:
     return Entry(name, is_dir, 0 if is_dir else status.st_size, status.st_mtime_ns // 1000)
 
 
-def _remote_entry(info: arrow_fs.FileInfo) -> Entry:
-    return Entry(info.base_name, not info.is_file, info.size or 0, (info.mtime_ns or 0) // 1000)
+def _remote_entry(location: str, info: arrow_fs.FileInfo) -> Entry:
+    """A store tells an object's time in whole seconds when asked, and finer only in listings."""
+    modified_us = (info.mtime_ns or 0) // 1000
+    if not renames_folders(location):
+        modified_us -= modified_us % 1_000_000
+    return Entry(info.base_name, not info.is_file, info.size or 0, modified_us)
 
 
 def _remote(location: str) -> tuple[arrow_fs.FileSystem, str]:
     """Only the scheme and host go through URI parsing, which would decode `%2F` in a path."""
     scheme, authority, path = _REMOTE.fullmatch(location).groups()
-    filesystem, base = _connect(f"{_OBJECT_STORES.get(scheme, scheme)}://{authority}")
+    filesystem, base = _connect(f"{OBJECT_STORES.get(scheme, scheme)}://{authority}")
     return filesystem, base.rstrip("/") + path
 
 
@@ -357,4 +410,11 @@ def _connect(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     if uri.startswith("s3://"):
         bucket = uri.removeprefix("s3://")
         return _settings.connect(bucket), bucket
+    if uri.startswith("hdfs://"):
+        return _settings.connect_hdfs(uri.removeprefix("hdfs://")), ""
     return arrow_fs.FileSystem.from_uri(uri)
+
+
+@cache
+def _client(bucket: str) -> s3.Client | None:
+    return _settings.client(bucket)

@@ -1,13 +1,21 @@
-"""Reach object stores from Python with the session's Hadoop settings, as Spark itself would."""
+"""Reach object stores and HDFS from Python with the session's Hadoop settings, as Spark would."""
 
 from __future__ import annotations
 
+import json
+import os
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+from lakecourier.functions import signing
+from lakecourier.sources import s3
+from lakecourier.sources.http import HttpTransport, Transport
+
 Connector = Callable[..., arrow_fs.FileSystem]
 
 # Hadoop's S3A settings, and what `pyarrow.fs.S3FileSystem` calls them.
@@ -19,38 +27,100 @@ S3_OPTIONS = {
     "session.token": "session_token",
     "assumed.role.arn": "role_arn",
 }
-_RELEVANT = rf"^fs\.s3a\.(bucket\..+\.)?({'|'.join(S3_OPTIONS)}|connection\.ssl\.enabled)$"
+# The variables that S3 clients read if no key is set.
+_KEY_VARIABLES = {
+    "access_key": "AWS_ACCESS_KEY_ID",
+    "secret_key": "AWS_SECRET_ACCESS_KEY",
+    "session_token": "AWS_SESSION_TOKEN",
+}
+_PROVIDERS = "hadoop.security.credential.provider.path"
+_S3A_NAMES = "|".join([*S3_OPTIONS, "connection.ssl.enabled", "multipart.size"])
+_FOR_S3 = rf"fs\.s3a\.(bucket\..+\.)?({_S3A_NAMES})"
+_FOR_HDFS = rf"dfs\..+|ipc\.client\..+|hadoop.(security.authentication|rpc.protection)|{_PROVIDERS}"
 
-_connectors: dict[str, Connector] = {}
+_connectors: dict[str, tuple[Connector, Transport | None]] = {}
 
 
 @dataclass(frozen=True)
 class StoreSettings:
-    """The `fs.s3a.*` settings. They travel to tasks inside functions, so no plan shows them."""
+    """The settings for S3A and HDFS. They reach tasks inside functions, so no plan shows them."""
 
     hadoop: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connectors: Mapping[str, Connector] = field(default_factory=dict)
+    connectors: Mapping[str, tuple[Connector, Transport | None]] = field(default_factory=dict)
 
     @classmethod
     def of(cls, spark: SparkSession) -> StoreSettings:
-        hadoop = spark._jsparkSession.sessionState().newHadoopConf()
-        return cls(dict(hadoop.getValByRegex(_RELEVANT)), dict(_connectors))
+        hadoop = hadoop_configuration(spark)
+        # As one text, since each entry of a Java map would take a call of its own.
+        mapper = _java_class(spark, "com.fasterxml.jackson.databind.ObjectMapper")()
+        chosen = hadoop.getValByRegex(f"^({_FOR_S3}|{_FOR_HDFS})$")
+        settings = json.loads(mapper.writeValueAsString(chosen))
+        if settings.get(_PROVIDERS):
+            settings |= _stored_secrets(spark, hadoop)
+        return cls(settings, dict(_connectors))
 
     def s3_options(self, bucket: str) -> dict[str, str]:
+        given = {option: self._of_bucket(bucket, name) for name, option in S3_OPTIONS.items()}
+        options = {option: value for option, value in given.items() if value}
+        is_plain = self._of_bucket(bucket, "connection.ssl.enabled") == "false"
+        return options | ({"scheme": "http"} if is_plain else {})
+
+    def connect(self, bucket: str) -> arrow_fs.FileSystem:
+        connector, _ = self.connectors.get(bucket, (arrow_fs.S3FileSystem, None))
+        return connector(**self.s3_options(bucket))
+
+    def connect_hdfs(self, authority: str) -> arrow_fs.FileSystem:
+        """Without a port the host may be a name service, which only the settings describe."""
+        host, _, port = authority.partition(":")
+        settings = {k: v for k, v in self.hadoop.items() if re.fullmatch(_FOR_HDFS, k)}
+        return arrow_fs.HadoopFileSystem(f"hdfs://{host}", int(port or 0), extra_conf=settings)
+
+    def client(self, bucket: str) -> s3.Client | None:
+        """A client for the bucket, given keys to sign with and an endpoint or a region."""
+        options = self.s3_options(bucket)
+        _, transport = self.connectors.get(bucket, (None, HttpTransport()))
+        keys = {name: options.get(name) for name in _KEY_VARIABLES}
+        if not keys["access_key"]:
+            keys = {name: os.environ.get(variable) for name, variable in _KEY_VARIABLES.items()}
+        region = options.get("region")
+        endpoint = options.get("endpoint_override") or region and f"s3.{region}.amazonaws.com"
+        if "role_arn" in options or not (transport and endpoint and keys["secret_key"]):
+            return None
+        if "://" not in endpoint:
+            endpoint = f"{options.get('scheme', 'https')}://{endpoint}"
+        part_bytes = _in_bytes(self._of_bucket(bucket, "multipart.size") or str(s3.PART_BYTES))
+        region = region or signing.DEFAULT_REGION
+        return s3.Client(transport, bucket, endpoint, **keys, region=region, part_bytes=part_bytes)
+
+    def _of_bucket(self, bucket: str, name: str) -> str | None:
         """A bucket's own setting goes before the general one, as in Hadoop."""
+        return self.hadoop.get(f"fs.s3a.bucket.{bucket}.{name}", self.hadoop.get(f"fs.s3a.{name}"))
 
-        def setting(name: str) -> str | None:
-            general = self.hadoop.get(f"fs.s3a.{name}")
-            return self.hadoop.get(f"fs.s3a.bucket.{bucket}.{name}", general)
 
-        options = {option: value for name, option in S3_OPTIONS.items() if (value := setting(name))}
-        is_plain = setting("connection.ssl.enabled") == "false"
-        return options | ({"scheme": "http"} if is_plain else {})
+def use_connector(bucket: str, connector: Connector, transport: Transport | None = None) -> None:
+    """Reach a bucket through another file system, built from the options of `S3FileSystem`.
 
-    def connect(self, bucket: str) -> arrow_fs.FileSystem:
-        return self.connectors.get(bucket, arrow_fs.S3FileSystem)(**self.s3_options(bucket))
+    The requests of `s3.Client` go through `transport`, and without one are not made.
+    """
+    _connectors[bucket] = connector, transport
+
+
+def hadoop_configuration(spark: SparkSession) -> JavaObject:
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _stored_secrets(spark: SparkSession, hadoop: JavaObject) -> dict[str, str]:
+    """The S3A settings that are kept in credential providers, such as a JCEKS file."""
+    factory = _java_class(spark, "org.apache.hadoop.security.alias.CredentialProviderFactory")
+    names = {name for provider in factory.getProviders(hadoop) for name in provider.getAliases()}
+    return {n: "".join(hadoop.getPassword(n)) for n in names if re.fullmatch(_FOR_S3, n)}
 
 
-def use_connector(bucket: str, connector: Connector) -> None:
-    """Reach a bucket through another file system, built from the options of `S3FileSystem`."""
-    _connectors[bucket] = connector
+def _in_bytes(size: str) -> int:
+    """A size as Hadoop writes it, such as `64M`."""
+    number, unit = re.fullmatch(r"(\d+)([kmg]?)", size.strip().lower()).groups()
+    return int(number) << {"": 0, "k": 10, "m": 20, "g": 30}[unit]
