@@ -44,12 +44,20 @@ def folder_of(columns: Sequence[str]) -> Column:
     """The relative folder that holds a row of a table partitioned by `columns`."""
     levels = []
     for column in columns:
-        name = re.sub(ESCAPED_CHARACTERS, lambda found: f"%{ord(found[0]):02X}", column)
         value = F.coalesce(_escape(_stored(column)), F.lit(DEFAULT_PARTITION))
-        levels.append(F.concat(F.lit(f"{name}="), value))
+        levels.append(F.concat(F.lit(f"{escape(column)}="), value))
     return F.concat_ws("/", *levels)
 
 
+def folder_name(column: str, value: str | None) -> str:
+    """One level of `folder_of`, from a `stored_value`, for code in tasks."""
+    return f"{escape(column)}={DEFAULT_PARTITION if value is None else escape(value)}"
+
+
+def escape(text: str) -> str:
+    return re.sub(ESCAPED_CHARACTERS, lambda found: f"%{ord(found[0]):02X}", text)
+
+
 def _stored(column: str) -> str:
     return f"nullif(nullif(string(`{column}`), ''), '{DEFAULT_PARTITION}')"
 

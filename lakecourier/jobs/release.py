@@ -82,8 +82,8 @@ def release_folders(
     if overwrite:
         moves = publishing.overwrite_listed(cleared, "record")
     else:
-        moves = publishing.append_listed(cleared.where(publishing.is_published()), "record")
-    loose = _without_failed(entries.where(~publishing.is_published()), uploads, notices, moves)
+        moves = publishing.append_listed(cleared.where(partitions.is_published()), "record")
+    loose = _without_failed(entries.where(~partitions.is_published()), uploads, notices, moves)
     loose = skew.lookup(loose, folders.distinct(), ["root"], "left_semi")
     removals = cleanup.prune_listed(loose, keep_nested_archives=True, on_error="record")
 
@@ -145,7 +145,7 @@ def release_datasets(
         F.col("publish_mode").eqNullSafe("overwrite").alias("overwrites"),
     )
     listed = listing.walk(tables, on_error="record")
-    is_data = publishing.is_published() & partitions.is_data_file()
+    is_data = partitions.is_published() & partitions.is_data_file()
     with_data = listed.where(is_data).select("root").distinct()
     entries = skew.lookup(_without_failed(listed, listed), with_data, ["root"], "left_semi")
     entries = scratch.save(entries.drop("error"))
@@ -163,7 +163,7 @@ def release_datasets(
     cleared = scratch.save(_without_failed(entries, uploads, notices))
     appended = publishing.append_listed(cleared.where("NOT overwrites"), "record")
     replaced = publishing.overwrite_listed(cleared.where("overwrites"), "record")
-    loose = _without_failed(cleared.where(~publishing.is_published()), appended, replaced)
+    loose = _without_failed(cleared.where(~partitions.is_published()), appended, replaced)
     removals = cleanup.prune_listed(loose, keep_nested_archives=True, on_error="record")
 
     facts = skew.stack(

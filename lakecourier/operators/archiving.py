@@ -31,13 +31,15 @@ _LENGTHS_PER_ROW = 4096
 class Placement:
     """Where a partition's tar goes and what it is called; by default it is named for the time.
 
-    If a tar would be larger than `max_bytes`, nothing is packed.
+    If a tar would be larger than `max_bytes`, nothing is packed. One task writes about
+    `segment_bytes` of a tar at most.
     """
 
     kind: str
     name: str
     area: str | None = None
     max_bytes: int | None = None
+    segment_bytes: int = packing.SEGMENT_BYTES
 
     @classmethod
     def inside(cls, name: str | None = None) -> Placement:
@@ -222,9 +224,15 @@ def _pack(members: DataFrame, placement: Placement, on_error: scratch.OnError) -
 
 
 def _pack_placed(members: DataFrame, placement: Placement, on_error: scratch.OnError) -> DataFrame:
-    if placement.kind != "area":
-        ownership.record_tars(members.sparkSession, placement.name)
-    return packing.pack_archives(members, on_error, max_archive_bytes=placement.max_bytes)
+    spark, new_folders = members.sparkSession, None
+    if placement.area and not scratch.is_own(spark, scratch.qualify(spark, placement.area)):
+        folders = members.select(paths.parent("archive_path").alias("location"))
+        new_folders = ownership.absent_folders(folders)
+    sizes = placement.segment_bytes, placement.max_bytes
+    manifest = packing.pack_archives(members, on_error, *sizes)
+    if new_folders is not None:
+        ownership.record(new_folders)
+    return manifest
 
 
 def _number_volumes(limit: int, runs: Iterator[tuple]) -> Iterator[tuple]:

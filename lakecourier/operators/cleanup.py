@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecourier.functions import paths
 from lakecourier.runtime import ownership, scratch, tasks
-from lakecourier.sources import listing
+from lakecourier.sources import listing, storage
 
 _RESULT = "is_deleted boolean, error string"
 
@@ -35,7 +35,7 @@ def prune_listed(
 ) -> DataFrame:
     """`prune_staging` for an earlier listing. Files that arrived since then are not touched."""
     doomed = entries.where("path <> ''").where(is_prunable(keep_nested_archives))
-    return scratch.save_receipts(remove_empty_folders(_unlink(doomed)), "pruning", on_error)
+    return save_removals(remove_empty_folders(unlink(doomed)), "pruning", on_error)
 
 
 def is_prunable(keep_nested_archives: bool) -> Column:
@@ -47,21 +47,34 @@ def is_prunable(keep_nested_archives: bool) -> Column:
 def drop_datasets(roots: DataFrame, on_error: scratch.OnError = "raise") -> DataFrame:
     """Delete each root with everything below it. A root that is already gone gives no rows.
 
-    A root outside the run folder is only emptied, and reported as left in place.
+    A root outside the run folder is only emptied. Its own row then says that it is not deleted,
+    which is no error.
     """
-    return scratch.save_receipts(drop_own(roots), "dropping", on_error)
+    outside = F.expr(ownership.is_elsewhere(roots.sparkSession, "root"))
+    return save_removals(_drop(roots, ~outside), "dropping", on_error)
 
 
-def drop_own(roots: DataFrame, own: ownership.Ownership | None = None) -> DataFrame:
-    """The steps of `drop_datasets`, which run with the next action on the result."""
-    entries = listing.walk(roots).where("is_dir IS NOT NULL")
-    emptied = remove_empty_folders(_unlink(entries, own), own=own)
-    return _remove_folders(tasks.spread(emptied, "root", "path"), F.expr("path = ''"), own)
+def drop_shelved(shelves: DataFrame) -> DataFrame:
+    """Delete this run's own entries from the folders in which it has set old content aside."""
+    return save_removals(_drop(shelves, F.lit(True)), "dropping", "record")
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder inside the run folder, without receipts, two levels down in parallel."""
+    if not scratch.is_own(spark, folder):
+        raise storage.NotOwned(f"{folder} is not in the run folder")
+    if storage.stat(folder):
+        top = listing.list_children(listing.roots_at(spark, folder)).where("path <> ''")
+        below = listing.list_children(top.select(paths.location().alias("root")))
+        parts = below.where("path <> '' OR NOT is_dir").select(paths.location().alias("location"))
+        dealt = tasks.spread(parts, "location")
+        tasks.run(tasks.extend_rows(dealt, _discard, ["location"], _RESULT))
+        storage.discard(folder)
 
 
 def delete_files(entries: DataFrame, on_error: scratch.OnError = "raise") -> DataFrame:
     """Delete the files of a listing and leave its folders."""
-    return scratch.save_receipts(_unlink(entries.where("NOT is_dir")), "deleting", on_error)
+    return scratch.save_receipts(unlink(entries.where("NOT is_dir")), "deleting", on_error)
 
 
 def summarize(roots: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -81,49 +94,76 @@ def summarize(roots: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def remove_empty_folders(
-    entries: DataFrame, which: Column | bool = True, own: ownership.Ownership | None = None
-) -> DataFrame:
+def remove_empty_folders(entries: DataFrame, which: Column | bool = True) -> DataFrame:
     """A further stage after one that took the files away: remove the folders, deepest first.
 
     The shuffle makes it wait for all files. Rows of files pass through, evenly spread.
     """
     together = F.when(F.col("is_dir"), paths.first_segment()).otherwise(F.col("path"))
     ordered = tasks.spread(entries, "root", together).sortWithinPartitions(F.desc("path"))
-    return _remove_folders(ordered, F.expr("is_dir AND path <> ''") & which, own)
+    return _remove_folders(ordered, F.expr("is_dir AND path <> ''") & which)
 
 
-def _unlink(entries: DataFrame, own: ownership.Ownership | None = None) -> DataFrame:
-    delete = partial(_delete_file, own or ownership.of(entries.sparkSession))
-    located = tasks.spread(entries, "root", "path").withColumn("_location", paths.location())
-    return tasks.extend_rows(located, delete, ["_location", "is_dir"], _RESULT, drops=["_location"])
+def unlink(entries: DataFrame) -> DataFrame:
+    """A stage that deletes this run's files among the entries. Rows of folders pass through."""
+    delete = partial(_delete_file, scratch.run_folder(entries.sparkSession))
+    dealt = tasks.spread(ownership.mark(entries), "root", "path")
+    reads = ["_location", "is_recorded", "is_dir", "length", "modified_at"]
+    located = dealt.withColumn("_location", paths.location())
+    return tasks.extend_rows(located, delete, reads, _RESULT, drops=["_location"])
 
 
-def _remove_folders(
-    entries: DataFrame, which: Column, own: ownership.Ownership | None
-) -> DataFrame:
-    remove = partial(_delete_folder, own or ownership.of(entries.sparkSession))
+def save_removals(receipts: DataFrame, step: str, on_error: scratch.OnError) -> DataFrame:
+    """Run stages that remove folders, and strike those from the ledger."""
+    is_gone = "is_dir AND is_deleted AND is_recorded"
+    saved, counts = scratch.save_counting(receipts, failed="error IS NOT NULL", gone=is_gone)
+    if counts["gone"]:
+        ownership.forget(saved.where(is_gone).select(paths.location().alias("location")))
+    saved = saved.drop("is_recorded")
+    scratch.check_failures(saved, counts["failed"], step, on_error)
+    return saved
+
+
+def _drop(roots: DataFrame, with_root: Column) -> DataFrame:
+    emptied = remove_empty_folders(unlink(listing.walk(roots).where("is_dir IS NOT NULL")))
+    return _remove_folders(tasks.spread(emptied, "root", "path"), F.expr("path = ''") & with_root)
+
+
+def _remove_folders(entries: DataFrame, which: Column) -> DataFrame:
+    remove = partial(_delete_folder, scratch.run_folder(entries.sparkSession))
     located = entries.withColumn("_location", F.when(which, paths.location()))
-    reads = ["_location", "is_deleted", "error"]
+    reads = ["_location", "is_recorded", "is_deleted", "error"]
     return tasks.extend_rows(located, remove, reads, _RESULT, drops=["_location"])
 
 
-def _delete_file(own: ownership.Ownership, location: str, is_dir: bool) -> tuple:
-    if is_dir:
+def _delete_file(run_folder: str, location: str, is_recorded: bool, *listed: bool | int) -> tuple:
+    """`listed` is the entry's kind, length and time. One that has changed since is not ours."""
+    if listed[0]:
         return False, None
     try:
-        own.remove_file(location)
+        if is_recorded and (now := storage.stat(location)):
+            is_recorded = now[1:] == listed
+        storage.remove_file(location, storage.parent_of(location) if is_recorded else run_folder)
     except OSError as error:
         return False, str(error)
     return True, None
 
 
 def _delete_folder(
-    own: ownership.Ownership, location: str | None, is_deleted: bool, error: str | None
+    run_folder: str, location: str | None, is_recorded: bool, is_deleted: bool, error: str | None
 ) -> tuple:
     if location is None or is_deleted or error:
         return is_deleted, error
+    own_folder = storage.parent_of(location) if is_recorded else run_folder
     try:
-        return own.remove_if_empty(location), None
+        # In an object store a folder is gone with its last object.
+        if not storage.renames_folders(location) and not storage.stat(location):
+            return True, None
+        return storage.remove_if_empty(location, own_folder), None
     except OSError as failure:
         return False, str(failure)
+
+
+def _discard(location: str) -> tuple:
+    storage.discard(location)
+    return True, None

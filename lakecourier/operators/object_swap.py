@@ -1,7 +1,7 @@
-"""Replace a table in an object store, which has keys but neither folders nor renames.
+"""Replace a folder's content in an object store, which has keys but neither folders nor renames.
 
-All new objects are stored first, and only then are the old ones taken out. A reader may so find
-both for a while, but never less than one whole table. A stop leaves the same, until the next run.
+All new objects are stored first, and only then are the old ones taken out. That suits a staging
+folder, which nobody reads meanwhile. Tables with readers are published through `versions`.
 """
 
 from __future__ import annotations
@@ -13,62 +13,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecourier.functions import paths
+from lakecourier.operators import cleanup
 from lakecourier.runtime import ownership, scratch, tasks
 from lakecourier.sources import listing, storage
 
 
-def replace_objects(files: DataFrame, target: str) -> str | None:
-    """Make copies of the listed `files` the only content of `target`, under their `path`s.
+def copy_objects(files: DataFrame, target: str) -> DataFrame:
+    """Copy the listed `files` to their `path`s in `target`, and return those paths."""
+    located = files.select("path", "length", paths.location().alias("source"))
+    dealt = tasks.balance(located, "length", "path")
+    copied = tasks.extend_rows(dealt, partial(_copy, target), ["path", "source"], "error string")
+    return scratch.save_receipts(copied, "storing", "raise").select("path")
 
-    Old objects that this run made are deleted. Any others are kept next to the table, and the
-    place is returned.
+
+def keep_only(stored: DataFrame, target: str) -> str | None:
+    """Make the objects that this run has just stored, under these `path`s, all that `target` holds.
+
+    Returns where old objects are kept, if any are.
     """
-    spark = files.sparkSession
-    own = ownership.of(spark)
-    shelf = f"{storage.parent_of(target)}/{storage.REPLACED_FOLDER}/old-{uuid.uuid4().hex[:12]}"
-    shelf = f"{shelf}/{storage.name_of(target)}"
-    old = listing.list_files(listing.roots_at(spark, target)).where("NOT is_dir").select("path")
-    new = files.select("path", "length", paths.location().alias("source"))
-    new = new.join(old.withColumn("is_taken", F.lit(True)), "path", "left")
-    stored = tasks.extend_rows(
-        tasks.balance(new, "length", "path"),
-        partial(_store, own, target, shelf),
-        ["path", "source", "is_taken"],
-        "error string",
-    )
-    stored = scratch.save_receipts(stored, "storing", "raise")
-    retired = tasks.extend_rows(
-        tasks.spread(old.join(stored, "path", "left_anti"), "path"),
-        partial(_retire, own, target, shelf),
-        ["path"],
-        "error string",
-    )
-    scratch.save_receipts(retired, "replacing", "raise")
-    ownership.record_table(spark, target, is_filled=True)
-    return shelf if storage.stat(shelf) else None
-
-
-def _store(
-    own: ownership.Ownership, target: str, shelf: str, path: str, source: str, is_taken: bool | None
-) -> tuple:
-    location, aside = f"{target}/{path}", f"{shelf}/{path}"
+    ownership.record(stored.select(F.concat(F.lit(f"{target}/"), "path").alias("location")))
+    held = listing.list_files(listing.roots_at(stored.sparkSession, target)).where("NOT is_dir")
+    receipts = take_out(held.join(stored, "path", "left_anti"), "raise")
+    return receipts.agg(F.max("kept_at")).first()[0]
+
+
+def take_out(files: DataFrame, on_error: scratch.OnError) -> DataFrame:
+    """Delete the listed files that this run made, and shelve any others next to their table.
+
+    Adds `error` and `kept_at`, the shelf's folder for that table.
+    """
+    shelve = partial(_shelve, f"{storage.REPLACED_FOLDER}/old-{uuid.uuid4().hex[:12]}")
+    reads, adds = ["root", "path", "is_deleted"], "kept_at string, error string"
+    receipts = tasks.extend_rows(cleanup.unlink(files), shelve, reads, adds)
+    return scratch.save_receipts(receipts, "replacing", on_error)
+
+
+def _copy(target: str, path: str, source: str) -> tuple:
     try:
-        if is_taken and not own.has(location, is_dir=False) and not storage.stat(aside):
-            storage.copy(location, aside)
-        storage.copy(source, location)
+        storage.copy(source, f"{target}/{path}")
     except OSError as error:
-        return (f"{location}: {error}",)
+        return (f"{target}/{path}: {error}",)
     return (None,)
 
 
-def _retire(own: ownership.Ownership, target: str, shelf: str, path: str) -> tuple:
-    location, aside = f"{target}/{path}", f"{shelf}/{path}"
+def _shelve(shelf: str, root: str, path: str, is_deleted: bool) -> tuple:
+    if is_deleted:
+        return None, None
+    location = f"{root}/{path}"
+    kept_at = f"{storage.parent_of(root)}/{shelf}/{storage.name_of(root)}"
     try:
-        if own.has(location, is_dir=False):
-            own.remove_file(location)
-        elif storage.stat(location):
-            storage.make_folder(storage.parent_of(aside))
-            storage.move(location, aside)
+        if storage.file_length(location) is not None:
+            storage.make_folder(storage.parent_of(f"{kept_at}/{path}"))
+            storage.move(location, f"{kept_at}/{path}")
     except OSError as error:
-        return (f"{location}: {error}",)
-    return (None,)
+        return None, f"{location}: {error}"
+    return kept_at, None

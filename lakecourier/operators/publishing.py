@@ -4,39 +4,39 @@ The functions on many tables take a DataFrame of `root`, the staging folder, and
 Only direct child folders with a `=` in their name are published. Tars stay in staging, with the
 folders that hold them. A file is always in exactly one place, so a run that stopped anywhere is
 finished by running it again. There must be only one publisher per target at a time. In an object
-store a move is a copy and a delete, and a stop between the two leaves that file twice.
+store a move is a copy and a delete, which `intents` makes as safe.
 
 Partitions that will replace old content are first gathered inside their staging folder. A restart
-finds them there, and the next staging run clears them away with the rest.
+finds them there, and the next staging run clears them away with the rest. An object store cannot
+swap folders, so content is replaced there through `versions`, and so is any change to a table that
+already has versions.
 """
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Sequence
 from contextlib import suppress
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakecourier.functions import paths
-from lakecourier.operators import cleanup, object_swap, partitions, skew, staging, swapping
+from lakecourier.operators import cleanup, intents, partitions, skew, staging, swapping, versions
+from lakecourier.operators.partitions import is_published
 from lakecourier.runtime import ownership, scratch, tasks
-from lakecourier.runtime.ownership import GATHERED
-from lakecourier.sources import listing, storage
+from lakecourier.sources import listing, manifests, storage
 
 Mode = Literal["append", "overwrite", "replace"]
 
-_RECEIPT = ("root", "target_root", "path", "is_dir", "destination", "error")
+# Partitions that will replace old content are gathered here, inside their staging folder.
+GATHERED = "_publishing"
 
-
-def is_published() -> Column:
-    """Whether an entry belongs to a partition, and not to staging's loose files and folders."""
-    return paths.first_segment().contains("=") & F.expr("is_dir OR contains(path, '/')")
+_PAIR = ["root", "target_root"]
+_RECEIPT = (*_PAIR, "path", "is_dir", "destination", "error")
 
 
 def append_partitions(pairs: DataFrame, on_error: scratch.OnError = "raise") -> DataFrame:
@@ -51,7 +51,11 @@ def append_partitions(pairs: DataFrame, on_error: scratch.OnError = "raise") ->
 def append_listed(entries: DataFrame, on_error: scratch.OnError = "raise") -> DataFrame:
     """`append_partitions` for a `walk` of the pairs that the caller has already taken."""
     entries = entries.where(F.expr("path = ''") | is_published())
-    return _move(entries.withColumn("into", F.col("target_root")), on_error)
+    moves, versioned = _move(entries.withColumn("into", F.col("target_root")), on_error)
+    if versioned is None:
+        return moves
+    tables = _publish_versions(versioned, "append", on_error)
+    return moves.union(tables.selectExpr(*_PAIR, "''", "true", "target_root", "error"))
 
 
 def overwrite_tables(
@@ -73,7 +77,10 @@ def overwrite_listed(
 ) -> DataFrame:
     """`overwrite_tables` for a `walk` of the pairs that the caller has already taken."""
     is_gathered = rf"is_dir AND path RLIKE r'^{GATHERED}/[^/]*=[^/]*\z'"
-    moves = _gather(entries, on_error, skip_published)
+    moves, versioned = _gather(entries, on_error, skip_published)
+    if versioned is not None:
+        released = _publish_versions(versioned, "overwrite", on_error)
+        entries = skew.lookup(entries, released.select(_PAIR), _PAIR, "left_anti")
     facts = skew.stack(
         entries.selectExpr("root", "target_root", f"{is_gathered} AS is_staged"),
         moves.selectExpr("root", "target_root", "true AS is_staged", "error"),
@@ -87,7 +94,7 @@ def overwrite_listed(
             "incoming": F.expr(f"concat(root, '/{GATHERED}')"),
         }
     )
-    return swapping.swap_folders(swaps, on_error).selectExpr(
+    swapped = swapping.swap_folders(swaps, on_error).selectExpr(
         "root",
         "target_root",
         """CASE WHEN coalesce(move_error, error) IS NOT NULL THEN 'failed'
@@ -95,6 +102,7 @@ def overwrite_listed(
         "kept_at",
         "coalesce(move_error, error) AS error",
     )
+    return swapped if versioned is None else swapped.unionByName(released)
 
 
 def replace_partitions(pairs: DataFrame) -> DataFrame:
@@ -103,15 +111,20 @@ def replace_partitions(pairs: DataFrame) -> DataFrame:
     Returns one row per partition, named by `path`. As in `overwrite_tables`, one whose only files
     are tars is passed over.
     """
-    _gather(listing.walk(pairs), "raise", skip_published=True)
+    _, versioned = _gather(listing.walk(pairs), "raise", skip_published=True)
     gathered = pairs.selectExpr(f"concat(root, '/{GATHERED}') AS root", "target_root")
     swaps = listing.list_partitions(gathered).selectExpr(
         "target_root", "partition_name AS path", "concat(root, '/', partition_name) AS incoming"
     )
     receipts = swapping.swap_folders(scratch.save(swaps))
-    tidy = partial(_remove_if_own, ownership.of(pairs.sparkSession))
-    tasks.run(tasks.extend_rows(gathered, tidy, ["root"], "is_removed boolean"))
-    return receipts.drop("incoming")
+    emptied = pairs.selectExpr("root", f"'{GATHERED}' AS path")
+    cleanup.prune_listed(listing.walk(emptied).where("is_dir"), on_error="record")
+    if versioned is None:
+        return receipts.drop("incoming")
+    staged = versioned.where(partitions.is_data_file()).withColumn("path", paths.first_segment())
+    released = _publish_versions(versioned, "replace", "raise")
+    released = staged.select(*_PAIR, "path").distinct().join(released, _PAIR)
+    return receipts.drop("incoming").unionByName(released.drop("root", "status"))
 
 
 def publish_table(
@@ -124,36 +137,31 @@ def publish_table(
     """Publish one table by moving its staged partitions, and return the receipts.
 
     Overwriting with nothing staged would empty the table, and is refused unless `allow_empty`.
-    A table in an object store is overwritten by copies, so its staged files wait for pruning.
     """
     source, target = require_apart(spark, staging_root, target_root)
     if storage.stat(source) is None:
         raise FileNotFoundError(f"staging folder {source} does not exist")
-    if mode == "overwrite" and not storage.renames_folders(target):
-        return _overwrite_objects(spark, source, target, allow_empty)
-    is_new = storage.stat(target) is None
-    publish = {
-        "append": append_partitions,
-        "overwrite": overwrite_tables,
-        "replace": replace_partitions,
-    }[mode]
-    receipts = publish(tasks.rows_of(spark, "root string, target_root string", [(source, target)]))
-    if mode == "overwrite" and receipts.first().status == "refused":
-        if not allow_empty:
-            raise ValueError(f"nothing is staged in {source}, so {target} is left as it is")
-        with scratch.work_folder(target) as empty:
-            storage.make_folder(empty)
-            kept_at = F.lit(swapping.swap_table(spark, empty, target)).cast("string")
-        return receipts.withColumns({"status": F.lit("replaced"), "kept_at": kept_at})
-    is_own = source in ownership.of(spark).filled or scratch.is_own(spark, source)
-    ownership.record_table(spark, target, is_filled=is_own and (is_new or mode == "overwrite"))
-    return receipts
+    pair = tasks.rows_of(spark, "root string, target_root string", [(source, target)])
+    if mode != "overwrite":
+        return {"append": append_partitions, "replace": replace_partitions}[mode](pair)
+    if not storage.renames_folders(target) or manifests.is_versioned(target):
+        receipts = _publish_versions(listing.walk(pair), mode, "raise", allow_empty)
+    else:
+        receipts = overwrite_tables(pair)
+    if receipts.first().status != "refused":
+        return receipts
+    if not allow_empty:
+        raise ValueError(f"nothing is staged in {source}, so {target} is left as it is")
+    with scratch.work_folder(target) as empty:
+        storage.make_folder(empty)
+        kept_at = F.lit(swapping.swap_table(spark, empty, target)).cast("string")
+    return receipts.withColumns({"status": F.lit("replaced"), "kept_at": kept_at})
 
 
 def require_apart(spark: SparkSession, staging_root: str, target_root: str) -> tuple[str, str]:
     """The full locations of a staging folder and a target, neither of which may hold the other."""
     source, target = scratch.qualify(spark, staging_root), scratch.qualify(spark, target_root)
-    if _overlap(source, target):
+    if storage.overlap(source, target):
         raise ValueError(f"staging folder {source} and target {target} overlap")
     return source, target
 
@@ -175,40 +183,52 @@ def publish_by_writing(
         raise FileNotFoundError(f"staging folder {source} does not exist")
     with scratch.work_folder(target) as copy:
         staging.write_partitioned(staging.read_table(spark, source, schema), copy, by)
+        ownership.record_tree(spark, copy)
         return publish_table(spark, copy, target, mode)
 
 
-def _overwrite_objects(
-    spark: SparkSession, source: str, target: str, allow_empty: bool
+def _publish_versions(
+    entries: DataFrame, mode: Mode, on_error: scratch.OnError, allow_empty: bool = False
 ) -> DataFrame:
-    files = listing.list_files(listing.roots_at(spark, source))
-    files = files.where(is_published() & partitions.is_data_file())
-    if not allow_empty and files.isEmpty():
-        raise ValueError(f"nothing is staged in {source}, so {target} is left as it is")
-    receipt = (source, target, "replaced", object_swap.replace_objects(files, target), None)
-    columns = "root string, target_root string, status string, kept_at string, error string"
-    return tasks.rows_of(spark, columns, [receipt])
-
-
-def _overlap(one: str, other: str) -> bool:
-    return f"{one}/".startswith(f"{other}/") or other.startswith(f"{one}/")
-
-
-def _gather(entries: DataFrame, on_error: scratch.OnError, skip_published: bool) -> DataFrame:
-    into = F.expr(f"concat(root, '/{GATHERED}')")
-    return _move(entries.where(is_published()).withColumn("into", into), on_error, skip_published)
-
-
-def _move(entries: DataFrame, on_error: scratch.OnError, skip_published: bool = False) -> DataFrame:
-    """Move listed partitions into the folders `into`, and return the receipts.
-
-    A partition is renamed in one step where that gives the right result. The others move file by
-    file, spread over all tasks. Moves that compete for one name meet in one task, in a fixed
-    order, and so cannot overwrite each other.
+    """Switch each table to a new version, and only then take out the files that it replaces."""
+    tables = versions.publish(entries.withColumn("mode", F.lit(mode)), allow_empty)
+    is_current = "error IS NULL AND (has_data OR version IS NOT NULL)"
+    tables = tables.selectExpr(*_PAIR, f"{is_current} AS is_current", "error")
+    if mode == "append":
+        tables = tables.selectExpr("*", "string(NULL) AS kept_at", "string(NULL) AS why")
+    else:
+        current = tables.where("is_current").selectExpr("target_root AS root")
+        retired = versions.retire(current, "record").groupBy(F.col("root").alias("target_root"))
+        retired = retired.agg(F.max("kept_at").alias("kept_at"), F.min("error").alias("why"))
+        tables = tables.join(retired, "target_root", "left")
+    status = "if(is_current, 'replaced', nvl2(error, 'failed', 'refused')) AS status"
+    receipts = tables.selectExpr(*_PAIR, status, "kept_at", "coalesce(error, why) AS error")
+    return scratch.save_receipts(receipts, "publishing", on_error)
+
+
+def _gather(
+    entries: DataFrame, on_error: scratch.OnError, skip_published: bool
+) -> tuple[DataFrame, DataFrame | None]:
+    entries = entries.where(is_published()).withColumn("into", F.expr(f"root || '/{GATHERED}'"))
+    if not ownership.has_ledger(entries.sparkSession):
+        return _move(entries, on_error, skip_published)
+    new_folders = ownership.absent_folders(entries.selectExpr("into AS location"))
+    moves = _move(entries, on_error, skip_published)
+    ownership.record(new_folders)
+    return moves
+
+
+def _move(
+    entries: DataFrame, on_error: scratch.OnError, skip_published: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
+    """Move listed partitions into the folders `into`.
+
+    A partition is renamed in one step where that gives the right result, and otherwise merged.
+    Returns the receipts, and the entries that must be published as versions instead, if any.
     """
-    own = ownership.of(entries.sparkSession)
+    spark = entries.sparkSession
     entries = entries.withColumn("partition_name", paths.first_segment())
-    key = ["root", "target_root", "into", "partition_name"]
+    key = [*_PAIR, "into", "partition_name"]
     is_tar = ~F.col("is_dir") & paths.is_archive()
     folders = entries.groupBy(*key).agg(
         F.bool_or(is_tar).alias("has_tar"), F.bool_or(partitions.is_data_file()).alias("has_data")
@@ -217,93 +237,135 @@ def _move(entries: DataFrame, on_error: scratch.OnError, skip_published: bool =
         folders = folders.where("has_data OR NOT has_tar")
     folders = tasks.extend_rows(
         tasks.spread(folders, "into", "partition_name").sortWithinPartitions("root"),
-        partial(_move_folder, own.run_folder),
+        partial(_move_folder, scratch.run_folder(spark)),
         [*key, "has_tar"],
-        "path string, is_dir boolean, destination string, error string",
-    )
-    to_merge = "destination IS NULL AND error IS NULL"
-    folders, counts = scratch.save_counting(folders, to_merge=to_merge, failed="error IS NOT NULL")
-    receipts, n_failed = folders.where(f"NOT ({to_merge})").select(*_RECEIPT), counts["failed"]
-
-    if counts["to_merge"]:
-        rest = skew.lookup(entries.where(~is_tar), folders.where(to_merge), key, "left_semi")
-        moved = tasks.extend_rows(
-            tasks.spread(rest, "into", "path").sortWithinPartitions("path", "root"),
-            partial(_move_entry, own, uuid.uuid4().hex),
-            ["root", "into", "path", "is_dir", "length"],
-            "destination string, is_own boolean, error string",
-        )
-        swept = cleanup.remove_empty_folders(
-            moved.withColumn("is_deleted", F.lit(False)), F.col("is_own")
-        )
-        merged, counts = scratch.save_counting(swept.select(*_RECEIPT), failed="error IS NOT NULL")
-        receipts, n_failed = receipts.union(merged), n_failed + counts["failed"]
+        "next_step string, destination string, error string",
+    ).selectExpr("*", "partition_name AS path", "true AS is_dir")
+    # Whether a move may take entries of this run to a place where only the ledger can know them.
+    is_traced = ownership.is_elsewhere(spark, "into")
+    if not ownership.has_ledger(spark):
+        is_traced += f" AND NOT {ownership.is_elsewhere(spark, 'root')}"
+    conditions = {
+        "failed": "error IS NOT NULL",
+        "renamed": f"destination IS NOT NULL AND path <> '' AND {is_traced}",
+        "versioned": "next_step = 'version'",
+        "merged": "next_step IN ('merge', 'copy')",
+        "copied": "next_step = 'copy'",
+        "traced": is_traced,
+    }
+    folders, counts = scratch.save_counting(folders, **conditions)
+    those = {name: folders.where(condition) for name, condition in conditions.items()}
+    if counts["renamed"]:
+        source = paths.location().alias("source")
+        ownership.follow(those["renamed"].select(source, F.col("destination").alias("root")))
+
+    receipts, n_failed = folders.where("next_step IS NULL").select(*_RECEIPT), counts["failed"]
+    if counts["merged"]:
+        rest = skew.lookup(entries.where(~is_tar), those["merged"], key, "left_semi")
+        merged, n_unmoved = _merge(rest, bool(counts["copied"]), bool(counts["traced"]))
+        receipts, n_failed = receipts.union(merged), n_failed + n_unmoved
     scratch.check_failures(receipts, n_failed, "publishing", on_error)
-    return receipts
+    versioned = skew.lookup(entries, those["versioned"], key, "left_semi")
+    return receipts, versioned if counts["versioned"] else None
+
+
+def _merge(entries: DataFrame, by_copying: bool, is_traced: bool) -> tuple[DataFrame, int]:
+    """Move file by file, spread over all tasks. Returns the receipts and how many failed.
+
+    Moves that compete for one name meet in one task, in a fixed order, and so cannot overwrite
+    each other.
+    """
+    spark = entries.sparkSession
+    entries = ownership.mark(entries)
+    if is_traced:
+        wanted = entries.where("is_dir").select(paths.location("into").alias("location"))
+        new_folders = ownership.absent_folders(wanted)
+    if by_copying:
+        entries, journal = intents.declare(entries)
+    else:
+        entries = entries.withColumn("intended", F.lit(None).cast("string"))
+    moved = tasks.extend_rows(
+        tasks.spread(entries, "into", "path").sortWithinPartitions("path", "root"),
+        partial(_move_entry, scratch.run_folder(spark), uuid.uuid4().hex),
+        ["root", "into", "path", "is_dir", "length", "is_recorded", "intended"],
+        "destination string, is_own boolean, error string",
+    ).withColumn("is_deleted", F.lit(False))
+    swept = cleanup.remove_empty_folders(moved, F.col("is_own"))
+    is_gone = "is_deleted AND is_recorded"
+    merged, counts = scratch.save_counting(swept, failed="error IS NOT NULL", gone=is_gone)
+
+    if by_copying:
+        unfinished = merged.where("error IS NOT NULL").select("root").distinct()
+        intents.close(skew.lookup(journal, unfinished, ["root"], "left_anti"))
+    if counts["gone"]:
+        ownership.forget(merged.where(is_gone).select(paths.location().alias("location")))
+    if is_traced:
+        own_files = merged.where("is_own AND NOT is_dir").select("destination")
+        ownership.record(new_folders.union(own_files))
+    return merged.select(*_RECEIPT), counts["failed"]
 
 
 def _move_folder(
     run_folder: str, root: str, target_root: str, into: str, name: str, has_tar: bool
 ) -> tuple:
-    """A null destination without an error means that the partition has to be merged.
+    """Rename a partition, or else say what it needs: to 'merge', to 'copy' or a 'version'.
 
     The empty name stands for the staging folder itself, for which only the target is made.
     """
     source, destination = f"{root}/{name}", f"{into}/{name}"
     try:
-        if _overlap(root, target_root):
+        if storage.overlap(root, target_root):
             raise OSError(f"the staging folder and the target {target_root} overlap")
         storage.check_move(root, target_root, run_folder)
-        if into != target_root:
-            storage.require_folder_renames(target_root)
         if not name and not storage.stat(root):
             raise FileNotFoundError("the staging folder is missing")
+        cannot_swap = into != target_root and not storage.renames_folders(target_root)
+        if cannot_swap or manifests.is_versioned(target_root):
+            return "version", None, None
         storage.make_folder(into)
         if not name:
-            return name, True, into, None
-        if not has_tar and storage.renames_folders(root) and not storage.stat(destination):
+            return None, into, None
+        if not storage.renames_folders(root):
+            return "copy", None, None
+        if not has_tar and not storage.stat(destination):
             with suppress(FileNotFoundError):
                 storage.move(source, destination)
         is_moved = storage.stat(destination) and not storage.stat(source)
-        return name, True, destination if is_moved else None, None
+        return (None, destination, None) if is_moved else ("merge", None, None)
     except OSError as error:
-        return name, True, None, f"{source}: {error}"
+        return None, None, f"{source}: {error}"
 
 
 def _move_entry(
-    own: ownership.Ownership, token: str, root: str, into: str, path: str, is_dir: bool, length: int
+    run_folder: str,
+    token: str,
+    root: str,
+    into: str,
+    path: str,
+    is_dir: bool,
+    length: int,
+    is_recorded: bool,
+    intended: str | None,
 ) -> tuple:
-    """Returns the destination, whether an emptied folder is this run's to remove, and any error."""
+    """Returns the destination, whether this run made the entry, and any error."""
     source, destination = f"{root}/{path}", f"{into}/{path}"
     try:
+        is_own = ownership.is_own(run_folder, source, is_recorded)
         if is_dir:
             storage.make_folder(destination)
-            return destination, own.has(source, is_dir), None
-        spare = _spare_name(destination, token + source)
-        free = spare if storage.stat(destination) else destination
+            return destination, is_own, None
+        spare = storage.tagged(destination, token + source)
+        places = [intended] if intended else [spare, destination]
+        free = intended or (spare if storage.stat(destination) else destination)
         storage.make_folder(storage.parent_of(destination))
         try:
             storage.move(source, free)
-            return free, False, None
+            return free, is_own, None
         except OSError:
             # An earlier attempt of this task may have moved the file already.
-            for arrived in () if storage.stat(source) else (spare, destination):
+            for arrived in () if storage.stat(source) else places:
                 if storage.file_length(arrived) == length:
-                    return arrived, False, None
+                    return arrived, is_own, None
             raise
     except OSError as error:
         return None, False, f"{source}: {error}"
-
-
-def _spare_name(destination: str, seed: str) -> str:
-    """Another name with the same start and extension, by which readers choose their files."""
-    name = storage.name_of(destination)
-    stem, _, extension = name.rpartition(".")
-    stem, extension = (stem, f".{extension}") if stem and len(extension) <= 16 else (name, "")
-    tag = hashlib.sha256(seed.encode()).hexdigest()[:16]
-    start = stem.encode()[:160].decode(errors="ignore")
-    return f"{storage.parent_of(destination)}/{start}-{tag}{extension}"
-
-
-def _remove_if_own(own: ownership.Ownership, folder: str) -> tuple:
-    return (own.has(folder, is_dir=True) and own.remove_if_empty(folder),)

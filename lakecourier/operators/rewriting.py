@@ -1,7 +1,7 @@
 """Change a published Parquet table by rewriting only the partitions that need it.
 
 Nothing else may write to the table meanwhile. A rewrite that would lose something is refused: the
-schema must have all of the table's columns, and the partitions must hold only Parquet files.
+schema must have all of the table's fields, at any depth, and its partitions only Parquet files.
 Partitions are swapped one by one, so a run that stops may leave some old, some new, and some
 missing between their two renames. But all new partitions and a record of the swaps are first moved
 into the table in one step, and the next rewrite of the table begins by finishing those swaps.
@@ -9,9 +9,10 @@ into the table in one step, and the next rewrite of the table begins by finishin
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 from lakecourier.functions import hive, paths
 from lakecourier.operators import skew, staging, swapping
 from lakecourier.runtime import ownership, scratch, tasks
-from lakecourier.sources import listing, storage
+from lakecourier.sources import listing, manifests, storage
 
 ROWS_PER_FILE = 1_000_000
 # Rewritten partitions wait here, inside their table, until they are swapped in.
@@ -113,18 +114,19 @@ def compact(
     dealt = placed.repartition(*by, file_no).select(*schema.names)
     with scratch.work_folder(target) as rewritten:
         dealt.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*by).parquet(rewritten)
-        ownership.record_write(spark, rewritten)
         _swap_in(rewritten, target, chosen.select("path"))
     return report
 
 
 def _read_all_columns(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """Read a table, after checking in every file's footer that the schema leaves no column out."""
+    """Read a table, after checking in every file's footer that the schema leaves no field out."""
+    if manifests.is_versioned(target):
+        raise ValueError(f"{target} is published as versions, whose files must stay as they are")
     files = listing.list_files(listing.roots_at(spark, target))
     files = files.where(f"{_IS_VISIBLE_FILE} AND {_IS_PARQUET}")
     unknown = tasks.explode_rows(
         tasks.spread(files.select(paths.location().alias("location")), "location"),
-        partial(_columns_beyond, frozenset(schema.names)),
+        partial(_fields_beyond, frozenset(_field_paths(tasks.arrow_schema(schema)))),
         ["location"],
         "name string",
         drops=["location"],
@@ -135,9 +137,23 @@ def _read_all_columns(spark: SparkSession, target: str, schema: StructType) -> D
     return staging.read_table(spark, target, schema)
 
 
-def _columns_beyond(known: frozenset[str], location: str) -> list[tuple]:
+def _fields_beyond(known: frozenset[tuple], location: str) -> list[tuple]:
     with storage.open_file(location) as source:
-        return [(name,) for name in pq.read_schema(source).names if name not in known]
+        unknown = set(_field_paths(pq.read_schema(source))) - known
+    return [(".".join(path),) for path in unknown if path[:-1] not in unknown]
+
+
+def _field_paths(fields: Iterable[pa.Field], above: tuple = ()) -> Iterator[tuple]:
+    """The names that lead to each field. Writers differ in what they call elements and entries."""
+    for field in fields:
+        yield (path := (*above, field.name))
+        if pa.types.is_map(kind := field.type):
+            inner = [pa.field("key", kind.key_type), pa.field("value", kind.item_type)]
+        elif hasattr(kind, "value_field"):
+            inner = [pa.field("element", kind.value_type)]
+        else:
+            inner = kind if pa.types.is_struct(kind) else ()
+        yield from _field_paths(inner, path)
 
 
 def _in_partitions(rows: DataFrame, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -163,7 +179,7 @@ def _swap_in(rewritten: str, target: str, touched: DataFrame) -> DataFrame:
     waiting = f"{target}/{REWRITTEN}"
     storage.make_folder(target)
     storage.move(rewritten, waiting)
-    ownership.record_table(spark, target)
+    ownership.record_tree(spark, waiting)
     receipts = _swap_from(waiting, target, folders)
     storage.discard(waiting)
     return receipts

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from lakecourier.functions import hive, times
-from lakecourier.operators import swapping
+from lakecourier.operators import cleanup, object_swap, object_writing, swapping
 from lakecourier.runtime import ownership, scratch
-from lakecourier.sources import file_tree, storage
+from lakecourier.sources import file_tree, listing, manifests, storage
+
+_log = logging.getLogger(__name__)
 
 
 def stage_partitioned(
@@ -22,22 +26,16 @@ def stage_partitioned(
     What the folder held is replaced only once the new table is complete; see `swapping`. With a
     `time_column` each partition's folder gets the time of its newest row, so that the data
     decides which partition is the newest, and not the order in which tasks happened to finish.
-    Only a mounted file system allows that. A table for an object store is first written to the run
-    folder and then copied by tasks; see `object_swap`.
+    Only a mounted file system allows that. For an object store see `object_writing`; one that has
+    no `storage.object_client` gets copies of a table that is first written to the run folder.
     """
     spark = rows.sparkSession
     location = scratch.qualify(spark, location)
     if time_column and storage.mounted_path(location) is None:
         raise ValueError(f"folder times cannot be set at {location}")
-    has_folders = storage.renames_folders(location)
-    if has_folders and storage.stat(location) is None:
-        write_partitioned(rows, location, by)
-    else:
-        beside = location if has_folders else scratch.new_folder(spark, "staging")
-        with scratch.work_folder(beside) as incoming:
-            write_partitioned(rows, incoming, by)
-            swapping.swap_table(spark, incoming, location)
-    ownership.record_table(spark, location, is_filled=True)
+    replace = _replace_folder if storage.renames_folders(location) else _replace_objects
+    if kept_at := replace(rows, location, by):
+        _log.warning("replaced %s; its old content is kept at %s", location, kept_at)
     if time_column:
         newest = read_table(spark, location, rows.schema).groupBy(by[0])
         newest = newest.agg(F.max(time_column).alias("newest"))
@@ -52,7 +50,6 @@ def stage_partitioned(
 def write_partitioned(rows: DataFrame, location: str, by: Sequence[str]) -> None:
     """Write a new table in evenly sized files: small partitions are gathered, hot ones split."""
     with_stored_values(rows, by).hint("rebalance", *by).write.partitionBy(*by).parquet(location)
-    ownership.record_write(rows.sparkSession, location)
 
 
 def with_stored_values(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -68,10 +65,49 @@ def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
     """Read a partitioned table in its declared column order. A missing one has no rows.
 
     The schema keeps partition values such as `0042` as text, and tars and marker files between
-    the Parquet files are passed over.
+    the Parquet files are passed over. Of a table that is published as versions, one whole version
+    is read; Spark is given its files by name, in place of the list that it would make itself.
     """
     location = scratch.qualify(spark, location)
-    if storage.stat(location) is None:
-        return spark.createDataFrame([], schema).limit(0)
     reader = spark.read.schema(schema).option("pathGlobFilter", "*.parquet")
-    return reader.parquet(location).select(*schema.names)
+    rows = None
+    if storage.stat(location) and not manifests.is_versioned(location):
+        rows = reader.parquet(location)
+    # Asked again, since a first release may have begun to store files while Spark listed them.
+    if version := manifests.current(location):
+        files = [
+            re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", file)
+            for file in manifests.locations(location, version)
+            if _is_read(file[len(location) :])
+        ]
+        rows = reader.option("basePath", location).parquet(*files) if files else None
+    if rows is None:
+        return spark.createDataFrame([], schema).limit(0)
+    return rows.select(*schema.names)
+
+
+def _is_read(path: str) -> bool:
+    """Whether Spark would read a file if it listed the table itself."""
+    return path.endswith(".parquet") and not re.search(r"/(\.|_[^/=]*(/|$))", path)
+
+
+def _replace_folder(rows: DataFrame, location: str, by: Sequence[str]) -> str | None:
+    if storage.stat(location) is None:
+        write_partitioned(rows, location, by)
+        ownership.record_tree(rows.sparkSession, location)
+        return None
+    with scratch.work_folder(location) as incoming:
+        write_partitioned(rows, incoming, by)
+        ownership.record_tree(rows.sparkSession, incoming)
+        return swapping.swap_table(rows.sparkSession, incoming, location)
+
+
+def _replace_objects(rows: DataFrame, location: str, by: Sequence[str]) -> str | None:
+    spark = rows.sparkSession
+    if storage.object_client(location):
+        return object_swap.keep_only(object_writing.write_objects(rows, location, by), location)
+    write_partitioned(rows, written := scratch.new_folder(spark, "staging"), by)
+    files = listing.list_files(listing.roots_at(spark, written)).where("endswith(path, '.parquet')")
+    stored = object_swap.copy_objects(files.where("NOT is_dir"), location)
+    cleanup.discard(spark, written)
+    return object_swap.keep_only(stored, location)

@@ -8,17 +8,14 @@ replaced. Old content that this run made is then deleted. Any other is kept as a
 from __future__ import annotations
 
 import hashlib
-import logging
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakecourier.operators import cleanup, object_swap
+from lakecourier.functions import paths
+from lakecourier.operators import cleanup
 from lakecourier.runtime import ownership, scratch, tasks
-from lakecourier.sources import listing, storage
-
-_log = logging.getLogger(__name__)
+from lakecourier.sources import storage
 
 
 def swap_folders(swaps: DataFrame, on_error: scratch.OnError = "raise") -> DataFrame:
@@ -35,12 +32,16 @@ def swap_folders(swaps: DataFrame, on_error: scratch.OnError = "raise") -> DataF
         ["target_root", "path", "incoming"],
         "kept_at string, error string",
     )
+    is_done = "path IS NOT NULL AND error IS NULL"
+    outside = f"{is_done} AND {ownership.is_elsewhere(spark, 'target_root')}"
     receipts, counts = scratch.save_counting(
-        receipts, failed="error IS NOT NULL", kept="kept_at IS NOT NULL"
+        receipts, failed="error IS NOT NULL", kept="kept_at IS NOT NULL", outside=outside
     )
     if not counts["failed"]:
-        _discard(spark, discarded)
-    if counts["kept"] and _thin_out(receipts.selectExpr("kept_at AS root").dropna(), discarded):
+        cleanup.discard(spark, discarded)
+    if counts["outside"]:
+        done = receipts.where(outside).withColumn("target", paths.location("target_root"))
+        _settle(done, bool(counts["kept"]))
         receipts = tasks.extend_rows(receipts, _if_left, ["kept_at"], "kept_at string")
     scratch.check_failures(receipts, counts["failed"], "replacing", on_error)
     return receipts
@@ -48,33 +49,22 @@ def swap_folders(swaps: DataFrame, on_error: scratch.OnError = "raise") -> DataF
 
 def swap_table(spark: SparkSession, incoming: str, target: str) -> str | None:
     """Replace one whole table, and return where its old content is kept, if anywhere."""
-    if storage.renames_folders(target):
-        discarded = scratch.new_folder(spark, "old")
-        kept_at = _swap(scratch.run_folder(spark), discarded, target, "", incoming)
-        _discard(spark, discarded)
-        if kept_at and _thin_out(listing.roots_at(spark, kept_at), discarded):
-            (kept_at,) = _if_left(kept_at)
-    else:
-        files = listing.list_files(listing.roots_at(spark, incoming)).where("NOT is_dir")
-        kept_at = object_swap.replace_objects(files, target)
-    if kept_at:
-        _log.warning("replaced %s; its old content is kept at %s", target, kept_at)
+    discarded = scratch.new_folder(spark, "old")
+    kept_at = _swap(scratch.run_folder(spark), discarded, target, "", incoming)
+    cleanup.discard(spark, discarded)
+    if not scratch.is_own(spark, target):
+        columns = "incoming string, target string, kept_at string"
+        _settle(tasks.rows_of(spark, columns, [(incoming, target, kept_at)]), bool(kept_at))
+        (kept_at,) = _if_left(kept_at)
     return kept_at
 
 
-def _discard(spark: SparkSession, discarded: str) -> None:
-    """Delete what was displaced inside the run folder."""
-    if storage.stat(discarded):
-        tasks.run(cleanup.drop_own(listing.roots_at(spark, discarded)))
-
-
-def _thin_out(shelved: DataFrame, discarded: str) -> bool:
-    """Delete this run's own entries among those set aside elsewhere, if it has made any there."""
-    own = ownership.of(shelved.sparkSession)
-    if own.tables:
-        shelf = f"/{storage.REPLACED_FOLDER}/{storage.name_of(discarded)}"
-        tasks.run(cleanup.drop_own(shelved, replace(own, shelf=shelf)))
-    return bool(own.tables)
+def _settle(swaps: DataFrame, has_shelved: bool) -> None:
+    """Tell the ledger of both renames, and delete this run's own part of the old content."""
+    renames = "stack(2, incoming, target, target, kept_at) AS (source, root)"
+    ownership.follow(swaps.selectExpr(renames).dropna())
+    if has_shelved:
+        cleanup.drop_shelved(swaps.selectExpr("kept_at AS root").dropna())
 
 
 def _if_left(kept_at: str | None) -> tuple:

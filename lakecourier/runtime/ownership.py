@@ -1,107 +1,110 @@
 """What this run has made, which is all that the library ever deletes.
 
-Everything in the run folder is the run's own. Elsewhere it must have written the entry itself.
-Spark puts the random id of a write into the name of each of its files, so a few ids and folders
-describe any number of files, and a file that someone else puts between them stays protected. A
+Everything in the run folder is the run's own. What it writes elsewhere, in any format, goes into a
+ledger: a Parquet table in the run folder with each entry's location, length and time. Joining that
+to a listing tells the run's entries from those that others have added, copied or changed since. A
 folder that the caller named is never deleted, only emptied.
 """
 
 from __future__ import annotations
 
-import re
 import threading
-from dataclasses import dataclass, replace
+import time
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakecourier.runtime import scratch
-from lakecourier.sources import storage
+from lakecourier.functions import paths
+from lakecourier.runtime import scratch, tasks
+from lakecourier.sources import listing, storage
 
-# Partitions that will replace old content are gathered here, inside their staging folder.
-GATHERED = "_publishing"
+_STATE = "is_dir boolean, length bigint, modified_at timestamp"
+# Of one location's rows the last counts. A null `is_dir` says that the run's entry is gone.
+_LEDGER = f"location string, {_STATE}, step bigint"
 
-_WRITE_ID = re.compile(r"part-\d+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})")
-_VOLUME_NUMBER = re.compile(r"-\d{5,}(?=\.tar$)")
+# Spark cannot append to one table from two threads.
+_appending = threading.Lock()
 
-_by_run: dict[str, Ownership] = {}
-_lock = threading.Lock()
 
+def is_elsewhere(spark: SparkSession, location: str) -> str:
+    """An SQL condition: whether a location lies outside the run folder, and so needs the ledger."""
+    prefix = f"{scratch.run_folder(spark)}/".encode().hex()
+    return f"NOT startswith({location}, string(X'{prefix}'))"
 
-@dataclass(frozen=True)
-class Ownership:
-    """The run's record, small enough to go to every task.
 
-    `tables` are the folders that its files were written or published into, and `filled` those of
-    them whose whole content it made. `shelf` is a part of a path that is passed over, for entries
-    that a swap has just set aside.
-    """
+def has_ledger(spark: SparkSession) -> bool:
+    return storage.stat(_ledger_of(spark)) is not None
 
-    run_folder: str
-    write_ids: frozenset[str] = frozenset()
-    tar_names: frozenset[str] = frozenset()
-    tables: frozenset[str] = frozenset()
-    filled: frozenset[str] = frozenset()
-    shelf: str = ""
 
-    def has(self, location: str, is_dir: bool) -> bool:
-        if storage.is_within(location, self.run_folder):
-            return True
-        origin, name = location.replace(self.shelf, "", 1), storage.name_of(location)
-        if is_dir:
-            is_shelved_table = origin != location and origin in self.filled
-            return is_shelved_table or ("=" in name or name == GATHERED) and self._filled(origin)
-        if write := _WRITE_ID.match(name):
-            return write[1] in self.write_ids and _in_any(origin, self.tables)
-        if name == "_SUCCESS":
-            return storage.parent_of(origin) in self.filled
-        return bool({name, _VOLUME_NUMBER.sub("", name)} & self.tar_names) and self._filled(origin)
+def mark(entries: DataFrame, root: str = "root") -> DataFrame:
+    """Add `is_recorded` to a listing: whether the ledger has the entry just as it was listed."""
+    spark = entries.sparkSession
+    if not has_ledger(spark):
+        return entries.withColumn("is_recorded", F.lit(False))
+    ledger = spark.read.schema(_LEDGER).parquet(_ledger_of(spark))
+    latest = ledger.groupBy(F.col("location").alias("_at")).agg(
+        F.expr("max(struct(step, is_dir, length, modified_at)) AS _then")
+    )
+    is_same = """is_dir = _then.is_dir
+        AND (is_dir OR length = _then.length AND modified_at = _then.modified_at)"""
+    joined = entries.join(latest, paths.location(root) == F.col("_at"), "left")
+    return joined.withColumn("is_recorded", F.expr(f"({is_same}) IS TRUE")).drop("_at", "_then")
 
-    def remove_file(self, location: str) -> None:
-        """Delete a file of this run. One that is already gone is no error."""
-        storage.remove_file(location, self._parent_if_own(location, is_dir=False))
 
-    def remove_if_empty(self, location: str) -> bool:
-        """Delete an empty folder of this run, and say whether it is gone."""
-        return storage.remove_if_empty(location, self._parent_if_own(location, is_dir=True))
+def is_own(run_folder: str, location: str, is_recorded: bool) -> bool:
+    return is_recorded or storage.is_within(location, run_folder)
 
-    def _filled(self, location: str) -> bool:
-        return _in_any(location, self.filled)
 
-    def _parent_if_own(self, location: str, is_dir: bool) -> str:
-        if not self.has(location, is_dir):
-            raise storage.NotOwned(f"{location} was not made by this run and is left in place")
-        return storage.parent_of(location)
+def record(made: DataFrame) -> None:
+    """Enter the files and folders that this run has just made, named in the column `location`."""
+    located = tasks.spread(made.select("location"), "location")
+    _append(tasks.extend_rows(located, _state_of, ["location"], _STATE))
 
 
-def of(spark: SparkSession) -> Ownership:
-    run_folder = scratch.run_folder(spark)
-    return _by_run.get(run_folder) or Ownership(run_folder)
+def record_tree(spark: SparkSession, folder: str) -> None:
+    """Enter a folder that this run has just made, with all that it holds."""
+    if not scratch.is_own(spark, folder):
+        entries = listing.walk(listing.roots_at(spark, folder))
+        _append(entries.withColumn("location", paths.location()))
 
 
-def record_write(spark: SparkSession, location: str) -> None:
-    """Note the id of the table that Spark has just written to a new folder."""
-    names = (entry.name for _, entry in storage.descendants(location) if not entry.is_dir)
-    if write := next(filter(None, map(_WRITE_ID.match, names)), None):
-        _add(spark, write_ids=write[1])
+def absent_folders(wanted: DataFrame) -> DataFrame:
+    """The folders at or above each `location` that do not exist yet, to `record` once they do."""
+    folders = wanted.selectExpr("location AS path").distinct()
+    above = paths.explode_lineage(folders, "location").select("location").distinct()
+    # Above that are only a scheme and a host.
+    above = tasks.spread(above.where("location RLIKE '^(file:|[^/]+://[^/]*)/[^/]'"), "location")
+    found = tasks.extend_rows(above, _state_of, ["location"], _STATE)
+    return scratch.save(found.where("is_dir IS NULL").select("location"))
 
 
-def record_table(spark: SparkSession, location: str, is_filled: bool = False) -> None:
-    """Note a folder that holds files of this run, or with `is_filled` nothing else."""
-    if not scratch.is_own(spark, location):
-        _add(spark, tables=location, **({"filled": location} if is_filled else {}))
+def follow(moves: DataFrame) -> None:
+    """Keep track of the run's entries in folders that were renamed from `source` to `root`."""
+    entries = mark(listing.walk(moves.select("source", "root")), root="source")
+    own = entries.where(f"is_recorded OR NOT {is_elsewhere(moves.sparkSession, 'source')}")
+    left = own.where("is_recorded").select(paths.location("source").alias("location"))
+    arrived = own.withColumn("location", paths.location())
+    _append(arrived.unionByName(left, allowMissingColumns=True))
 
 
-def record_tars(spark: SparkSession, name: str) -> None:
-    """Note the name under which this run packs tars into table folders."""
-    _add(spark, tar_names=name)
+def forget(removed: DataFrame) -> None:
+    """Strike out each `location`, so that a folder that others make there is not taken for ours."""
+    nothing = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(_STATE)}
+    _append(removed.withColumns(nothing))
 
 
-def _add(spark: SparkSession, **values: str) -> None:
-    with _lock:
-        own = of(spark)
-        grown = {field: getattr(own, field) | {value} for field, value in values.items()}
-        _by_run[own.run_folder] = replace(own, **grown)
+def _ledger_of(spark: SparkSession) -> str:
+    return f"{scratch.run_folder(spark)}/ledger"
 
 
-def _in_any(location: str, folders: frozenset[str]) -> bool:
-    return any(location.startswith(f) and storage.is_within(location, f) for f in folders)
+def _append(states: DataFrame) -> None:
+    rows = states.where(is_elsewhere(states.sparkSession, "location")).selectExpr(
+        "location", "is_dir", "length", "modified_at", f"{time.monotonic_ns()}L AS step"
+    )
+    with _appending:
+        rows.hint("rebalance").write.mode("append").parquet(_ledger_of(states.sparkSession))
+
+
+def _state_of(location: str) -> tuple:
+    return entry[1:] if (entry := storage.stat(location)) else (None, None, None)

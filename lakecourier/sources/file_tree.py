@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecourier.runtime import tasks
+from lakecourier.functions import paths
+from lakecourier.runtime import ownership, tasks
 from lakecourier.sources import storage
 
 
@@ -16,8 +17,14 @@ def write_files(entries: DataFrame) -> None:
     """Write each row at its `location`: a folder if `is_dir`, else a file holding `content`.
 
     With a `modified_at` column the entries get that time. Folders get theirs in a second stage,
-    because making an entry changes the time of the folder around it.
+    because making an entry changes the time of the folder around it. The files, and the folders
+    that did not exist yet, become this run's own; for that, give locations with their scheme.
     """
+    outside = entries.where(ownership.is_elsewhere(entries.sparkSession, "location"))
+    outside = outside.where("location RLIKE '^[^/]+:/'").select("location", "is_dir")
+    folder = F.when(F.col("is_dir"), F.col("location")).otherwise(paths.parent("location"))
+    folders = outside.select(folder.alias("location"))
+    new_folders = None if outside.isEmpty() else ownership.absent_folders(folders)
     timed = "modified_at" in entries.columns
     rows = entries.select(
         "location",
@@ -32,6 +39,8 @@ def write_files(entries: DataFrame) -> None:
         set_times(done.where("is_dir"))
     else:
         tasks.run(done)
+    if new_folders is not None:
+        ownership.record(new_folders.union(outside.where("NOT is_dir").select("location")))
 
 
 def set_times(entries: DataFrame) -> None:
