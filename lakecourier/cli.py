@@ -12,13 +12,15 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from lakecourier.jobs import archive, deliver, release
+from lakecourier.jobs import archive, deliver, ingest, offload, release, versioned_release
 from lakecourier.jobs import republish as cycle
 from lakecourier.jobs.consumer import Consumer
-from lakecourier.operators import archiving, cataloging, publishing
+from lakecourier.operators import archiving, cataloging, outbox, publishing
 from lakecourier.operators.announcing import Api, Producer
 from lakecourier.operators.archiving import Placement
 from lakecourier.operators.objects import Bucket
@@ -115,9 +117,18 @@ def sync_catalog(spark: SparkSession, args: Arguments) -> DataFrame:
 def register_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
     """Tell the consumer's API the download link of each uploaded object."""
     tables = (_read(spark, path) for path in (args.objects, args.buckets, args.producers))
+    if args.outbox:
+        states = deliver.register_through_outbox(*tables, _api(spark, args), args.outbox)
+        return _failing_unless(states, "accepted")
     return deliver.register_uploads(*tables, _api(spark, args))
 
 
+def drain_outbox(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Send the notices that are still pending in an outbox."""
+    states = outbox.drain(args.outbox, _read(spark, args.producers), _api(spark, args))
+    return _failing_unless(states, "accepted")
+
+
 def deliver_and_announce(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stream finished archives to their buckets and announce them."""
     tables = (_read(spark, path) for path in (args.objects, args.buckets, args.producers))
@@ -148,11 +159,44 @@ def release_loads(spark: SparkSession, args: Arguments) -> DataFrame:
     return tasks.rows_of(spark, "released_load string", [(day,) for day in days])
 
 
+def release_versions(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Deliver and announce each table folder, and publish it as a version that can be undone."""
+    settings, areas = _read(spark, args.settings), (args.staging, args.archive_area, args.target)
+    return versioned_release.release_versions(
+        settings, _consumer(spark, args), *areas, switch=not args.prepare_only
+    )
+
+
+def roll_back(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Undo the last versioned release of every table in a target area."""
+    return versioned_release.roll_back(spark, args.target)
+
+
+def offload_partitions(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy cold partitions to their buckets, prove the copies, and record which files may go."""
+    tables = (_read(spark, path) for path in (args.settings, args.buckets))
+    return offload.offload_cold_partitions(
+        args.target, args.before, *tables, args.record, _store(spark, args)
+    )
+
+
+def ingest_archives(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Download the announced archives and load their rows into a table, each archive once."""
+    tables = (_read(spark, path) for path in (args.notices, args.producers))
+    layout = (StructType.fromDDL(args.schema), args.partition_column)
+    outcomes = ingest.ingest_archives(*tables, args.table, *layout, _store(spark, args))
+    return _failing_unless(outcomes, "loaded")
+
+
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query over a folder of Parquet tables."""
     return QUERIES[args.name](spark, scratch.qualify(spark, args.data_dir))
 
 
+def _failing_unless(rows: DataFrame, status: str) -> DataFrame:
+    return rows.selectExpr("*", f"nullif(status, '{status}') AS error")
+
+
 def _read(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(scratch.qualify(spark, location))
 
@@ -171,7 +215,7 @@ def _placement(args: Arguments) -> Placement:
 
 def _bucket(args: Arguments) -> Bucket:
     keys = _secret("AWS_ACCESS_KEY_ID"), _secret("AWS_SECRET_ACCESS_KEY")
-    bucket = Bucket(args.bucket, args.endpoint, *keys)
+    bucket = Bucket(args.bucket, args.endpoint, *keys, max_put_bytes=args.max_put_bytes)
     return replace(bucket, region=args.region) if args.region else bucket
 
 
@@ -185,7 +229,7 @@ def _api(spark: SparkSession, args: Arguments) -> Api:
     transport = HttpTransport(args.timeout)
     if args.dry_run:
         transport = DryRunApi(f"{scratch.qualify(spark, args.dry_run)}/api")
-    return Api(args.token_url, args.notice_url, transport)
+    return Api(args.token_url, args.notice_url, transport, args.max_attempts, args.rate)
 
 
 def _consumer(spark: SparkSession, args: Arguments) -> Consumer:
@@ -223,7 +267,13 @@ def _parser() -> argparse.ArgumentParser:
         timeout={"type": float, "default": 120.0, "help": "seconds to wait for a silent server"},
         dry_run={"metavar": "FOLDER", "help": "keep uploads and notices here instead of sending"},
     )
-    bucket, api = _options("bucket", "endpoint", region={}), _options("token-url", "notice-url")
+    limit = {"type": int, "help": "what the store takes in one PUT"}
+    bucket = _options("bucket", "endpoint", region={}, max_put_bytes=limit)
+    pressure = {
+        "max_attempts": {"type": int, "default": 3, "help": "tries per notice"},
+        "rate": {"type": float, "help": "notices per second, over all tasks"},
+    }
+    api = _options("token-url", "notice-url", **pressure)
     consumer = [bucket, api, network, _options("producer-id", "client-id", scope={})]
     uploads = [_options("objects", "buckets", "producers"), api, network]
 
@@ -243,7 +293,9 @@ def _parser() -> argparse.ArgumentParser:
     add(publish, _options("staging", "target", mode=modes))
     add(republish, table, _options("target"))
     add(sync_catalog, _options("table"))
-    add(register_uploads, *uploads)
+    add(register_uploads, *uploads, _options(outbox={"help": "keep the notices in this folder"}))
+    pending = _options("outbox", "producers", "token-url", **pressure)
+    add(drain_outbox, pending, network).set_defaults(notice_url="")
     add(deliver_and_announce, *uploads, _options(inventory={"help": "what the store holds"}))
     overwrite = {"action": "store_true", "help": "replace each table instead of appending"}
     areas = _options("staging", "archive-area", "target", overwrite=overwrite)
@@ -251,6 +303,15 @@ def _parser() -> argparse.ArgumentParser:
     by_table = _options("settings", "buckets", "producers", "staging", "archive-area", "target")
     add(release_datasets, by_table, api, network)
     add(release_loads, table, _options("load-column", "target", "ledger"), *consumer)
+    early = {"action": "store_true", "help": "store the versions, and switch in a later run"}
+    versioned = _options("settings", "staging", "archive-area", "target", prepare_only=early)
+    add(release_versions, versioned, *consumer)
+    add(roll_back, _options("target"))
+    cutoff = {"type": datetime.fromisoformat, "required": True, "help": "an ISO time, in UTC"}
+    cold = _options("target", "settings", "buckets", "record", before=cutoff)
+    add(offload_partitions, cold, network)
+    loading = _options("notices", "producers", "table", "schema", "partition-column")
+    add(ingest_archives, loading, network)
     by_name = add(query, _options("data-dir"))
     by_name.add_argument("name", choices=sorted(QUERIES), metavar="NAME")
     by_name.formatter_class = argparse.RawDescriptionHelpFormatter

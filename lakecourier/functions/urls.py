@@ -21,8 +21,22 @@ def decode(text: str) -> Column:
     return F.expr(f"if(contains({text}, '%'), url_decode({guarded}), {text})")
 
 
-def with_parameters(rows: DataFrame, url: str, **parameters: str) -> DataFrame:
-    """Add a column for each query parameter: its first value, decoded, or null if it is absent."""
+def decode_or_null(text: str) -> Column:
+    """Like `decode`, but a broken escape, or bytes that are not UTF-8, give null."""
+    guarded = f"replace({text}, '+', '%2B')"
+    # Bad bytes are decoded as U+FFFD, so the text is tried without those that it really holds.
+    probe = f"try_url_decode(regexp_replace({guarded}, '(?i)%EF%BF%BD|\ufffd', '_'))"
+    return F.expr(f"if(contains({probe}, '\ufffd'), NULL, try_url_decode({guarded}))")
+
+
+def with_parameters(
+    rows: DataFrame, url: str, strict: bool = False, **parameters: str
+) -> DataFrame:
+    """Add a column for each query parameter: its first value, decoded, or null if it is absent.
+
+    If `strict`, a value that cannot be decoded counts as absent.
+    """
+    decoded = decode_or_null if strict else decode
     link = f"substring_index({url}, '#', 1)"
     query = f"if(contains({link}, '?'), concat('&', substr({link}, instr({link}, '?') + 1)), '')"
     values = {}
@@ -30,7 +44,7 @@ def with_parameters(rows: DataFrame, url: str, **parameters: str) -> DataFrame:
         start = f"nullif(instr(_query, '&{name}='), 0) + {len(name) + 2}"
         values[column] = F.expr(f"substring_index(substr(_query, {start}), '&', 1)")
     raw = rows.withColumn("_query", F.expr(query)).withColumns(values).drop("_query")
-    return raw.withColumns({column: decode(column) for column in parameters})
+    return raw.withColumns({column: decoded(column) for column in parameters})
 
 
 def with_object(rows: DataFrame, url: str) -> DataFrame:

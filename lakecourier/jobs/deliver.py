@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from lakecourier.operators import announcing, objects, skew, uploading
+from lakecourier.operators import announcing, objects, outbox, skew, uploading
 from lakecourier.runtime import scratch, tasks
 from lakecourier.sources import storage
 from lakecourier.sources.http import HttpTransport, Transport
@@ -29,6 +29,27 @@ def register_uploads(
     return announcing.announce(links, producers, api, on_error)
 
 
+def register_through_outbox(
+    uploaded: DataFrame,
+    buckets: DataFrame,
+    producers: DataFrame,
+    api: announcing.Api,
+    folder: str,
+    lifetime_s: int = objects.URL_LIFETIME_S,
+) -> DataFrame:
+    """`register_uploads` by way of the lasting outbox in `folder`, and its states afterwards.
+
+    Running it again sends nothing that the API has answered for good, and gives the notices that
+    are still pending fresh links. Each upload gets the columns of `outbox.drain`.
+    """
+    links = objects.presign(uploaded, buckets, objects.GET_ONLY, None, lifetime_s)
+    notices = announcing.with_notices(links, producers, api)
+    outbox.enqueue(notices.where("request_url IS NOT NULL"), folder)
+    states = outbox.drain(folder, producers, api)
+    receipts = notices.select(*uploaded.columns, "key").join(states, "key", "left")
+    return receipts.fillna({"status": "no_producer", "attempts": 0})
+
+
 def deliver_and_announce(
     archives: DataFrame,
     buckets: DataFrame,

@@ -22,7 +22,7 @@ from lakecourier.operators.inspecting import MEMBER_RANGE, Source
 from lakecourier.runtime import scratch, tasks
 from lakecourier.sources import file_tree, storage
 
-_IS_PARQUET = "endswith(member_name, '.parquet')"
+IS_PARQUET = "endswith(member_name, '.parquet')"
 
 
 def extract_archives(archives: DataFrame, source: str, archive: str, destination: str) -> DataFrame:
@@ -67,10 +67,10 @@ def read_archives(
         column: hive.column_value(folder).cast(schema[column].dataType)
         for column, folder in zip(by, folders)
     }
-    members = members.where(f"if(status = 'ok', {_IS_PARQUET}, {damage})").withColumns(restored)
+    members = members.where(f"if(status = 'ok', {IS_PARQUET}, {damage})").withColumns(restored)
     stored = StructType([field for field in schema if field.name not in by])
     dealt = tasks.spread(members, "partition_name", "member_name", "data_offset")
-    return _read_members(dealt, stored, [*keeps, *by]).select(*keeps, *schema.names)
+    return read_members(dealt, stored, [*keeps, *by]).select(*keeps, *schema.names)
 
 
 def restore_newest(
@@ -91,10 +91,10 @@ def restore_newest(
     chosen = sound.groupBy("folder").agg(F.expr("max(struct(created_at, path)).path AS path"))
 
     members = inspecting.list_members(candidates.join(chosen, "path", "left_semi"), source)
-    members = members.where(f"member_no IS NULL OR {_IS_PARQUET}")
+    members = members.where(f"member_no IS NULL OR {IS_PARQUET}")
     value = hive.column_value("substring_index(folder, '/', -1)")
     members = inspecting.last_of_each_name(members, "path").withColumn(column, value)
-    records = _read_members(members, schema, ["path", column, "member_name"], tolerant=True)
+    records = read_members(members, schema, ["path", column, "member_name"], tolerant=True)
     # One pass writes both the rows and, beside them, what became of each member.
     records = records.withColumn("record", F.expr("if(is_readable IS NULL, 'row', 'member')"))
     records.write.partitionBy("record").parquet(location)
@@ -110,17 +110,23 @@ def restore_newest(
     return rows, report.withColumn("is_chosen", F.expr("n_members IS NOT NULL"))
 
 
-def _read_members(
-    members: DataFrame, schema: StructType, keeps: Sequence[str], tolerant: bool = False
+def read_members(
+    members: DataFrame,
+    schema: StructType,
+    keeps: Sequence[str],
+    tolerant: bool = False,
+    exact: bool = False,
 ) -> DataFrame:
     """The rows of Parquet members, as `schema`, after the members' columns `keeps`.
 
     If `tolerant`, an unreadable member gives no rows instead of failing the job, and each member
-    gives one extra row in which `is_readable` is not null.
+    gives one extra row in which `is_readable` is not null. If `exact`, a member that lacks a
+    column or has it in another type is unreadable too.
     """
     fields = [StructField(field.name, field.dataType) for field in schema]
     added = StructType(fields + [StructField("is_readable", BooleanType())] * tolerant)
-    read = partial(_read_tolerantly if tolerant else _read_parquet, tasks.arrow_schema(added))
+    reader = _read_tolerantly if tolerant else _read_parquet
+    read = partial(reader, tasks.arrow_schema(added), required=schema.names if exact else ())
     return tasks.explode_batches(members.select(*keeps, *MEMBER_RANGE), read, MEMBER_RANGE, added)
 
 
@@ -155,7 +161,7 @@ class _Member(storage.Slice):
 
 
 def _read_parquet(
-    schema: pa.Schema, source: str | bytes, offset: int, length: int
+    schema: pa.Schema, source: str | bytes, offset: int, length: int, required: Sequence[str] = ()
 ) -> Iterator[pa.RecordBatch]:
     """Of a large member only the wanted columns are fetched. Those that it lacks are null."""
     with _failing_on_storage_faults():
@@ -166,6 +172,9 @@ def _read_parquet(
         parquet = pq.ParquetFile(
             pa.BufferReader(member.read()) if small else member, coerce_int96_timestamp_unit="us"
         )
+        types = {field.name: field.type for field in parquet.schema_arrow} if required else {}
+        if any(types.get(name) != schema.field(name).type for name in required):
+            raise pa.ArrowInvalid("a column is missing or of another type")
         for part in parquet.iter_batches(tasks.BATCH_ROWS, columns=schema.names, use_threads=False):
             stored = dict(zip(part.schema.names, part.columns))
             columns = [stored.get(name, pa.nulls(part.num_rows)) for name in schema.names]
@@ -177,13 +186,13 @@ def _read_parquet(
 
 
 def _read_tolerantly(
-    schema: pa.Schema, source: Source, offset: int, length: int
+    schema: pa.Schema, source: Source, offset: int, length: int, required: Sequence[str] = ()
 ) -> Iterator[pa.RecordBatch]:
     """A member is read to its end once before its rows are given out, so that none is held."""
     is_readable = True
     try:
         if source is not None:
-            deque(_read_parquet(schema, source, offset, length), maxlen=0)
+            deque(_read_parquet(schema, source, offset, length, required), maxlen=0)
     except (pa.ArrowException, OSError):
         is_readable = False
     if source is not None and is_readable:
