@@ -10,9 +10,10 @@ from pyspark import cloudpickle
 from lakecourier.runtime import scratch
 from lakecourier.runtime.session import build_session
 from lakecourier.sources import storage, stores
-from tests import odd_tables, support, tiny_tables
+from tests import fake_store, odd_tables, support, tiny_tables
 
 cloudpickle.register_pickle_by_value(support)
+cloudpickle.register_pickle_by_value(fake_store)
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +25,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "2g",
+        # Jobs this short never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
     }
     session = build_session("tests", local_cores=4, **settings)
     session.sparkContext.setLogLevel("OFF")
@@ -48,12 +51,29 @@ def bucket(tmp_path_factory) -> tuple[str, Path]:
     return f"s3a://{name}", folder / name
 
 
+@pytest.fixture
+def store(spark, tmp_path_factory, monkeypatch) -> fake_store.FakeStore:
+    """A store that, unlike `bucket`, the session also has keys and a client for."""
+    made = fake_store.FakeStore(tmp_path_factory.mktemp("store"))
+    for name, value in fake_store.SETTINGS.items():
+        spark.conf.set(f"fs.s3a.bucket.{made.name}.{name}", value)
+    monkeypatch.setattr(stores, "_connectors", {})
+    stores.use_connector(made.name, made.connect, made)
+    storage.configure(stores.StoreSettings.of(spark))
+    return made
+
+
 @pytest.fixture(params=["steady", "tasks-lost"])
 def with_or_without_loss(request, monkeypatch) -> None:
     if request.param == "tasks-lost":
         support.lose_every_first_attempt(monkeypatch)
 
 
+@pytest.fixture
+def with_loss(monkeypatch) -> None:
+    support.lose_every_first_attempt(monkeypatch)
+
+
 @pytest.fixture(scope="session")
 def given_tables() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

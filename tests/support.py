@@ -23,7 +23,7 @@ from pyspark import TaskContext
 
 from lakecourier.operators import uploading
 from lakecourier.runtime import tasks
-from lakecourier.sources import listing
+from lakecourier.sources import file_tree, listing
 from lakecourier.sources.http import Response
 
 
@@ -39,6 +39,15 @@ def make_tree(folder: Path, entries: dict[str, bytes | None]) -> Path:
     return folder
 
 
+def write_own(spark, folder: Path, files: dict[str, bytes], modified_s: int | None = None) -> Path:
+    """Write files through the library, which makes them this run's own."""
+    time_us = modified_s and modified_s * 1_000_000
+    rows = [(f"file:{folder}/{path}", False, data, time_us) for path, data in files.items()]
+    schema = "location string, is_dir boolean, content binary, modified_at timestamp"
+    file_tree.write_files(tasks.rows_of(spark, schema, rows))
+    return folder
+
+
 def read_tree(folder: Path) -> dict[str, bytes | None]:
     """The files and the empty folders below a folder, as `make_tree` takes them."""
     return {
@@ -161,10 +170,10 @@ def presigned_url(bucket: dict, method: str, key: str, stamp: str, lifetime: obj
 def folder_as_store(folder: str, **options: str) -> arrow_fs.FileSystem:
     """Takes the place of `S3FileSystem`, and notes the options that it was given."""
     (Path(folder) / f"options-{uuid.uuid4().hex}.json").write_text(json.dumps(options))
-    return arrow_fs.PyFileSystem(_KeysInFolder(folder))
+    return arrow_fs.PyFileSystem(KeysInFolder(folder))
 
 
-class _KeysInFolder(arrow_fs.FileSystemHandler):
+class KeysInFolder(arrow_fs.FileSystemHandler):
     """Like an object store, it makes no folders on request and moves only single objects."""
 
     def __init__(self, folder: str):
@@ -191,8 +200,9 @@ class _KeysInFolder(arrow_fs.FileSystemHandler):
         return self.disk.open_output_stream(path, compression=None)
 
     def copy_file(self, source, destination):
+        content = (self.folder / source).read_bytes()
         with self.open_output_stream(destination, None) as out:
-            out.write((self.folder / source).read_bytes())
+            out.write(content)
 
     def move(self, source, destination):
         self.copy_file(source, destination)

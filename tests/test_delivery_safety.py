@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,13 +13,13 @@ import pytest
 from lakecourier.jobs import release
 from lakecourier.jobs.archive import archive_and_deliver
 from lakecourier.jobs.consumer import Consumer
-from lakecourier.operators import direct_upload, restoring, uploading
+from lakecourier.operators import restoring, uploading
 from lakecourier.operators.objects import Bucket
 from lakecourier.queries import RUN_AT
 from lakecourier.runtime import scratch, tasks
-from lakecourier.sources import storage
+from lakecourier.sources import s3, storage
 from lakecourier.sources.http import Response
-from tests.support import ScriptedTransport, bag, make_tree, presigned_url
+from tests.support import ScriptedTransport, bag, presigned_url
 
 BUCKET = Bucket("b", "https://store.invalid:9000", "made-up", "made-up/+")
 
@@ -55,20 +56,28 @@ def test_a_rerun_after_a_lost_ledger_repeats_its_keys_and_saves_no_url(spark, ow
     assert list(bag(received, "key").values()) == [2, 2] and len(bag(received, "body")) == 4
 
 
-def test_a_partition_too_large_for_one_put_is_refused_before_packing(spark, own, monkeypatch):
-    monkeypatch.setattr(uploading, "MAX_PUT_BYTES", 2000)
-    store = ScriptedTransport(own / "log")
+def test_a_partition_too_large_for_one_put_is_refused_before_packing(spark, own):
+    store, limited = ScriptedTransport(own / "log"), replace(BUCKET, max_put_bytes=2000)
     with pytest.raises(ValueError, match="volumes"):
-        archive_and_deliver(people(spark), f"{own}/t", ["name"], BUCKET, store)
+        archive_and_deliver(people(spark), f"{own}/t", ["name"], limited, store)
     assert store.requests() == [] and not list(own.rglob("*.tar"))
 
 
-def test_an_oversized_file_is_not_sent(spark, own):
+@pytest.mark.parametrize(
+    ("limit", "expected"), [(5 << 30, ("too_large", 0)), (None, ("stored", 1))]
+)
+def test_only_the_stores_own_limit_keeps_a_file_from_being_sent(spark, own, limit, expected):
+    class Unread(ScriptedTransport):
+        def send(self, request):
+            return Response(200)
+
     with open(own / "sparse", "wb") as out:
-        out.truncate(uploading.MAX_PUT_BYTES + 1)
-    grant = tasks.rows_of(spark, "source string, put_url string", [(f"{own}/sparse", "https://b")])
-    receipt = uploading.upload_presigned(grant, None, on_error="record").first()
-    assert (receipt.outcome, receipt.attempts) == ("too_large", 0)
+        out.truncate((5 << 30) + 1)
+    schema = "bucket_name string, object_key string, source string"
+    waiting = tasks.rows_of(spark, schema, [("b", "k", f"{own}/sparse")])
+    buckets = replace(BUCKET, max_put_bytes=limit).as_table(spark)
+    receipt = uploading.deliver(waiting, buckets, Unread(own / "log"), on_error="record").first()
+    assert (receipt.outcome, receipt.attempts) == expected
 
 
 def test_a_part_is_retried_after_growing_pauses(tmp_path, monkeypatch):
@@ -76,8 +85,9 @@ def test_a_part_is_retried_after_growing_pauses(tmp_path, monkeypatch):
     monkeypatch.setattr(time, "sleep", pauses.append)
     answers = [503, "drop", Response(200, b"", {"etag": "e"})]
     store = ScriptedTransport(tmp_path / "log", {"": answers})
-    source = f"{make_tree(tmp_path, {'f': b'abc'})}/f"
-    assert direct_upload._send_part(store, source, 0, 3, "https://b") == (200, "e")
+    upload = s3.Upload(s3.Client(store, "b", BUCKET.endpoint, "made-up", "made-up"), "k", "id")
+    assert upload.put(1, lambda: [b"ab", b"c"], 3) == "e"
+    assert [request["body"] for request in store.requests()] == ["abc"] * 3
     assert 0.25 <= pauses[0] <= 0.5 <= pauses[1] <= 1 and len(pauses) == 2
 
 

@@ -9,7 +9,7 @@ import pytest
 from lakecourier.jobs.republish import republish
 from lakecourier.operators import packing, publishing, staging
 from lakecourier.runtime import scratch, tasks
-from lakecourier.sources import storage
+from lakecourier.sources import manifests, storage
 from lakecourier.sources.stores import StoreSettings
 from tests.support import bag, make_tree, read_tar, read_tree, tar_status
 
@@ -63,7 +63,8 @@ def test_the_target_stays_unless_all_new_objects_are_stored(spark, bucket):
     for name, error in errors.items():
         with pytest.raises(error):
             publishing.publish_table(spark, f"{location}/{name}", f"{location}/target", "overwrite")
-        assert objects_in(folder / "target") == old
+        held = objects_in(folder / "target")
+        assert {key: held[key] for key in held if not key.startswith(manifests.FOLDER)} == old
 
 
 def test_a_hot_partition_is_packed_by_several_tasks(spark, bucket, tmp_path, monkeypatch):
@@ -77,7 +78,7 @@ def test_a_hot_partition_is_packed_by_several_tasks(spark, bucket, tmp_path, mon
     writers, map_rows = [], tasks.map_rows
 
     def note_the_writers(segments, work, schema):
-        if "segment" in segments.columns:
+        if "range_no" in segments.columns:
             writers.extend(bag(segments.selectExpr("spark_partition_id()")))
         return map_rows(segments, work, schema)
 

@@ -172,3 +172,18 @@ def test_a_rewrite_that_would_lose_something_is_refused(spark, own):
     with pytest.raises(ValueError, match="version"):
         rewriting.compact(spark, f"{own}/t", StructType.fromDDL("id int, name string"), ["name"])
     assert read_tree(own) == before
+
+
+@pytest.mark.parametrize("wrap", ["{}", "array({})", "map('k', {})"])
+def test_a_rewrite_that_would_lose_a_nested_field_is_refused(spark, own, wrap):
+    def rows(fields: str):
+        home = wrap.format(f"named_struct({fields})")
+        return spark.range(4).selectExpr("id", "0 AS k", f"{home} AS home")
+
+    whole, narrow = rows("'town', 't', 'street', 's'"), rows("'town', 't'")
+    target = staging.stage_partitioned(whole, f"{own}/t", ["k"])
+    with pytest.raises(ValueError, match="street"):
+        rewriting.compact(spark, target, narrow.schema, ["k"], rows_per_file=2)
+    with pytest.raises(ValueError, match="street"):
+        rewriting.upsert(narrow, target, ["k"], ["id"], ["id"])
+    rewriting.compact(spark, target, whole.schema, ["k"])
