@@ -14,7 +14,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecourier.llm import tables
@@ -42,7 +42,6 @@ LIMITS = {
 }
 # The factors that are tried, from a half to 16 in steps of a quarter doubling.
 SLACKS = [2 ** (step / 4) for step in range(-4, 17)]
-POOLED = "(pooled)"
 
 
 @dataclass(frozen=True)
@@ -93,9 +92,8 @@ def calibrate(
 
     `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. Null labels are ignored, and an
     id with both labels is good. Of the certified slacks, the one that errs least on the labels is
-    taken, and of those the nearest to 1. Strata with too few good documents to certify anything
-    are pooled into one, which also serves strata without labels. If nothing is certified the slack
-    is null, and the rules reject nothing.
+    taken, and of those the nearest to 1. Only a stratum's own labels can certify its slack. If they
+    are too few or certify nothing, the slack is null, and the rules reject nothing there.
 
     Returns `stratum_key, slack, n_good, n_false_rejections, p_value`.
     """
@@ -109,15 +107,11 @@ def calibrate(
             F.size(F.filter(F.lit(SLACKS), lambda slack: excess > slack)).alias("n_failed"),
         ).agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad"))
     )
-    stratum = Window.partitionBy("stratum_key")
     n_strata = histogram.select("stratum_key").distinct().count()
     level = (1 - risk.confidence) / max(n_strata, 1)
-    needed = math.log(level) / math.log1p(-risk.max_false_rejection)
-    own_key = F.when(F.sum("good").over(stratum) >= needed, F.col("stratum_key"))
     rejects = F.col("n_failed") > F.col("step")
     candidates = (
-        histogram.withColumn("stratum_key", F.coalesce(own_key, F.lit(POOLED)))
-        .select("*", F.posexplode(F.lit(SLACKS)).alias("step", "slack"))
+        histogram.select("*", F.posexplode(F.lit(SLACKS)).alias("step", "slack"))
         .groupBy("stratum_key", "slack")
         .agg(
             F.sum("good").alias("n_good"),
@@ -143,21 +137,19 @@ def judge_quality(
 
     A row is kept if it passes the base checks and no signal is above its limit times the slack.
     A null stratum is one like any other. Texts of any length are measured whole, and repeated rows
-    are each judged. Without labels only the base checks apply.
+    are each judged. In a stratum without enough labels only the base checks apply. An empty table
+    gives no rows.
     """
     narrow = docs.select("doc_id", F.col(stratum).cast("string").alias("stratum"), "text")
     measured = tables.save(with_signals(narrow).drop("text"))
     cutoffs = calibrate(measured, labels, risk)
-    pooled = cutoffs.where(F.col("stratum_key") == POOLED).first()
-    slack = F.when(F.col("stratum_key").isNotNull(), F.col("slack"))
-    slack = slack.otherwise(F.lit(pooled and pooled.slack).cast("double"))
     ratios = _ratios(F.col("signals"))
     failed = [
         F.when(ratios[rule] / limit > F.col("slack"), rule) for rule, limit in risk.limits.items()
     ]
     return (
         measured.join(cutoffs, _stratum_key(F.col("stratum")) == F.col("stratum_key"), "left")
-        .select("doc_id", "stratum", "signals", slack.alias("slack"))
+        .select("doc_id", "stratum", "signals", "slack")
         .withColumn("failed_rules", F.array_compact(F.array(*failed)))
         .withColumn("kept", ~F.col("signals.base_failed") & (F.size("failed_rules") == 0))
     )
