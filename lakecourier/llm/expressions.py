@@ -15,6 +15,11 @@ def text_or_empty(column: str | Column) -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark takes literally, whatever signs it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 

@@ -3,7 +3,8 @@
 The documents of a source lie end to end in a seeded order, and that stream is cut into blocks of
 `block_words`. Blocks are the seats of an election between the sources. A source with `q` seats
 gives its first `q` blocks, starting over when it runs out, so no document is repeated before all
-have been used. Each shard gets a whole number of every source's blocks.
+have been used. Seats fill the shards in the order in which they are won, so all shards are equally
+large and each has a whole number of every source's blocks.
 
 Blocks are never listed: a document's share follows from its place in the stream. That place comes
 from sums over cells of the seeded order, so a dominant source is spread over many tasks. The plan
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecourier.llm import tables
-from lakecourier.llm.expressions import WORD, count_matches, positions, text_or_empty, total
+from lakecourier.llm.expressions import WORD, count_matches, positions, quoted, text_or_empty, total
 
 # The seeded order of each source is cut into two to the power of this many cells.
 CELL_BITS = 12
@@ -27,13 +28,15 @@ CELL_BITS = 12
 @dataclass(frozen=True)
 class Mix:
     """A mix of `share` times the words of the corpus, in which no word is used over `max_epochs`
-    times."""
+    times. Blocks are made smaller than `block_words` if some target would span fewer than
+    `min_blocks` of them."""
 
     share: float = 1.0
     max_epochs: int = 3
     block_words: int = 32
     n_shards: int = 16
     seed: int = 0
+    min_blocks: int = 10
 
 
 def mix_sources(
@@ -49,13 +52,14 @@ def mix_sources(
     `pieces` are the stretches of a document that the mix takes, as `struct<shard, epoch,
     first_word, n_words>`, and `taken` is their sum. A null text has size 0 and no pieces, and a
     null source is one like any other. Repeated rows are separate documents. The result does not
-    depend on how the input is ordered or partitioned.
+    depend on how the input is ordered or partitioned. A text of any length counts whole and may be
+    cut between shards, and an empty table gives no rows.
     """
     # Under numbered names the input's columns clash with nothing, and unused ones are pruned.
     numbered = {f"_{i}": name for i, name in enumerate(docs.columns) if name != output}
     order = F.xxhash64("doc_id", F.lit(mix.seed))
     rows = docs.select(
-        *(F.col(f"`{name}`").alias(number) for number, name in numbered.items()),
+        *(F.col(quoted(name)).alias(number) for number, name in numbered.items()),
         _source_key(F.col("source")).alias("key"),
         F.shiftrightunsigned(order, 64 - CELL_BITS).alias("cell"),
         order.alias("order"),
@@ -80,17 +84,22 @@ def mix_sources(
 
 
 def plan_mix(sizes: DataFrame, weight: Column, mix: Mix = Mix()) -> DataFrame:
-    """From `source, source_size`, each source's `target` in words and its `n_blocks`."""
+    """From `source, source_size`, each source's `target` in words and its `n_blocks`.
+
+    Those have `block_words` each, and `bounds` lists how many come before each shard, and in all.
+    """
     rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     sources = sizes.select("source", "source_size", rank.alias("source_rank"))
     sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    return _apportion(_capped_targets(sources, mix), mix)
+    smallest = F.min(F.nullif("target", F.lit(0.0))).over(Window.partitionBy())
+    fitting = F.floor(F.try_divide(smallest, F.lit(mix.min_blocks)))
+    block_words = F.greatest(F.least(fitting, F.lit(mix.block_words)), F.lit(1))
+    return _apportion(_capped_targets(sources, mix).withColumn("block_words", block_words), mix)
 
 
 def shard_quotas(plan: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """`source, shard, n_blocks`: how many blocks of each source every shard holds."""
-    shard, n_blocks = F.col("shard"), F.col("n_blocks")
-    quota = _blocks_before(shard + 1, n_blocks, mix) - _blocks_before(shard, n_blocks, mix)
+    quota = F.expr("bounds[shard + 1] - bounds[shard]")
     shards = F.explode(F.sequence(F.lit(0), F.lit(mix.n_shards - 1))).alias("shard")
     return plan.select("*", shards).select("source", "shard", quota.alias("n_blocks"))
 
@@ -140,49 +149,52 @@ def _capped_targets(sources: DataFrame, mix: Mix) -> DataFrame:
 def _apportion(sources: DataFrame, mix: Mix) -> DataFrame:
     """Give the blocks to the highest quotients `target / (2 * seats + 1)`, ties by source.
 
-    The final divisor is close to the block size, so most of a source's seats are certain. Only the
-    few around its exact share are listed and compete.
+    There is one election for the seats up to the end of each shard. A larger house takes no seat
+    from anyone, so the differences are the shards' quotas. Most of a source's seats are certain,
+    and only the few around its exact share are listed and compete.
     """
-    exact, all_sources = F.col("target") / mix.block_words, Window.partitionBy()
-    n_seats = F.round(F.sum(exact).over(all_sources)).cast("long")
-    margin = exact * F.count("*").over(all_sources) / F.greatest(n_seats, F.lit(1)) + 1
-    capacity = F.ceil(mix.max_epochs * F.col("source_size") / mix.block_words)
-    bounded = sources.withColumns(
+    house, shard = Window.partitionBy("shard"), F.col("shard")
+    all_words = F.sum("target").over(house)
+    n_seats = _div(F.round(all_words / F.col("block_words")).cast("long") * shard, mix.n_shards)
+    share = F.coalesce(F.try_divide("target", all_words), F.lit(0.0))
+    exact, margin = share * n_seats, share * F.count("*").over(house) + 1
+    capacity = F.ceil(mix.max_epochs * F.col("source_size") / F.col("block_words"))
+    elections = sources.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(mix.n_shards))))
+    bounded = elections.withColumns(
         {
             "n_seats": n_seats,
             "certain": F.greatest(F.floor(exact - margin), F.lit(0)),
             "most": F.least(F.ceil(exact + margin), F.when(exact > 0, capacity).otherwise(0)),
         }
-    ).withColumn("n_open", F.col("n_seats") - F.sum("certain").over(all_sources))
+    ).withColumn("n_open", F.col("n_seats") - F.sum("certain").over(house))
     seat = F.explode_outer(positions(F.col("certain"), F.col("most") - 1)).alias("seat")
     quotient = F.col("target") / (2 * F.col("seat") + 1)
-    place = F.row_number().over(Window.orderBy(quotient.desc_nulls_last(), "source_rank"))
+    place = F.row_number().over(house.orderBy(quotient.desc_nulls_last(), "source_rank"))
+    source = ["source", "source_size", "weight", "target", "block_words"]
     return (
         bounded.select("*", seat)
         .withColumn("is_won", F.col("seat").isNotNull() & (place <= F.col("n_open")))
-        .groupBy("source", "source_size", "weight", "target")
-        .agg((F.first("certain") + F.count_if("is_won")).alias("n_blocks"))
+        .groupBy(*source, "shard")
+        .agg((F.first("certain") + F.count_if("is_won")).alias("seats"))
+        .groupBy(source)
+        .agg(F.max("seats").alias("n_blocks"), F.expr("sort_array(collect_list(seats)) AS bounds"))
     )
 
 
-def _blocks_before(shard: Column, n_blocks: Column, mix: Mix) -> Column:
-    """A source's seats once that many shards are filled, rounded as Sainte-Laguë rounds."""
-    return _div(2 * n_blocks * shard + mix.n_shards, 2 * mix.n_shards)
-
-
 def _pieces(mix: Mix) -> Column:
     """Where a document's copies fall into the taken part of its source's stream, shard by shard."""
     size, source_size, n_blocks = F.col("size"), F.col("source_size"), F.col("n_blocks")
+    bounds, block_words = F.col("bounds"), F.col("block_words")
 
     def shard_of(word: Column) -> Column:
-        return _div((2 * _div(word, mix.block_words) + 1) * mix.n_shards - 1, 2 * n_blocks)
+        return F.size(F.filter(bounds, lambda n_before: n_before * block_words <= word)) - 1
 
     def shard_start(shard: Column) -> Column:
-        return _blocks_before(shard, n_blocks, mix) * mix.block_words
+        return bounds[shard] * block_words
 
     def of_copy(epoch: int) -> Column:
         first = epoch * source_size + F.col("start")
-        end = F.least(first + size, n_blocks * mix.block_words)
+        end = F.least(first + size, n_blocks * block_words)
 
         def piece(shard: Column) -> Column:
             start = F.greatest(first, shard_start(shard))

@@ -26,21 +26,34 @@ def test_blocks_go_to_the_highest_quotients_one_by_one(spark):
     rng = random.Random(1)
     sizes = {f"s{i:02d}": rng.choice([0, 3, 90, 700, 5000]) + i for i in range(30)} | {None: 0}
     table = spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")
-    plan = mixing.plan_mix(table, queries.cycling_weight())
+    plan = mixing.plan_mix(table, queries.cycling_weight(), mixing.Mix(min_blocks=0))
     found = {row.source: row for row in plan.collect()}
     targets, seats = plain_targets(sizes), Counter()
     assert {source: row.target for source, row in found.items()} == pytest.approx(targets)
-    for _ in range(round(sum(sizes.values()) / 32)):
-        with_room = [source for source in sizes if 32 * seats[source] < 3 * sizes[source]]
-        seats[max(with_room, key=lambda s: found[s].target / (2 * seats[s] + 1))] += 1
+    n_seats, quotas = round(sum(sizes.values()) / 32), Counter()
+    for shard in range(16):
+        while seats.total() < n_seats * (shard + 1) // 16:
+            with_room = [source for source in sizes if 32 * seats[source] < 3 * sizes[source]]
+            winner = max(with_room, key=lambda s: found[s].target / (2 * seats[s] + 1))
+            seats[winner] += 1
+            quotas[winner, shard] += 1
     assert Counter({source: row.n_blocks for source, row in found.items()}) == seats
+    assert Counter({row[:2]: row.n_blocks for row in mixing.shard_quotas(plan).collect()}) == quotas
+
+
+def test_small_sources_fill_all_shards_and_reach_their_targets(spark):
+    docs = documents(spark, ["word " * 32] * 320, source=list(map(str, range(320))))
+    pieces = mixing.mixed_texts(mixing.mix_sources(docs, F.lit(1), mixing.Mix(min_blocks=1)))
+    assert Counter(piece.shard for piece in pieces.collect()) == dict.fromkeys(range(16), 20)
+    two = mixing.mix_sources(documents(spark, ["word " * 15] * 2, source=["a", "b"]), F.lit(1))
+    assert [row.mix.taken for row in two.collect()] == [15, 15]
 
 
 def test_pieces_fill_the_quotas_of_every_shard(spark):
     rng = random.Random(2)
     sources = rng.choices(["hot", "hot", "hot", "b", "C", None], k=300) + ["tiny"]
     texts = [prose(rng, rng.randint(0, 80)) for _ in sources]
-    mix = mixing.Mix(block_words=10, n_shards=7)
+    mix = mixing.Mix(block_words=10, n_shards=7, min_blocks=0)
     weight = queries.cycling_weight()
     mixed = mixing.mix_sources(documents(spark, texts, source=sources), weight, mix)
     assert mixed.columns == ["doc_id", "text", "source", *CLASHING, "mix"]
