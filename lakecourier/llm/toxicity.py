@@ -11,7 +11,7 @@ import math
 import re
 import sys
 import unicodedata
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cache, partial
 
@@ -27,6 +27,12 @@ from lakecourier.llm import batches, tables
 
 # Cyrillic and Greek letters that look like Latin ones, and the Latin letters they stand for.
 HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁαβεικνορτυχ", "abekmhopctyxijsdabeikvoptux", strict=True))
+# Greek capitals that look like another letter than their small forms do.
+CAPITAL_HOMOGLYPHS = dict(zip("ΖΗΜΝΥ", "zhmny", strict=True))
+# The blocks of accents and variation selectors that belong to no script.
+LOOSE_MARKS = re.compile(
+    r"[\u0300-\u036F\u1AB0-\u1AFF\u1DC0-\u1DFF\u20D0-\u20FF\uFE00-\uFE2F\U000E0100-\U000E01EF]"
+)
 # Digits and signs that stand in for letters.
 SUBSTITUTES = dict(zip("0134578@$!", "oieastbasi", strict=True))
 
@@ -52,16 +58,21 @@ class Lexicon:
     intercept: float = -4.0
     slope: float = 60.0
 
+    def __post_init__(self) -> None:
+        if not all(0 <= weight < math.inf for weight in self.weights.values()):
+            raise ValueError("weights must be finite and not negative")
 
-def fold(text: str) -> list[str]:
-    """The words of a text in lower case, with look-alikes replaced and invisible signs dropped.
+
+def fold(text: str, known: Container[str] = ()) -> list[str]:
+    """A text's words in lower case, with look-alikes replaced, and no accents or invisible signs.
 
     Digits count as letters next to a letter, and `@`, `$` and `!` before one, so `1d10t` and
-    `$tup1d` are restored while `2024` and `idiot!` keep their meaning.
+    `$tup1d` are restored while `2024` and `idiot!` keep their meaning. Digits that end a word are
+    dropped if only that makes it a `known` word.
     """
     codes = _folding_table().take(np.frombuffer(text.encode("utf-32-le"), "<u4"))
     folded = codes[codes > 0].tobytes().decode("utf-32-le")
-    return _STAND_INS.sub(_substitute, folded).split()
+    return _STAND_INS.sub(partial(_substitute, known), folded).split()
 
 
 def with_toxicity(
@@ -71,7 +82,8 @@ def with_toxicity(
 
     `density` is the weight of all matches per word, `score` rises with it from 0 to 1, and `terms`
     are the distinct folded terms that counted. A null or empty text gets the lowest score. Texts of
-    any length are scanned whole, and repeated rows are each scored. No text is shuffled.
+    any length are scanned whole, and repeated rows are each scored. An empty table gives no rows.
+    No text is shuffled.
     """
     matcher = partial(_matcher, docs.sparkSession.sparkContext.broadcast(lexicon))
     found = F.col(output)
@@ -89,15 +101,16 @@ def learn_lexicon(
     labels: DataFrame,
     start: Lexicon | None = None,
     max_examples: int = 50_000,
-    max_terms: int = 20_000,
+    max_terms: int = 1_000_000,
     min_precision: float = 0.35,
 ) -> Lexicon:
     """Extend the lexicon `start` from `docs` (doc_id, text) and `labels` (doc_id, toxic: 0 or 1).
 
     It learns from a repeatable sample of at most `max_examples` labelled ids, in which near copies
     count once. A word's weight is a lower confidence bound on the share of toxic texts among those
-    that hold it. The best `max_terms` words with at least `min_precision` become terms. Null labels
-    are ignored, and an id with both labels is toxic. Unless both labels occur, `start` is returned.
+    that hold it. Every word with at least `min_precision` becomes a term, and more than `max_terms`
+    of them are an error. Null labels are ignored, and an id with both labels is toxic. Unless both
+    labels occur, `start` is returned.
     """
     start = start or Lexicon()
     examples = _examples(docs, labels, max_examples)
@@ -110,10 +123,11 @@ def learn_lexicon(
         examples.select("toxic", F.explode(F.array_distinct(F.split("text", " "))).alias("term"))
         .groupBy("term")
         .agg(_wilson_lower_bound(F.sum("toxic"), F.count("*")).alias("weight"))
-        .where((F.col("weight") >= needed) & F.length("term").between(1, 100))
-        .orderBy(F.desc("weight"), "term")
-        .take(max_terms)
+        .where((F.col("weight") >= needed) & (F.col("term") != ""))
+        .take(max_terms + 1)
     )
+    if len(terms) > max_terms:
+        raise ValueError(f"over {max_terms} words qualify; raise max_terms or min_precision")
     lexicon = replace(start, weights=dict(terms) | dict(start.weights))
     scored = with_toxicity(examples, lexicon).select("toxicity.density", "toxic")
     intercept, slope = _fit_curve(*np.array(sorted(scored.take(max_examples))).T)
@@ -170,26 +184,31 @@ def _fit_curve(density: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def _folding_table() -> np.ndarray:
     """What each code point becomes: a folded letter or stand-in, a space, or 0 if it is dropped."""
     table = np.full(sys.maxunicode + 1, ord(" "), "<u4")
-    for code in range(0x32400):
+    for code in range(len(table)):
         kind = unicodedata.category(sign := chr(code))
-        plain = unicodedata.normalize("NFKC", sign).lower()[0]
         if kind == "Cf":
             table[code] = 0
         elif kind[0] == "M":
-            table[code] = 0 if 0x300 <= code < 0x370 else code
-        elif plain.isalnum() or plain in SUBSTITUTES:
-            table[code] = ord(HOMOGLYPHS.get(plain, plain))
+            table[code] = 0 if LOOSE_MARKS.match(sign) else code
+        elif kind[0] != "C":
+            bare = LOOSE_MARKS.sub("", unicodedata.normalize("NFKD", sign))
+            plain = unicodedata.normalize("NFC", bare)[:1]
+            plain = CAPITAL_HOMOGLYPHS.get(plain, plain.lower()[:1])
+            if plain.isalnum() or plain in SUBSTITUTES:
+                table[code] = ord(HOMOGLYPHS.get(plain, plain))
     return table
 
 
-def _substitute(match: re.Match) -> str:
+def _substitute(known: Container[str], match: re.Match) -> str:
     text, (start, end), run = match.string, match.span(), match[0]
     if text[end : end + 1].isalpha():
         # An exclamation mark at the start of a word is more likely the end of a sentence.
         inner = run if text[start - 1 : start].isalpha() else run.lstrip("!")
         return inner.translate(_SUBSTITUTE).rjust(len(run))
     if text[start - 1 : start].isalpha():
-        return run.translate(_SIGNS_TO_SPACES).translate(_SUBSTITUTE)
+        ending = run.translate(_SIGNS_TO_SPACES).translate(_SUBSTITUTE)
+        stem = text[text.rfind(" ", 0, start) + 1 : start].translate(_SUBSTITUTE)
+        return " " if stem in known and stem + ending.partition(" ")[0] not in known else ending
     return run.translate(_SIGNS_TO_SPACES)
 
 
@@ -200,11 +219,14 @@ def _matcher(shared: Broadcast) -> Callable[[pa.Array], list[tuple]]:
         if term := " ".join(fold(phrase)):
             automaton.add_word(f" {term} ", (term, weight))
     automaton.make_automaton()
-    return lambda texts: [_match(automaton, text) for text in texts.to_pylist()]
+    known = {word for term, _ in automaton.values() for word in term.split()}
+    return lambda texts: [_match(automaton, known, text) for text in texts.to_pylist()]
 
 
-def _match(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, float, list[str]]:
-    words = fold(text.decode(errors="replace"))
+def _match(
+    automaton: ahocorasick.Automaton, known: set[str], text: bytes
+) -> tuple[int, float, list[str]]:
+    words = fold(text.decode(errors="replace"), known)
     found = automaton.iter(f" {' '.join(words)} ") if len(automaton) else ()
     # In this order an exception comes before every term that lies inside it.
     matches = sorted((end - len(term), -end, term, weight) for end, (term, weight) in found)

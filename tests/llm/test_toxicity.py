@@ -23,8 +23,39 @@ def test_disguises_are_folded(text):
     assert fold(text) == ["idiot"]
 
 
-def test_numbers_and_accents_stay():
-    assert fold("$455 in 2024, café") == ["455", "in", "2024", "café"]
+@pytest.mark.parametrize(
+    "text", ["MORO\u039d", "m\xf3ron", "mo\u0301ron", "mo\ufe0fron", "mo\U000e0020ron", "m0ron1"]
+)
+def test_accents_hidden_signs_and_added_digits_hide_no_known_word(text):
+    assert fold(text, {"moron"}) == ["moron"]
+
+
+def test_numbers_and_the_marks_of_other_scripts_stay():
+    assert fold("$455 in 2024, café 한글 हिंदी") == ["455", "in", "2024", "cafe", "한글", "हिंदी"]
+
+
+def test_the_automaton_equals_trying_every_phrase_at_every_word(spark):
+    lexicon = Lexicon({"a": 1.0, "a b": 0.5, "b c a": 0.25}, ["c a", "a b b"])
+    rng = random.Random(2)
+    texts = [rng.choices("abc", k=rng.randrange(30)) for _ in range(100)]
+    found = by_id(with_toxicity(documents(spark, list(map(" ".join, texts))), lexicon), "toxicity")
+    for doc_id, words in enumerate(texts):
+        spans = [(" ".join(words[i:j]), i, j) for j in range(len(words) + 1) for i in range(j)]
+        excused = [(i, j) for phrase, i, j in spans if phrase in lexicon.exceptions]
+        counted = [p for p, i, j in spans if not any(a <= i and j <= b for a, b in excused)]
+        weight = sum(lexicon.weights.get(phrase, 0) for phrase in counted)
+        assert found[doc_id].density == weight / (len(words) + 20)
+
+
+def test_no_qualifying_term_is_dropped_in_silence(spark):
+    rng, terms = random.Random(3), ["x" * 150, "yy"]
+    texts = [f"{prose(rng, 200)} {' '.join(terms) * (i < 30)}" for i in range(200)]
+    given = documents(spark, texts), labels(spark, [(i, int(i < 30)) for i in range(200)])
+    assert set(terms) <= set(learn_lexicon(*given).weights)
+    with pytest.raises(ValueError, match="max_terms"):
+        learn_lexicon(*given, max_terms=1)
+    with pytest.raises(ValueError, match="negative"):
+        Lexicon({"a": -1.0})
 
 
 def test_whole_words_weights_exceptions_and_length(spark):
