@@ -54,8 +54,8 @@ def with_contamination(
     exclusive. `item_ids` are sorted as strings.
 
     An automaton is built from about `max_automaton_bytes` of items, which bounds the broadcast and
-    the memory of a task: some 30 times as much for prose. A larger benchmark takes one more scan for
-    each such share.
+    the memory of a task: some 30 times as much for prose. A larger benchmark takes one more scan
+    for each such share.
 
     Null and empty texts have no words on either side, and an empty benchmark hits nothing. An item
     with a null id hits words but is not listed. Repeated items count once, repeated documents are

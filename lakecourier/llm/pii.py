@@ -9,13 +9,15 @@ reveal phone numbers in forms that no rule describes.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecourier.llm import tables
-from lakecourier.llm.expressions import let, merge_spans, positions, text_or_empty, total
+from lakecourier.llm.expressions import let, merge_spans, positions, quoted, text_or_empty, total
 from lakecourier.runtime import scratch
 
 # For each kind of seed: a sign that a text must hold, and the form of a match. The look-behinds
@@ -51,10 +53,11 @@ class Bootstrap:
 
     A pattern's confidence is the summed confidence of its instances over their number plus
     `smoothing`. It is trusted from `min_confidence` on, if it fits `min_support` known instances.
-    Instances are counted by distinct value, so copies of a document add nothing.
+    Instances are counted by distinct value, so copies of a document add nothing. Scoring goes on
+    until it finds no new instance. If `max_iterations` ends it before that, a warning says so.
     """
 
-    max_iterations: int = 3
+    max_iterations: int | None = None
     min_confidence: float = 0.7
     min_support: int = 5
     smoothing: float = 1.0
@@ -76,7 +79,8 @@ def find_personal_data(
 
     Only matches are shuffled to score the graph, with partial aggregation for common patterns. A
     null or empty text has no spans, and one of any length is searched whole. Rows are told apart
-    by id and text, so null and repeated ids are fine and every row is returned.
+    by id and text, so null and repeated ids are fine and every row is returned. An empty table
+    gives no rows.
     """
     keyed = docs.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), text_or_empty("text").alias("text")
@@ -98,7 +102,7 @@ def find_personal_data(
     # The hash is a column of its own, so that a caller who drops the text does not shuffle it.
     numbered = {f"_{i}": name for i, name in enumerate(docs.columns) if name != output}
     rows = docs.select(
-        *(F.col(f"`{name}`").alias(number) for number, name in numbered.items()),
+        *(F.col(quoted(name)).alias(number) for number, name in numbered.items()),
         F.col("doc_id").alias("row_id"),
         F.xxhash64("text").alias("row_hash"),
     )
@@ -109,6 +113,11 @@ def find_personal_data(
     )
 
 
+def may_hold_data(text: Column) -> Column:
+    """Every seed and every instance has a digit or an `@`, so other texts play no part."""
+    return text_or_empty(text).rlike(_CANDIDATE[0])
+
+
 def redact(text: Column, spans: Column) -> Column:
     """Replace each span by its kind in angle brackets, such as `<EMAIL>`. Null stays null.
 
@@ -187,7 +196,7 @@ def _mentions(keyed: DataFrame, min_length: int) -> DataFrame:
     matches = F.concat(*(_matches(F.col("text"), rule, *forms) for rule, forms in rules))
     in_rule = Window.partitionBy(*_KEY, "rule").orderBy("number")
     found = (
-        keyed.where(F.col("text").rlike("[0-9@]"))
+        keyed.where(may_hold_data(F.col("text")))
         .select(*_KEY, F.inline(matches))
         .repartition(*_KEY)
         .dropDuplicates([*_KEY, "rule", "number"])
@@ -218,7 +227,7 @@ def _spread_confidence(mentions: DataFrame, known: DataFrame, bootstrap: Bootstr
     # Decimals add up to the same in any order, so that reruns agree at the threshold.
     support = F.sum(F.col("confidence").cast("decimal(10, 9)")).cast("double")
     confidence = F.col("support") / (F.col("n_instances") + bootstrap.smoothing)
-    for _ in range(bootstrap.max_iterations):
+    for iteration in count(1):
         trusted = (
             edges.join(instances, "value")
             .groupBy("pattern", "kind")
@@ -241,4 +250,7 @@ def _spread_confidence(mentions: DataFrame, known: DataFrame, bootstrap: Bootstr
         instances = instances.select("value", "kind", "confidence")
         if not counts["new"]:
             break
+        if iteration == bootstrap.max_iterations:
+            warnings.warn(f"stopped after {iteration} iteration(s), with instances still appearing")
+            break
     return instances

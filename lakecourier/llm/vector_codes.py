@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecourier.llm import batches, tables
+from lakecourier.llm.expressions import quoted
 from lakecourier.runtime import tasks
 
 _FAR = np.iinfo(np.int64).max
@@ -86,7 +87,7 @@ def compress_vectors(
         rows = tables.save(rows.withColumn("code", assigned["code"]))
         entries = _moved_to_means(rows, entries)
     final = _assigned(rows, entries, F.col("grid"), F.col("code"))
-    result = rows.select(F.col("row").withField(f"`{output}`", final).alias("row"))
+    result = rows.select(F.col("row").withField(quoted(output), final).alias("row"))
     return result.select("row.*"), Codebooks(entries, scale)
 
 
