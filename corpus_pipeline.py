@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-corpus tables. All but the last return the columns that they were given.
+corpus tables. All but the last return the columns that they were given, whatever their names. In
+every stage texts of any length count whole, repeated rows each count, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecourier.llm import decontamination, language, mixing, pii, simhash, tables
+from lakecourier.llm.expressions import quoted
 from lakecourier.llm.queries import cycling_weight
 
 MIN_LANGUAGE_SCORE = 0.3
@@ -18,10 +20,12 @@ MIN_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, and drop texts that are clearly in none.
 
-    That includes null texts and those without letters, and all rows if none has a language. A kept
-    row whose `lang` is null gets the predicted one.
+    That includes null texts and those without letters. A kept row whose `lang` is null gets the
+    predicted one. If no row has a language there is nothing to judge by, and all other texts stay.
     """
-    labelled = language.with_language(_packed(docs), language.train(docs))
+    if not (model := language.train(docs)).languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = language.with_language(_packed(docs), model)
     kept = labelled.where(F.col("language.score") >= MIN_LANGUAGE_SCORE)
     return _unpacked(kept, lang=F.coalesce("row.lang", "language.lang"))
 
@@ -43,10 +47,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as `<EMAIL>`. Every row stays, and null stays null."""
-    found = pii.find_personal_data(_packed(docs))
+    is_suspect = pii.may_hold_data(F.col("text"))
+    found = pii.find_personal_data(_packed(docs.where(is_suspect)))
     redacted = found.withColumn("text", pii.redact(F.col("text"), F.col("personal_data")))
     n_chars = F.when(F.size("personal_data") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    return _unpacked(redacted, n_chars=n_chars)
+    return _unpacked(redacted, n_chars=n_chars).union(docs.where(~is_suspect))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,7 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _packed(docs: DataFrame) -> DataFrame:
     """Id and text, and all columns in `row`, where no operator's result can replace them."""
-    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns))
+    row = F.struct(*(F.col(quoted(name)) for name in docs.columns))
     return docs.select("doc_id", "text", row.withField("text", F.lit("")).alias("row"))
 
 
