@@ -17,7 +17,7 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 def with_all_columns(spark, texts: list, ids: list | None = None):
     """The columns of the corpus, some null, and extra ones named like the operators' results."""
-    names = ["language", "contamination", "personal_data", "mix"]
+    names = ["language", "contamination", "personal_data", "mix", "a`b"]
     extra = dict.fromkeys(names, ["own"] * len(texts))
     some = [[None, "en"][i % 2] for i in range(len(texts))]
     docs = documents(spark, texts, ids, lang=some, source=some, **extra)
@@ -54,6 +54,11 @@ def test_odd_rows_and_an_empty_table(spark, given_tables, name, n_rows):
     assert STAGES[name](spark, with_all_columns(spark, []), given_tables).collect() == []
 
 
+def test_a_corpus_without_any_language_keeps_its_texts(spark, given_tables):
+    docs = documents(spark, ["some words", "12", None], lang=[None] * 3)
+    assert [row.doc_id for row in STAGES["language_id"](spark, docs, given_tables).collect()] == [0]
+
+
 def test_the_mix_of_odd_rows_and_of_an_empty_table(spark, given_tables):
     texts = odd_texts()
     pieces = STAGES["source_mix"](spark, with_all_columns(spark, texts), given_tables).collect()
