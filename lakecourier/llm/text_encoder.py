@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from array import array
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ import pyarrow as pa
 from lakecourier.llm import batches
 
 # A worker forgets what it has encoded once that takes this much memory.
-MEMO_BYTES = 256 << 20
+MEMO_BYTES = 192 << 20
 # What Python needs for one remembered stretch, besides its text and its ids.
 _ENTRY_BYTES = 130
 
@@ -29,6 +29,12 @@ _ENTRY_BYTES = 130
 _WHITE_LEADS = b"\xc2\xe1\xe2\xe3"
 # Signs that often follow a word.
 _WORD_ENDS = b".,;:!?\n"
+# A word of Latin letters, which is one pre-token and can go straight to the tokenizer's model.
+_ONE_PRETOKEN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſ]+")
+# A byte-level model spells a byte as the character of that code, or if that is invisible as the
+# next one from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_SPELLING = [0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
 
 
 class TextEncoder:
@@ -46,6 +52,7 @@ class TextEncoder:
         self._memo, self._memo_bytes = {}, 0
         self._is_letter = _byte_set(string.ascii_letters.encode())
         self._opens_word, self._ends_word = _cutting_bytes(json.loads(definition))
+        self._model = self._tokenizer.model if self._opens_word.any() else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
@@ -58,21 +65,23 @@ class TextEncoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         stretches = batches.slices(data, cuts[:-1], cuts[1:]).dictionary_encode()
-        encoded = pa.array(self._ids_of(stretches.dictionary.to_pylist()), pa.large_binary())
+        if self._memo_bytes > MEMO_BYTES:
+            self._memo, self._memo_bytes = {}, 0
+        distinct, recall = stretches.dictionary.to_numpy(zero_copy_only=False), self._memo.get
+        encoded = pa.array([recall(one) or self._learn(one) for one in distinct], pa.large_binary())
         ids, ends = batches.flatten(encoded.take(stretches.indices))
         return ids.view(np.uint32), ends[np.searchsorted(cuts, offsets)] // 4
 
-    def _ids_of(self, stretches: list[bytes]) -> list[bytes]:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        found = list(map(self._memo.get, stretches))
-        for new in batched((n for n, ids in enumerate(found) if ids is None), 1024):
-            texts = [stretches[n].decode(errors="replace") for n in new]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for n, encoding in zip(new, encodings):
-                found[n] = self._memo[stretches[n]] = array("I", encoding.ids).tobytes()
-                self._memo_bytes += len(stretches[n]) + len(found[n]) + _ENTRY_BYTES
-        return found
+    def _learn(self, stretch: bytes) -> bytes:
+        text = stretch.decode(errors="replace")
+        if self._model and _ONE_PRETOKEN.fullmatch(text):
+            spelled = stretch.decode("latin-1").translate(_SPELLING)
+            ids = [token.id for token in self._model.tokenize(spelled)]
+        else:
+            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        packed = self._memo[stretch] = array("I", ids).tobytes()
+        self._memo_bytes += len(stretch) + len(packed) + _ENTRY_BYTES
+        return packed
 
 
 @lru_cache(maxsize=1)
@@ -89,7 +98,7 @@ def _cutting_bytes(config: dict) -> tuple[np.ndarray, np.ndarray]:
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or config.get("normalizer"))
-        and ord(" ") not in reserved
+        and not any(" " in token["content"] or token["content"].isalpha() for token in added)
         and not any(token[rule] for token in added for rule in ("lstrip", "rstrip", "single_word"))
     )
     if not has_fixed_cuts:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from pathlib import Path
 from typing import BinaryIO
@@ -102,10 +102,14 @@ def read_documents(spark: SparkSession, location: str, as_bytes: bool = False) -
     `ids` is an array, or with `as_bytes` little-endian unsigned 32-bit integers.
     """
     ids = "binary" if as_bytes else "array<bigint>"
-    added = StructType.fromDDL(f"doc_id bigint, start bigint, n_tokens bigint, ids {ids}")
-    shards = _index(spark, location)
-    dealt = tasks.balance(shards, "n_tokens", "file").select("file", "start")
-    return tasks.explode_batches(dealt, partial(_read_shard, as_bytes), ["file", "start"], added)
+    schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {ids}"
+    shards = tasks.balance(_index(spark, location), "n_tokens", "file").select("file", "start")
+
+    def read(rows: tasks.Batches) -> tasks.Batches:
+        for shard in chain.from_iterable(batch.to_pylist() for batch in rows):
+            yield from _read_shard(as_bytes, **shard)
+
+    return tasks.map_in_arrow(shards, read, schema)
 
 
 def read_windows(windows: DataFrame, location: str) -> DataFrame:
