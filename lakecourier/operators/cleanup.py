@@ -65,10 +65,10 @@ def discard(spark: SparkSession, folder: str) -> None:
         raise storage.NotOwned(f"{folder} is not in the run folder")
     if storage.stat(folder):
         top = listing.list_children(listing.roots_at(spark, folder)).where("path <> ''")
-        below = listing.list_children(top.select(paths.location().alias("root")))
-        parts = below.where("path <> '' OR NOT is_dir").select(paths.location().alias("location"))
-        dealt = tasks.spread(parts, "location")
-        tasks.run(tasks.extend_rows(dealt, _discard, ["location"], _RESULT))
+        inner = top.where("is_dir").select(paths.location().alias("root"))
+        parts = listing.list_children(inner).where("path <> ''").union(top.where("NOT is_dir"))
+        dealt, reads = tasks.spread(parts, "root", "path"), ["root", "path", "is_dir"]
+        tasks.run(tasks.extend_rows(dealt, partial(_discard, folder), reads, _RESULT))
         storage.discard(folder)
 
 
@@ -156,14 +156,18 @@ def _delete_folder(
         return is_deleted, error
     own_folder = storage.parent_of(location) if is_recorded else run_folder
     try:
-        # In an object store a folder is gone with its last object.
-        if not storage.renames_folders(location) and not storage.stat(location):
-            return True, None
+        # In an object store nobody makes a folder. It comes and goes with its objects.
+        if not storage.renames_folders(location) and not storage.is_within(location, own_folder):
+            return storage.stat(location) is None, None
         return storage.remove_if_empty(location, own_folder), None
     except OSError as failure:
         return False, str(failure)
 
 
-def _discard(location: str) -> tuple:
-    storage.discard(location)
+def _discard(own_folder: str, root: str, path: str, is_dir: bool) -> tuple:
+    """A link counts as a file, and so is never followed."""
+    if is_dir:
+        storage.discard(f"{root}/{path}")
+    else:
+        storage.remove_file(f"{root}/{path}", own_folder)
     return True, None

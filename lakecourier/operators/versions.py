@@ -124,16 +124,8 @@ def prepare(release: Release) -> Release:
 
     due = release.due().select("target_root", "mode", "version")
     new = skew.lookup(release.staged, due, ["target_root"])
-    new = new.where("mode <> 'append' OR NOT is_released")
-    copies = tasks.extend_rows(
-        tasks.balance(new, "length", "root", "path"),
-        _copy,
-        ["root", "target_root", "version", "path", "length"],
-        "path string, error string",
-    )
-    copies = scratch.save(copies)
+    copies = _copy_files(new.where("mode <> 'append' OR NOT is_released"))
     stored = copies.where("error IS NULL")
-    ownership.record(stored.select(paths.location("target_root").alias("location")))
     release = release.without_failed(copies)
 
     folder = ["target_root", "partition_name"]
@@ -188,6 +180,28 @@ def retire(roots: DataFrame, on_error: scratch.OnError = "raise") -> DataFrame:
     return object_swap.take_out(files.join(needed, ["root", "path"], "left_anti"), on_error)
 
 
+def _copy_files(staged: DataFrame) -> DataFrame:
+    """Copy what a stopped run has not copied yet, which is also all that becomes this run's own.
+
+    Returns the files with their new `path` and any `error`.
+    """
+    placed = tasks.extend_rows(
+        tasks.spread(staged.withColumn("source", paths.location()), "source"),
+        _place,
+        ["target_root", "version", "path", "length"],
+        "path string, is_there boolean",
+    )
+    placed, counts = scratch.save_counting(placed, missing="NOT is_there")
+    there = placed.where("is_there").withColumn("error", F.lit(None).cast("string"))
+    if not counts["missing"]:
+        return there
+    missing = placed.where("NOT is_there").withColumn("location", paths.location("target_root"))
+    dealt, reads = tasks.balance(missing, "length", "source"), ["source", "location", "length"]
+    copies = scratch.save(tasks.extend_rows(dealt, _copy, reads, "error string"))
+    ownership.record(copies.where("error IS NULL"))
+    return skew.stack(copies, there)
+
+
 def _by_target(rows: DataFrame) -> DataFrame:
     return rows.drop("root").withColumnRenamed("target_root", "root")
 
@@ -215,16 +229,19 @@ def _is_stored(target_root: str, version: str | None) -> tuple:
     return (bool(version and manifests.stored(target_root, version)),)
 
 
-def _copy(root: str, target_root: str, version: str, path: str, length: int) -> tuple:
-    location = storage.tagged(f"{target_root}/{path}", f"{version} {path}")
+def _place(target_root: str, version: str, path: str, length: int) -> tuple:
+    stored_as = storage.tagged(path, f"{version} {path}")
+    return stored_as, storage.file_length(f"{target_root}/{stored_as}") == length
+
+
+def _copy(source: str, location: str, length: int) -> tuple:
     try:
+        storage.copy(source, location)
         if storage.file_length(location) != length:
-            storage.copy(f"{root}/{path}", location)
-            if storage.file_length(location) != length:
-                raise OSError("it has changed since it was listed")
+            raise OSError("it has changed since it was listed")
     except OSError as error:
-        return path, f"{root}/{path}: {error}"
-    return location[len(target_root) + 1 :], None
+        return (f"{source}: {error}",)
+    return (None,)
 
 
 def _switch(target_root: str, version_id: str, error: str | None) -> tuple:

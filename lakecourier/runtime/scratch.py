@@ -41,8 +41,13 @@ class StepFailed(RuntimeError):
 
 def qualify(spark: SparkSession, location: str) -> str:
     """Spell out a location's file system, so that Spark and Python tasks mean the same place."""
-    if not storage.renames_folders(location):
+    location = _with_scheme(spark, location)
+    if storage.mounted_path(location) is None:
         storage.configure(StoreSettings.of(spark))
+    return location
+
+
+def _with_scheme(spark: SparkSession, location: str) -> str:
     if not location or location.startswith("file:") or re.match(r"\w+://[^/]", location):
         return storage.normalize(location)
     context = spark.sparkContext

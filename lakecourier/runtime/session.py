@@ -17,6 +17,9 @@ def build_session(
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One user has the application, so generated classes can be shared by all its queries.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     if local_cores:
         config["spark.master"] = f"local[{local_cores}]"

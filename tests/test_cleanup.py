@@ -57,3 +57,14 @@ def test_a_link_is_removed_but_not_followed(spark, own, tmp_path):
     (own / "link").symlink_to(tmp_path)
     cleanup.prune_staging(roots(spark, own))
     assert (read_tree(own), read_tree(tmp_path)) == ({}, {"f": b"1"})
+
+
+def test_discarding_stays_inside_the_run_folder(spark, own, tmp_path):
+    make_tree(tmp_path, foreign := {"d/f": b"1"})
+    make_tree(own, STAGING)
+    for link in ("link", "k=1/link", "k=1/s/link"):
+        (own / link).symlink_to(tmp_path)
+    cleanup.discard(spark, f"file:{own}")
+    with pytest.raises(PermissionError):
+        cleanup.discard(spark, f"file:{tmp_path}")
+    assert not own.exists() and read_tree(tmp_path) == foreign

@@ -97,3 +97,19 @@ def test_a_missing_secret_is_named(command, monkeypatch):
     monkeypatch.delenv("AWS_SECRET_ACCESS_KEY")
     with pytest.raises(SystemExit, match="AWS_SECRET_ACCESS_KEY"):
         command(f"archive-and-deliver --input rows --staging s --by k {STORE}")
+
+
+def test_a_version_is_released_ingested_and_rolled_back(command, spark, tmp_path):
+    spark.read.parquet(f"{tmp_path}/rows").write.partitionBy("k").parquet(f"{tmp_path}/s/t")
+    spark.sql("SELECT 't' root, 'append' publish_mode").write.parquet(f"{tmp_path}/settings")
+    spark.sql("SELECT 'p' producer_id, 'made-up' signature").write.parquet(f"{tmp_path}/producers")
+    areas = "--settings settings --staging s --archive-area a --target lake"
+    assert command(f"release-versions {areas} {CONSUMER} --rate 100") == 0
+
+    spark.read.json(f"{tmp_path}/sent/api/log").write.parquet(f"{tmp_path}/notices")
+    loading = "--notices notices --producers producers --schema id:bigint --partition-column k"
+    assert command(f"ingest-archives {loading} --table loaded --dry-run sent") == 0
+    assert pq.read_table("loaded").num_rows == pq.read_table("lake/t").num_rows == 3
+
+    assert command("roll-back --target lake --output undone") == 0
+    assert pq.read_table("undone")["version"].to_pylist() == ["base"]
