@@ -2,7 +2,8 @@
 
 A text is cut into pre-tokens, which no token crosses. The best segmentation of a prefix does not
 depend on what follows it, so each task puts the distinct pre-tokens of a batch into a trie and
-computes one forward score per node. No text is shuffled.
+computes one forward score per node. Nor does a token cross two bytes that are neighbours in no
+piece, so pre-tokens are cut there too, and unspaced scripts share nodes. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from lakecourier.llm import batches
 
 WORD_MARK = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# Longer pre-tokens, such as encoded blobs, share next to nothing and are scored on their own.
-MAX_SHARED_BYTES = 64
+# A longer stretch without any cut, such as one letter over and over, is a path without branches. It
+# gets the same forward pass on its own, a hundred times faster than at one node per level.
+MAX_SHARED_BYTES = 1024
 
 
 @dataclass(frozen=True)
@@ -65,17 +67,26 @@ class Segmenter:
         steps = sorted((states[p[:-1]] << 8 | p[-1], state) for p, state in states.items() if p)
         self.step_keys, self.step_states = np.array([*steps, (1 << 62, -1)]).T.copy()
         self.state_scores = np.array([*(self.scores[prefix] for prefix in states), -math.inf])
+        self.are_apart = np.ones((256, 256), bool)
+        for pair in {tuple(prefix[-2:]) for prefix in states if len(prefix) > 1}:
+            self.are_apart[pair] = False
 
     def count(self, pretokens: pa.Array) -> np.ndarray:
         """The number of tokens in each of these byte strings."""
         data, offsets = batches.flatten(pretokens)
-        lengths, order = np.diff(offsets), pc.sort_indices(pretokens).to_numpy()
-        counts = np.zeros(len(pretokens), np.int32)
-        shared = order[(lengths[order] > 0) & (lengths[order] <= MAX_SHARED_BYTES)]
-        counts[shared] = self._count_in_trie(data, offsets[shared], lengths[shared])
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self.are_apart[data[:-1], data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        stretches = batches.slices(data, cuts[:-1], cuts[1:]).dictionary_encode()
+        distinct, bounds = batches.flatten(stretches.dictionary)
+        lengths, order = np.diff(bounds), pc.sort_indices(stretches.dictionary).to_numpy()
+        counts, shared = np.zeros(len(order), np.int64), order[lengths[order] <= MAX_SHARED_BYTES]
+        counts[shared] = self._count_in_trie(distinct, bounds[shared], lengths[shared])
         for long in np.flatnonzero(lengths > MAX_SHARED_BYTES):
-            counts[long] = self.count_alone(pretokens[long].as_py())
-        return counts
+            counts[long] = self.count_alone(stretches.dictionary[long].as_py())
+        totals = np.append(0, np.cumsum(counts[stretches.indices.to_numpy()]))
+        return np.diff(totals[np.searchsorted(cuts, offsets)])
 
     def count_alone(self, pretoken: bytes) -> int:
         """The forward pass over one pre-token, in constant memory."""

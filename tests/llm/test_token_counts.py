@@ -38,7 +38,7 @@ def test_the_likeliest_segmentation_counts():
 def test_sharing_prefixes_changes_no_count():
     segmenter = Segmenter(SMALL)
     words = ["".join(signs).encode() for n in range(6) for signs in product("▁abé", repeat=n)]
-    words += [b"ab" * 32, b"ab" * 32 + b"b", b"\xff\xc3"]
+    words += [b"ab" * 32, b"ab" * 32 + b"b", b"\xff\xc3", b"ab" * 600, "語ab".encode() * 600]
     assert segmenter.count(pa.array(words)).tolist() == list(map(segmenter.count_alone, words))
 
 
