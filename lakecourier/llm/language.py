@@ -42,6 +42,7 @@ SCRIPT_RANGES = {
 N_SCRIPTS = len(SCRIPT_RANGES) + 1
 NGRAM_SIZES = (1, 2, 3, 4)
 N_FEATURES = 1 << 16
+MAX_LANGUAGES = 256
 # Bytes of distinct words whose n-grams are hashed at once, few enough for the processor's cache.
 CHUNK_BYTES = 1 << 16
 
@@ -67,7 +68,7 @@ def train(
     text: str = "text",
     lang: str = "lang",
     min_script_share: float = 0.01,
-    max_languages: int = 256,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
     """Count the n-grams and scripts of all rows that have a language and a letter.
 

@@ -59,10 +59,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken")
 
 
-def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def languages(
+    spark: SparkSession, data_dir: str, max_languages: int = language.MAX_LANGUAGES
+) -> DataFrame:
     """Each document's language, from a model that has not seen a third of them."""
     docs = load(spark, data_dir, "documents").withColumn("held_out", in_fold("doc_id", 3, 1))
-    model = language.train(docs.where("NOT held_out"))
+    model = language.train(docs.where("NOT held_out"), max_languages=max_languages)
     return language.with_language(docs, model).select(
         "doc_id",
         "held_out",
