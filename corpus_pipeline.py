@@ -17,13 +17,15 @@ from lakecourier.llm.queries import cycling_weight
 MIN_LANGUAGE_SCORE = 0.3
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, max_languages: int = language.MAX_LANGUAGES
+) -> DataFrame:
     """Learn the languages from the labelled rows, and drop texts that are clearly in none.
 
     That includes null texts and those without letters. A kept row whose `lang` is null gets the
     predicted one. If no row has a language there is nothing to judge by, and all other texts stay.
     """
-    if not (model := language.train(docs)).languages:
+    if not (model := language.train(docs, max_languages=max_languages)).languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     labelled = language.with_language(_packed(docs), model)
     kept = labelled.where(F.col("language.score") >= MIN_LANGUAGE_SCORE)
