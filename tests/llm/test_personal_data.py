@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakecourier.llm import pii, queries
@@ -76,7 +77,32 @@ def test_patterns_discover_identifiers_over_two_iterations(spark):
     assert not found[76].personal_data[0].is_seed
     assert found[77].personal_data == found[78].personal_data == []
     once = pii.Bootstrap(max_iterations=1, min_confidence=0.6)
-    assert by_id(pii.find_personal_data(docs, bootstrap=once))[76].personal_data == []
+    with pytest.warns(UserWarning, match="still appearing"):
+        assert by_id(pii.find_personal_data(docs, bootstrap=once))[76].personal_data == []
+
+
+def test_precision_and_recall_of_discovery_at_the_default_settings(spark):
+    """Each context holds so many seeds, numbers that no rule knows, and harmless codes.
+
+    Only in the first two are the seeds a large enough share for the pattern to be trusted.
+    """
+    contexts = {
+        "ring me on": (90, 10, 0),
+        "my mobile is": (80, 18, 2),
+        "reach us under": (20, 12, 0),
+        "see order number": (6, 0, 94),
+    }
+    forms = ("+44 20 7946 {:04d}", "020/7946-{:04d}", "SKU-{:05d}")
+    rng, planted = random.Random(7), []
+    for context, counts in contexts.items():
+        planted += [(context, form) for form, n in zip(forms, counts) for _ in range(n)]
+    texts = [
+        f"{prose(rng, 9)} {context} {form.format(n)} {prose(rng, 9)}"
+        for n, (context, form) in enumerate(planted)
+    ]
+    found = by_id(pii.find_personal_data(documents(spark, texts)), "personal_data")
+    discovered = [planted[n][1] for n, spans in found.items() for span in spans if not span.is_seed]
+    assert [discovered.count(form) for form in forms] == [0, 28, 2]
 
 
 def test_given_seeds_teach_a_new_kind_but_copies_do_not(spark):
