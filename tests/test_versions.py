@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakecourier.jobs import versioned_release
 from lakecourier.jobs.consumer import DRY_RUN_BUCKET, Consumer
+from lakecourier.jobs.release import release_folders
 from lakecourier.operators import publishing, rewriting, staging, versions
 from lakecourier.runtime import tasks
 from lakecourier.sources import listing, manifests, storage
@@ -108,6 +109,15 @@ def test_the_publishers_use_versions_in_an_object_store(spark, store):
     assert sorted(shelved.values()) == [b"0", b"1", b"1", b"s"]
 
 
+def test_the_folder_release_overwrites_in_an_object_store(spark, store, own):
+    make_tree(store.keys / "target/t", OLD)
+    make_tree(own, {"staging/t/k=1/f": b"new"})
+    areas = f"{own}/staging", f"{own}/archives", f"{store.location}/target"
+    report = release_folders(spark, *areas, Consumer.dry_run(f"{own}/c"), overwrite=True)
+    assert report.first().status == "released" and seen(spark, store) == {"t": [b"new"]}
+    assert not (own / "staging/t/k=1/f").exists()
+
+
 def test_a_version_is_not_switched_over_someone_elses(spark, own):
     make_tree(own, {"one/k=1/f": b"1", "two/k=1/f": b"2"})
     entries = listing.walk(pairs(spark, (own / "one", own / "t"), (own / "two", own / "t")))
