@@ -61,12 +61,15 @@ def with_stored_values(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: hive.stored_value(name) for name in texts})
 
 
-def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+def read_table(
+    spark: SparkSession, location: str, schema: StructType, version_id: str | None = None
+) -> DataFrame:
     """Read a partitioned table in its declared column order. A missing one has no rows.
 
     The schema keeps partition values such as `0042` as text, and tars and marker files between
     the Parquet files are passed over. Of a table that is published as versions, one whole version
-    is read; Spark is given its files by name, in place of the list that it would make itself.
+    is read, the current one unless `version_id` names another. Spark is given its files by name, in
+    place of the list that it would make itself.
     """
     location = scratch.qualify(spark, location)
     reader = spark.read.schema(schema).option("pathGlobFilter", "*.parquet")
@@ -74,7 +77,10 @@ def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
     if storage.stat(location) and not manifests.is_versioned(location):
         rows = reader.parquet(location)
     # Asked again, since a first release may have begun to store files while Spark listed them.
-    if version := manifests.current(location):
+    version = manifests.stored(location, version_id) if version_id else manifests.current(location)
+    if version_id and not version:
+        raise FileNotFoundError(f"{location} has no version {version_id}")
+    if version:
         files = [
             re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", file)
             for file in manifests.locations(location, version)

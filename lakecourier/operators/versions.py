@@ -9,8 +9,11 @@ This needs no rename, so it works in object stores. A release takes four steps.
 
 A version's id is a hash of its parent and its staged files, and its files are named after it. So a
 restart arrives at the same names and doubles nothing. Each manifest also says which staged file a
-file came from, so staged files that are still there after a switch are not released again. A table
-must have one publisher at a time. See `sources.manifests` for the layout and for reading.
+file came from, so staged files that are still there after a switch are not released again.
+
+A table should have one publisher at a time. Still, a switch or rollback happens only from the
+version that it was planned on, so one that comes late fails instead of undoing another's release;
+`storage.update` says where that is atomic. See `sources.manifests` for the layout and for reading.
 """
 
 from __future__ import annotations
@@ -160,7 +163,7 @@ def roll_back(roots: DataFrame, on_error: scratch.OnError = "raise") -> DataFram
     adds = "undone string, version string, error string"
     # Saved before any write, or a repeated task would go back two versions.
     steps = scratch.save(tasks.extend_rows(tasks.spread(roots, "root"), _step_back, ["root"], adds))
-    reads = ["root", "version", "error"]
+    reads = ["root", "undone", "version", "error"]
     restored = tasks.extend_rows(tasks.spread(steps, "root"), _restore, reads, "error string")
     return scratch.save_receipts(restored, "rolling back", on_error)
 
@@ -248,12 +251,9 @@ def _switch(target_root: str, version_id: str, error: str | None) -> tuple:
     if error:
         return (error,)
     try:
-        version, now = manifests.stored(target_root, version_id), manifests.current(target_root)
-        if version is None:
+        if (version := manifests.stored(target_root, version_id)) is None:
             raise OSError(f"version {version_id} is not prepared")
-        if (now and now.id) not in (version.id, version.parent):
-            raise OSError("someone else has published it meanwhile")
-        manifests.switch(target_root, version)
+        manifests.switch_from(target_root, version.parent, version)
     except OSError as failure:
         return (f"{target_root}: {failure}",)
     return (None,)
@@ -267,10 +267,10 @@ def _step_back(root: str) -> tuple:
     return (now.id, now.parent, None) if now and now.parent else (None, None, None)
 
 
-def _restore(root: str, version_id: str | None, error: str | None) -> tuple:
+def _restore(root: str, undone: str | None, version_id: str | None, error: str | None) -> tuple:
     try:
         if version_id and (version := manifests.stored(root, version_id)):
-            manifests.switch(root, version)
+            manifests.switch_from(root, undone, version)
         elif version_id:
             raise FileNotFoundError(f"version {version_id} is gone")
     except OSError as failure:
@@ -280,5 +280,5 @@ def _restore(root: str, version_id: str | None, error: str | None) -> tuple:
 
 def _cut_history(root: str) -> tuple:
     if version := manifests.current(root):
-        manifests.switch(root, version._replace(parent=None))
+        manifests.switch_from(root, version.id, version._replace(parent=None))
     return (version and version.id,)

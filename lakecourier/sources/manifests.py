@@ -60,6 +60,19 @@ def switch(root: str, version: Version) -> None:
     _write_record(f"{root}/{POINTER}", version)
 
 
+def switch_from(root: str, expected: str | None, version: Version) -> None:
+    """`switch`, but only from the `expected` version. Doing it twice is no error."""
+    pointer = f"{root}/{POINTER}"
+
+    def if_expected(content: bytes | None) -> bytes:
+        now = None if content is None else _decode(pointer, content).id
+        if now not in (expected, version.id):
+            raise OSError("someone else has published it meanwhile")
+        return _encode(version)
+
+    storage.update(pointer, if_expected)
+
+
 def is_bookkeeping() -> Column:
     return paths.first_segment() == FOLDER
 
@@ -75,10 +88,20 @@ def list_current(roots: DataFrame) -> DataFrame:
     heads = scratch.save(_with_version(tasks.spread(roots, "root")))
     plain = walked.where(~is_bookkeeping()).select("root", "path", "length")
     plain = skew.lookup(plain, heads.where("version IS NULL").drop("shards"), ["root"])
-    shards = heads.withColumn("shard", F.explode("shards")).drop("shards")
+    return skew.stack(list_versions(heads), plain)
+
+
+def history(roots: DataFrame) -> DataFrame:
+    """Each `root`'s current `version` and those before it, with `age` from 0, `parent`, `shards`."""
+    adds = "age int, version string, parent string, shards array<bigint>"
+    return scratch.save(tasks.explode_rows(tasks.spread(roots, "root"), _lineage, ["root"], adds))
+
+
+def list_versions(versions: DataFrame) -> DataFrame:
+    """The files of each `root`'s `version`, whose `shards` are read by many tasks."""
+    shards = versions.withColumn("shard", F.explode("shards")).drop("shards")
     reads = ["root", "version", "shard"]
-    named = tasks.explode_rows(tasks.spread(shards, *reads), _files_in, reads, _FILE)
-    return skew.stack(named.drop("shard"), plain)
+    return tasks.explode_rows(tasks.spread(shards, *reads), _files_in, reads, _FILE).drop("shard")
 
 
 def locations(root: str, version: Version) -> Iterator[str]:
@@ -123,6 +146,14 @@ def _head(root: str) -> tuple:
     return (version.id, version.shards) if (version := current(root)) else (None, None)
 
 
+def _lineage(root: str) -> Iterator[tuple]:
+    version, seen = current(root), set()
+    while version and version.id not in seen:
+        yield len(seen), *version
+        seen.add(version.id)
+        version = version.parent and stored(root, version.parent)
+
+
 def _record_path(version_id: str) -> str:
     return f"{FOLDER}/{version_id}/version.json"
 
@@ -134,16 +165,24 @@ def _shard_path(version_id: str, shard: int) -> str:
 def _read_record(location: str) -> Version | None:
     if storage.stat(location) is None:
         return None
+    with storage.open_file(location) as source:
+        return _decode(location, source.read())
+
+
+def _encode(version: Version) -> bytes:
+    return json.dumps(version._asdict()).encode()
+
+
+def _decode(location: str, content: bytes) -> Version:
     try:
-        with storage.open_file(location) as source:
-            return Version(**json.loads(source.read()))
+        return Version(**json.loads(content))
     except (ValueError, TypeError):
         raise OSError(f"{location} is damaged") from None
 
 
 def _write_record(location: str, version: Version) -> None:
     with storage.write_atomically(location) as out:
-        out.write(json.dumps(version._asdict()).encode())
+        out.write(_encode(version))
 
 
 def _files_in(root: str, version_id: str, shard: int) -> Iterator[tuple]:

@@ -1,8 +1,8 @@
 """The requests to an S3-compatible store that `pyarrow.fs` does not offer, for use inside tasks.
 
-These are multipart uploads that several tasks share or that outlive their task, and listings that
-come page by page from any key on. Whatever is sent is hashed on its way out and compared with the
-hash that the store reports.
+These are multipart uploads that several tasks share or that outlive their task, conditional writes,
+and listings that come page by page from any key on. Whatever is sent is hashed on its way out and
+compared with the hash that the store reports.
 """
 
 from __future__ import annotations
@@ -26,9 +26,13 @@ from lakecourier.sources.http import Request, Response, Transport, with_retries
 # The most parts that S3 allows in one upload.
 MAX_PARTS = 10_000
 PART_BYTES = 32 << 20
+# How often an update begins anew because another writer came first.
+UPDATE_ATTEMPTS = 5
 
 # Gives the bytes to send, anew for each attempt.
 Pieces = Callable[[], Iterable[bytes]]
+# Gives a file's new content from its old one, which is None if there is no file yet.
+Change = Callable[[bytes | None], bytes]
 
 
 class StoreError(OSError):
@@ -112,23 +116,66 @@ class Client:
         return f"{endpoint}{path}?{parameters}&X-Amz-Signature={signature.hex()}"
 
     def call(
-        self, method: str, key: str | None, query: Mapping | None = None, body: bytes | None = None
+        self,
+        method: str,
+        key: str | None,
+        query: Mapping | None = None,
+        body: bytes | None = None,
+        headers: Mapping[str, str] | None = None,
     ) -> Response:
         url = self.url(method, key, query or {}, datetime.now(UTC))
-        return _accepted(with_retries(lambda: self.transport.send(Request(method, url, {}, body))))
-
-    def put(self, key: str, pieces: Pieces, length: int, query: Mapping | None = None) -> str:
+        request = Request(method, url, dict(headers or {}), body)
+        return _accepted(with_retries(lambda: self.transport.send(request)))
+
+    def put(
+        self,
+        key: str,
+        pieces: Pieces,
+        length: int,
+        query: Mapping | None = None,
+        condition: Mapping[str, str] | None = None,
+    ) -> str:
         """Store `length` bytes, check them, and return their ETag."""
         url, bodies = self.url("PUT", key, query or {}, datetime.now(UTC)), []
+        headers = {"Content-Length": str(length), **(condition or {})}
 
         def attempt() -> Response:
             bodies.append(body := Hashed(_Joined(pieces())))
-            return self.transport.send(Request("PUT", url, {"Content-Length": str(length)}, body))
+            return self.transport.send(Request("PUT", url, headers, body))
 
         response = _accepted(with_retries(attempt))
         verify(response, bodies[-1].md5.hexdigest())
         return response.headers.get("etag", "")
 
+    def update(self, key: str, change: Change) -> None:
+        """Replace a small object by `change` of it, on condition that it is still the one read."""
+        for _ in range(UPDATE_ATTEMPTS):
+            old, condition = self._read_for_update(key)
+            if (new := change(old)) == old:
+                return
+            try:
+                self.put(key, lambda: [new], len(new), condition=condition)
+            except StoreError as error:
+                if error.status in (409, 412):
+                    continue
+                # With 501 a store says that it has no conditional writes.
+                if error.status != 501:
+                    raise
+                self.put(key, lambda: [new], len(new))
+            return
+        raise StoreError(412, "other writers keep changing the object")
+
+    def _read_for_update(self, key: str) -> tuple[bytes | None, dict[str, str]]:
+        try:
+            held = self.call("GET", key, headers={"Range": f"bytes=0-{PART_BYTES}"})
+        except StoreError as error:
+            if error.status != 404:
+                raise
+            return None, {"If-None-Match": "*"}
+        if len(held.body) > PART_BYTES:
+            raise OSError("the object is too large to be updated")
+        return held.body, {"If-Match": etag} if (etag := held.headers.get("etag")) else {}
+
     def begin(self, key: str) -> Upload:
         response = self.call("POST", key, {"uploads": ""})
         if not (upload_id := _fields(_parsed(response)).get("UploadId")):

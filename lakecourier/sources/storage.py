@@ -8,6 +8,7 @@ the settings allow an `s3.Client`, objects are listed and written whole through
 from __future__ import annotations
 
 import errno
+import fcntl
 import hashlib
 import io
 import os
@@ -289,6 +290,42 @@ def write_atomically(location: str) -> Iterator[BinaryIO]:
         raise
 
 
+def update(location: str, change: s3.Change) -> None:
+    """Replace a small file by `change` of its content, which may raise and may be called again.
+
+    No other update comes between the read and the write where storage can ensure that: by a
+    conditional PUT through an `object_client`, or by a lock on a mounted folder.
+    """
+    if stored := object_client(location):
+        client, key = stored
+        client.update(key, change)
+        return
+    with _locked(parent_of(location)):
+        old = None
+        if stat(location):
+            with open_file(location) as source:
+                old = source.read()
+        if (new := change(old)) != old:
+            with write_atomically(location) as out:
+                out.write(new)
+
+
+@contextmanager
+def _locked(folder: str) -> Iterator[None]:
+    """Hold a mounted folder's lock, if its file system has locks. It ends with a lost process."""
+    if (path := mounted_path(folder)) is None:
+        yield
+        return
+    make_folder(folder)
+    descriptor = os.open(path, os.O_RDONLY)
+    try:
+        with suppress(OSError):
+            fcntl.flock(descriptor, fcntl.LOCK_EX)
+        yield
+    finally:
+        os.close(descriptor)
+
+
 def make_folder(location: str) -> None:
     if (path := mounted_path(location)) is not None:
         os.makedirs(path, exist_ok=True)

@@ -111,6 +111,8 @@ class FakeStore(KeysInFolder):
                 return Response(204)
             case "PUT", _ if key:
                 file = upload / query["partNumber"] if "uploadId" in query else self.keys / key
+                if not _meets_conditions(file, request.headers):
+                    return Response(412)
                 return self._put(f"{key}#{query.get('partNumber', '')}", file, request.body.read())
         return self._get(key, request.headers) if key else Response(200)
 
@@ -185,6 +187,12 @@ def _etag(body: bytes) -> str:
     return f'"{hashlib.md5(body).hexdigest()}"'
 
 
+def _meets_conditions(file: Path, headers: dict[str, str]) -> bool:
+    if "If-Match" in headers:
+        return file.is_file() and headers["If-Match"] == _etag(file.read_bytes())
+    return "If-None-Match" not in headers or not file.exists()
+
+
 def _page(elements) -> Response:
     return Response(200, f'<Result xmlns="urn:made-up">{"".join(elements)}</Result>'.encode())
 
