@@ -17,7 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lakecourier.jobs import archive, deliver, ingest, offload, release, versioned_release
+from lakecourier.jobs import archive, deliver, ingest, offload, recall, release, versioned_release
 from lakecourier.jobs import republish as cycle
 from lakecourier.jobs.consumer import Consumer
 from lakecourier.operators import archiving, cataloging, outbox, publishing
@@ -25,6 +25,7 @@ from lakecourier.operators.announcing import Api, Producer
 from lakecourier.operators.archiving import Placement
 from lakecourier.operators.objects import Bucket
 from lakecourier.queries import archives, lake, people, store
+from lakecourier.reports import releases
 from lakecourier.runtime import scratch, tasks
 from lakecourier.runtime.session import build_session
 from lakecourier.sources import listing
@@ -172,6 +173,11 @@ def roll_back(spark: SparkSession, args: Arguments) -> DataFrame:
     return versioned_release.roll_back(spark, args.target)
 
 
+def release_history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show what each versioned release in a target area changed, and whether its files are whole."""
+    return releases.release_history(listing.tables_in(spark, args.target))
+
+
 def offload_partitions(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy cold partitions to their buckets, prove the copies, and record which files may go."""
     tables = (_read(spark, path) for path in (args.settings, args.buckets))
@@ -180,6 +186,13 @@ def offload_partitions(spark: SparkSession, args: Arguments) -> DataFrame:
     )
 
 
+def recall_table(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring a table's offloaded files back from their buckets, checked against the record."""
+    wanted, buckets = listing.roots_at(spark, args.table), _read(spark, args.buckets)
+    receipts = recall.recall_partitions(wanted, buckets, args.record, _store(spark, args))
+    return scratch.save_receipts(receipts, "recalling", "raise")
+
+
 def ingest_archives(spark: SparkSession, args: Arguments) -> DataFrame:
     """Download the announced archives and load their rows into a table, each archive once."""
     tables = (_read(spark, path) for path in (args.notices, args.producers))
@@ -307,9 +320,11 @@ def _parser() -> argparse.ArgumentParser:
     versioned = _options("settings", "staging", "archive-area", "target", prepare_only=early)
     add(release_versions, versioned, *consumer)
     add(roll_back, _options("target"))
+    add(release_history, _options("target"))
     cutoff = {"type": datetime.fromisoformat, "required": True, "help": "an ISO time, in UTC"}
     cold = _options("target", "settings", "buckets", "record", before=cutoff)
     add(offload_partitions, cold, network)
+    add(recall_table, _options("table", "buckets", "record"), network)
     loading = _options("notices", "producers", "table", "schema", "partition-column")
     add(ingest_archives, loading, network)
     by_name = add(query, _options("data-dir"))
