@@ -24,6 +24,8 @@ from lakecourier.runtime import ownership, scratch, tasks
 from lakecourier.sources import listing, manifests, storage
 
 ROWS_PER_FILE = 1_000_000
+# The most partitions that a filter names one by one.
+MAX_NAMED_PARTITIONS = 10_000
 # Rewritten partitions wait here, inside their table, until they are swapped in.
 REWRITTEN = "_rewritten"
 # Among them, the table of all partitions that the rewrite replaces or takes out.
@@ -159,10 +161,14 @@ def _field_paths(fields: Iterable[pa.Field], above: tuple = ()) -> Iterator[tupl
 def _in_partitions(rows: DataFrame, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
     """The rows of some partitions, by a filter, so that no other folder is read.
 
-    The list is shorter than the index of files that Spark holds for any scan of the table.
+    If they are too many to name, the filter is their range, and a join picks them out of it.
     """
-    folders = wanted.select(hive.folder_of(by)).collect()
-    return rows.where(hive.folder_of(by).isin([folder for (folder,) in folders]))
+    folders = wanted.select(hive.folder_of(by).alias("_folder"))
+    if len(named := folders.take(MAX_NAMED_PARTITIONS + 1)) <= MAX_NAMED_PARTITIONS:
+        return rows.where(hive.folder_of(by).isin([folder for (folder,) in named]))
+    is_in_range = F.col("_folder").between(*folders.agg(F.min("_folder"), F.max("_folder")).first())
+    candidates = rows.withColumn("_folder", hive.folder_of(by)).where(is_in_range)
+    return skew.lookup(candidates, folders, ["_folder"], "left_semi").drop("_folder")
 
 
 def _swap_in(rewritten: str, target: str, touched: DataFrame) -> DataFrame:

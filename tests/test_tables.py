@@ -187,3 +187,11 @@ def test_a_rewrite_that_would_lose_a_nested_field_is_refused(spark, own, wrap):
     with pytest.raises(ValueError, match="street"):
         rewriting.upsert(narrow, target, ["k"], ["id"], ["id"])
     rewriting.compact(spark, target, whole.schema, ["k"])
+
+
+@pytest.mark.parametrize("most_named", [2, 3])
+def test_partitions_are_picked_alike_by_name_and_by_join(spark, monkeypatch, most_named):
+    monkeypatch.setattr(rewriting, "MAX_NAMED_PARTITIONS", most_named)
+    rows = spark.sql("SELECT * FROM VALUES ('a/b'), ('b'), ('é'), ('é'), ('😀'), (NULL) t(k)")
+    wanted = spark.sql("SELECT * FROM VALUES ('a/b'), ('é'), (NULL) t(k)")
+    assert bag(rewriting._in_partitions(rows, wanted, ["k"])) == {("a/b",): 1, ("é",): 2, (None,): 1}
