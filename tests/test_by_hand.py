@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
 from lakecourier.queries import lake, store
+from tests import tiny_tables
 from tests.support import bag
 from tests.tiny_tables import D1, D2, D3, D4, D5, D6, D7, D8, SOON_AFTER_D5, STRANGE_KEY
 from tests.tiny_tables import STAGING as S
@@ -119,3 +120,40 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_rows(spark, tiny, query):
     assert bag(query(spark, tiny)) == Counter(EXPECTED[query])
+
+
+def test_size_outliers_lie_beyond_a_factor_of_ten_from_the_lower_median(spark, tmp_path):
+    sizes = {"k=a": 9, "k=b": 10, "k=c": 100, "k=d": 200, "k=e": 1000, "k=f": 1001}
+    entries = [(root, name, True, 0, D1) for name in sizes for root in (S, T)]
+    entries += [(root, f"{name}/f", False, n, D1) for name, n in sizes.items() for root in (S, T)]
+    entries += [(T, "k=a/x.tar", False, 91, D1), (T, "k=e/f", False, 1000, D1)]
+    tables = tiny_tables.write(tmp_path, tiny_tables.TABLES | {"lake_entries": entries})
+    assert bag(lake.partition_size_outliers(spark, tables)) == Counter(
+        [(T, "k=a", 9, 100, "small"), (T, "k=f", 1001, 100, "large")]
+    )
+
+
+def test_latency_runs_to_the_first_success_and_is_rounded_down(spark, tmp_path):
+    early, day_ms = D4 - timedelta(microseconds=1500), 86_400_000
+    events = [(OLD_KEY, "PUT", D3, 503), (OLD_KEY, "PUT", D4, 200), (OLD_KEY, "PUT", D5, 200)]
+    events += [(OLD_KEY, "GET", D7, 206), (NEW_KEY, "PUT", early, 200), (NEW_KEY, "GET", D5, None)]
+    requests = [
+        (number, "b", key, method, None, None, at, 1, 1, status, at)
+        for number, (key, method, at, status) in enumerate(events)
+    ]
+    tables = tiny_tables.write(tmp_path, tiny_tables.TABLES | {"store_requests": requests})
+    assert bag(store.delivery_latency(spark, tables)) == {
+        (S, "k=1/old.tar", OLD_KEY, day_ms, 4 * day_ms, 3 * day_ms): 1,
+        (S, "k=1/new.tar", NEW_KEY, -2, None, None): 1,
+    }
+
+
+def test_growth_of_a_steady_a_still_and_a_later_bucket(spark, tmp_path):
+    objects = [("steady", f"{day}", 10, D1 + timedelta(day)) for day in range(60)]
+    objects += [("still", "x", 7, D1 - timedelta(1)), ("later", "x", 7, D1 + timedelta(60))]
+    tables = tiny_tables.write(tmp_path, {"bucket_objects": objects})
+    assert {row[0]: row[1:] for row in store.forecast_bucket_growth(spark, tables).collect()} == {
+        "steady": pytest.approx((60, 600, 10, 900)),
+        "still": (1, 7, 0, 7),
+        "later": (1, 0, 0, 0),
+    }

@@ -101,8 +101,8 @@ TABLES = {
 }
 
 
-def write(folder: Path) -> str:
+def write(folder: Path, tables: dict[str, list[tuple]] = TABLES) -> str:
     for name, columns in COLUMNS.items():
-        rows = [dict(zip(columns, row)) for row in TABLES.get(name, [])]
+        rows = [dict(zip(columns, row)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns)), folder / f"{name}.parquet")
     return str(folder)
