@@ -8,8 +8,9 @@ An event is `conv_id, turn, message_id, seq, kind, role, text`, and `kind` is on
 - `regenerate`: the answer begins anew, and deltas may follow;
 - `delete`: the message is withdrawn, until a later event brings it back.
 
-The log is partitioned by conversation and, within one, by message, so that an endless conversation
-is no hot key. A turn is rendered as `<turn role="user">`, a line break, its text and `</turn>`.
+The log is partitioned by conversation and, within one, by *part*, a range of turn numbers, so that
+an endless conversation is no hot key. `format_log` folds and renders after that one shuffle.
+A turn is rendered as `<turn role="user">`, a line break, its text and `</turn>`.
 """
 
 from __future__ import annotations
@@ -21,22 +22,42 @@ from lakecourier.llm.expressions import text_or_empty
 
 RESETS = ("start", "edit", "regenerate", "delete")
 TRAINED_ROLE = "assistant"
+TURNS_PER_PART = 256
 
-_MESSAGE = ["conv_id", "turn", "message_id"]
+_PART = ["conv_id", "part"]
+_MESSAGE = [*_PART, "turn", "message_id"]
 _CLOSE = "</turn>\n"
 _TURN = r'(?s)<turn role="([^"]*+)">\n(.*?)</turn>\n'
 
 
+def format_log(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """What `render` makes of `fold_events`, with the texts shuffled only once."""
+    return _render(_fold(events, turns_per_part))
+
+
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
+    return F.floor(F.col("turn") / turns_per_part)
+
+
 def fold_events(events: DataFrame) -> DataFrame:
     """The final `conv_id, turn, message_id, role, text` of every message in the log.
 
     Events count in the order of `seq`, null first, whatever their order in the log; ties go by
     kind, role and text. An event that was logged twice counts once, and one of an unknown kind not
     at all. A null text is empty, the role is the last one given, and null keys are values like any
-    other. A message whose start was lost is made of the deltas that remain.
+    other. A message whose start was lost is made of the deltas that remain. No other column is
+    read, and an empty log gives no rows.
     """
-    log = events.select(*_MESSAGE, "seq", "kind", "role", text_or_empty("text").alias("text"))
-    log = log.where(F.col("kind").isin("delta", *RESETS)).repartition(*_MESSAGE).distinct()
+    return _fold(events, turns_per_part=1).drop("part")
+
+
+def _fold(events: DataFrame, turns_per_part: int) -> DataFrame:
+    log = events.where(F.col("kind").isin("delta", *RESETS)).select(
+        *("conv_id", "turn", "message_id", "seq", "kind", "role"),
+        part_of_turn(turns_per_part).alias("part"),
+        text_or_empty("text").alias("text"),
+    )
+    log = log.repartition(*_PART).distinct()
     is_delta = F.col("kind") == "delta"
     in_order = Window.partitionBy(*_MESSAGE).orderBy("seq", is_delta, "kind", "role", "text")
     message = Window.partitionBy(*_MESSAGE)
@@ -61,18 +82,23 @@ def render(messages: DataFrame, turns_per_part: int = 256) -> DataFrame:
     `formatted`, in code points with the end exclusive.
 
     Rows with the same turn number are all kept, ordered by role and text, and null turns come last,
-    in the null part. A null role or text is empty. Texts of any length are kept whole.
+    in the null part. A null role or text is empty. Texts of any length are kept whole. No other
+    column is read, and an empty table gives no rows.
     """
+    part = part_of_turn(turns_per_part).alias("part")
+    return _render(messages.select("conv_id", part, "turn", "role", "text"))
+
+
+def _render(messages: DataFrame) -> DataFrame:
     role = _escape_role(text_or_empty("role"))
     turns = messages.select(
-        "conv_id",
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        *_PART,
         "turn",
         text_or_empty("role").alias("role"),
         F.concat(F.lit('<turn role="'), role, F.lit('">\n')).alias("opening"),
         text_or_empty("text").alias("text"),
     )
-    in_part = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    in_part = Window.partitionBy(*_PART).orderBy("turn", "role", "text")
     rendered = F.concat("opening", escape(F.col("text")), F.lit(_CLOSE))
     end = F.sum(F.length("rendered")).over(in_part.rowsBetween(Window.unboundedPreceding, 0))
     placed = turns.withColumn("rendered", rendered).withColumn("end", end)
@@ -80,7 +106,7 @@ def render(messages: DataFrame, turns_per_part: int = 256) -> DataFrame:
     span = F.struct(text_start.alias("start"), (F.col("end") - len(_CLOSE)).alias("end"))
     in_order = F.sort_array(F.collect_list(F.struct("end", "rendered")))["rendered"]
     trained = F.collect_list(F.when(F.col("role") == TRAINED_ROLE, span))
-    return placed.groupBy("conv_id", "part").agg(
+    return placed.groupBy(*_PART).agg(
         F.count("*").alias("n_turns"),
         F.array_join(in_order, "").alias("formatted"),
         F.sort_array(trained).alias("loss_spans"),

@@ -166,30 +166,43 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(events: DataFrame) -> DataFrame:
     """Fold and render an event log, and prove from the output alone that nothing was lost.
 
-    A digest needs a whole conversation in one row, which the rendering itself does not.
+    A digest needs a whole conversation in one row, which the rendering itself does not. One that
+    has only its first part is digested where it was rendered; only longer ones move their texts.
     """
+    longer = events.where(~chat.part_of_turn().eqNullSafe(0)).select("conv_id").distinct()
+    # Joined by conversation and part, so that the rendered parts stay where they are.
+    firsts = longer.selectExpr("conv_id", "explode(array(0L)) AS part", "true AS goes_on")
     formatted = F.col("formatted")
     turns = chat.parse(formatted)
     plain = F.transform(turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    part = F.struct(
-        F.col("part").isNull(),
+    read_back = chat.format_log(events).join(firsts, ["conv_id", "part"], "left").select(
+        "conv_id",
         "part",
+        F.expr("part <=> 0 AND conv_id IS NOT NULL AND goes_on IS NULL AS is_whole"),
         F.size(turns).alias("n_turns"),
         F.array_join(plain, "").alias("plain"),
         chat.loss_text(formatted, F.col("loss_spans")).alias("loss"),
         F.length(formatted).alias("n_chars"),
     )
-    rendered = chat.render(chat.fold_events(events))
-    loss = F.array_join("parts.loss", "")
+    part = F.struct(
+        *(F.col("part").isNull(), "part", "is_whole", "n_turns", "n_chars"),
+        F.length("loss").alias("loss_chars"),
+        *(F.expr(f"if(is_whole, sha2({t}, 256), {t})").alias(t) for t in ("plain", "loss")),
+    )
+
+    def digest(name: str) -> Column:
+        joined = F.array_join(f"parts.{name}", "")
+        return F.when(F.expr("parts[0].is_whole"), joined).otherwise(F.sha2(joined, 256))
+
     return (
-        rendered.groupBy("conv_id")
+        read_back.groupBy("conv_id")
         .agg(F.sort_array(F.collect_list(part)).alias("parts"))
         .select(
             "conv_id",
             total(F.col("parts.n_turns")).alias("n_turns"),
-            F.sha2(F.array_join("parts.plain", ""), 256).alias("turns_sha256"),
-            F.length(loss).cast("long").alias("loss_chars"),
-            F.sha2(loss, 256).alias("loss_sha256"),
+            digest("plain").alias("turns_sha256"),
+            total(F.col("parts.loss_chars")).alias("loss_chars"),
+            digest("loss").alias("loss_sha256"),
             total(F.col("parts.n_chars")).alias("formatted_chars"),
         )
     )

@@ -40,6 +40,39 @@ def test_deltas_edits_regenerations_and_deletes(spark):
     ]
 
 
+def test_a_random_log_equals_a_plain_replay(spark):
+    rng, kinds = random.Random(3), ["delta"] * 5 + [*chat.RESETS, "typing"]
+    keys = [(conv, turn, rng.randrange(2)) for conv in (None, 1, 2, 3) for turn in (0, 1, 1, 255)]
+    keys += [(1, 256, 0), (2, None, 0), (None, 900, 0), (4, -1, 0), (4, 0, 0), (5, 300, 0)]
+    roles, texts = [None, "user", "assistant"], [None, "a", "é ", "</turn>\n", "&lt;"]
+    events = [
+        (*rng.choice(keys), seq, rng.choice(kinds), rng.choice(roles), rng.choice(texts), "")
+        for seq in range(500)
+    ]
+    role_of, text_of, said = {}, {}, {}
+    for key, (kind, role, text) in ((e[:3], e[4:7]) for e in events if e[4] != "typing"):
+        role_of[key] = role or role_of.get(key, "")
+        before = text_of.pop(key, "")
+        if kind != "delete":
+            text_of[key] = (before if kind == "delta" else "") + (text or "")
+    for key, text in text_of.items():
+        said.setdefault(key[0], []).append((key[1] is None, key[1], role_of[key], text))
+
+    shuffled = spark.createDataFrame(rng.sample(events * 2, 1000), EVENTS)
+    found = {row.conv_id: row[1:5] for row in queries.conversation_digests(shuffled).collect()}
+    assert found.keys() == said.keys()
+    for conv_id, turns in said.items():
+        plain = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
+        loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (plain, loss)]
+        assert found[conv_id] == (len(turns), digests[0], len(loss), digests[1])
+
+
+def test_folding_and_rendering_share_one_shuffle(spark):
+    formatted = chat.format_log(log(spark, [(0, 1, "start", "user", "a")]))
+    assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_the_template_and_its_mask(spark):
     turns = [(1, 1, "assistant", "a < b & </turn>", ""), (1, 0, "user", "😀", "")]
     row = chat.render(spark.createDataFrame(turns, MESSAGES)).first()
