@@ -9,13 +9,19 @@ A suffix's bucket comes from its *anchor*: the smallest hash of a short string i
 `min_length` bytes. Neighbouring suffixes mostly share it, so they travel together as one *snippet*
 of text, which takes a tenth of the bytes that they would take alone. Hashes only decide where
 suffixes meet. What is removed is decided on the bytes.
+
+Buckets stream through a bounded number of tasks, and three things keep each of them small. A large
+group of copies of one snippet is reduced to the first document's, before the shuffle and again as a
+bucket fills. The suffixes of a hot anchor are dealt out one by one, by all their bytes. And a bucket
+that outgrows its room all the same is put off to a last pass, which deals every suffix that way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +32,30 @@ from lakecourier.llm import batches, suffix_sort, tables
 from lakecourier.runtime import tasks
 
 # Bytes that are hashed at once, few enough for the processor's cache.
-SCAN_BYTES = 1 << 16
+SCAN_BYTES = 1 << 15
+# Bytes of snippets that a task gathers before it packs them into one row per bucket.
+PACK_BYTES = 16 << 20
 # Suffixes that are sorted at once.
 BLOCK_SUFFIXES = 100_000
-# An anchor is hot if this many different snippets of one piece of the corpus have it.
-HOT_SNIPPETS = 32
+# Snippets overlap, and so take about this many times the bytes of their texts.
+SNIPPET_GROWTH = 5
+# A bucket has room for this many times its fair share.
+BUCKET_ROOM = 4
+MAX_TASKS = 100_000
+# Equal snippets are a hot group from this many on.
+HOT_COPIES = 16
+# The load is estimated from a share of the documents and of their snippets. All are searched.
+SAMPLED_DOCS = 1 / 8
+SAMPLED_SNIPPETS = 1 / 16
+# An anchor is hot if this many different snippets of that sample have it, wherever they lie.
+HOT_SNIPPETS = 8
 MAX_HOT_ANCHORS = 100_000
-# The share of the documents from which the load is estimated. All are searched.
-SURVEYED_SHARE = 1 / 8
 
-_BUCKET = """bucket int, anchors array<int>, doc_ids array<bigint>, starts array<int>,
-    lengths array<int>, text binary"""
-_CUTS = "doc_id bigint, start bigint, end bigint"
+# Inside a bucket, half of an anchor's 64 bits are enough to tell it from the others.
+_HEAD = np.dtype([("anchor", "<u4"), ("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4")])
+_BUCKET = "bucket bigint, heads binary, text binary"
+# A row without text is a cut. One with text is a snippet that is put off.
+_FOUND = "doc_id bigint, start bigint, end bigint, text binary"
 _RESULT = """doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>,
     kept binary"""
 
@@ -52,26 +70,31 @@ def remove_repeats(
     character, so `kept` is binary. Strings are judged on the input and never cross documents.
 
     The buckets are worked off in `n_passes` passes, each of which reads the texts and shuffles
-    about `5 / n_passes` times their size. A bucket gets the suffixes of about `bucket_bytes` of
-    text. Copies of a snippet are settled before the shuffle, and the suffixes of a hot anchor are
-    dealt out one by one. None of this changes the result.
+    about `7 / n_passes` times their size. A bucket gets about `bucket_bytes` of snippets, and a
+    task holds one bucket at a time. None of this changes the result.
 
     A null text is empty, and one of any length is searched whole. Repeats within a document stay.
     A row with a null id is left whole and cuts nothing. Rows that share an id count as one
     document: they cut nothing from each other, and each loses the offsets that any of them loses.
+    No other column is read, and an empty table gives no rows.
     """
     if min_length < 8:
         raise ValueError("min_length must be at least 8")
     rows = docs.select(F.col("doc_id").cast("long"), batches.text_bytes("text").alias("text"))
     searched = rows.where("doc_id IS NOT NULL")
-    hot, n_bytes = _survey(searched, min_length)
-    n_buckets = max(n_bytes // (bucket_bytes * n_passes) + 1, tasks.task_count(docs.sparkSession))
-    cuts = [
-        tables.save(_find_cuts(searched, _Plan(min_length, hot, n_buckets, n_passes, number)))
-        for number in range(n_passes)
-    ]
+    hot, n_bytes = _estimate_load(searched, min_length)
+    n_tasks = min(tables.task_count(rows) * SNIPPET_GROWTH // n_passes + 1, MAX_TASKS)
+    plan = _Plan(min_length, hot, bucket_bytes, n_tasks, n_passes)
+    plan = plan.sized_for(n_bytes * SNIPPET_GROWTH // n_passes)
+    passes = [_run_pass(searched, replace(plan, number=number)) for number in range(n_passes)]
+
+    put_off = reduce(DataFrame.union, passes).where("text IS NOT NULL")
+    if n_suffixes := put_off.agg(F.sum(F.length("text") - min_length + 1)).first()[0]:
+        last = _Plan(min_length, None, bucket_bytes, n_tasks).sized_for(n_suffixes * min_length)
+        passes.append(_run_pass(put_off, last))
     by_document = (
-        reduce(DataFrame.union, cuts)
+        reduce(DataFrame.union, passes)
+        .where("text IS NULL")
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     )
@@ -80,13 +103,22 @@ def remove_repeats(
 
 @dataclass(frozen=True)
 class _Plan:
-    """How the suffixes are dealt out, and which share of them this pass takes."""
+    """How the suffixes are dealt out, and which share of them this pass takes.
+
+    Without a list of `hot_anchors` every anchor counts as hot.
+    """
 
     min_length: int
-    hot_anchors: np.ndarray
-    n_buckets: int = 1
+    hot_anchors: np.ndarray | None
+    bucket_bytes: int = 1
+    n_tasks: int = 1
     n_passes: int = 1
     number: int = 0
+    n_buckets: int = 1
+
+    def sized_for(self, n_bytes: int) -> _Plan:
+        per_task = n_bytes // (self.bucket_bytes * self.n_tasks) + 1
+        return replace(self, n_buckets=per_task * self.n_tasks)
 
 
 @dataclass(frozen=True)
@@ -98,6 +130,11 @@ class _Snippets:
     starts: np.ndarray
     text: pa.Array
 
+    @classmethod
+    def joined(cls, parts: list[_Snippets]) -> _Snippets:
+        columns = zip(*((part.anchors, part.doc_ids, part.starts) for part in parts))
+        return cls(*map(np.concatenate, columns), pa.concat_arrays([part.text for part in parts]))
+
     def __len__(self) -> int:
         return len(self.anchors)
 
@@ -105,23 +142,33 @@ class _Snippets:
     def lengths(self) -> np.ndarray:
         return np.diff(batches.flatten(self.text)[1])
 
+    @property
+    def n_bytes(self) -> int:
+        return len(batches.flatten(self.text)[0])
+
     def take(self, chosen: np.ndarray) -> _Snippets:
         columns = (self.anchors, self.doc_ids, self.starts)
         return _Snippets(*(column[chosen] for column in columns), self.text.take(chosen))
 
-    def settle_copies(self) -> tuple[_Snippets, pa.RecordBatch]:
-        """The snippets that are still open, and cuts for those that an earlier document has."""
+    def split_copies(self, min_copies: int) -> tuple[_Snippets, _Snippets]:
+        """Those that are still open, and those that lose to the first of `min_copies` equal ones."""
         versions = self.text.dictionary_encode().indices.to_numpy()
         first_doc = np.full(len(self), np.iinfo(np.int64).max)
         np.minimum.at(first_doc, versions, self.doc_ids)
-        is_copy = self.doc_ids > first_doc[versions]
-        cuts = _cuts(self.doc_ids[is_copy], self.starts[is_copy], self.lengths[is_copy])
-        return self.take(np.flatnonzero(~is_copy)), cuts
+        is_hot = np.bincount(versions) >= min_copies
+        is_copy = (self.doc_ids > first_doc[versions]) & is_hot[versions]
+        return self.take(np.flatnonzero(~is_copy)), self.take(np.flatnonzero(is_copy))
 
     def contested(self) -> _Snippets:
         """Those whose anchor occurs in several documents, in the order of their anchors."""
         return self.take(_in_several_documents(self.anchors, self.doc_ids))
 
+    def as_cuts(self) -> pa.RecordBatch:
+        return _found(self.doc_ids, self.starts, self.lengths)
+
+    def as_put_off(self) -> pa.RecordBatch:
+        return _found(self.doc_ids, self.starts, self.lengths, self.text)
+
 
 def _in_several_documents(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """The positions of the keys that occur under more than one id, in the order of the keys."""
@@ -131,62 +178,74 @@ def _in_several_documents(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return order[np.repeat(several, np.diff(firsts, append=len(order)))]
 
 
-def _cuts(doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
-    starts = starts.astype(np.int64)
-    return pa.record_batch([doc_ids, starts, starts + lengths], ["doc_id", "start", "end"])
+def _found(
+    doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, text: pa.Array | None = None
+) -> pa.RecordBatch:
+    starts, text = starts.astype(np.int64), pa.nulls(len(starts)) if text is None else text
+    columns = [doc_ids.astype(np.int64), starts, starts + lengths, text.cast(pa.binary())]
+    return pa.record_batch(columns, ["doc_id", "start", "end", "text"])
 
 
-def _survey(docs: DataFrame, min_length: int) -> tuple[np.ndarray, int]:
+def _estimate_load(docs: DataFrame, min_length: int) -> tuple[np.ndarray, int]:
     """Estimate the hottest anchors and the corpus's size. They steer the load, not the result."""
-    sample = docs.sample(SURVEYED_SHARE, seed=0)
-    counts = tasks.map_in_arrow(sample, partial(_count_anchors, min_length), "anchor long, n long")
+    sample = docs.sample(SAMPLED_DOCS, seed=0)
+    schema = "anchor bigint, version bigint, n_bytes bigint"
     found = (
-        counts.groupBy("anchor")
-        .agg(F.sum("n").alias("n"))
+        tasks.map_in_arrow(sample, partial(_sample_snippets, min_length), schema)
+        .groupBy("anchor")
+        .agg(F.count_distinct("version").alias("n"), F.sum("n_bytes").alias("n_bytes"))
+        .where(f"anchor IS NULL OR n >= {HOT_SNIPPETS}")
         .orderBy(F.col("anchor").isNotNull(), F.desc("n"), "anchor")
         .take(MAX_HOT_ANCHORS + 1)
     )
-    n_bytes = int(found[0].n / SURVEYED_SHARE) if found else 0
-    return np.array([row.anchor for row in found[1:]], np.uint32), n_bytes
+    n_bytes = int(found[0].n_bytes / SAMPLED_DOCS) if found else 0
+    return np.array([row.anchor for row in found[1:]], np.int64).view(np.uint64), n_bytes
 
 
-def _count_anchors(min_length: int, rows: tasks.Batches) -> tasks.Batches:
-    """Every piece's size, under a null anchor, and its hot anchors."""
-    plan = _Plan(min_length, np.zeros(0, np.uint32))
-    schema = pa.schema({"anchor": pa.int64(), "n": pa.int64()})
+def _sample_snippets(min_length: int, rows: tasks.Batches) -> tasks.Batches:
+    """Every piece's size, under a null anchor, and some snippets, chosen by their two ends."""
+    plan = _Plan(min_length, np.zeros(0, np.uint64))
+    schema = pa.schema(dict.fromkeys(["anchor", "version", "n_bytes"], pa.int64()))
     for piece in batches.pieces(rows, "text"):
-        yield pa.record_batch([[None], [len(batches.flatten(piece["text"])[0])]], schema)
-        snippets = _snippets_of(piece, plan)
-        versions = snippets.text.dictionary_encode().indices.to_numpy()
-        different = snippets.anchors[np.unique(versions, return_index=True)[1]]
-        anchors, n = np.unique(different, return_counts=True)
-        yield pa.record_batch([anchors[n >= HOT_SNIPPETS], n[n >= HOT_SNIPPETS]], schema)
-
-
-def _find_cuts(docs: DataFrame, plan: _Plan) -> DataFrame:
-    """One pass: deal this share of the snippets into buckets, and sort each bucket."""
-    dealt = tasks.map_in_arrow(docs, partial(_deal, plan), _BUCKET)
-    return (
-        dealt.repartition(plan.n_buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _search_bucket(plan.min_length, bucket), _CUTS)
-    )
+        yield pa.record_batch([[None], [None], [len(batches.flatten(piece["text"])[0])]], schema)
+        if len(snippets := _snippets_of(piece, plan)):
+            data, offsets = batches.flatten(snippets.text)
+            first, last = _eight_bytes(data)[offsets[:-1]], _eight_bytes(data)[offsets[1:] - 8]
+            versions = batches.mix_bits(batches.mix_bits(first) + last)
+            chosen = versions < np.uint64(SAMPLED_SNIPPETS * 2**64)
+            columns = [values[chosen].view(np.int64) for values in (snippets.anchors, versions)]
+            yield pa.record_batch([*columns, pa.nulls(chosen.sum(), pa.int64())], schema)
+
+
+def _run_pass(texts: DataFrame, plan: _Plan) -> DataFrame:
+    """Deal this pass's snippets into buckets, and sort each task's buckets one after the other."""
+    dealt = tasks.map_in_arrow(texts, partial(_deal, plan), _BUCKET)
+    task = F.pmod("bucket", F.lit(plan.n_tasks)).cast("int")
+    in_order = dealt.repartitionById(plan.n_tasks, task).sortWithinPartitions("bucket")
+    return tables.save(tasks.map_in_arrow(in_order, partial(_search, plan), _FOUND))
+
+
+def _eight_bytes(data: np.ndarray) -> np.ndarray:
+    return np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))
 
 
 def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A 32-bit hash of the `length` bytes at every position, from overlapping 8-byte loads."""
-    eight_bytes = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,)).copy()
+    """A 64-bit hash of the `length` bytes at every position, from overlapping 8-byte loads."""
+    eight_bytes = _eight_bytes(data).copy()
     n = len(data) - length + 1
     hashes = np.zeros(n, np.uint64)
     for offset in [*range(0, length - 8, 8), length - 8]:
         hashes ^= hashes >> np.uint64(32)
         hashes += eight_bytes[offset : offset + n]
         hashes *= np.uint64(0x9E3779B97F4A7C15)
-    return (hashes >> np.uint64(32)).astype(np.uint32)
+    return hashes
 
 
 def _anchor_runs(data: np.ndarray, plan: _Plan) -> tuple[np.ndarray, np.ndarray]:
     """Where runs of suffixes with one anchor begin in `data`, and those anchors."""
+    if plan.hot_anchors is None:
+        firsts = batches.run_starts(anchors := _string_hashes(data, plan.min_length))
+        return firsts, anchors[firsts]
     anchor_length = max(8, plan.min_length // 16 * 8)
     anchors, covered = _string_hashes(data, anchor_length), 1
     while step := min(covered, plan.min_length - anchor_length + 1 - covered):
@@ -200,9 +259,9 @@ def _anchor_runs(data: np.ndarray, plan: _Plan) -> tuple[np.ndarray, np.ndarray]
 
 
 def _snippets_of(piece: pa.RecordBatch, plan: _Plan) -> _Snippets:
-    """This pass's snippets of some documents."""
+    """This pass's snippets of some documents, or of stretches of them that have a `start`."""
     data, offsets = batches.flatten(piece["text"])
-    run_firsts, run_anchors = [np.zeros(1, np.int64)], [np.zeros(1, np.uint32)]
+    run_firsts, run_anchors = [np.zeros(1, np.int64)], [np.zeros(1, np.uint64)]
     for at in range(0, len(data) - plan.min_length + 1, SCAN_BYTES):
         firsts, anchors = _anchor_runs(data[at : at + SCAN_BYTES + plan.min_length - 1], plan)
         run_firsts.append(firsts + at)
@@ -216,57 +275,93 @@ def _snippets_of(piece: pa.RecordBatch, plan: _Plan) -> _Snippets:
         np.arange(-1, len(piece)), np.diff([0, *(split_at + np.arange(len(piece))), len(firsts)])
     )
     ends = np.minimum(np.append(firsts[1:], len(data)) + plan.min_length - 1, offsets[docs + 1])
-    taken = np.flatnonzero(
-        (ends - firsts >= plan.min_length) & (anchors % np.uint32(plan.n_passes) == plan.number)
-    )
+    passes = batches.mix_bits(anchors) % np.uint64(plan.n_passes)
+    taken = np.flatnonzero((ends - firsts >= plan.min_length) & (passes == plan.number))
     firsts, docs = firsts[taken], docs[taken]
-    text = batches.slices(data, firsts, ends[taken])
-    return _Snippets(anchors[taken], piece["doc_id"].to_numpy()[docs], firsts - offsets[docs], text)
+    starts, text = firsts - offsets[docs], batches.slices(data, firsts, ends[taken])
+    if "start" in piece.schema.names:
+        starts += piece["start"].to_numpy()[docs]
+    return _Snippets(anchors[taken], piece["doc_id"].to_numpy()[docs], starts, text)
 
 
 def _deal(plan: _Plan, rows: tasks.Batches) -> tasks.Batches:
-    """One row per piece and bucket. Cuts that are already certain go along, without text."""
+    """Pack the snippets by bucket. Certain cuts go along without text, in a negative bucket."""
+    held, n_bytes = [], 0
     for piece in batches.pieces(rows, "text"):
-        if len(snippets := _snippets_of(piece, plan)):
-            snippets, cuts = snippets.settle_copies()
-            buckets = batches.mix_bits(snippets.anchors.astype(np.uint64)) % (4 * plan.n_buckets)
-            yield _bucket_rows(snippets, snippets.lengths, buckets)
-            doc_ids, starts, ends = (column.to_numpy() for column in cuts.columns)
-            no_text = pa.repeat(pa.scalar(b"", pa.large_binary()), len(cuts))
-            settled = _Snippets(np.zeros(len(cuts), np.uint32), doc_ids, starts, no_text)
-            buckets = batches.mix_bits(doc_ids.astype(np.uint64)) % (4 * plan.n_buckets)
-            yield _bucket_rows(settled, ends - starts, -1 - buckets.astype(np.int64))
-
-
-def _bucket_rows(snippets: _Snippets, lengths: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+        snippets, copies = _snippets_of(piece, plan).split_copies(HOT_COPIES)
+        if len(copies):
+            bucket = -1 - int(copies.doc_ids[0]) % plan.n_tasks
+            yield pa.record_batch(
+                {"bucket": [bucket], "heads": [_heads(copies).tobytes()], "text": [b""]}
+            )
+        held.append(snippets)
+        if (n_bytes := n_bytes + snippets.n_bytes) >= PACK_BYTES:
+            yield _pack(_Snippets.joined(held), plan)
+            held, n_bytes = [], 0
+    if n_bytes:
+        yield _pack(_Snippets.joined(held), plan)
+
+
+def _heads(snippets: _Snippets) -> np.ndarray:
+    anchors = batches.mix_bits(snippets.anchors) >> np.uint64(32)
+    columns = [anchors, snippets.doc_ids, snippets.starts, snippets.lengths]
+    return np.asarray(np.rec.fromarrays(columns, _HEAD)).view(np.uint8)
+
+
+def _pack(snippets: _Snippets, plan: _Plan) -> pa.RecordBatch:
+    """One row per bucket. It has only three fields, so even one with a single snippet is small."""
+    buckets = batches.mix_bits(snippets.anchors) // plan.n_passes % plan.n_buckets
     order = np.argsort(buckets, kind="stable")
-    snippets, buckets = snippets.take(order), buckets[order].astype(np.int32)
-    bounds = np.append(batches.run_starts(buckets), len(order))
-    columns = {
-        "anchors": snippets.anchors.view(np.int32),
-        "doc_ids": snippets.doc_ids,
-        "starts": snippets.starts.astype(np.int32),
-        "lengths": lengths[order].astype(np.int32),
-    }
-    lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in columns.items()}
+    snippets, buckets = snippets.take(order), buckets[order].astype(np.int64)
+    firsts = batches.run_starts(buckets)
+    ends = np.append(firsts[1:], len(order))
     data, offsets = batches.flatten(snippets.text)
-    text = batches.slices(data, offsets[bounds[:-1]], offsets[bounds[1:]]).cast(pa.binary())
-    return pa.record_batch({"bucket": buckets[bounds[:-1]], **lists, "text": text})
+    heads = batches.slices(_heads(snippets), firsts * _HEAD.itemsize, ends * _HEAD.itemsize)
+    text = batches.slices(data, offsets[firsts], offsets[ends])
+    columns = [buckets[firsts], heads.cast(pa.binary()), text.cast(pa.binary())]
+    return pa.record_batch(columns, ["bucket", "heads", "text"])
 
 
-def _search_bucket(min_length: int, bucket: pa.Table) -> pa.Table:
-    anchors, doc_ids, starts, lengths = (
-        bucket[name].combine_chunks().flatten().to_numpy()
-        for name in ("anchors", "doc_ids", "starts", "lengths")
+def _unpack(rows: pa.RecordBatch) -> _Snippets:
+    heads = batches.flatten(rows["heads"])[0].view(_HEAD)
+    ends = np.cumsum(heads["length"], dtype=np.int64)
+    text = batches.slices(batches.flatten(rows["text"])[0], ends - heads["length"], ends)
+    return _Snippets(*(heads[name].copy() for name in ("anchor", "doc_id", "start")), text)
+
+
+def _search(plan: _Plan, rows: tasks.Batches) -> tasks.Batches:
+    parts = (
+        batch[first:end]
+        for batch in rows
+        for first, end in pairwise([*batches.run_starts(batch["bucket"].to_numpy()), len(batch)])
     )
-    if bucket["bucket"][0].as_py() < 0:
-        return pa.table(_cuts(doc_ids, starts, lengths))
-    data = batches.flatten(bucket["text"].cast(pa.large_binary()).combine_chunks())[0]
-    ends = np.cumsum(lengths, dtype=np.int64)
-    snippets = _Snippets(anchors, doc_ids, starts, batches.slices(data, ends - lengths, ends))
-    snippets, copies = snippets.contested().settle_copies()
-    sorted_cuts = _sort_blocks(snippets.contested(), min_length) if len(snippets) else []
-    return pa.Table.from_batches([copies, *sorted_cuts])
+    for bucket, own in groupby(parts, lambda part: part["bucket"][0].as_py()):
+        if bucket >= 0:
+            yield from _search_bucket(plan, map(_unpack, own))
+            continue
+        for heads in (batches.flatten(part["heads"])[0].view(_HEAD) for part in own):
+            yield _found(heads["doc_id"], heads["start"], heads["length"])
+
+
+def _search_bucket(plan: _Plan, parts: Iterator[_Snippets]) -> tasks.Batches:
+    """Gather a bucket and sort it, or put it off if it is too large even without its copies."""
+    held, n_bytes, room = [], 0, BUCKET_ROOM * plan.bucket_bytes
+    for part in parts:
+        held.append(part)
+        if (n_bytes := n_bytes + part.n_bytes) <= room:
+            continue
+        snippets, copies = _Snippets.joined(held).split_copies(2)
+        yield copies.as_cuts()
+        held, n_bytes = [snippets], snippets.n_bytes
+        if 2 * n_bytes > room and plan.hot_anchors is not None:
+            yield from (rest.as_put_off() for rest in chain(held, parts))
+            return
+        # In the last pass only the repeats inside one document can still fill a bucket.
+        room = max(room, 2 * n_bytes)
+    snippets, copies = _Snippets.joined(held).contested().split_copies(HOT_COPIES)
+    yield copies.as_cuts()
+    if len(snippets):
+        yield from _sort_blocks(snippets.contested(), plan.min_length)
 
 
 def _sort_blocks(snippets: _Snippets, min_length: int) -> Iterator[pa.RecordBatch]:
@@ -281,8 +376,7 @@ def _sort_blocks(snippets: _Snippets, min_length: int) -> Iterator[pa.RecordBatc
         suffixes = batches.spread_ranges(offsets[:-1], n_suffixes[members])
         owners = np.repeat(np.arange(len(block)), n_suffixes[members])
         # Only suffixes that still tie with another document's after a few bytes need a rank.
-        heads = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))[suffixes]
-        beginnings = batches.mix_bits(heads) ^ block.anchors.view(np.uint32)[owners]
+        beginnings = batches.mix_bits(_eight_bytes(data)[suffixes]) ^ block.anchors[owners]
         tied = np.sort(_in_several_documents(beginnings, block.doc_ids[owners]))
         if not len(tied):
             continue
@@ -293,7 +387,7 @@ def _sort_blocks(snippets: _Snippets, min_length: int) -> Iterator[pa.RecordBatc
         firsts = batches.run_starts(suffixes - np.arange(len(suffixes)))
         lengths, owners = np.diff(firsts, append=len(suffixes)) + min_length - 1, owners[firsts]
         starts = block.starts[owners] + suffixes[firsts] - offsets[owners]
-        yield _cuts(block.doc_ids[owners], starts, lengths)
+        yield _found(block.doc_ids[owners], starts, lengths)
 
 
 def _apply_cuts(rows: tasks.Batches) -> tasks.Batches:

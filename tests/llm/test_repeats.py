@@ -64,7 +64,7 @@ def test_a_hot_anchor_is_spread_and_nothing_is_lost(spark):
     texts = [f"{prose(rng, 2)} {shared} {prose(rng, 2)}" for _ in range(12_000)]
     docs = documents(spark, texts)
     rows = docs.selectExpr("doc_id", "CAST(text AS binary) AS text")
-    hot, n_bytes = repeats._survey(rows, 50)
+    hot, n_bytes = repeats._estimate_load(rows, 50)
     assert len(hot) and n_bytes == pytest.approx(sum(map(len, texts)), rel=0.2)
     piece = pa.record_batch({"doc_id": range(len(texts)), "text": [t.encode() for t in texts]})
 
@@ -76,6 +76,51 @@ def test_a_hot_anchor_is_spread_and_nothing_is_lost(spark):
     assert cut(docs, n_passes=1) == brute_force(dict(enumerate(texts)))
 
 
+def test_an_anchor_that_is_rare_in_every_piece_is_still_found_hot(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "8")
+    text = "concat(md5(string(id)), ' all rights reserved by the owner of it ', sha1(string(id)))"
+    rows = session.range(16_000).selectExpr("id AS doc_id", f"binary({text}) AS text")
+    assert len(repeats._estimate_load(rows, 50)[0])
+
+
+def test_a_passage_that_every_piece_holds_once_never_fills_a_task(monkeypatch):
+    passage, plan = bytes(range(60)), repeats._Plan(50, np.zeros(0, np.uint64), bucket_bytes=600)
+    joined, sizes = repeats._Snippets.joined, []
+
+    def watched(parts):
+        sizes.append(sum(part.n_bytes for part in parts))
+        return joined(parts)
+
+    def piece(doc_id: int):
+        text = pa.array([passage], pa.large_binary())
+        return repeats._Snippets(np.zeros(1, np.uint32), np.array([doc_id]), np.array([3]), text)
+
+    monkeypatch.setattr(repeats._Snippets, "joined", watched)
+    found = repeats._search_bucket(plan, map(piece, random.Random(6).sample(range(2000), 2000)))
+    cuts = sorted(tuple(row.values()) for batch in found for row in batch.to_pylist())
+    assert cuts == [(doc_id, 3, 63, None) for doc_id in range(1, 2000)]
+    assert max(sizes) <= repeats.BUCKET_ROOM * 600 + len(passage)
+
+
+def test_buckets_that_outgrow_their_room_lose_nothing(spark, monkeypatch, with_loss):
+    monkeypatch.setattr(repeats, "MAX_HOT_ANCHORS", 0)
+    monkeypatch.setattr(repeats, "MAX_TASKS", 3)
+    run_pass, plans = repeats._run_pass, []
+
+    def watched(texts, plan):
+        plans.append(plan)
+        return run_pass(texts, plan)
+
+    monkeypatch.setattr(repeats, "_run_pass", watched)
+    rng, shared = random.Random(7), "all rights reserved by the owner of this page"
+    texts = [f"{prose(rng, 4)} {shared} {prose(rng, 4)}" for _ in range(600)] + ["ab" * 3000] * 2
+    found = cut(documents(spark, texts), n_passes=2, bucket_bytes=1000)
+    assert found == brute_force(dict(enumerate(texts)))
+    assert [plan.hot_anchors is None for plan in plans] == [False, False, True]
+    assert all(plan.n_tasks == 3 < plan.n_buckets for plan in plans)
+
+
 def test_matches_stay_inside_documents_and_within_one_nothing_goes(spark):
     text = prose(random.Random(4), 30)[:60]
     texts = [text[:30], text[30:], text + text]
