@@ -15,12 +15,12 @@ already has versions.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from functools import partial
-from typing import Literal
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,15 @@ GATHERED = "_publishing"
 
 _PAIR = ["root", "target_root"]
 _RECEIPT = (*_PAIR, "path", "is_dir", "destination", "error")
+_FOLDER = [*_PAIR, "into", "partition_name"]
+
+
+class _Moves(NamedTuple):
+    """Receipts, how many failed, and any entries that must be published as versions instead."""
+
+    receipts: DataFrame
+    n_failed: int
+    versioned: DataFrame | None
 
 
 def append_partitions(pairs: DataFrame, on_error: scratch.OnError = "raise") -> DataFrame:
@@ -44,14 +53,31 @@ def append_partitions(pairs: DataFrame, on_error: scratch.OnError = "raise") ->
 
     A partition that the target already has is merged, and a file whose name is taken gets
     another. Returns one row per move, with its `destination` and `error`.
+
+    Files become rows only in partitions that must be merged, or that are too large for one task
+    to search for tars. Any other partition costs one row and one rename.
     """
-    return append_listed(listing.walk(pairs), on_error)
+    # Saved before anything moves, so that a repeated task still reports what it has renamed.
+    children = scratch.save(listing.list_children(pairs.select(_PAIR)).where(_is_appended()))
+    folders = children.selectExpr(
+        *_PAIR, "target_root AS into", "path AS partition_name", "boolean(NULL) AS has_tar"
+    )
+    return _finish_append(*_checked(_move_folders(folders, _walk_folders), on_error), on_error)
 
 
 def append_listed(entries: DataFrame, on_error: scratch.OnError = "raise") -> DataFrame:
     """`append_partitions` for a `walk` of the pairs that the caller has already taken."""
-    entries = entries.where(F.expr("path = ''") | is_published())
-    moves, versioned = _move(entries.withColumn("into", F.col("target_root")), on_error)
+    entries = entries.where(_is_appended()).withColumn("into", F.col("target_root"))
+    return _finish_append(*_move(entries, on_error), on_error)
+
+
+def _is_appended() -> Column:
+    return F.expr("path = ''") | is_published()
+
+
+def _finish_append(
+    moves: DataFrame, versioned: DataFrame | None, on_error: scratch.OnError
+) -> DataFrame:
     if versioned is None:
         return moves
     tables = _publish_versions(versioned, "append", on_error)
@@ -226,19 +252,47 @@ def _move(
     A partition is renamed in one step where that gives the right result, and otherwise merged.
     Returns the receipts, and the entries that must be published as versions instead, if any.
     """
-    spark = entries.sparkSession
+    return _checked(_move_listed(entries, skip_published), on_error)
+
+
+def _checked(moves: _Moves, on_error: scratch.OnError) -> tuple[DataFrame, DataFrame | None]:
+    scratch.check_failures(moves.receipts, moves.n_failed, "publishing", on_error)
+    return moves.receipts, moves.versioned
+
+
+def _move_listed(entries: DataFrame, skip_published: bool = False) -> _Moves:
     entries = entries.withColumn("partition_name", paths.first_segment())
-    key = [*_PAIR, "into", "partition_name"]
-    is_tar = ~F.col("is_dir") & paths.is_archive()
-    folders = entries.groupBy(*key).agg(
-        F.bool_or(is_tar).alias("has_tar"), F.bool_or(partitions.is_data_file()).alias("has_data")
+    folders = entries.groupBy(*_FOLDER).agg(
+        F.bool_or(_is_tar()).alias("has_tar"),
+        F.bool_or(partitions.is_data_file()).alias("has_data"),
     )
     if skip_published:
         folders = folders.where("has_data OR NOT has_tar")
+    return _move_folders(folders, lambda some: skew.lookup(entries, some, _FOLDER, "left_semi"))
+
+
+def _is_tar() -> Column:
+    return ~F.col("is_dir") & paths.is_archive()
+
+
+def _walk_folders(folders: DataFrame) -> DataFrame:
+    """The entries of some partitions. A staging folder's own row stands for itself alone."""
+    starts = folders.select(*_FOLDER, "path")
+    own_rows = starts.where("path = ''").withColumn("is_dir", F.lit(True))
+    below = listing.walk(starts.where("path <> ''")).where("is_dir IS NOT NULL")
+    return below.unionByName(own_rows, allowMissingColumns=True)
+
+
+def _move_folders(folders: DataFrame, entries_of: Callable[[DataFrame], DataFrame]) -> _Moves:
+    """Rename the partitions that can be renamed, and ask for the entries of the others.
+
+    Where `has_tar` is null and matters, the task that would rename the partition finds it out.
+    """
+    spark = folders.sparkSession
     folders = tasks.extend_rows(
         tasks.spread(folders, "into", "partition_name").sortWithinPartitions("root"),
-        partial(_move_folder, scratch.run_folder(spark)),
-        [*key, "has_tar"],
+        partial(_move_folder, scratch.run_folder(spark), listing.WALK_BUDGET),
+        [*_FOLDER, "has_tar"],
         "next_step string, destination string, error string",
     ).selectExpr("*", "partition_name AS path", "true AS is_dir")
     # Whether a move may take entries of this run to a place where only the ledger can know them.
@@ -251,6 +305,7 @@ def _move(
         "versioned": "next_step = 'version'",
         "merged": "next_step IN ('merge', 'copy')",
         "copied": "next_step = 'copy'",
+        "large": "next_step = 'walk'",
         "traced": is_traced,
     }
     folders, counts = scratch.save_counting(folders, **conditions)
@@ -261,12 +316,14 @@ def _move(
 
     receipts, n_failed = folders.where("next_step IS NULL").select(*_RECEIPT), counts["failed"]
     if counts["merged"]:
-        rest = skew.lookup(entries.where(~is_tar), those["merged"], key, "left_semi")
+        rest = entries_of(those["merged"]).where(~_is_tar())
         merged, n_unmoved = _merge(rest, bool(counts["copied"]), bool(counts["traced"]))
         receipts, n_failed = receipts.union(merged), n_failed + n_unmoved
-    scratch.check_failures(receipts, n_failed, "publishing", on_error)
-    versioned = skew.lookup(entries, those["versioned"], key, "left_semi")
-    return receipts, versioned if counts["versioned"] else None
+    if counts["large"]:
+        large = _move_listed(entries_of(those["large"]))
+        receipts, n_failed = receipts.union(large.receipts), n_failed + large.n_failed
+    versioned = entries_of(those["versioned"]) if counts["versioned"] else None
+    return _Moves(receipts, n_failed, versioned)
 
 
 def _merge(entries: DataFrame, by_copying: bool, is_traced: bool) -> tuple[DataFrame, int]:
@@ -306,9 +363,15 @@ def _merge(entries: DataFrame, by_copying: bool, is_traced: bool) -> tuple[DataF
 
 
 def _move_folder(
-    run_folder: str, root: str, target_root: str, into: str, name: str, has_tar: bool
+    run_folder: str,
+    budget: int,
+    root: str,
+    target_root: str,
+    into: str,
+    name: str,
+    has_tar: bool | None,
 ) -> tuple:
-    """Rename a partition, or else say what it needs: to 'merge', to 'copy' or a 'version'.
+    """Rename a partition, or else say what it needs: a 'merge', 'copy', 'version' or 'walk'.
 
     The empty name stands for the staging folder itself, for which only the target is made.
     """
@@ -328,14 +391,34 @@ def _move_folder(
         if not storage.renames_folders(root):
             return "copy", None, None
         if not has_tar and not storage.stat(destination):
-            with suppress(FileNotFoundError):
-                storage.move(source, destination)
+            if has_tar is None and (has_tar := _holds_tar(source, budget)) is None:
+                return "walk", None, None
+            if not has_tar:
+                with suppress(FileNotFoundError):
+                    storage.move(source, destination)
         is_moved = storage.stat(destination) and not storage.stat(source)
         return (None, destination, None) if is_moved else ("merge", None, None)
     except OSError as error:
         return None, None, f"{source}: {error}"
 
 
+def _holds_tar(folder: str, budget: int) -> bool | None:
+    """Whether a tar lies anywhere below a folder, or None if `budget` entries do not tell."""
+    waiting = [folder]
+    while waiting:
+        folder, budget = waiting.pop(), budget - listing.FOLDER_COST
+        if budget < 0:
+            return None
+        for entry in storage.children(folder):
+            if entry.is_dir:
+                waiting.append(f"{folder}/{entry.name}")
+            elif entry.name.endswith(paths.ARCHIVE_SUFFIX):
+                return True
+            if (budget := budget - 1) < 0:
+                return None
+    return False
+
+
 def _move_entry(
     run_folder: str,
     token: str,
