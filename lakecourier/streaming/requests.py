@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,6 +19,9 @@ from lakecourier.reports import deliveries
 from lakecourier.reports.requests import SUCCEEDED
 from lakecourier.streaming.tables import BatchTable, for_each_batch, once_each
 
+# The most slots that a filter names one by one.
+MAX_NAMED_SLOTS = 10_000
+
 _SLOT = (*OBJECT_KEY, "slot")
 
 
@@ -119,10 +122,9 @@ class NoticeMatcher:
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.events.write(batch, batch_id).select(*_SLOT).distinct()
-        # The list reaches the scan, which then skips the files of all other times.
-        slots = [slot for (slot,) in touched.select("slot").distinct().collect()]
+        is_near = _among_slots(touched)
         events = self.events.read(
-            lambda rows: skew.lookup(rows.where(rows.slot.isin(slots)), touched, _SLOT, "left_semi")
+            lambda rows: skew.lookup(rows.where(is_near), touched, _SLOT, "left_semi")
         )
         # Going back in time, a notice comes into reach when it is sent and leaves a lifetime later.
         marks = events.selectExpr("*", "explode(if(is_upload, array(0), array(1, -1))) AS step")
@@ -144,3 +146,11 @@ class NoticeMatcher:
             "if(n_notices > 0, nearest.at, NULL) AS sent_at",
         )
         self.matches.write(matched, batch_id)
+
+
+def _among_slots(touched: DataFrame) -> Column:
+    """A filter with which a scan skips other times: the slots, or their range if they are many."""
+    slots = touched.select("slot").distinct()
+    if len(named := slots.take(MAX_NAMED_SLOTS + 1)) <= MAX_NAMED_SLOTS:
+        return F.col("slot").isin([slot for (slot,) in named])
+    return F.col("slot").between(*slots.agg(F.min("slot"), F.max("slot")).first())

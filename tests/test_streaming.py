@@ -116,7 +116,9 @@ def test_the_ledger_ignores_older_values_and_a_replayed_batch(spark, tmp_path):
     assert list(bag(job.result())) == [("b", "k", 5, at(10), None, 1, 6, "GET", None)]
 
 
-def test_notices_match_from_the_upload_to_one_lifetime_later(spark, tmp_path):
+@pytest.mark.parametrize("named", [1, requests.MAX_NAMED_SLOTS])
+def test_notices_match_from_the_upload_to_one_lifetime_later(spark, tmp_path, monkeypatch, named):
+    monkeypatch.setattr(requests, "MAX_NAMED_SLOTS", named)
     uploads = Inbox(spark, tmp_path / "uploads", SCHEMAS["store_requests"])
     notices = Inbox(spark, tmp_path / "notices", SCHEMAS["upload_notices"])
     job = requests.NoticeMatcher(spark, f"{tmp_path}/job")
