@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
+from lakecourier import cli
 from lakecourier.operators import staging, versions
 from lakecourier.reports import releases
 from lakecourier.sources import manifests, s3, storage
@@ -80,3 +81,11 @@ def test_history_and_earlier_rows(spark, tmp_path):
     assert bag(earlier) == {(2, "2"): 1, (3, "3"): 1, (4, "4"): 1}
     with pytest.raises(FileNotFoundError):
         staging.read_table(spark, str(root), schema, version_id="unknown")
+
+
+def test_the_history_of_an_area_from_the_shell(spark, tmp_path):
+    release_by_hand(table := tmp_path / "area/t", "v1", None, [1, 2])
+    release_by_hand(table, "v2", "v1", [2, 3])
+    assert cli.main(["release-history", f"--target={tmp_path}/area", f"--output={tmp_path}/o"]) == 0
+    written = bag(spark.read.parquet(f"{tmp_path}/o").drop("table"))
+    assert written.total() == 2 and written == bag(releases.release_history(roots(spark, table)))
