@@ -20,7 +20,14 @@ from pyspark.sql.types import StructType
 from lakecourier.jobs import archive, deliver, ingest, offload, recall, release, versioned_release
 from lakecourier.jobs import republish as cycle
 from lakecourier.jobs.consumer import Consumer
-from lakecourier.operators import archiving, cataloging, outbox, publishing
+from lakecourier.operators import (
+    archiving,
+    cataloging,
+    direct_upload,
+    open_uploads,
+    outbox,
+    publishing,
+)
 from lakecourier.operators.announcing import Api, Producer
 from lakecourier.operators.archiving import Placement
 from lakecourier.operators.objects import Bucket
@@ -115,6 +122,20 @@ def sync_catalog(spark: SparkSession, args: Arguments) -> DataFrame:
     return cataloging.sync_partitions(spark, args.table)
 
 
+def upload_objects(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Upload files with their buckets' credentials, in parts, and resume what was begun."""
+    tables = (_read(spark, path) for path in (args.objects, args.buckets))
+    return direct_upload.upload_objects(
+        *tables, _store(spark, args), args.part_bytes, "record", args.keep_unfinished
+    )
+
+
+def audit_open_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the unfinished uploads of all buckets, and which of them a restart would finish."""
+    tables = (_read(spark, path) for path in (args.objects, args.buckets))
+    return open_uploads.audit_open_uploads(*tables, HttpTransport(args.timeout), "record")
+
+
 def register_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
     """Tell the consumer's API the download link of each uploaded object."""
     tables = (_read(spark, path) for path in (args.objects, args.buckets, args.producers))
@@ -276,8 +297,9 @@ def _parser() -> argparse.ArgumentParser:
         beside={"action": "store_true", "help": "write the tar next to its partition"},
         archive_name={"help": "by default yyyyMMddHHmmss.tar"},
     )
+    patience = {"type": float, "default": 120.0, "help": "seconds to wait for a silent server"}
     network = _options(
-        timeout={"type": float, "default": 120.0, "help": "seconds to wait for a silent server"},
+        timeout=patience,
         dry_run={"metavar": "FOLDER", "help": "keep uploads and notices here instead of sending"},
     )
     limit = {"type": int, "help": "what the store takes in one PUT"}
@@ -306,6 +328,12 @@ def _parser() -> argparse.ArgumentParser:
     add(publish, _options("staging", "target", mode=modes))
     add(republish, table, _options("target"))
     add(sync_catalog, _options("table"))
+    in_parts = _options(
+        part_bytes={"type": int, "default": direct_upload.PART_BYTES, "help": "the size of a part"},
+        keep_unfinished={"action": "store_true", "help": "keep a failed upload's parts for a rerun"},
+    )
+    add(upload_objects, _options("objects", "buckets"), in_parts, network)
+    add(audit_open_uploads, _options("objects", "buckets", timeout=patience))
     add(register_uploads, *uploads, _options(outbox={"help": "keep the notices in this folder"}))
     pending = _options("outbox", "producers", "token-url", **pressure)
     add(drain_outbox, pending, network).set_defaults(notice_url="")

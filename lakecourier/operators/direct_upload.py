@@ -18,9 +18,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecourier.functions import signing
 from lakecourier.operators import objects as keys
-from lakecourier.operators import skew, uploading
+from lakecourier.operators import open_uploads, uploading
 from lakecourier.operators.objects import OBJECT_KEY
 from lakecourier.operators.uploading import Receipt
 from lakecourier.runtime import scratch, tasks
@@ -30,6 +29,7 @@ from lakecourier.sources.http import Transport
 PART_BYTES = 256 << 20
 
 _UPLOAD = ("upload_id", "is_resumed", "source_bytes")
+_PART = [*OBJECT_KEY, "part_no"]
 
 
 def upload_objects(
@@ -46,7 +46,7 @@ def upload_objects(
     parts, unless `keep_unfinished` leaves them for the next call. `bytes_sent` leaves out the parts
     that the store already had.
     """
-    waiting = _with_access(keys.with_collisions(objects), buckets)
+    waiting = keys.with_access(keys.with_collisions(objects), buckets)
     started = tasks.extend_rows(
         tasks.spread(waiting, *OBJECT_KEY, "source"),
         partial(_start, transport, set(), part_bytes),
@@ -56,12 +56,18 @@ def upload_objects(
         resource=transport,
     )
     started, counts = scratch.save_counting(
-        started, begun="upload_id IS NOT NULL", failed="error IS NOT NULL"
+        started, begun="upload_id IS NOT NULL", resumed="is_resumed", failed="error IS NOT NULL"
     )
     receipts, n_failed = started.where("upload_id IS NULL"), counts["failed"]
     if counts["begun"]:
-        begun = _with_access(started.where("upload_id IS NOT NULL"), buckets)
-        parts = scratch.save(_send_parts(begun, transport, part_bytes))
+        begun = keys.with_access(started.where("upload_id IS NOT NULL"), buckets)
+        parts = _cut_into_parts(begun, part_bytes)
+        if counts["resumed"]:
+            held = open_uploads.held_parts(started.where("is_resumed"), buckets, transport)
+            parts = parts.join(held.select(*_PART, "held_etag"), _PART, "left")
+        else:
+            parts = parts.withColumn("held_etag", F.lit(None).cast("string"))
+        parts = scratch.save(_send_parts(parts, transport))
         finished = tasks.extend_rows(
             tasks.spread(begun.join(parts, list(OBJECT_KEY)), *OBJECT_KEY),
             partial(_complete, transport, keep_unfinished),
@@ -77,25 +83,21 @@ def upload_objects(
     return receipts
 
 
-def _with_access(rows: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Add the arguments of the bucket's `s3.Client`, null if it is unknown. Never save them."""
-    region = F.col("region") if "region" in buckets.columns else F.lit(signing.DEFAULT_REGION)
-    access = F.array("bucket_name", "endpoint", "access_key", "secret_key", region).alias("access")
-    return skew.lookup(rows, buckets.select("bucket_name", access), ["bucket_name"], "left")
-
-
-def _send_parts(begun: DataFrame, transport: Transport, part_bytes: int) -> DataFrame:
-    """Send all parts, and give each upload the list of their answers, `s3.MAX_PARTS` at most."""
+def _cut_into_parts(begun: DataFrame, part_bytes: int) -> DataFrame:
     step = f"greatest({part_bytes}, source_bytes DIV {s3.MAX_PARTS} + 1) AS step"
-    parts = (
+    return (
         begun.selectExpr(*OBJECT_KEY, "access", "source", *_UPLOAD, step)
         .selectExpr("*", "posexplode(sequence(0, source_bytes - 1, step)) AS (n, offset)")
         .selectExpr("*", "n + 1 AS part_no", "least(step, source_bytes - offset) AS length")
     )
+
+
+def _send_parts(parts: DataFrame, transport: Transport) -> DataFrame:
+    """Send all parts, and give each upload the list of their answers, `s3.MAX_PARTS` at most."""
     sent = tasks.extend_rows(
         tasks.spread(parts, *OBJECT_KEY, "part_no"),
         partial(_send_part, transport),
-        ["access", "object_key", "source", *_UPLOAD[:2], "part_no", "offset", "length"],
+        ["access", "object_key", "source", "upload_id", "held_etag", "part_no", "offset", "length"],
         f"etag string, receipt struct<{uploading.RECEIPT}>",
         drops=["access"],
         resource=transport,
@@ -148,7 +150,7 @@ def _send_part(
     key: str,
     source: str,
     upload_id: str,
-    is_resumed: bool,
+    held_etag: str | None,
     number: int,
     offset: int,
     length: int,
@@ -159,8 +161,8 @@ def _send_part(
 
     upload = s3.Upload(s3.Client(transport, *access), key, upload_id)
     try:
-        if held := is_resumed and upload.etag_if_held(number, pieces):
-            return held, Receipt("skipped")
+        if held_etag and s3.is_etag_of(held_etag, pieces):
+            return held_etag, Receipt("skipped")
         return upload.put(number, pieces, length), Receipt("stored", bytes_sent=length)
     except OSError as error:
         return None, _failure(source, error)

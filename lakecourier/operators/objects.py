@@ -66,6 +66,13 @@ def assign_object_keys(files: DataFrame, location: Column, base: str | None = No
     return files.withColumn("object_key", paths.object_key(location))
 
 
+def with_access(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Add the arguments of the bucket's `s3.Client`, null if it is unknown. Never save them."""
+    region = F.col("region") if "region" in buckets.columns else F.lit(signing.DEFAULT_REGION)
+    access = F.array("bucket_name", "endpoint", "access_key", "secret_key", region).alias("access")
+    return skew.lookup(rows, buckets.select("bucket_name", access), ["bucket_name"], "left")
+
+
 def with_collisions(objects: DataFrame) -> DataFrame:
     """Add `collides`: whether another row would be stored under the same key in the same bucket.
 

@@ -80,6 +80,11 @@ def verify(response: Response, checksum: str, etag: str | None = None) -> bool:
     return True
 
 
+def is_etag_of(etag: str, pieces: Pieces) -> bool:
+    """Whether a part with this ETag is proven to hold exactly these bytes."""
+    return etag.strip('"') == _md5(pieces())
+
+
 @dataclass(frozen=True)
 class Client:
     """One bucket, reached by path-style URLs with Signature Version 4."""
@@ -188,8 +193,10 @@ class Client:
             return next((upload for upload in self.unfinished(key) if upload.key == key), None)
         return None
 
-    def unfinished(self, prefix: str) -> Iterator[Upload]:
+    def unfinished(self, prefix: str = "", after: str = "") -> Iterator[Upload]:
+        """The open uploads of the keys that follow `after`, by key and then from the oldest on."""
         query = {"uploads": "", "prefix": prefix, "encoding-type": "url"}
+        query |= {"key-marker": after} if after else {}
         while True:
             page = _parsed(self.call("GET", None, query))
             for upload in _records(page, "Upload"):
@@ -231,13 +238,22 @@ class Upload:
         query = {"partNumber": number, "uploadId": self.upload_id}
         return self.client.put(self.key, pieces, length, query)
 
+    def parts(self, after: int = 0, per_page: int = 1000) -> Iterator[tuple[int, int, str]]:
+        """The number, length and ETag of each part that the store holds, in order."""
+        query = {"uploadId": self.upload_id, "part-number-marker": after, "max-parts": per_page}
+        while True:
+            page = _parsed(self.client.call("GET", self.key, query))
+            for part in _records(page, "Part"):
+                yield int(part["PartNumber"]), int(part["Size"]), part["ETag"]
+            if (about := _fields(page)).get("IsTruncated") != "true":
+                return
+            query["part-number-marker"] = about["NextPartNumberMarker"]
+
     def etag_if_held(self, number: int, pieces: Pieces) -> str | None:
         """The ETag of a part that the store already has with exactly these bytes."""
-        query = {"uploadId": self.upload_id, "part-number-marker": number - 1, "max-parts": 1}
         with suppress(StoreError):
-            for part in _records(_parsed(self.client.call("GET", self.key, query)), "Part"):
-                if int(part["PartNumber"]) == number and part["ETag"].strip('"') == _md5(pieces()):
-                    return part["ETag"]
+            for found, _, etag in self.parts(after=number - 1, per_page=1):
+                return etag if found == number and is_etag_of(etag, pieces) else None
         return None
 
     def complete(self, etags: Sequence[str], length: int) -> str | None:

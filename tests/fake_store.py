@@ -90,20 +90,13 @@ class FakeStore(KeysInFolder):
             case "GET", ["list-type"]:
                 return self._list(query)
             case "GET", ["uploads"]:
-                return _page(
-                    f"<Upload><Key>{quote_plus(name)}</Key><UploadId>{found}</UploadId></Upload>"
-                    for found, name in self.open_uploads().items()
-                    if name.startswith(query["prefix"])
-                )
+                return self._list_uploads(query)
             case "POST", ["uploads"]:
                 upload.mkdir()
                 (upload / "key").write_text(key)
                 return _page([f"<UploadId>{upload.name}</UploadId>"])
             case "GET", ["uploadId"]:
-                part = upload / str(int(query["part-number-marker"]) + 1)
-                entry = "<Part><PartNumber>{}</PartNumber><ETag>{}</ETag></Part>"
-                held = [part] if part.exists() else []
-                return _page(entry.format(part.name, _etag(part.read_bytes())) for part in held)
+                return self._list_parts(key, upload, int(query.get("part-number-marker", 0)))
             case "POST", ["uploadId"]:
                 return self._complete(key, upload, request.body.decode())
             case "DELETE", ["uploadId"]:
@@ -168,6 +161,29 @@ class FakeStore(KeysInFolder):
         more = [token.format(quote_plus(keys[PAGE - 1]))] if keys[PAGE:] else []
         return _page([*map(entries.get, keys[:PAGE]), *more])
 
+    def _list_uploads(self, query: dict[str, str]) -> Response:
+        after = query.get("key-marker", ""), query.get("upload-id-marker", "~")
+        found = sorted((key, upload_id) for upload_id, key in self.open_uploads().items())
+        found = [pair for pair in found if pair > after and pair[0].startswith(query["prefix"])]
+        page = [(quote_plus(key), upload_id) for key, upload_id in found[:PAGE]]
+        self._note("uploads", query["prefix"], len(page))
+        entries = [_tags(Upload=_tags(Key=key, UploadId=upload_id)) for key, upload_id in page]
+        if found[PAGE:]:
+            key, last = page[-1]
+            entries.append(_tags(IsTruncated="true", NextKeyMarker=key, NextUploadIdMarker=last))
+        return _page(entries)
+
+    def _list_parts(self, key: str, upload: Path, after: int) -> Response:
+        if self._is_hit("parts", key):
+            return Response(403)
+        held = sorted((int(part.name), part.read_bytes()) for part in upload.glob("[0-9]*"))
+        held = [(number, body) for number, body in held if number > after]
+        self._note("parts", key, len(page := held[:PAGE]))
+        entries = [_tags(Part=_tags(PartNumber=n, Size=len(b), ETag=_etag(b))) for n, b in page]
+        if held[PAGE:]:
+            entries.append(_tags(IsTruncated="true", NextPartNumberMarker=page[-1][0]))
+        return _page(entries)
+
     def _write(self, file: Path, body: bytes) -> None:
         (unfinished := self.folder / uuid.uuid4().hex).write_bytes(body)
         file.parent.mkdir(parents=True, exist_ok=True)
@@ -193,6 +209,10 @@ def _meets_conditions(file: Path, headers: dict[str, str]) -> bool:
     return "If-None-Match" not in headers or not file.exists()
 
 
+def _tags(**values: object) -> str:
+    return "".join(f"<{name}>{value}</{name}>" for name, value in values.items())
+
+
 def _page(elements) -> Response:
     return Response(200, f'<Result xmlns="urn:made-up">{"".join(elements)}</Result>'.encode())
 
