@@ -24,6 +24,7 @@ from lakecourier.operators import (
     archiving,
     cataloging,
     direct_upload,
+    expiring,
     open_uploads,
     outbox,
     publishing,
@@ -199,6 +200,17 @@ def release_history(spark: SparkSession, args: Arguments) -> DataFrame:
     return releases.release_history(listing.tables_in(spark, args.target))
 
 
+def release_changes(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Give the rows that were added to a versioned table, and removed from it, since a version."""
+    schema = StructType.fromDDL(args.schema)
+    return releases.row_changes(spark, args.table, schema, args.since, args.until)
+
+
+def expire_versions(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take the files of old versions out of every table in a target area."""
+    return expiring.expire_versions(listing.tables_in(spark, args.target), args.keep, "record")
+
+
 def offload_partitions(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy cold partitions to their buckets, prove the copies, and record which files may go."""
     tables = (_read(spark, path) for path in (args.settings, args.buckets))
@@ -349,6 +361,10 @@ def _parser() -> argparse.ArgumentParser:
     add(release_versions, versioned, *consumer)
     add(roll_back, _options("target"))
     add(release_history, _options("target"))
+    until = {"help": "a later version; by default the current one"}
+    add(release_changes, _options("table", "schema", "since", until=until))
+    earlier = {"type": int, "default": 1, "help": "how many versions before the current one stay"}
+    add(expire_versions, _options("target", keep=earlier))
     cutoff = {"type": datetime.fromisoformat, "required": True, "help": "an ISO time, in UTC"}
     cold = _options("target", "settings", "buckets", "record", before=cutoff)
     add(offload_partitions, cold, network)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -72,24 +72,32 @@ def read_table(
     place of the list that it would make itself.
     """
     location = scratch.qualify(spark, location)
-    reader = spark.read.schema(schema).option("pathGlobFilter", "*.parquet")
     rows = None
     if storage.stat(location) and not manifests.is_versioned(location):
-        rows = reader.parquet(location)
+        rows = _reader(spark, schema).parquet(location).select(*schema.names)
     # Asked again, since a first release may have begun to store files while Spark listed them.
-    version = manifests.stored(location, version_id) if version_id else manifests.current(location)
-    if version_id and not version:
-        raise FileNotFoundError(f"{location} has no version {version_id}")
+    version = manifests.usable(location, version_id) if version_id else manifests.current(location)
     if version:
-        files = [
-            re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", file)
-            for file in manifests.locations(location, version)
-            if _is_read(file[len(location) :])
-        ]
-        rows = reader.option("basePath", location).parquet(*files) if files else None
-    if rows is None:
+        return read_files(spark, location, schema, manifests.locations(location, version))
+    return read_files(spark, location, schema, ()) if rows is None else rows
+
+
+def read_files(
+    spark: SparkSession, root: str, schema: StructType, locations: Iterable[str]
+) -> DataFrame:
+    """Read some files of the table at the full location `root`, with their partition values."""
+    files = [
+        re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", file)
+        for file in locations
+        if _is_read(file[len(root) :])
+    ]
+    if not files:
         return spark.createDataFrame([], schema).limit(0)
-    return rows.select(*schema.names)
+    return _reader(spark, schema).option("basePath", root).parquet(*files).select(*schema.names)
+
+
+def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    return spark.read.schema(schema).option("pathGlobFilter", "*.parquet")
 
 
 def _is_read(path: str) -> bool:

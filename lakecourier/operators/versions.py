@@ -173,6 +173,7 @@ def retire(roots: DataFrame, on_error: scratch.OnError = "raise") -> DataFrame:
 
     Afterwards a reader that knows nothing of manifests sees that version too, and there is no way
     back. Returns the receipts of `object_swap.take_out`, which deletes only this run's files.
+    To keep the last few versions, use `expiring.expire_versions`.
     """
     final = tasks.extend_rows(tasks.spread(roots, "root"), _cut_history, ["root"], "version string")
     final = scratch.save(final.where("version IS NOT NULL"))
@@ -269,10 +270,8 @@ def _step_back(root: str) -> tuple:
 
 def _restore(root: str, undone: str | None, version_id: str | None, error: str | None) -> tuple:
     try:
-        if version_id and (version := manifests.stored(root, version_id)):
-            manifests.switch_from(root, undone, version)
-        elif version_id:
-            raise FileNotFoundError(f"version {version_id} is gone")
+        if version_id:
+            manifests.switch_from(root, undone, manifests.usable(root, version_id))
     except OSError as failure:
         return (f"{root}: {failure}",)
     return (error,)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakecourier.operators import skew
+from lakecourier.operators import skew, staging
+from lakecourier.runtime import scratch, tasks
 from lakecourier.sources import listing, manifests
 
 
@@ -24,6 +26,34 @@ def file_changes(history: DataFrame) -> DataFrame:
     )
 
 
+def row_changes(
+    spark: SparkSession, location: str, schema: StructType, since: str, until: str | None = None
+) -> DataFrame:
+    """The rows that a consumer of the version `since` must add and remove to arrive at `until`.
+
+    `until` is the current version by default. Each distinct row whose number of copies differs comes
+    once, with its `change`, 'added' or 'removed', and that difference as `n_copies`. A row that was
+    only written again is no change. Files that both versions hold are not read, and only the names
+    of the others reach the driver, for Spark's scan.
+    """
+    root = scratch.qualify(spark, location)
+    old = manifests.usable(root, since)
+    new = manifests.usable(root, until) if until else manifests.current(root) or old
+    sides = [(root, version.id, version.shards, sign) for version, sign in ((old, -1), (new, 1))]
+    columns = "root string, version string, shards array<bigint>, sign int"
+    files = manifests.list_versions(tasks.rows_of(spark, columns, sides))
+    differing = scratch.save(files.groupBy("path").agg(F.sum("sign").alias("n")).where("n <> 0"))
+
+    def rows_with(sign: int) -> DataFrame:
+        names = (f"{root}/{file.path}" for file in differing.where(f"n = {sign}").toLocalIterator())
+        rows = staging.read_files(spark, root, schema, names)
+        return rows.select(F.struct("*").alias("row"), F.lit(sign).alias("sign"))
+
+    net = rows_with(1).union(rows_with(-1)).groupBy("row").agg(F.sum("sign").alias("n"))
+    change = "if(n > 0, 'added', 'removed') AS change"
+    return net.where("n <> 0").selectExpr("row.*", change, "abs(n) AS n_copies")
+
+
 def release_history(roots: DataFrame) -> DataFrame:
     """One row per `root` and `version`, from the current one with `age` 0 back to the oldest.
 

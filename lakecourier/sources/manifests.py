@@ -4,6 +4,7 @@ Data files lie in their partition folders as in any table. Next to them, `_versi
 
 - `<id>/files-<n>.parquet`: the files of one version, in shards that different tasks write and read,
 - `<id>/version.json`: its parent and its shards, written once all its files are stored,
+- `<id>/expired`: a mark that its files are being taken out,
 - `current.json`: a copy of that record for the version that readers see.
 
 A table without `current.json` consists of all its files outside that folder.
@@ -56,6 +57,26 @@ def stored(root: str, version_id: str) -> Version | None:
     return _read_record(f"{root}/{_record_path(version_id)}")
 
 
+def usable(root: str, version_id: str) -> Version:
+    """A stored version that can still be read or gone back to."""
+    version = stored(root, version_id)
+    if not version or storage.stat(f"{root}/{_mark_path(version_id)}"):
+        raise FileNotFoundError(f"version {version_id} is gone, or {root} never had it")
+    return version
+
+
+def mark_expired(root: str, version_id: str) -> str:
+    """Make a version no longer `usable`, and return the path of the mark."""
+    with storage.write_atomically(f"{root}/{_mark_path(version_id)}") as out:
+        out.write(version_id.encode())
+    return _mark_path(version_id)
+
+
+def own_paths(version_id: str, shards: list[int]) -> list[str]:
+    """The paths of a version's record and, after it, of its shards."""
+    return [_record_path(version_id), *(_shard_path(version_id, shard) for shard in shards)]
+
+
 def switch(root: str, version: Version) -> None:
     _write_record(f"{root}/{POINTER}", version)
 
@@ -158,6 +179,10 @@ def _record_path(version_id: str) -> str:
     return f"{FOLDER}/{version_id}/version.json"
 
 
+def _mark_path(version_id: str) -> str:
+    return f"{FOLDER}/{version_id}/expired"
+
+
 def _shard_path(version_id: str, shard: int) -> str:
     return f"{FOLDER}/{version_id}/files-{shard}.parquet"
 
@@ -208,7 +233,7 @@ def _seal(
     if error:
         return [], error
     version = Version(version_id, parent, shards or [])
-    written = [_record_path(version_id), *(_shard_path(version_id, n) for n in version.shards)]
+    written = own_paths(version_id, version.shards)
     try:
         _write_record(f"{root}/{written[0]}", version)
     except OSError as failure:
