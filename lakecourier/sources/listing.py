@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecourier.runtime import scratch, tasks
-from lakecourier.sources import storage
+from lakecourier.sources import s3, storage
 
 # How many entries a task lists below one folder before it hands the rest back to the cluster.
 WALK_BUDGET = 20_000
@@ -26,6 +26,8 @@ WALK_BUDGET = 20_000
 FOLDER_COST = 20
 # The rest of a flat folder in an object store is cut into at most this many ranges of keys.
 MAX_KEY_RANGES = 64
+# A store cannot be told where a range ends, and many are nearly empty, so their pages start small.
+RANGE_PAGE_KEYS = 16
 
 # The keys after the first one and up to the second, or without end if that is None.
 KeyRange = Sequence[str | None]
@@ -167,7 +169,8 @@ def _children(folder: str, keys: KeyRange | None, limit: int) -> Iterator[storag
         yield from storage.children(folder)
         return
     (after, last), seen = keys or ("", None), []
-    for key, entry in storage.children_after(folder, after):
+    per_page = RANGE_PAGE_KEYS if keys else min(limit + 1, s3.PAGE_KEYS)
+    for key, entry in storage.children_after(folder, after, per_page):
         if last is not None and key > last:
             return
         if len(seen) == limit:

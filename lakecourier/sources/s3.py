@@ -26,6 +26,8 @@ from lakecourier.sources.http import Request, Response, Transport, with_retries
 # The most parts that S3 allows in one upload.
 MAX_PARTS = 10_000
 PART_BYTES = 32 << 20
+# The most keys that S3 gives in one page of a listing.
+PAGE_KEYS = 1000
 # How often an update begins anew because another writer came first.
 UPDATE_ATTEMPTS = 5
 
@@ -206,15 +208,18 @@ class Client:
             query["key-marker"] = unquote_plus(about["NextKeyMarker"])
             query["upload-id-marker"] = about["NextUploadIdMarker"]
 
-    def list(self, prefix: str, after: str = "") -> Iterator[tuple[str, int, int]]:
+    def list(
+        self, prefix: str, after: str = "", per_page: int = PAGE_KEYS
+    ) -> Iterator[tuple[str, int, int]]:
         """In order, the names that follow a prefix, with their lengths and times in seconds.
 
         A name that ends in a slash stands for all keys below it. One page is held at a time.
+        Pages double from `per_page` keys on, so a caller that stops early leaves few unread.
         """
         query = {"list-type": 2, "prefix": prefix, "delimiter": "/", "encoding-type": "url"}
         query |= {"start-after": prefix + after} if after else {}
         while True:
-            page = _parsed(self.call("GET", None, query))
+            page = _parsed(self.call("GET", None, query | {"max-keys": per_page}))
             found = [(group["Prefix"], 0, 0) for group in _records(page, "CommonPrefixes")]
             for held in _records(page, "Contents"):
                 seconds = int(datetime.fromisoformat(held["LastModified"]).timestamp())
@@ -223,7 +228,7 @@ class Client:
             yield from (entry for entry in named if entry[0] > after)
             if not (token := _fields(page).get("NextContinuationToken")):
                 return
-            query["continuation-token"] = token
+            query["continuation-token"], per_page = token, min(2 * per_page, PAGE_KEYS)
 
 
 @dataclass(frozen=True)

@@ -191,13 +191,15 @@ def children(location: str) -> Iterator[Entry]:
                     yield _mounted_entry(child.name, is_dir, child.stat())
 
 
-def children_after(location: str, after: str) -> Iterator[tuple[str, Entry]]:
+def children_after(
+    location: str, after: str, per_page: int = s3.PAGE_KEYS
+) -> Iterator[tuple[str, Entry]]:
     """Page through a folder that has an `object_client`, in order of key, from after a key.
 
     An entry's key is its name, with a closing slash for a folder.
     """
     client, folder = object_client(location)
-    for key, length, seconds in client.list(f"{folder}/" if folder else "", after):
+    for key, length, seconds in client.list(f"{folder}/" if folder else "", after, per_page):
         if key != "/":
             yield key, Entry(key.removesuffix("/"), key.endswith("/"), length, seconds * 1_000_000)
 

@@ -157,6 +157,7 @@ class FakeStore(KeysInFolder):
         after = unquote_plus(query.get("continuation-token", "")) or query.get("start-after", "")
         keys = sorted(key for key in entries if key > after)
         self._note("list", prefix, len(keys[:PAGE]))
+        self._note("asked", after, int(query.get("max-keys", 1000)))
         token = "<NextContinuationToken>{}</NextContinuationToken>"
         more = [token.format(quote_plus(keys[PAGE - 1]))] if keys[PAGE:] else []
         return _page([*map(entries.get, keys[:PAGE]), *more])
