@@ -145,12 +145,12 @@ class FakeStore(KeysInFolder):
 
     def _list(self, query: dict[str, str]) -> Response:
         prefix, entries = query["prefix"], {}
-        for file in (self.keys / prefix).glob("*"):
-            key, status = prefix + file.name + "/" * file.is_dir(), file.stat()
+        for file in (self.keys / prefix).glob("*" if "delimiter" in query else "**/*"):
+            key, status = f"{file.relative_to(self.keys)}" + "/" * file.is_dir(), file.stat()
             time = datetime.fromtimestamp(status.st_mtime, UTC).isoformat()
             entries[key] = (
                 f"<CommonPrefixes><Prefix>{quote_plus(key)}</Prefix></CommonPrefixes>"
-                if file.is_dir()
+                if file.is_dir() and "delimiter" in query
                 else f"<Contents><Key>{quote_plus(key)}</Key><Size>{status.st_size}</Size>"
                 f"<LastModified>{time}</LastModified></Contents>"
             )

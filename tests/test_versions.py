@@ -85,6 +85,22 @@ def test_a_stopped_release_is_finished_once_and_can_be_undone(spark, store, own,
     assert seen(spark, store) == before
 
 
+def test_a_restart_writes_only_what_a_prepared_version_lacks(spark, store, monkeypatch):
+    monkeypatch.setattr(versions, "SMALL_FILE_BYTES", 1)
+    make_tree(store.keys, {f"s/{t}/k=1/{name}": name.encode() for t in "ab" for name in ("f", "gg")})
+    rows = [(f"{store.location}/s/{t}", f"{store.location}/target/{t}", "append") for t in "ab"]
+    entries = listing.walk(tasks.rows_of(spark, "root string, target_root string, mode string", rows))
+    versions.prepare(versions.plan(entries))
+    for lost in ("a/k=1/gg*", "b/_versions/*/files-0.parquet"):
+        next((store.keys / "target").glob(lost)).unlink()
+    store.fail()
+    release = versions.prepare(versions.plan(entries))
+    assert {put["name"].split("/")[1] for put in store.log("put")} == {"b"}
+    assert len(store.log("copy")) == 1
+    versions.switch(release)
+    assert seen(spark, store) == dict.fromkeys("ab", [b"f", b"gg"])
+
+
 def test_the_publishers_use_versions_in_an_object_store(spark, store):
     for table in "abc":
         make_tree(store.keys / "target" / table, OLD)
