@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakecourier.functions import paths
+from lakecourier.operators import skew
 from lakecourier.runtime import scratch, tasks
 from lakecourier.sources import file_tree, listing, storage
 
 JOURNAL = "_intents"
+# A staging folder's intents are dealt out to several tasks and files only beyond this many.
+INTENTS_PER_FILE = 50_000
 
 # An intent holds only for the very file that it was written for.
 _MOVE = ["into", "path", "length", "modified_at"]
@@ -34,21 +37,27 @@ _INTENT = "into string, path string, length bigint, modified_at timestamp, inten
 def declare(moves: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add the `intended` location of each listed file that is to leave an object store for `into`.
 
-    A file keeps its name if that is free. Returns the moves, and the `root` and `path` of the
-    journal files that were written, for `close`.
+    A file keeps its name if that is free, and `is_copied` if a stopped run has put the same bytes
+    there. Returns the moves, and the `root` and `path` of the journal files that were written, for
+    `close`. An intent that the journal holds already is not written again.
     """
     token = uuid.uuid4().hex
-    known = moves.join(_read(moves.select("root").distinct()), ["root", *_MOVE], "left")
+    known = moves.join(_read(moves.select("root").distinct()), [*_MOVE, "root"], "left")
     # Moves that compete for a name meet in one task, and one that has claimed it before goes first.
-    order = ["into", "path", F.col("intended").isNull(), "root"]
+    order = [F.xxhash64("into", "path"), "into", "path", F.col("intended").isNull(), "root"]
     rivals = tasks.spread(known, "into", "path").sortWithinPartitions(*order)
     reads = ["root", "into", "path", "is_dir", "intended"]
-    planned = scratch.save(tasks.extend_rows(rivals, _Chooser(token), reads, "intended string"))
-
-    intents = planned.where("intended IS NOT NULL").select("root", *_MOVE, "intended")
-    by_folder = tasks.spread(intents, "root", paths.first_segment()).sortWithinPartitions("root")
+    adds = "intended string, is_copied boolean, _is_new boolean"
+    planned = scratch.save(tasks.extend_rows(rivals, _Chooser(token), reads, adds))
+
+    intents = planned.where("_is_new").select("root", *_MOVE, "intended")
+    sizes = intents.groupBy("root").agg(F.expr(f"count(*) DIV {INTENTS_PER_FILE} + 1 AS n_files"))
+    sized = skew.lookup(intents, sizes.where("n_files > 1"), ["root"], "left")
+    dealt = tasks.spread(sized, "root", F.expr("pmod(xxhash64(path), n_files)")).drop("n_files")
+    by_folder = dealt.sortWithinPartitions(F.xxhash64("root"), "root")
     schema = StructType.fromDDL("root string, path string")
-    return planned, scratch.save(tasks.map_rows(by_folder, partial(_write, token), schema))
+    journal = scratch.save(tasks.map_rows(by_folder, partial(_write, token), schema))
+    return planned.drop("_is_new"), journal
 
 
 def close(journal: DataFrame) -> None:
@@ -67,20 +76,21 @@ class _Chooser:
         self, root: str, into: str, path: str, is_dir: bool, intended: str | None
     ) -> tuple:
         if is_dir or storage.renames_folders(root):
-            return (None,)
+            return None, False, False
         source, plain = f"{root}/{path}", f"{into}/{path}"
-        if not intended or _holds_another(intended, source):
+        is_copied = _holds_copy(intended, source) if intended else False
+        if is_new := is_copied is False:
             is_free = plain != self._claimed and not storage.stat(plain)
             intended = plain if is_free else storage.tagged(plain, self._token + source)
         if intended == plain:
             self._claimed = plain
-        return (intended,)
+        return intended, bool(is_copied), is_new
 
 
-def _holds_another(destination: str, source: str) -> bool:
-    """Whether someone else has taken the place since an earlier run chose it."""
+def _holds_copy(destination: str, source: str) -> bool | None:
+    """None if the place that an earlier run chose is still free, and False if another took it."""
     length, digest = file_tree.digest(destination)
-    return length is not None and (length, digest) != file_tree.digest(source)
+    return None if length is None else (length, digest) == file_tree.digest(source)
 
 
 def _read(roots: DataFrame) -> DataFrame:

@@ -340,12 +340,14 @@ def _merge(entries: DataFrame, by_copying: bool, is_traced: bool) -> tuple[DataF
     if by_copying:
         entries, journal = intents.declare(entries)
     else:
-        entries = entries.withColumn("intended", F.lit(None).cast("string"))
+        entries = entries.selectExpr("*", "string(NULL) AS intended", "false AS is_copied")
+    listed = ["is_dir", "length", "modified_at"]
     moved = tasks.extend_rows(
         tasks.spread(entries, "into", "path").sortWithinPartitions("path", "root"),
         partial(_move_entry, scratch.run_folder(spark), uuid.uuid4().hex),
-        ["root", "into", "path", "is_dir", "length", "is_recorded", "intended"],
+        ["root", "into", "path", *listed, "is_recorded", "intended", "is_copied"],
         "destination string, is_own boolean, error string",
+        drops=["into", "partition_name", "intended", "is_copied"],
     ).withColumn("is_deleted", F.lit(False))
     swept = cleanup.remove_empty_folders(moved, F.col("is_own"))
     is_gone = "is_deleted AND is_recorded"
@@ -427,8 +429,10 @@ def _move_entry(
     path: str,
     is_dir: bool,
     length: int,
+    modified_us: int,
     is_recorded: bool,
     intended: str | None,
+    is_copied: bool,
 ) -> tuple:
     """Returns the destination, whether this run made the entry, and any error."""
     source, destination = f"{root}/{path}", f"{into}/{path}"
@@ -437,7 +441,11 @@ def _move_entry(
         if is_dir:
             storage.make_folder(destination)
             return destination, is_own, None
-        spare = storage.tagged(destination, token + source)
+        # Only the delete is missing from this move, if the file is the run's own and unchanged.
+        if is_copied and is_own and ownership.state_of(source) == (False, length, modified_us):
+            storage.remove_file(source, storage.parent_of(source))
+            return intended, is_own, None
+        spare = intended or storage.tagged(destination, token + source)
         places = [intended] if intended else [spare, destination]
         free = intended or (spare if storage.stat(destination) else destination)
         storage.make_folder(storage.parent_of(destination))
