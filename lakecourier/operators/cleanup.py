@@ -104,10 +104,13 @@ def remove_empty_folders(entries: DataFrame, which: Column | bool = True) -> Dat
     return _remove_folders(ordered, F.expr("is_dir AND path <> ''") & which)
 
 
-def unlink(entries: DataFrame) -> DataFrame:
-    """A stage that deletes this run's files among the entries. Rows of folders pass through."""
+def unlink(entries: DataFrame, is_marked: bool = False) -> DataFrame:
+    """A stage that deletes this run's files among the entries. Rows of folders pass through.
+
+    With `is_marked` the entries come from `ownership.mark`, and the ledger is not read again.
+    """
     delete = partial(_delete_file, scratch.run_folder(entries.sparkSession))
-    dealt = tasks.spread(ownership.mark(entries), "root", "path")
+    dealt = tasks.spread(entries if is_marked else ownership.mark(entries), "root", "path")
     reads = ["_location", "is_recorded", "is_dir", "length", "modified_at"]
     located = dealt.withColumn("_location", paths.location())
     return tasks.extend_rows(located, delete, reads, _RESULT, drops=["_location"])

@@ -47,14 +47,18 @@ def expire_versions(
     both = skew.stack(named.select(_FILE), needed.selectExpr(*_FILE, "true AS is_needed"))
     unneeded = both.groupBy(_FILE).agg(F.expr("count(is_needed) = 0 AS is_data")).where("is_data")
     facts = expired.select("root", "version", "error")
-    for files in (
+    steps = (
         unneeded,
         expired.selectExpr("root", "record AS path"),
         expired.selectExpr("root", "explode(manifest) AS path"),
-    ):
-        failed = facts.where("error IS NOT NULL").select("root").distinct()
-        found = listing.walk(skew.lookup(files, failed, ["root"], "left_anti"))
-        facts = skew.stack(facts, object_swap.take_out(found.where("NOT is_dir"), "record"))
+    )
+    # The ledger holds all that the run has made, so it is read once for all steps.
+    doomed = skew.stack(*(files.withColumn("step", F.lit(n)) for n, files in enumerate(steps)))
+    found = listing.walk(_without_failed(doomed, facts)).where("NOT is_dir")
+    found = scratch.save(ownership.mark(found))
+    for step in range(len(steps)):
+        files = _without_failed(found.where(f"step = {step}"), facts)
+        facts = skew.stack(facts, object_swap.take_out(files, "record", is_marked=True))
 
     is_out = "is_data AND error IS NULL"
     tables = facts.groupBy("root").agg(
@@ -67,6 +71,11 @@ def expire_versions(
     return scratch.save_receipts(tables, "expiring", on_error)
 
 
+def _without_failed(files: DataFrame, facts: DataFrame) -> DataFrame:
+    failed = facts.where("error IS NOT NULL").select("root").distinct()
+    return skew.lookup(files, failed, ["root"], "left_anti")
+
+
 def _mark(root: str, version_id: str, shards: list[int]) -> tuple:
     """Returns the mark's location, the path of the version's record, and those of the rest."""
     try:

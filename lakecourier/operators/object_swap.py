@@ -37,14 +37,14 @@ def keep_only(stored: DataFrame, target: str) -> str | None:
     return receipts.agg(F.max("kept_at")).first()[0]
 
 
-def take_out(files: DataFrame, on_error: scratch.OnError) -> DataFrame:
+def take_out(files: DataFrame, on_error: scratch.OnError, is_marked: bool = False) -> DataFrame:
     """Delete the listed files that this run made, and shelve any others next to their table.
 
-    Adds `error` and `kept_at`, the shelf's folder for that table.
+    Adds `error` and `kept_at`, the shelf's folder for that table. For `is_marked` see `unlink`.
     """
     shelve = partial(_shelve, f"{storage.REPLACED_FOLDER}/old-{uuid.uuid4().hex[:12]}")
     reads, adds = ["root", "path", "is_deleted"], "kept_at string, error string"
-    receipts = tasks.extend_rows(cleanup.unlink(files), shelve, reads, adds)
+    receipts = tasks.extend_rows(cleanup.unlink(files, is_marked), shelve, reads, adds)
     return scratch.save_receipts(receipts, "replacing", on_error)
 
 

@@ -47,11 +47,15 @@ def mark(entries: DataFrame, root: str = "root") -> DataFrame:
     # Plain columns are aggregated by hashing, whereas the maximum of a struct needs two sorts.
     order = "2 * step + int(is_dir IS NOT NULL)"
     state = ", ".join(f"max_by({name}, {order}) AS {name}" for name in _STATE_COLUMNS)
-    latest = ledger.groupBy(F.col("location").alias("_at")).agg(F.expr(f"struct({state}) AS _then"))
+    # Locations start alike, which makes them slow to sort, so the join compares their hashes first.
+    latest = ledger.groupBy(F.xxhash64("location").alias("_hash"), F.col("location").alias("_at"))
+    latest = latest.agg(F.expr(f"struct({state}) AS _then"))
     is_same = """is_dir = _then.is_dir
         AND (is_dir OR length = _then.length AND modified_at = _then.modified_at)"""
-    joined = entries.join(latest, paths.location(root) == F.col("_at"), "left")
-    return joined.withColumn("is_recorded", F.expr(f"({is_same}) IS TRUE")).drop("_at", "_then")
+    location = paths.location(root)
+    is_at = (F.xxhash64(location) == F.col("_hash")) & (location == F.col("_at"))
+    joined = entries.join(latest, is_at, "left")
+    return joined.withColumn("is_recorded", F.expr(f"({is_same}) IS TRUE")).drop(*latest.columns)
 
 
 def is_own(run_folder: str, location: str, is_recorded: bool) -> bool:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from lakecourier import cli
 from lakecourier.operators import expiring, staging, versions
 from lakecourier.reports import releases
+from lakecourier.runtime import ownership
 from lakecourier.sources import listing, manifests, storage
 from lakecourier.sources.manifests import Version
 from tests.support import bag, make_tree, roots
@@ -59,6 +60,18 @@ def test_only_files_of_expired_versions_alone_go(spark, own, with_loss):
     assert sorted(staging.read_table(spark, str(table), SCHEMA).collect()) == [(0, "1"), (3, "1")]
 
 
+def test_an_expiry_reads_the_ledger_once(spark, store, monkeypatch):
+    table, tables = store.keys / "area/t", listing.roots_at(spark, f"{store.location}/area/t")
+    release(table, {"k=1/a": [1]}, {"k=1/b": [2]})
+    marked, mark = [], ownership.mark
+    monkeypatch.setattr(ownership, "mark", lambda entries: marked.append(entries) or mark(entries))
+    assert expiring.expire_versions(tables, 0).first().n_files == 1 and len(marked) == 1
+    assert data_files(table) == {"k=1/b"} and not store.objects("area/t/_versions/v1")
+    shelved = store.objects(f"area/{storage.REPLACED_FOLDER}")
+    names = {path.rpartition("/")[2] for path in shelved}
+    assert names == {"a.parquet", "version.json", "files-0.parquet"}, "the run made only the mark"
+
+
 def test_a_stopped_expiry_bars_the_rollback_and_is_finished_later(spark, store):
     table, tables = store.keys / "area/t", listing.roots_at(spark, f"{store.location}/area/t")
     release(table, {"k=1/a": [1], "k=1/stuck": [2]}, {"k=1/c": [3]})
