@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakecourier.operators import skew, staging
+from lakecourier.operators import staging
 from lakecourier.runtime import scratch, tasks
 from lakecourier.sources import listing, manifests
 
@@ -64,7 +64,12 @@ def release_history(roots: DataFrame) -> DataFrame:
     history = manifests.history(roots)
     stored = listing.list_files(history.where("age = 0").select("root")).where("NOT is_dir")
     stored = stored.selectExpr("root", "path", "length", "true AS is_stored")
-    files = skew.lookup(file_changes(history), stored, ["root", "path", "length"], "left")
+    # Roots and paths start alike, which makes them slow to sort, so their hashes are compared first.
+    changes, stored = (
+        files.withColumn("hash", F.xxhash64("root", "path"))
+        for files in (file_changes(history), stored)
+    )
+    files = changes.join(stored, ["hash", "root", "path", "length"], "left")
     measures = {
         "n_files": "count_if(change <> 'removed')",
         "total_bytes": "sum(if(change <> 'removed', length, 0))",

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from lakecourier import cli
 from lakecourier.operators import staging, versions
 from lakecourier.reports import releases
-from lakecourier.sources import manifests, s3, storage
+from lakecourier.sources import listing, manifests, s3, storage
 from lakecourier.sources.manifests import Version
 from tests.support import bag, roots
 
@@ -89,3 +89,13 @@ def test_the_history_of_an_area_from_the_shell(spark, tmp_path):
     assert cli.main(["release-history", f"--target={tmp_path}/area", f"--output={tmp_path}/o"]) == 0
     written = bag(spark.read.parquet(f"{tmp_path}/o").drop("table"))
     assert written.total() == 2 and written == bag(releases.release_history(roots(spark, table)))
+
+
+def test_a_history_lists_each_table_once_and_finds_its_lost_files(spark, store):
+    release_by_hand(store.keys / "t", "v1", None, [1, 2, 3])
+    release_by_hand(store.keys / "t", "v2", "v1", [3, 4])
+    (store.keys / "t/k=1/f.parquet").write_bytes(b"cut")
+    history = releases.release_history(listing.roots_at(spark, f"{store.location}/t"))
+    counts = bag(history, "version", "n_files", "n_added", "n_removed", "n_lost")
+    assert counts == {("v2", 2, 1, 2, 0): 1, ("v1", 3, 3, 0, 1): 1}
+    assert {page["name"] for page in store.log("list")} == {"t/"}
