@@ -64,7 +64,7 @@ def release_history(roots: DataFrame) -> DataFrame:
     history = manifests.history(roots)
     stored = listing.list_files(history.where("age = 0").select("root")).where("NOT is_dir")
     stored = stored.selectExpr("root", "path", "length", "true AS is_stored")
-    # Roots and paths start alike, which makes them slow to sort, so their hashes are compared first.
+    # Roots and paths start alike, which makes them slow to sort, so their hash is compared first.
     changes, stored = (
         files.withColumn("hash", F.xxhash64("root", "path"))
         for files in (file_changes(history), stored)

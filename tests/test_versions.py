@@ -87,9 +87,10 @@ def test_a_stopped_release_is_finished_once_and_can_be_undone(spark, store, own,
 
 def test_a_restart_writes_only_what_a_prepared_version_lacks(spark, store, monkeypatch):
     monkeypatch.setattr(versions, "SMALL_FILE_BYTES", 1)
-    make_tree(store.keys, {f"s/{t}/k=1/{name}": name.encode() for t in "ab" for name in ("f", "gg")})
+    make_tree(store.keys, {f"s/{t}/k=1/{n}": n.encode() for t in "ab" for n in ("f", "gg")})
     rows = [(f"{store.location}/s/{t}", f"{store.location}/target/{t}", "append") for t in "ab"]
-    entries = listing.walk(tasks.rows_of(spark, "root string, target_root string, mode string", rows))
+    columns = "root string, target_root string, mode string"
+    entries = listing.walk(tasks.rows_of(spark, columns, rows))
     versions.prepare(versions.plan(entries))
     for lost in ("a/k=1/gg*", "b/_versions/*/files-0.parquet"):
         next((store.keys / "target").glob(lost)).unlink()
